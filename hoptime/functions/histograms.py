@@ -25,6 +25,22 @@ def count(histogram: ColumnOrName) -> Column:
     return F.aggregate(histogram, F.expr("0L"), lambda total, cell: total + cell["n"])
 
 
+def merge(one: ColumnOrName, other: ColumnOrName) -> Column:
+    """The histogram of the samples of both."""
+
+    def add_neighbours(cells: Column) -> Column:
+        def absorb(cell: Column, index: Column) -> Column:
+            seconds = cell["seconds"]
+            before, after = F.get(cells, index - 1), F.get(cells, index + 1)
+            n = cell["n"] + F.when(after["seconds"] == seconds, after["n"]).otherwise(0)
+            is_first = ~before["seconds"].eqNullSafe(seconds)
+            return F.when(is_first, F.struct(seconds.alias("seconds"), n.alias("n")))
+
+        return F.array_compact(F.transform(cells, absorb))
+
+    return bind(F.sort_array(F.concat(one, other)), add_neighbours)
+
+
 def mean(histogram: ColumnOrName, n: Column) -> Column:
     """The mean of the `n` samples; null if there are none."""
     seconds = F.aggregate(
@@ -36,17 +52,16 @@ def mean(histogram: ColumnOrName, n: Column) -> Column:
 def value_at(histogram: ColumnOrName, rank: Column) -> Column:
     """The duration at an ascending `rank`, which counts from 1 and is rounded up.
 
-    A rank of zero or less gives null.
+    A rank that the histogram does not have gives null. The fold carries a single number: the ranks
+    still to go while that is positive, and from then on the negated duration that was found.
     """
 
-    def search(to_go: Column, seconds: Column) -> Column:
-        return F.struct(to_go.alias("to_go"), seconds.cast("double").alias("seconds"))
-
     def advance(state: Column, cell: Column) -> Column:
-        to_go = state["to_go"]
-        return F.when(to_go > 0, search(to_go - cell["n"], cell["seconds"])).otherwise(state)
+        n = cell["n"]
+        return F.when(state > n, state - n).when(state > 0, -cell["seconds"]).otherwise(state)
 
-    return F.aggregate(histogram, search(rank.cast("double"), F.lit(None)), advance)["seconds"]
+    start = F.when(rank > 0, rank.cast("double"))
+    return F.aggregate(histogram, start, advance, lambda state: F.when(state <= 0, F.abs(state)))
 
 
 def percentile(histogram: ColumnOrName, n: Column, percent: int) -> Column:

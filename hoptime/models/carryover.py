@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoptime.operators.history import ARRIVAL, DEPARTURE
 from hoptime.operators.joins import lookup
 from hoptime.operators.statistics import medians
 from hoptime.operators.trips import with_previous_hop
 from hoptime.schemas import BUCKET, SECONDS
+from hoptime.sources.folders import materialize
 
 
 def delay_carryover(samples: DataFrame, min_samples: int = 30) -> DataFrame:
@@ -17,8 +19,10 @@ def delay_carryover(samples: DataFrame, min_samples: int = 30) -> DataFrame:
     A delay is the logarithm of a duration over its bucket's median. A live prediction for the
     next hop can thus be multiplied by `exp(intercept + slope * delay)`.
     """
-    delays = lookup(samples, medians(samples, BUCKET), BUCKET).withColumn(
-        "delay", F.log(F.col(SECONDS) / F.col("median_seconds"))
+    hop = ("id", "route_id", "vehicle_ref", "from_stop_id", "to_stop_id", DEPARTURE, ARRIVAL)
+    compared = lookup(samples, medians(samples, BUCKET), BUCKET, spread_by=["id"])
+    delays = materialize(
+        compared.select(*hop, F.log(F.col(SECONDS) / F.col("median_seconds")).alias("delay"))
     )
     varies = F.min("previous_delay") < F.max("previous_delay")
     return (

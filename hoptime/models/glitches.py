@@ -1,7 +1,7 @@
 """Score segments for being position glitches, also where their bucket is too thin to tell.
 
 Nobody labels glitches, but the cleaning rules are reliable where they have evidence: in well-filled
-buckets, for impossible durations and for buses that jump straight back. Those verdicts train a
+buckets, for impossible durations and for buses that jump straight back. Those rulings train a
 logistic regression on features that need no full bucket, which then scores every segment.
 """
 
@@ -14,104 +14,113 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoptime.functions import histograms
 from hoptime.functions.times import week_hour
-from hoptime.operators import history, outliers
+from hoptime.operators import history
 from hoptime.operators.history import ARRIVAL, DEPARTURE
 from hoptime.operators.joins import lookup
 from hoptime.operators.statistics import summarize
-from hoptime.operators.trips import with_next_hop, with_previous_hop
-from hoptime.schemas import PAIR, SECONDS
+from hoptime.schemas import BUCKET, PAIR, SECONDS
 from hoptime.settings import WELL_FILLED, CleaningSettings
 from hoptime.sources.folders import materialize
 
+FEATURES = (
+    "impossible",
+    "surprise",
+    "slowness",
+    "fastness",
+    "pair_rarity",
+    "previous_oddness",
+    "next_oddness",
+    "turns_back",
+    "vehicle_rate",
+)
+
 _FLAP_SECONDS = 60
 
 # A bus counts as having made this many sound hops before its own are added.
 _VEHICLE_PRIOR = 20
 
 
+def _junction(stop: str, instant: str) -> Column:
+    """Where and when a bus passed from one hop to the next, as a hash that is cheap to shuffle.
+
+    Without a known bus and time it is unique to the row, so that it meets no other.
+    """
+    is_known = (F.col("vehicle_ref") != "") & F.isnotnull(instant)
+    return F.when(is_known, F.xxhash64("vehicle_ref", stop, instant)).otherwise(
+        F.xxhash64("id", F.lit(stop))
+    )
+
+
 def _measure(raw: DataFrame, settings: CleaningSettings) -> DataFrame:
-    """Each segment against its stop pair, with the cleaning rules' `verdict` where they have one."""
+    """Each segment against its stop pair, with the cleaning rules' `ruling` if they have one."""
     samples = history.samples(raw, settings)
-    pairs = summarize(samples, PAIR).select(
-        *PAIR,
-        F.col("sample_count").alias("pair_count"),
-        F.col("median_seconds").alias("pair_median"),
-        F.col("mad_seconds").alias("pair_mad"),
-    )
+    spread = F.struct("sample_count", "median_seconds", "mad_seconds")
+    pairs = summarize(samples, PAIR).select(*PAIR, spread.alias("pair"))
+    buckets = summarize(samples).select(*BUCKET, spread.alias("bucket"))
     segments = history.typed(raw).withColumns(week_hour(ARRIVAL))
-    judged = outliers.score(segments, summarize(samples), settings.z_cutoff)
+    sizes = segments.groupBy(*BUCKET).count()
+    yardsticks = materialize(lookup(lookup(sizes, buckets, BUCKET), pairs, PAIR))
 
-    seconds, median = F.greatest(F.col(SECONDS), F.lit(1)), F.col("pair_median")
-    is_timed = F.isnotnull(SECONDS)
+    seconds = F.when(F.col(SECONDS) < 1, 1).otherwise(F.col(SECONDS))
+    median = F.col("pair.median_seconds")
     impossible = ~history.in_bounds(settings)
-    has_evidence = (F.col("history_count") >= WELL_FILLED) & F.isnotnull("z_score")
-    spread = F.greatest("pair_mad", median / 10)
-    return lookup(judged, pairs, PAIR).select(
+    z_score = histograms.z_score(SECONDS, "bucket.median_seconds", "bucket.mad_seconds")
+    has_evidence = (F.col("bucket.sample_count") >= WELL_FILLED) & z_score.isNotNull()
+    is_outlier = histograms.is_outlier(z_score, settings.z_cutoff)
+    distance = F.abs(seconds - median) / F.greatest("pair.mad_seconds", median / 10)
+    return lookup(segments, yardsticks, BUCKET, spread_by=["id"], sizes=yardsticks).select(
         "id",
         "vehicle_ref",
-        "from_stop_id",
-        "to_stop_id",
-        DEPARTURE,
-        ARRIVAL,
         SECONDS,
-        F.col("history_count").alias("bucket_samples"),
-        F.when(impossible, 1).when(has_evidence, F.col("is_outlier")).alias("verdict"),
-        impossible.cast("int").alias("impossible"),
-        F.when(is_timed, F.log1p(F.abs(seconds - median) / spread)).alias("surprise"),
-        (1 / (1 + F.zeroifnull("pair_count"))).alias("pair_rarity"),
-        F.struct(F.when(is_timed, F.log(seconds / median)).alias("delay"), "from_stop_id").alias(
-            "hop"
-        ),
+        F.zeroifnull("bucket.sample_count").alias("bucket_samples"),
+        F.when(impossible, True).when(has_evidence, is_outlier).cast("int").alias("ruling"),
+        impossible.alias("impossible"),
+        F.log1p(distance).alias("surprise"),
+        F.log(seconds / median).alias("delay"),
+        (1 / (1 + F.zeroifnull("pair.sample_count"))).alias("pair_rarity"),
+        _junction("from_stop_id", DEPARTURE).alias("begins"),
+        _junction("to_stop_id", ARRIVAL).alias("ends"),
+        F.xxhash64("from_stop_id").alias("origin"),
+        F.xxhash64("to_stop_id").alias("target"),
     )
 
 
-def _features() -> dict[str, Column]:
-    delay = F.col("hop.delay")
-    return {
-        "impossible": F.col("impossible"),
-        "surprise": F.col("surprise"),
+def glitch_features(raw: DataFrame, settings: CleaningSettings) -> DataFrame:
+    """One row per stored segment, with the `FEATURES` and a `label` where the rules give one."""
+    measured = materialize(_measure(raw, settings))
+    delay, ruling, oddness = F.col("delay"), F.col("ruling"), F.max(F.abs("delay"))
+    contexts = {
+        "begins": measured.groupBy(F.col("ends").alias("begins")).agg(
+            oddness.alias("previous_oddness"), F.min("origin").alias("came_from")
+        ),
+        "ends": measured.groupBy(F.col("begins").alias("ends")).agg(oddness.alias("next_oddness")),
+        "vehicle_ref": measured.groupBy("vehicle_ref").agg(
+            F.sum(ruling).alias("vehicle_glitches"), F.count(ruling).alias("vehicle_rulings")
+        ),
+    }
+    rows = measured
+    for key, context in contexts.items():
+        rows = lookup(rows, context, [key], spread_by=["id"], sizes=measured.groupBy(key).count())
+
+    # A segment's own ruling is left out of its bus's rate, or the rate would give the label away.
+    other_glitches = F.col("vehicle_glitches") - F.zeroifnull(ruling)
+    other_rulings = F.col("vehicle_rulings") - ruling.isNotNull().cast("int")
+    derived = {
         "slowness": F.greatest(delay, F.lit(0.0)),
         "fastness": F.greatest(-delay, F.lit(0.0)),
-        "pair_rarity": F.col("pair_rarity"),
-        "previous_oddness": F.abs("previous_hop.delay"),
-        "next_oddness": F.abs("next_hop.delay"),
-        "turns_back": F.col("turns_back"),
-        "vehicle_rate": F.col("vehicle_rate"),
+        "turns_back": F.col("came_from") == F.col("target"),
+        "vehicle_rate": other_glitches / (other_rulings + _VEHICLE_PRIOR),
     }
-
-
-def glitch_features(raw: DataFrame, settings: CleaningSettings) -> DataFrame:
-    """One row per stored segment, with its features and a `label` where the rules give one."""
-    measured = materialize(_measure(raw, settings))
-    vehicles = measured.groupBy("vehicle_ref").agg(
-        F.sum("verdict").alias("vehicle_glitches"), F.count("verdict").alias("vehicle_verdicts")
-    )
-    before = with_previous_hop(measured, "hop", "previous_hop")
-    after = with_next_hop(measured, "hop", "next_hop").select("id", "next_hop")
-
-    # A segment's own verdict is left out of its bus's rate, or the rate would give the label away.
-    verdict = F.col("verdict")
-    other_glitches = F.col("vehicle_glitches") - F.zeroifnull(verdict)
-    other_verdicts = F.col("vehicle_verdicts") - verdict.isNotNull().cast("int")
-    turns_back = F.col("previous_hop.from_stop_id") == F.col("to_stop_id")
-    is_flap = turns_back & (F.col(SECONDS) <= _FLAP_SECONDS)
-    return (
-        lookup(before.join(after, "id"), vehicles, ["vehicle_ref"])
-        .withColumns(
-            {
-                "turns_back": turns_back,
-                "vehicle_rate": other_glitches / (other_verdicts + _VEHICLE_PRIOR),
-            }
-        )
-        .select(
-            "id",
-            "vehicle_ref",
-            SECONDS,
-            "bucket_samples",
-            F.when(is_flap, 1).otherwise(verdict).alias("label"),
-            *(F.zeroifnull(value.cast("double")).alias(name) for name, value in _features().items()),
-        )
+    is_flap = F.col("turns_back") & (F.col(SECONDS) <= _FLAP_SECONDS)
+    return rows.withColumns(derived).select(
+        "id",
+        "vehicle_ref",
+        SECONDS,
+        "bucket_samples",
+        F.when(is_flap, 1).otherwise(ruling).alias("label"),
+        *(F.zeroifnull(F.col(name).cast("double")).alias(name) for name in FEATURES),
     )
 
 
@@ -124,7 +133,7 @@ def glitch_scores(features: DataFrame) -> DataFrame:
     glitch_share = labelled.agg(F.avg("label")).first()[0] or 0.0
     if 0 < glitch_share < 1:
         stages = [
-            VectorAssembler(inputCols=list(_features()), outputCol="features"),
+            VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
             LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4),
         ]
         features = Pipeline(stages=stages).fit(labelled).transform(features)
@@ -136,6 +145,6 @@ def glitch_scores(features: DataFrame) -> DataFrame:
         "vehicle_ref",
         SECONDS,
         "bucket_samples",
-        F.col("label").alias("rule_verdict"),
+        F.col("label").alias("rule_label"),
         score.alias("glitch_score"),
     )

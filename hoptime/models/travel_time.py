@@ -8,6 +8,7 @@ tables that are fitted by aggregates and applied by joins.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 from hoptime.functions.times import is_weekend
 from hoptime.operators.joins import lookup
 from hoptime.operators.statistics import duration_counts, weighted_median
-from hoptime.schemas import PAIR, SECONDS
+from hoptime.schemas import PAIR
 from hoptime.settings import WELL_FILLED, CleaningSettings
-from hoptime.sources.folders import Folder
+from hoptime.sources.folders import Folder, materialize
 
 # The groups whose median can serve as a base time, from the widest to the narrowest.
 _BASE_LEVELS = {
@@ -27,6 +28,8 @@ _BASE_LEVELS = {
     "pair": PAIR,
 }
 
+_CASE = (*PAIR, "time_slot")
+
 # How many samples a wider group's estimate is worth when it is blended with a narrower one's.
 _BASE_PRIOR = 0.25
 _FACTOR_PRIOR = 200
@@ -46,6 +49,17 @@ def _time_slot() -> Column:
     return (is_weekend().cast("int") * 24 + F.col("hour_of_day")).alias("time_slot")
 
 
+def _slot_counts(samples: DataFrame) -> DataFrame:
+    return duration_counts(samples, [*PAIR, _time_slot()])
+
+
+def _per_case(rows: DataFrame, estimate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply `estimate` once per distinct stop pair and time slot, and hand the results back."""
+    slotted = rows.select("*", _time_slot())
+    estimates = estimate(slotted.select(*_CASE).distinct())
+    return lookup(slotted, estimates, _CASE, spread_by=["id"]).drop("time_slot")
+
+
 def _level(estimates: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """The rows that a grouping set over exactly `keys` contributed."""
     for name in estimates.drop("support", "estimate").columns:
@@ -93,21 +107,23 @@ class TravelTimeModel:
         spark = samples.sparkSession
         folder = Folder(spark, path)
         support = F.sum("n").alias("support")
+        counts = materialize(_slot_counts(samples))
 
         levels = [list(keys) for keys in _BASE_LEVELS.values()]
-        duration_counts(samples, PAIR).groupingSets([*levels, []], *PAIR).agg(
+        per_pair = counts.groupBy(*PAIR, "seconds").agg(F.sum("n").alias("n"))
+        per_pair.groupingSets([*levels, []], *PAIR).agg(
             support, F.log(weighted_median()).alias("estimate")
         ).write.parquet(folder / "bases")
         bases = spark.read.schema(_BASES).parquet(folder / "bases")
 
-        known_pairs = _level(bases, PAIR).where(F.col("support") >= WELL_FILLED).drop("support")
-        ratio = F.round(F.log(SECONDS) - F.col("estimate"), _RATIO_DIGITS).alias("ratio")
+        known_pairs = _level(bases, PAIR).where(F.col("support") >= WELL_FILLED)
+        ratio = F.round(F.log("seconds") - F.col("estimate"), _RATIO_DIGITS).alias("ratio")
+        by_route = ["route_id", "time_slot"]
         ratios = (
-            lookup(samples, known_pairs, PAIR, "inner")
-            .groupBy("route_id", _time_slot(), ratio)
-            .agg(F.count("*").alias("n"))
+            lookup(counts, known_pairs, PAIR, "inner")
+            .groupBy(*by_route, ratio)
+            .agg(F.sum("n").alias("n"))
         )
-        by_route = ["route_id", "time_slot"]
         ratios.groupingSets([by_route, ["time_slot"]], *by_route).agg(
             support, weighted_median("ratio").alias("estimate")
         ).write.parquet(folder / "factors")
@@ -130,23 +146,27 @@ class TravelTimeModel:
         )
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `predicted_seconds` and `pair_support`, the training samples of the row's stop pair.
+        """Add `predicted_seconds`, which is null only if the model had no training at all.
 
-        `rows` need a route, a direction, both stops, a weekday and an hour, none of which the
-        model must have seen. Only a model without any training predicts null.
+        `rows` need an `id`, a route, a direction, both stops, a weekday and an hour, none of which
+        the model must have seen.
         """
+        return _per_case(rows, self.estimate).drop("pair_support")
+
+    def estimate(self, cases: DataFrame) -> DataFrame:
+        """Add to stop pairs with a `time_slot` their `predicted_seconds` and `pair_support`."""
         start = {"log_base": F.lit(self.overall).cast("double"), "log_factor": F.lit(0.0)}
-        rows = rows.select("*", _time_slot()).withColumns(start)
+        cases = cases.withColumns(start)
         for keys in (("time_slot",), ("route_id", "time_slot")):
-            rows = _blend(rows, "log_factor", _level(self.factors, keys), _FACTOR_PRIOR)
+            cases = _blend(cases, "log_factor", _level(self.factors, keys), _FACTOR_PRIOR)
         for keys in _BASE_LEVELS.values():
-            rows = _blend(rows, "log_base", _level(self.bases, keys), _BASE_PRIOR)
+            cases = _blend(cases, "log_base", _level(self.bases, keys), _BASE_PRIOR)
 
         seconds = _clamp(F.exp(F.col("log_base") + F.col("log_factor")), self.settings)
         return (
-            rows.withColumn("predicted_seconds", F.when(F.isnotnull("log_base"), seconds))
+            cases.withColumn("predicted_seconds", F.when(F.isnotnull("log_base"), seconds))
             .withColumnRenamed("support", "pair_support")
-            .drop("time_slot", *start)
+            .drop(*start)
         )
 
 
@@ -187,16 +207,18 @@ class TravelRangeModel:
         set_aside = F.pmod(F.xxhash64("id"), cls._SET_ASIDE_ONE_IN) == 0
         centre = TravelTimeModel.fit(samples.where(~set_aside), f"{path}/centre", settings)
 
-        error = F.round(F.log(F.col(SECONDS) / F.col("predicted_seconds")), _RATIO_DIGITS)
+        counts = materialize(_slot_counts(samples.where(set_aside)))
+        predictions = centre.estimate(counts.select(*_CASE).distinct())
+        error = F.round(F.log(F.col("seconds") / F.col("predicted_seconds")), _RATIO_DIGITS)
         tail = (1 - coverage) / 2
+        spread = F.percentile(error, [tail, 1 - tail], F.col("n")).alias("spread")
         (
-            centre.predict(samples.where(set_aside))
-            .where(F.isnotnull("predicted_seconds"))
-            .select(cls._error_class().alias("error_class"), error.alias("error"))
+            lookup(counts, predictions.where(F.isnotnull("predicted_seconds")), _CASE, "inner")
+            .withColumn("error_class", cls._error_class())
             .rollup("error_class")
-            .agg(F.percentile("error", [tail, 1 - tail]).alias("spread"), F.count("*").alias("n"))
-            .where(F.isnull("error_class") | (F.col("n") >= cls._ERRORS_PER_CLASS))
-            .drop("n")
+            .agg(spread, F.sum("n").alias("errors"))
+            .where(F.isnull("error_class") | (F.col("errors") >= cls._ERRORS_PER_CLASS))
+            .drop("errors")
             .write.parquet(f"{path}/spreads")
         )
         return cls.load(samples.sparkSession, path)
@@ -209,6 +231,9 @@ class TravelRangeModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `low_seconds` and `high_seconds`: the full bounds if there was nothing to learn."""
+        return _per_case(rows, self._ranges)
+
+    def _ranges(self, cases: DataFrame) -> DataFrame:
         settings = self.centre.settings
         pooled = self.spreads.where(F.isnull("error_class")).select("spread").scalar()
         spread = F.coalesce("spread", pooled)
@@ -217,13 +242,9 @@ class TravelRangeModel:
             seconds = F.col("predicted_seconds") * F.exp(spread[side])
             return _clamp(F.coalesce(seconds, F.lit(widest)), settings)
 
-        classed = self.centre.predict(rows).withColumn("error_class", self._error_class())
-        bounds = {
-            "low_seconds": bound(0, settings.min_seconds),
-            "high_seconds": bound(1, settings.max_seconds),
-        }
-        return (
-            lookup(classed, self.spreads, ["error_class"])
-            .withColumns(bounds)
-            .drop("error_class", "spread")
+        classed = self.centre.estimate(cases).withColumn("error_class", self._error_class())
+        return lookup(classed, self.spreads, ["error_class"]).select(
+            *_CASE,
+            bound(0, settings.min_seconds).alias("low_seconds"),
+            bound(1, settings.max_seconds).alias("high_seconds"),
         )

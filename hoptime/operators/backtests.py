@@ -21,6 +21,7 @@ from hoptime.operators.statistics import (
     describe,
     duration_counts,
     medians,
+    per_group,
     weighted_mean,
     weighted_median,
 )
@@ -34,7 +35,9 @@ def held_out(samples: DataFrame, split: datetime) -> DataFrame:
     """One row per bucket with tests: the histogram `tests`, and `describe` of its training."""
     is_test = F.col("is_test")
     counts = duration_counts(samples, [*BUCKET, (F.col(ARRIVAL) >= split).alias("is_test")])
-    buckets = counts.groupBy(*BUCKET).agg(
+    buckets = per_group(
+        counts,
+        BUCKET,
         collect_histogram(~is_test).alias("histogram"),
         count_where(~is_test).alias("sample_count"),
         collect_histogram(is_test).alias("tests"),

@@ -5,47 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoptime.functions import histograms
 from hoptime.operators.outliers import segments_clean
-from hoptime.operators.statistics import collect_histogram, describe, summarize
+from hoptime.operators.statistics import describe, segment_stats
 from hoptime.schemas import BUCKET
+from hoptime.sources.folders import materialize
 
 
-def extend_stats(stored: DataFrame, counts: DataFrame, load: str) -> DataFrame:
-    """Add a load's `duration_counts` to stored bucket statistics that kept their histograms.
+def extend_stats(stored: DataFrame, fresh: DataFrame, load: str) -> DataFrame:
+    """Add a load's `group_histograms` to stored bucket statistics that kept their histograms.
 
     Touched buckets are recomputed and marked with `last_load` and `change_kind`; the others pass
     through unchanged. No old segment is read.
     """
-    old_counts = stored.join(counts, list(BUCKET), "left_semi").select(
-        *BUCKET, F.inline("histogram"), F.lit(True).alias("was_stored")
-    )
-    merged = (
-        old_counts.unionByName(counts.withColumn("was_stored", F.lit(False)))
-        .repartition(*BUCKET)
-        .groupBy(*BUCKET, "seconds")
-        .agg(F.sum("n").alias("n"), F.bool_or("was_stored").alias("was_stored"))
-        .groupBy(*BUCKET)
-        .agg(
-            collect_histogram().alias("histogram"),
-            F.sum("n").alias("sample_count"),
-            F.when(F.bool_or("was_stored"), "updated").otherwise("inserted").alias("change_kind"),
-            F.lit(load).alias("last_load"),
+    earlier = stored.select(*BUCKET, F.col("histogram").alias("earlier"))
+    touched = (
+        fresh.join(earlier, list(BUCKET), "left")
+        .withColumns(
+            {
+                "histogram": histograms.merge("histogram", F.coalesce("earlier", F.array())),
+                "change_kind": F.when(F.isnull("earlier"), "inserted").otherwise("updated"),
+                "last_load": F.lit(load),
+            }
         )
+        .withColumn("sample_count", histograms.count("histogram"))
     )
-    untouched = stored.join(counts, list(BUCKET), "left_anti")
-    return untouched.unionByName(describe(merged).select(*stored.columns))
+    untouched = stored.join(fresh, list(BUCKET), "left_anti")
+    return describe(touched).select(*stored.columns).unionByName(untouched)
 
 
 def extend_clean(stored: DataFrame, samples: DataFrame, load: str, cutoff: float) -> DataFrame:
-    """Upsert samples by id into cleaned rows that hold whole buckets, and flag them all afresh.
+    """Merge samples by id into cleaned rows that hold whole buckets, and correct all their flags.
 
-    Rows that are new or whose flag flipped get this `last_load`, and `was_outlier` keeps the flag
-    that they had before.
+    A segment never changes, so a sample whose id is stored already adds nothing. Rows that are new
+    or whose flag flipped get this `last_load`, and `was_outlier` keeps their flag from before.
     """
-    others = stored.join(samples, "id", "left_anti").withColumnRenamed("is_outlier", "old_flag")
-    rows = others.unionByName(samples, allowMissingColumns=True)
+    rows = stored.withColumnRenamed("is_outlier", "old_flag").unionByName(
+        samples.join(stored, "id", "left_anti"), allowMissingColumns=True
+    )
+    stats = materialize(segment_stats(rows))
     unchanged = F.col("old_flag").eqNullSafe(F.col("is_outlier"))
-    return segments_clean(rows, summarize(rows), cutoff).withColumns(
+    return segments_clean(rows, stats, cutoff).withColumns(
         {
             "was_outlier": F.when(unchanged, F.col("was_outlier")).otherwise(F.col("old_flag")),
             "last_load": F.when(unchanged, F.col("last_load")).otherwise(load),

@@ -1,26 +1,87 @@
-"""The many-to-one join that attaches per-key results to rows."""
+"""The many-to-one join that attaches per-key results to rows, however uneven the keys are."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key with more rows than this is hot, and is cut into pieces of about this size.
+ROWS_PER_SALT = 50_000
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+_MAX_HOT_KEYS = 1000
+_MAX_SALTS = 4096
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark expects `rows` to be within the session's size limit for broadcasts."""
+    if rows.isStreaming:
+        return False
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    spread_by: Sequence[str] = (),
+    sizes: DataFrame | None = None,
+) -> DataFrame:
     """Add to `rows` the other columns of `table`, which has one row per key. Null matches null.
 
-    One key may hold much of `rows`. Spark broadcasts `table` if it is small enough, and otherwise
-    adaptive execution splits oversized partitions, but only where both sides come straight from a
-    shuffle. A side that was just aggregated by the same keys does not, so the hot key would stay
-    in one task. Joining on a hash of the keys as well gives both sides a shuffle of their own,
-    and lets the merge sort compare one number instead of several similar strings.
+    Spark broadcasts `table` if it is small. Otherwise both sides are shuffled, and the hottest keys
+    are salted: their rows are dealt out over many tasks, each with a copy of the key's table row.
+    Adaptive execution splits what skew remains. Neither changes the result.
+
+    Args:
+        how: "left", "inner" or "left_semi".
+        spread_by: Columns that tell the rows of one key apart. Give them wherever nothing bounds
+            the rows per key; if both sides are large, finding the hot keys costs one count.
+        sizes: The keys with the `count` of rows to expect for each, where that is cheaper to get
+            than by counting `rows`. A stream cannot do without.
     """
     theirs = [f"_their_{key}" for key in keys]
-    conditions = [
-        f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(theirs)})",
-        *(f"{key} <=> {their}" for key, their in zip(keys, theirs)),
-    ]
-    renamed = table.withColumnsRenamed(dict(zip(keys, theirs)))
-    return rows.join(renamed, F.expr(" AND ".join(conditions)), how).drop(*theirs)
+    our_hash, their_hash = (f"xxhash64({', '.join(names)})" for names in (keys, theirs))
+    table = table.withColumnsRenamed(dict(zip(keys, theirs)))
+
+    # Adaptive execution splits a partition only if both sides come straight from a shuffle, which a
+    # side that was just aggregated by the same keys does not. Also joining on the hash ensures it.
+    conditions = [f"{our_hash} = {their_hash}", *map("{} <=> {}".format, keys, theirs)]
+
+    if spread_by and not (is_small(table) or is_small(rows)):
+        key_hash = F.expr(our_hash).alias("hash")
+        hot, salts = _hot_hashes(
+            rows.groupBy(key_hash).count() if sizes is None else sizes.select(key_hash, "count")
+        )
+        if hot:
+            salt = f"pmod(hash({', '.join(spread_by)}), {salts})"
+            every_salt = f"sequence(0, if({their_hash} IN ({hot}), {salts - 1}, 0))"
+            rows = rows.withColumn("_salt", F.expr(f"if({our_hash} IN ({hot}), {salt}, 0)"))
+            table = table.withColumn("_their_salt", F.explode(F.expr(every_salt)))
+            conditions.append("_salt = _their_salt")
+
+    joined = rows.join(table, F.expr(" AND ".join(conditions)), how)
+    return joined.drop(*theirs, "_salt", "_their_salt")
+
+
+def _hot_hashes(sizes: DataFrame) -> tuple[str, int]:
+    """The hashes of the hottest keys as a SQL list, and into how many pieces to cut those keys."""
+    hottest = (
+        sizes.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    )
+    salts = math.ceil(hottest[0]["count"] / ROWS_PER_SALT) if hottest else 1
+    return ", ".join(f"{key['hash']}L" for key in hottest), min(salts, _MAX_SALTS)
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Save later work by leaving out rows whose key is not in `wanted`, if that is cheap.
+
+    It is cheap while the wanted keys can be broadcast. Beyond that it would cost a shuffle of its
+    own, and all rows are returned.
+    """
+    wanted = wanted.select(*keys).distinct()
+    return lookup(rows, wanted, keys, "left_semi") if is_small(wanted) else rows

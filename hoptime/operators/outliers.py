@@ -12,9 +12,16 @@ from hoptime.functions.columns import computed_once
 from hoptime.functions.times import time_bucket
 from hoptime.operators import history
 from hoptime.operators.joins import lookup
-from hoptime.operators.statistics import describe, duration_counts, group_histograms, summarize
+from hoptime.operators.statistics import (
+    describe,
+    duration_counts,
+    group_histograms,
+    segment_stats,
+    summarize,
+)
 from hoptime.schemas import BUCKET, SECONDS
 from hoptime.settings import CleaningSettings
+from hoptime.sources.folders import materialize
 
 
 def score(samples: DataFrame, stats: DataFrame, cutoff: float) -> DataFrame:
@@ -23,8 +30,9 @@ def score(samples: DataFrame, stats: DataFrame, cutoff: float) -> DataFrame:
     `samples` may be a stream. A bucket without statistics, or with a MAD of zero, flags nothing.
     """
     spread = stats.select(*BUCKET, "sample_count", "median_seconds", "mad_seconds")
+    sizes = spread.withColumnRenamed("sample_count", "count")
     return (
-        lookup(samples, spread, BUCKET)
+        lookup(samples, spread, BUCKET, spread_by=["id"], sizes=sizes)
         .withColumns(
             {"history_count": F.zeroifnull("sample_count"), "z_score": histograms.z_score(SECONDS)}
         )
@@ -48,7 +56,7 @@ def rate_by_vehicle(samples: DataFrame, cutoff: float) -> DataFrame:
     """Per bus, how many of its samples are outliers on the slow side and on the fast side."""
     z_score = F.col("z_score")
     return (
-        score(samples, summarize(samples), cutoff)
+        score(samples, materialize(segment_stats(samples)), cutoff)
         .groupBy("vehicle_ref")
         .agg(
             F.count("*").alias("sample_count"),
@@ -74,7 +82,7 @@ def trim_repeatedly(samples: DataFrame, cutoff: float) -> DataFrame:
             (F.col("index") + 1).alias("removed_in_round"),
         )
     )
-    matched = lookup(samples, removed, [*BUCKET, SECONDS], "inner")
+    matched = lookup(samples, removed, [*BUCKET, SECONDS], "inner", spread_by=["id"])
     return matched.select("id", SECONDS, "removed_in_round")
 
 

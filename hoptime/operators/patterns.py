@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoptime.functions.columns import first_match
 from hoptime.operators.joins import lookup
 from hoptime.schemas import LINE, PAIR
+from hoptime.sources.folders import materialize
 
 _STOP = (*LINE, "stop_id")
 
@@ -46,18 +45,18 @@ def stop_visits(route_stops: DataFrame, end: str) -> DataFrame:
     )
 
 
-def shortest_ride() -> Column:
+def shortest_ride(starts: str, ends: str) -> Column:
     """From both ends' `stop_visits`, the ride with the fewest hops and then the earliest start.
 
-    It is a struct of `hop_count` and `start`, or null if the to stop never comes later.
+    It is a struct of `hop_count` and `start`, or null if no end comes after a start.
     """
 
     def ride_from(start: Column) -> Column:
-        end = F.array_min(F.filter("to_positions", lambda position: position > start))
+        end = F.array_min(F.filter(ends, lambda position: position > start))
         ride = F.struct((end - start).alias("hop_count"), start.alias("start"))
         return F.when(end.isNotNull(), ride)
 
-    return F.array_min(F.transform("from_positions", ride_from))
+    return F.array_min(F.transform(starts, ride_from))
 
 
 def fit_to_pattern(samples: DataFrame, route_stops: DataFrame) -> DataFrame:
@@ -75,7 +74,8 @@ def fit_to_pattern(samples: DataFrame, route_stops: DataFrame) -> DataFrame:
         "adjacent": skipped == 0,
         "skipping": skipped > 0,
     }
-    return pairs.withColumn("stops_skipped", shortest_ride()["hop_count"] - 1).select(
+    hops = shortest_ride("from_positions", "to_positions")["hop_count"]
+    return pairs.withColumn("stops_skipped", hops - 1).select(
         *PAIR, "sample_count", first_match(fits, otherwise="backward").alias("fit"), skipped
     )
 
@@ -109,7 +109,7 @@ def mutual_links(samples: DataFrame) -> DataFrame:
     )
 
 
-def order_chains(links: DataFrame, cut_lineage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def order_chains(links: DataFrame) -> DataFrame:
     """Number the stops along the chains and rings that `mutual_links` form.
 
     Each stop looks back along the links for the best start: a stop that nothing leads to or, on a
@@ -119,12 +119,12 @@ def order_chains(links: DataFrame, cut_lineage: Callable[[DataFrame], DataFrame]
     own_start = F.struct(
         F.isnotnull("link").alias("has_link"), F.col("stop_id"), F.lit(0).alias("distance")
     )
-    stops = cut_lineage(links.withColumn("start", own_start))
+    stops = materialize(links.withColumn("start", own_start))
     longest = stops.groupBy(*LINE).count().agg(F.max("count")).first()[0] or 1
 
     for doubling in range((longest - 1).bit_length()):
         if doubling and doubling % _DOUBLINGS_PER_CUT == 0:
-            stops = cut_lineage(stops)
+            stops = materialize(stops)
         further = F.col("start").withField("distance", F.col("start.distance") + 2**doubling)
         behind = stops.select(
             *LINE,
@@ -136,7 +136,7 @@ def order_chains(links: DataFrame, cut_lineage: Callable[[DataFrame], DataFrame]
             *_STOP, F.col("far_link").alias("link"), F.least("start", "far_start").alias("start")
         )
 
-    placed = cut_lineage(
+    placed = materialize(
         stops.select(
             *_STOP,
             F.col("start.stop_id").alias("chain_start"),

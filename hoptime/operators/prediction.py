@@ -14,7 +14,7 @@ from hoptime.functions import times
 from hoptime.functions.columns import blank_if_null, null_if_blank
 from hoptime.operators import patterns
 from hoptime.operators.history import ARRIVAL, STORED_AT
-from hoptime.operators.joins import lookup
+from hoptime.operators.joins import lookup, prefilter
 from hoptime.operators.statistics import (
     describe,
     duration_counts,
@@ -40,6 +40,11 @@ ANSWER_BOOK = f"""
 
 HOP = ("route_id", "from_stop_id", "to_stop_id")
 
+_REQUEST = ("request_id",)
+
+# A question over several stops, under names that leave the usual ones free for its single hops.
+_RIDE = ("route_id", "asked_direction", "first_stop_id", "last_stop_id", *WEEK_HOUR)
+
 _FALLBACK_LEVELS = ("bucket", "day_type_hour", "hour", "pair")
 
 
@@ -54,9 +59,8 @@ def also_pooled(rows: DataFrame) -> DataFrame:
 
 
 def asked_about(samples: DataFrame, asked: DataFrame) -> DataFrame:
-    """The samples on a hop, weekday and hour that some question names."""
-    keys = [*HOP, *WEEK_HOUR]
-    return lookup(samples, asked.select(*keys).distinct(), keys, "left_semi")
+    """At least the samples on a hop, weekday and hour that some question names."""
+    return prefilter(samples, asked, [*HOP, *WEEK_HOUR])
 
 
 def answer_book(samples: DataFrame) -> DataFrame:
@@ -71,7 +75,8 @@ def answer_book(samples: DataFrame) -> DataFrame:
 
 def answer_from(book: DataFrame, asked: DataFrame) -> DataFrame:
     """Add a book's columns to `questions`. Misses keep their row, with a `sample_count` of 0."""
-    return lookup(asked, book, BUCKET).withColumn("sample_count", F.zeroifnull("sample_count"))
+    answers = lookup(asked, book, BUCKET, spread_by=_REQUEST)
+    return answers.withColumn("sample_count", F.zeroifnull("sample_count"))
 
 
 def answer(samples: DataFrame, requests: DataFrame) -> DataFrame:
@@ -102,7 +107,7 @@ def statements(answers: DataFrame, routes: DataFrame, stops: DataFrame) -> DataF
         names = stops.withColumnsRenamed({"stop_id": f"{end}_stop_id", "stop_name": f"{end}_name"})
         named = lookup(named, names, [f"{end}_stop_id"])
 
-    # Medians are whole or half seconds, so decimal arithmetic rounds exact halves reliably.
+    # Medians are whole or half seconds, so in decimals an exact half reliably goes up.
     minutes = F.round(F.col("predicted_seconds").cast("decimal(12, 1)") / 60, 1)
     sentence = F.format_string(
         "%s, %s → %s, %s at %s usually takes ~%s minutes",
@@ -153,7 +158,7 @@ def answer_with_fallback(samples: DataFrame, requests: DataFrame) -> DataFrame:
     cells = _at_every_level(also_pooled(duration_counts(samples, BUCKET)))
     is_widest = F.col("width") == len(_FALLBACK_LEVELS) - 1
     usable = (
-        lookup(cells, wanted.select(*group).distinct(), group, "left_semi")
+        prefilter(cells, wanted, group)
         .groupBy(*group)
         .agg(F.sum("n").alias("sample_count"), weighted_median().alias("predicted_seconds"))
         .where(is_widest | (F.col("sample_count") >= WELL_FILLED))
@@ -196,7 +201,7 @@ def answer_as_of(samples: DataFrame, requests: DataFrame) -> DataFrame:
         )
         .where(F.isnull("n"))
     )
-    return lookup(asked, known, bucket_day).select(
+    return lookup(asked, known, bucket_day, spread_by=_REQUEST).select(
         "request_id", "sample_count", "predicted_seconds"
     )
 
@@ -218,12 +223,15 @@ def evidence(samples: DataFrame, requests: DataFrame, trips: int = 5) -> DataFra
         .agg(F.collect_list(trip).alias("trips"))
     )
     sizes = matches.groupBy(*BUCKET).agg(F.count("*").alias("sample_count"))
-    explained = lookup(lookup(asked, recent, BUCKET, "inner"), sizes, BUCKET, "inner")
+    explained = answer_from(lookup(recent, sizes, BUCKET), asked)
     return explained.select("request_id", F.inline("trips"), "sample_count")
 
 
 def with_usual_time(rows: DataFrame, by_bucket: DataFrame, by_pair: DataFrame) -> DataFrame:
-    """Add `usual_seconds` from two tables of `medians`: the bucket's or else the stop pair's."""
+    """Add `usual_seconds` from two tables of `medians`: the bucket's or else the stop pair's.
+
+    `rows` should have been aggregated to few per bucket.
+    """
     rows = lookup(rows, by_bucket.withColumnRenamed("median_seconds", "usual_seconds"), BUCKET)
     return (
         lookup(rows, by_pair, PAIR)
@@ -233,17 +241,17 @@ def with_usual_time(rows: DataFrame, by_bucket: DataFrame, by_pair: DataFrame) -
 
 
 def _best_paths(rides: DataFrame, route_stops: DataFrame) -> DataFrame:
-    """For each distinct hop and `asked_direction`, the published path with the fewest hops."""
+    """For each distinct ride that has one, the published path with the fewest hops."""
     direction = F.col("direction_id")
-    boardings = rides.join(patterns.stop_visits(route_stops, "from"), ["route_id", "from_stop_id"])
     return (
-        boardings.where(F.coalesce("asked_direction", direction) == direction)
-        .join(patterns.stop_visits(route_stops, "to"), [*LINE, "to_stop_id"])
-        .withColumn("ride", patterns.shortest_ride())
-        .where(F.isnotnull("ride"))
-        .groupBy(*HOP, "asked_direction")
-        .agg(F.min(F.struct("ride.hop_count", direction, "ride.start")).alias("path"))
-        .select(*HOP, "asked_direction", "path.*")
+        rides.join(patterns.stop_visits(route_stops, "first"), ["route_id", "first_stop_id"])
+        .where(F.coalesce("asked_direction", direction) == direction)
+        .join(patterns.stop_visits(route_stops, "last"), [*LINE, "last_stop_id"])
+        .withColumn("way", patterns.shortest_ride("first_positions", "last_positions"))
+        .where(F.isnotnull("way"))
+        .groupBy(*_RIDE)
+        .agg(F.min(F.struct("way.hop_count", direction, "way.start")).alias("path"))
+        .select(*_RIDE, "path.*")
     )
 
 
@@ -252,28 +260,22 @@ def answer_multi_stop(samples: DataFrame, requests: DataFrame, route_stops: Data
 
     Requests without a path or a time get no row. One hop without samples makes the sum null.
     """
-    ride = [*HOP, "asked_direction"]
-    asked = (
-        questions(requests)
-        .where(F.isnotnull("travel_at"))
-        .withColumnRenamed("direction_id", "asked_direction")
-    )
-    paths = _best_paths(asked.select(*ride).distinct(), route_stops)
-    routed = lookup(asked, paths, ride, "inner")
-
-    journey = [*LINE, "start", "hop_count", *WEEK_HOUR]
+    timed = questions(requests).where(F.isnotnull("travel_at"))
+    asked = timed.withColumnsRenamed(dict(zip(BUCKET, _RIDE)))
     positions = F.sequence("start", F.col("start") + F.col("hop_count") - 1)
-    legs = routed.select(*journey).distinct().withColumn("position", F.explode(positions))
+    legs = _best_paths(asked.select(*_RIDE).distinct(), route_stops).withColumn(
+        "position", F.explode(positions)
+    )
     hops = lookup(legs, patterns.published_hops(route_stops), [*LINE, "position"])
     unknown = F.count_if(F.isnull("usual_seconds"))
     summed = (
         with_usual_time(hops, medians(samples, BUCKET), medians(samples, PAIR))
-        .groupBy(*journey)
+        .groupBy(*_RIDE, "direction_id", "hop_count")
         .agg(
             unknown.cast("int").alias("unknown_hops"),
             F.when(unknown == 0, F.sum("usual_seconds")).alias("predicted_seconds"),
         )
     )
-    return lookup(routed, summed, journey).select(
+    return lookup(asked, summed, _RIDE, "inner", spread_by=_REQUEST).select(
         "request_id", "direction_id", "hop_count", "unknown_hops", "predicted_seconds"
     )

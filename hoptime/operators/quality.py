@@ -75,6 +75,6 @@ def flaps(history: DataFrame, max_seconds: int = 60) -> DataFrame:
     quick = moves.where(F.col(SECONDS).between(0, max_seconds))
     returns = quick.withColumn("turned_at", parse_instant(DEPARTURE))
     turn = ["vehicle_ref", "from_stop_id", "to_stop_id", "turned_at"]
-    return lookup(returns, outward, turn, "inner").select(
+    return lookup(returns, outward, turn, "inner", spread_by=["id"]).select(
         "id", "reversed_id", "vehicle_ref", "from_stop_id", "to_stop_id", SECONDS
     )

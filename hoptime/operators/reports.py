@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hoptime.functions.columns import blank_if_null
 from hoptime.functions.times import seconds_between, time_slice
-from hoptime.operators.sequences import SLICE, ranked_median, with_earlier_max, with_ranks
+from hoptime.operators.sequences import SLICE, ranked_median, with_max_so_far, with_ranks
 from hoptime.operators.tracking import ARRIVAL_ORDER, SERVICE
 from hoptime.settings import TrackerSettings
 
@@ -70,7 +70,7 @@ def late_reports(
     reports: DataFrame, slice_seconds: int = TrackerSettings.slice_seconds
 ) -> DataFrame:
     """The reports that arrived after a newer report of the same bus, and by how much they trail."""
-    compared = with_earlier_max(
+    compared = with_max_so_far(
         reports,
         "newest_before",
         value="recorded_at",

@@ -3,6 +3,7 @@
 A window partitioned by a key sends all of the key's rows to one task. These operators cut each key
 into *slices* along its order, work on the slices in parallel and then connect them through one
 summary row per slice. What a task must sort is bounded by a slice, or by the number of slices.
+Keys must not be null.
 """
 
 from __future__ import annotations
@@ -20,29 +21,49 @@ _VALUES_PER_SLICE = 4096
 _NUMBERING_SHARDS = 65536
 
 
-def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def _earlier_rows(keys: Sequence[str], order: Column | str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def with_earlier_max(
+def with_max_so_far(
     rows: DataFrame, name: str, value: str, keys: Sequence[str], order: Sequence[str], seconds: int
 ) -> DataFrame:
-    """Add `name`, the greatest `value` among the earlier rows of the key; null for the first.
+    """Add `name`, the greatest `value` of this row and the earlier rows of its key.
 
     `order` starts with a timestamp, along which the key is cut into slices of `seconds`.
     """
-    in_slice = [*keys, SLICE]
-    sliced = rows.withColumn(SLICE, time_slice(order[0], seconds))
+    return _with_running_extreme(rows, name, value, keys, order, seconds, backwards=False)
+
+
+def with_min_from_here(
+    rows: DataFrame, name: str, value: str, keys: Sequence[str], order: Sequence[str], seconds: int
+) -> DataFrame:
+    """The mirror image of `with_max_so_far`: the least `value` of this row and the later ones."""
+    return _with_running_extreme(rows, name, value, keys, order, seconds, backwards=True)
+
+
+def _with_running_extreme(
+    rows: DataFrame,
+    name: str,
+    value: str,
+    keys: Sequence[str],
+    order: Sequence[str],
+    seconds: int,
+    backwards: bool,
+) -> DataFrame:
+    extreme, either, along = (F.min, F.least, F.desc) if backwards else (F.max, F.greatest, F.asc)
+    in_slice = [*keys, "_slice"]
+    sliced = rows.withColumn("_slice", time_slice(order[0], seconds))
     carried = (
         sliced.groupBy(*in_slice)
-        .agg(F.max(value).alias("carried"))
-        .withColumn("carried", F.max("carried").over(_earlier_rows(keys, [SLICE])))
+        .agg(extreme(value).alias("_carried"))
+        .withColumn("_carried", extreme("_carried").over(_earlier_rows(keys, along("_slice"))))
     )
-    local = F.max(value).over(_earlier_rows(in_slice, order))
+    local = extreme(value).over(Window.partitionBy(*in_slice).orderBy(*map(along, order)))
     return (
         sliced.join(carried, in_slice)
-        .withColumn(name, F.greatest(local, "carried"))
-        .drop(SLICE, "carried")
+        .withColumn(name, either(local, "_carried"))
+        .drop("_slice", "_carried")
     )
 
 
@@ -59,7 +80,7 @@ def with_ranks(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         .agg(F.sum("n").alias("n"))
         .select(
             *in_slice,
-            F.zeroifnull(F.sum("n").over(_earlier_rows(keys, [SLICE]))).alias("below"),
+            F.zeroifnull(F.sum("n").over(_earlier_rows(keys, SLICE))).alias("below"),
             F.sum("n").over(Window.partitionBy(*keys)).alias("total"),
         )
     )

@@ -44,10 +44,20 @@ def collect_histogram(condition: Column | None = None) -> Column:
     return F.sort_array(F.collect_list(cell if condition is None else F.when(condition, cell)))
 
 
+def per_group(counts: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate `duration_counts` into one row per group.
+
+    Groups are bounded, so they are shuffled as they are instead of as partial lists. Spark sorts
+    the input of list aggregates by key, which is much faster with a hash in front.
+    """
+    sort_key = F.xxhash64(*keys).alias("sort_key")
+    return counts.repartition(*keys).groupBy(sort_key, *keys).agg(*aggregates).drop("sort_key")
+
+
 def group_histograms(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fold `duration_counts` into one row per group, with `histogram` and `sample_count`."""
-    return counts.groupBy(*keys).agg(
-        collect_histogram().alias("histogram"), F.sum("n").alias("sample_count")
+    return per_group(
+        counts, keys, collect_histogram().alias("histogram"), F.sum("n").alias("sample_count")
     )
 
 
@@ -148,7 +158,7 @@ def median_confidence(samples: DataFrame) -> DataFrame:
     depth = F.floor((n + 1) / 2 - F.sqrt(n))
 
     def bound(rank: Column) -> Column:
-        return F.when(depth >= 1, histograms.value_at("histogram", rank)).cast("int")
+        return histograms.value_at("histogram", rank).cast("int")
 
     return group_histograms(duration_counts(samples, BUCKET), BUCKET).select(
         *BUCKET,

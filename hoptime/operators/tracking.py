@@ -91,7 +91,7 @@ def not_yet_seen(reports: DataFrame, state: DataFrame, order: ReportOrder) -> Da
     """Leave out reports at or before their bus's `last_position`: they were delivered before."""
     marks = state.select("vehicle_ref", "last_position")
     return (
-        lookup(reports, marks, ["vehicle_ref"])
+        lookup(reports, marks, ["vehicle_ref"], spread_by=order.identity)
         .where(F.isnull("last_position") | (order.position() > F.col("last_position")))
         .drop("last_position")
     )

@@ -12,9 +12,6 @@ from hoptime.operators.sequences import time_spans, with_session_start
 from hoptime.operators.statistics import medians
 from hoptime.schemas import BUCKET, SECONDS
 
-_START = ("from_stop_id", DEPARTURE)
-_END = ("to_stop_id", ARRIVAL)
-
 
 def running_times(samples: DataFrame, new_trip_after: int = HOUR) -> DataFrame:
     """One row per trip, with its summed durations beside the summed medians of its buckets.
@@ -24,7 +21,7 @@ def running_times(samples: DataFrame, new_trip_after: int = HOUR) -> DataFrame:
     trip = ["vehicle_ref", "trip_id"]
     identified = samples.where((F.col("vehicle_ref") != "") & (F.col("trip_id") != ""))
     spans = time_spans(
-        lookup(identified, medians(samples, BUCKET), BUCKET),
+        lookup(identified, medians(samples, BUCKET), BUCKET, spread_by=["id"]),
         trip,
         ARRIVAL,
         new_trip_after,
@@ -47,38 +44,28 @@ def running_times(samples: DataFrame, new_trip_after: int = HOUR) -> DataFrame:
 
 
 def with_previous_hop(segments: DataFrame, value: str, name: str) -> DataFrame:
-    """Add as `name` the `value` of the same bus's hop that ended where and when this one began."""
-    return _with_adjoining(segments, value, name, own_end=_START, their_end=_END)
-
-
-def with_next_hop(segments: DataFrame, value: str, name: str) -> DataFrame:
-    """Add as `name` the `value` of the same bus's hop that began where and when this one ended."""
-    return _with_adjoining(segments, value, name, own_end=_END, their_end=_START)
-
-
-def _with_adjoining(
-    segments: DataFrame, value: str, name: str, own_end: tuple[str, str], their_end: tuple[str, str]
-) -> DataFrame:
-    """Of several adjoining hops the one with the smallest id counts, but never the hop itself.
+    """Add as `name` the `value` of the same bus's hop that ended where and when this one began.
 
-    So only the two smallest ids at each junction matter, however often a hop was stored.
+    Of several such hops the one with the smallest id counts, but never the hop itself. So only the
+    two smallest ids at each junction matter, and Spark drops the others before it shuffles.
     """
-    junction = ["vehicle_ref", *their_end]
+    ends = ["vehicle_ref", "to_stop_id", ARRIVAL]
+    begins = ["vehicle_ref", "from_stop_id", DEPARTURE]
     hop = F.struct("id", F.col(value).alias("value"))
     candidates = (
-        segments.where((F.col("vehicle_ref") != "") & F.isnotnull(their_end[1]))
-        .withColumn("rank", F.row_number().over(Window.partitionBy(*junction).orderBy("id")))
+        segments.where(F.col("vehicle_ref") != "")
+        .withColumn("rank", F.row_number().over(Window.partitionBy(*ends).orderBy("id")))
         .where(F.col("rank") <= 2)
-        .groupBy(*junction)
+        .groupBy(*ends)
         .agg(F.min(hop), F.max(hop))
-        .toDF("vehicle_ref", *own_end, "first_hop", "second_hop")
+        .toDF(*begins, "first_hop", "second_hop")
     )
     first, second = (
         F.when(F.col(f"{candidate}.id") != F.col("id"), F.col(candidate))
         for candidate in ("first_hop", "second_hop")
     )
     return (
-        lookup(segments, candidates, ["vehicle_ref", *own_end])
+        lookup(segments, candidates, begins, spread_by=["id"])
         .withColumn(name, F.coalesce(first, second)["value"])
         .drop("first_hop", "second_hop")
     )

@@ -10,7 +10,7 @@ from hoptime.operators import history, outliers, patterns, quality
 from hoptime.plans.common import read_history, read_samples
 from hoptime.schemas import SECONDS
 from hoptime.settings import DEFAULT_SPLIT, CleaningSettings
-from hoptime.sources.folders import materialize, work_folder
+from hoptime.sources.folders import work_folder
 from hoptime.sources.inputs import read_input
 from hoptime.streaming.runner import DELIVERIES, REPLAY
 from hoptime.streaming.statistics import OutlierScreen
@@ -107,8 +107,7 @@ def infer_stop_order(
     spark: SparkSession, data_dir: str, cleaning: CleaningSettings = CleaningSettings()
 ) -> DataFrame:
     """Recover the order of stops on each route and direction from the movements alone."""
-    links = patterns.mutual_links(read_samples(spark, data_dir, cleaning))
-    return patterns.order_chains(links, materialize)
+    return patterns.order_chains(patterns.mutual_links(read_samples(spark, data_dir, cleaning)))
 
 
 def outlier_rate_by_vehicle(

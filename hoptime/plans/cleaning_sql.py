@@ -9,7 +9,7 @@ _TYPED_SEGMENT = """
 _LABELS = "day_of_week, hour_of_day, strftime(arrived, '%a-%H') AS time_bucket"
 
 CLEAN_SEGMENTS = f"""
-    WITH {HISTORY} SELECT {_TYPED_SEGMENT}, {_LABELS}, out::int AS is_outlier FROM judged
+    WITH {HISTORY} SELECT {_TYPED_SEGMENT}, {_LABELS}, out::int AS is_outlier FROM marked
 """
 
 CALENDAR_SEGMENTS = f"""
@@ -22,9 +22,9 @@ CALENDAR_SEGMENTS = f"""
 CHANGED_FLAGS = f"""
     WITH {HISTORY}, early AS (SELECT * FROM samples WHERE stored < {SPLIT})
     SELECT id, if(was.out IS NULL, 'inserted', 'updated') AS change_kind,
-        was.out::int AS was_outlier, judged.out::int AS is_outlier
-    FROM judged LEFT JOIN ({flagged("early")}) was USING (id)
-    WHERE was.out IS DISTINCT FROM judged.out
+        was.out::int AS was_outlier, marked.out::int AS is_outlier
+    FROM marked LEFT JOIN ({flagged("early")}) was USING (id)
+    WHERE was.out IS DISTINCT FROM marked.out
 """
 
 OUTLIER_SCORES = f"""
@@ -129,15 +129,16 @@ INFERRED_STOP_ORDER = f"""
 
 VEHICLE_OUTLIER_RATES = f"""
     WITH {HISTORY}
-    SELECT vehicle_ref, count(*) AS sample_count, count(*) FILTER (out AND x > med) AS slow_outliers,
+    SELECT vehicle_ref, count(*) AS sample_count,
+        count(*) FILTER (out AND x > med) AS slow_outliers,
         count(*) FILTER (out AND x < med) AS fast_outliers, avg(out::int) AS outlier_share
-    FROM judged GROUP BY ALL
+    FROM marked GROUP BY ALL
 """
 
 REPEATEDLY_TRIMMED = f"""
     WITH RECURSIVE {HISTORY},
     passes AS (
-        SELECT id, {BUCKET}, x, out, 1 AS pass FROM judged
+        SELECT id, {BUCKET}, x, out, 1 AS pass FROM marked
         UNION ALL
         SELECT id, {BUCKET}, x,
             coalesce(
@@ -152,7 +153,8 @@ REPEATEDLY_TRIMMED = f"""
 SETTINGS_SWEEP = f"""
     WITH {HISTORY},
     settings AS (
-        SELECT *, unnest([3, 6, 9]) AS z_cutoff FROM (SELECT unnest([900, 1800, 3600]) AS max_seconds)
+        SELECT *, unnest([3, 6, 9]) AS z_cutoff
+        FROM (SELECT unnest([900, 1800, 3600]) AS max_seconds)
     ),
     tried AS (SELECT * FROM settings JOIN arrivals ON x BETWEEN 10 AND max_seconds)
     SELECT max_seconds, z_cutoff, count(*) FILTER (NOT out) AS kept_count,

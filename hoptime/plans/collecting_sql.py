@@ -63,7 +63,7 @@ ACTIVITIES = f"""
             {_unwrapped("json_extract(visit, '$.StopPointRef')")} AS stop
         FROM parts
     ),
-    verdicts AS (
+    readings AS (
         SELECT poll_id, activity_pos, polled_at, {_text("bus")} AS vehicle_ref,
             coalesce({_text("line")}, {_text("line_name")}, '') AS route_id,
             coalesce(direction ->> '$', '') AS direction_id,
@@ -76,13 +76,13 @@ ACTIVITIES = f"""
                 WHEN next_stop_id IS NULL THEN 'no_stop' END AS reason
         FROM ids
     ),
-    feed_reports AS (SELECT * EXCLUDE (reason) FROM verdicts WHERE reason IS NULL)
+    feed_reports AS (SELECT * EXCLUDE (reason) FROM readings WHERE reason IS NULL)
 """
 
 FEED_REPORTS = f"WITH {ACTIVITIES} SELECT * FROM feed_reports"
 
 REJECTION_REASONS = f"""
-    WITH {ACTIVITIES} SELECT poll_id, activity_pos, reason FROM verdicts WHERE reason IS NOT NULL
+    WITH {ACTIVITIES} SELECT poll_id, activity_pos, reason FROM readings WHERE reason IS NOT NULL
 """
 
 
@@ -113,7 +113,7 @@ TICK_COUNTERS = f"""
     WITH {ACTIVITIES}
     SELECT poll_id, failed, count(activity_pos) AS vehicles_seen,
         count(activity_pos) - count(reason) AS processed, count(reason) AS skipped
-    FROM polls LEFT JOIN verdicts USING (poll_id) GROUP BY ALL
+    FROM polls LEFT JOIN readings USING (poll_id) GROUP BY ALL
 """
 
 SHAPE_PROFILE = f"""

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hoptime.operators import history
-from hoptime.settings import CleaningSettings
+from hoptime.settings import CleaningSettings, TrackerSettings
+from hoptime.sources.folders import work_folder
 from hoptime.sources.inputs import read_input
+from hoptime.streaming.collector import Collector
+from hoptime.streaming.runner import REPLAY
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,3 +20,16 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_samples(spark: SparkSession, data_dir: str, cleaning: CleaningSettings) -> DataFrame:
     """The history's samples: rows with a plausible duration and a readable arrival."""
     return history.samples(read_history(spark, data_dir), cleaning)
+
+
+def run_collector(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    tracker: TrackerSettings,
+    deliveries: int,
+) -> Collector:
+    """Stream the stored polls through a collector and return it, to read its tables from."""
+    collector = Collector(spark, work_folder(spark, out_dir), tracker, REPLAY)
+    collector.replay(data_dir, "feed_polls", deliveries=deliveries)
+    return collector

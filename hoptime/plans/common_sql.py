@@ -32,7 +32,8 @@ def nearest_rank(value: str, tenths: int) -> str:
 def flagged(source: str, keys: str = BUCKET, cutoff: str = "6") -> str:
     """SQL for the rows of `source` with the median of their group and an outlier flag."""
     return f"""
-        SELECT *, coalesce(abs(0.6745::double * (x - med) / nullif(dev, 0)) > {cutoff}, false) AS out
+        SELECT *,
+            coalesce(abs(0.6745::double * (x - med) / nullif(dev, 0)) > {cutoff}, false) AS out
         FROM {source}
         JOIN (SELECT {keys}, median(x) AS med, mad(x) AS dev FROM {source} GROUP BY ALL)
         USING ({keys})"""
@@ -58,14 +59,20 @@ HISTORY = f"""
         FROM typed WHERE arrived IS NOT NULL
     ),
     samples AS (SELECT * FROM arrivals WHERE x BETWEEN 10 AND 1800),
-    judged AS ({flagged("samples")})
+    marked AS ({flagged("samples")})
+"""
+
+JOIN_MEDIANS = f"""
+    LEFT JOIN (SELECT {BUCKET}, median(x) AS in_bucket FROM samples GROUP BY ALL) USING ({BUCKET})
+    LEFT JOIN (SELECT {PAIR}, median(x) AS in_pair FROM samples GROUP BY ALL) USING ({PAIR})
 """
 
 PATTERN = """
     pattern AS (
         SELECT route_id, direction_id, stop_id AS from_stop_id, scheduled_seconds,
             lead(stop_id) OVER along AS to_stop_id, row_number() OVER along AS place
-        FROM route_stops WINDOW along AS (PARTITION BY route_id, direction_id ORDER BY stop_sequence)
+        FROM route_stops
+        WINDOW along AS (PARTITION BY route_id, direction_id ORDER BY stop_sequence)
     )
 """
 

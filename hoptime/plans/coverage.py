@@ -49,7 +49,7 @@ def low_coverage_buckets(
 def route_coverage_check(
     spark: SparkSession, data_dir: str, cleaning: CleaningSettings = CleaningSettings()
 ) -> DataFrame:
-    """Check that every listed route has about two months of clean data, and expose unlisted ones."""
+    """Check that every listed route has about two months of data, and expose unlisted ones."""
     samples = read_samples(spark, data_dir, cleaning)
     routes = read_input(spark, data_dir, "bus_routes")
     return coverage.route_coverage(samples, routes, cleaning.z_cutoff)
@@ -69,7 +69,7 @@ def approx_coverage_growth(
     out_dir: str | None = None,
     cleaning: CleaningSettings = CleaningSettings(),
 ) -> DataFrame:
-    """Estimate the distinct pairs, buckets and buses known after each week, from stored sketches."""
+    """Estimate the distinct pairs, buckets and buses known after each week, from sketches."""
     sketches = coverage.weekly_sketches(read_samples(spark, data_dir, cleaning))
     path = f"{work_folder(spark, out_dir)}/weekly_sketches"
     return coverage.growth(store(sketches, path, coverage.WEEKLY_SKETCHES))

@@ -10,14 +10,14 @@ TOTALS = f"""
         count(*) FILTER (NOT out) AS kept_count, count(*) FILTER (out) AS outlier_count,
         count(DISTINCT ({PAIR})) FILTER (NOT out) AS distinct_pairs,
         (SELECT count(*) FROM {_BUCKET_SIZES} WHERE sample_count < 5) AS low_coverage_count
-    FROM judged
+    FROM marked
 """
 
 TOP_ROUTES = f"""
     WITH {HISTORY}
     SELECT route_id, row_number() OVER (ORDER BY count(*) DESC, route_id)::int AS route_rank,
         count(*) AS kept_count
-    FROM judged WHERE NOT out GROUP BY route_id QUALIFY route_rank <= 15
+    FROM marked WHERE NOT out GROUP BY route_id QUALIFY route_rank <= 15
 """
 
 THINNEST_BUCKETS = f"""
@@ -33,7 +33,7 @@ ROUTE_COVERAGE = f"""
         count(id) AS kept_count, count(DISTINCT arrived::date) AS active_days,
         min(arrived)::date AS first_date, max(arrived)::date AS last_date,
         coalesce(last_date - first_date >= 60, false) AS enough_history
-    FROM (SELECT * FROM judged WHERE NOT out)
+    FROM (SELECT * FROM marked WHERE NOT out)
     FULL JOIN (SELECT route_id, true AS listed FROM bus_routes) USING (route_id)
     GROUP BY route_id
 """

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoptime.operators import health, history
 from hoptime.plans.common import read_history
-from hoptime.sources.inputs import read_input
+from hoptime.sources.inputs import read_feed, read_input
 
 
 def poll_outcomes_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each collector's failed, unreadable, empty and useful polls per hour."""
-    return health.poll_outcomes(read_input(spark, data_dir, "feed_polls"))
+    return health.poll_outcomes(read_feed(spark, data_dir))
 
 
 def collector_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stretches of over five minutes without a good poll, and whether polling went on."""
-    return health.collector_outages(read_input(spark, data_dir, "feed_polls"))
+    return health.collector_outages(read_feed(spark, data_dir))
 
 
 def route_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ DELAY_CARRYOVER = f"""
     WITH {HISTORY},
     chained AS (
         SELECT b.id, b.route_id, ln(b.x / b.med) AS delay, arg_min(ln(a.x / a.med), a.id) AS before
-        FROM judged a JOIN judged b ON a.vehicle_ref = b.vehicle_ref AND a.id <> b.id
+        FROM marked a JOIN marked b ON a.vehicle_ref = b.vehicle_ref AND a.id <> b.id
             AND a.to_stop_id = b.from_stop_id AND a.arrived = b.departed
         WHERE b.vehicle_ref <> '' GROUP BY ALL
     )

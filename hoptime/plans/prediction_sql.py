@@ -1,7 +1,7 @@
 """What the jobs in `prediction` return, as DuckDB SQL."""
 
 from hoptime.plans.collecting_sql import COLLECTED_SEGMENTS
-from hoptime.plans.common_sql import BUCKET, HISTORY, PAIR, PATTERN, RANGE
+from hoptime.plans.common_sql import BUCKET, HISTORY, JOIN_MEDIANS, PAIR, PATTERN, RANGE
 
 _ASKED = f"""
     {HISTORY},
@@ -42,7 +42,8 @@ STATEMENTS = f"""
             coalesce(nullif(b.stop_name, ''), to_stop_id), strftime(wanted, ', %A at %-I %p'),
             ' usually takes ~', tenths // 10, '.', tenths % 10, ' minutes') AS statement
     FROM answered LEFT JOIN bus_routes USING (route_id)
-    LEFT JOIN bus_stops a ON a.stop_id = from_stop_id LEFT JOIN bus_stops b ON b.stop_id = to_stop_id
+    LEFT JOIN bus_stops a ON a.stop_id = from_stop_id
+    LEFT JOIN bus_stops b ON b.stop_id = to_stop_id
 """
 
 ANSWERS_WITH_FEED = f"""
@@ -103,9 +104,7 @@ MULTI_STOP_ANSWERS = f"""
     ),
     legs AS (
         SELECT request_id, direction_id, coalesce(in_bucket, in_pair) AS usual
-        FROM paths JOIN pattern USING (route_id, direction_id)
-        LEFT JOIN (SELECT {BUCKET}, median(x) AS in_bucket FROM samples GROUP BY ALL) USING ({BUCKET})
-        LEFT JOIN (SELECT {PAIR}, median(x) AS in_pair FROM samples GROUP BY ALL) USING ({PAIR})
+        FROM paths JOIN pattern USING (route_id, direction_id) {JOIN_MEDIANS}
         WHERE place >= boards AND place < leaves
     )
     SELECT request_id, direction_id, count(*)::int AS hop_count,

@@ -67,7 +67,7 @@ def stats_without_outliers(
 def weekday_weekend_stats(
     spark: SparkSession, data_dir: str, cleaning: CleaningSettings = CleaningSettings()
 ) -> DataFrame:
-    """Summarise each stop pair and hour for weekdays and for weekends, which fills groups faster."""
+    """Summarise each stop pair and hour for weekdays and for weekends, in fuller groups."""
     return statistics.day_type_stats(read_samples(spark, data_dir, cleaning))
 
 

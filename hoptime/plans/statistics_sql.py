@@ -19,7 +19,7 @@ CHANGED_BUCKET_STATS = f"""
 STATS_WITHOUT_OUTLIERS = f"""
     WITH {HISTORY}
     SELECT {BUCKET}, removed_count, {ROBUST}, avg(x) AS mean_seconds
-    FROM (SELECT *, count(*) FILTER (out) OVER (PARTITION BY {BUCKET}) AS removed_count FROM judged)
+    FROM (SELECT *, count(*) FILTER (out) OVER (PARTITION BY {BUCKET}) AS removed_count FROM marked)
     WHERE NOT out GROUP BY ALL
 """
 
@@ -53,8 +53,9 @@ RECENCY_WEIGHTED = f"""
     SELECT {BUCKET}, count(*) AS sample_count, sum(w * x) / sum(w) AS weighted_seconds,
         sum(w) ** 2 / sum(w ** 2) AS effective_count
     FROM (
-        SELECT *, 0.5 ** ((max(arrived::date) OVER (PARTITION BY {BUCKET}) - arrived::date) / 14) AS w
-        FROM judged WHERE NOT out
+        SELECT *,
+            0.5 ** ((max(arrived::date) OVER (PARTITION BY {BUCKET}) - arrived::date) / 14) AS w
+        FROM marked WHERE NOT out
     ) GROUP BY ALL
 """
 
@@ -97,9 +98,9 @@ MEDIAN_POLISH = f"""
 TRIP_RUNNING_TIMES = f"""
     WITH {HISTORY},
     hops AS (
-        SELECT *, arrived > lag(arrived) OVER (PARTITION BY vehicle_ref, trip_id ORDER BY arrived, id)
-            + INTERVAL 1 HOUR AS starts
-        FROM judged WHERE vehicle_ref <> '' AND trip_id <> ''
+        SELECT *, arrived - INTERVAL 1 HOUR
+            > lag(arrived) OVER (PARTITION BY vehicle_ref, trip_id ORDER BY arrived, id) AS starts
+        FROM marked WHERE vehicle_ref <> '' AND trip_id <> ''
     )
     SELECT first(id ORDER BY arrived, id) AS first_id, vehicle_ref, trip_id,
         min(arrived) AS first_arrival, max(arrived) AS last_arrival, count(*) AS segment_count,

@@ -129,7 +129,7 @@ def detect_segments_idle_timeout(
     tracker: TrackerSettings = TrackerSettings(idle_seconds=3600),
     deliveries: int = DELIVERIES,
 ) -> DataFrame:
-    """Track over a stream but forget idle buses, so the state stays as small as the active fleet."""
+    """Track over a stream but forget idle buses, so the state holds only the active fleet."""
     return detect_segments_stream(spark, data_dir, out_dir, tracker, deliveries)
 
 
@@ -141,7 +141,8 @@ def stream_live_vs_usual(
     deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Compare live travel times with the history's, per route and quarter hour."""
-    comparison = LiveComparison(spark, work_folder(spark, out_dir), cleaning=cleaning, pacing=REPLAY)
+    out_dir = work_folder(spark, out_dir)
+    comparison = LiveComparison(spark, out_dir, cleaning=cleaning, pacing=REPLAY)
     comparison.learn(read_input(spark, data_dir, "raw_segments"))
     comparison.replay(data_dir, "observations", deliveries=deliveries)
     return comparison.read()

@@ -1,9 +1,8 @@
 """What the jobs in `tracking` return, as DuckDB SQL."""
 
 from hoptime.plans.common_sql import (
-    BUCKET,
     HISTORY,
-    PAIR,
+    JOIN_MEDIANS,
     SAVED_REPORTS,
     SEGMENT,
     instant,
@@ -39,7 +38,8 @@ def _spells(gap_seconds: int) -> str:
 
 def _first_per(keys: str) -> str:
     return f"""(
-        SELECT * FROM reports QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {_ARRIVAL}) = 1
+        SELECT * FROM reports
+        QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {_ARRIVAL}) = 1
     )"""
 
 
@@ -89,8 +89,8 @@ OUTCOME_COUNTS = f"""
 
 STALLS = f"""
     WITH {_TRACKED}
-    SELECT r.obs_id, vehicle_ref, r.route_id, r.next_stop_id, r.recorded_at AS first_seen, last_seen,
-        {seconds("r.recorded_at", "last_seen")} AS stalled_seconds, observation_count
+    SELECT r.obs_id, vehicle_ref, r.route_id, r.next_stop_id, r.recorded_at AS first_seen,
+        last_seen, {seconds("r.recorded_at", "last_seen")} AS stalled_seconds, observation_count
     FROM runs r JOIN (
         SELECT vehicle_ref, run, max(recorded_at) AS last_seen, count(*) AS observation_count
         FROM steps GROUP BY ALL
@@ -143,9 +143,7 @@ LIVE_VERSUS_USUAL = f"""
         FROM segments WHERE took <= 1800
     ),
     compared AS (
-        SELECT *, coalesce(in_bucket, in_pair) AS usual FROM live
-        LEFT JOIN (SELECT {BUCKET}, median(x) AS in_bucket FROM samples GROUP BY ALL) USING ({BUCKET})
-        LEFT JOIN (SELECT {PAIR}, median(x) AS in_pair FROM samples GROUP BY ALL) USING ({PAIR})
+        SELECT *, coalesce(in_bucket, in_pair) AS usual FROM live {JOIN_MEDIANS}
     )
     SELECT route_id, time_bucket(INTERVAL 15 MINUTE, arrive_time_utc) AS window_start,
         count(*) AS segment_count, count(usual) AS compared_count,

@@ -55,7 +55,8 @@ ACCURACY_BY_RULE = f"""
     SELECT route_id, rule, count(*) AS test_count, avg(abs(miss)) AS mae_seconds,
         sqrt(avg(miss * miss)) AS rmse_seconds
     FROM (
-        SELECT route_id, unnest(['bucket_median', 'bucket_mean', 'clean_mean', 'pair_median']) AS rule,
+        SELECT route_id,
+            unnest(['bucket_median', 'bucket_mean', 'clean_mean', 'pair_median']) AS rule,
             unnest([guess, mean, clean_mean, in_pair]) - x AS miss
         FROM tests JOIN (SELECT {PAIR}, median(x) AS in_pair FROM train GROUP BY ALL) USING ({PAIR})
         WHERE n > 0
@@ -81,7 +82,7 @@ HISTORY_VERSUS_SCHEDULE = f"""
 
 SPREAD_ACROSS_HOURS = f"""
     WITH {HISTORY},
-    filled AS (SELECT * FROM judged QUALIFY count(*) OVER (PARTITION BY {BUCKET}) >= 5)
+    filled AS (SELECT * FROM marked QUALIFY count(*) OVER (PARTITION BY {BUCKET}) >= 5)
     SELECT {PAIR}, count(DISTINCT (day_of_week, hour_of_day)) AS bucket_count,
         count(*) AS sample_count, avg(abs(x - med)) AS within_seconds,
         avg(abs(med - in_pair)) AS between_seconds, between_seconds > within_seconds AS time_matters
@@ -121,6 +122,7 @@ LEVEL_SHIFTS = f"""
     SELECT * FROM splits WHERE least(before_count, after_count) >= 10
     QUALIFY 1 = row_number() OVER (
             PARTITION BY {PAIR}
-            ORDER BY before_count * after_count * abs(before_median - after_median) DESC, shift_week)
+            ORDER BY before_count * after_count * abs(before_median - after_median) DESC,
+                shift_week)
         AND greatest(before_median, after_median) >= 1.25 * least(before_median, after_median)
 """

@@ -10,21 +10,18 @@ from pyspark.sql import functions as F
 from hoptime.functions.times import utc_date
 from hoptime.schemas import FEED_POLLS
 from hoptime.sources.folders import Folder
+from hoptime.sources.tables import by_date
 
 # Spark's JSON writer would cut instants to milliseconds, which can change the arrival order.
 JSON_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
 
 
 def archive_polls(polls: DataFrame, path: str) -> None:
-    """Add the polls that the archive lacks, one line each: the body with its id, time and status."""
+    """Add the polls that the archive lacks, one line each: the body with id, time and status."""
     if Folder(polls.sparkSession, path).exists():
         polls = polls.join(read_polls(polls.sparkSession, path), "poll_id", "left_anti")
-    (
-        polls.withColumn("poll_date", utc_date("polled_at"))
-        .hint("rebalance", "poll_date")
-        .write.partitionBy("poll_date")
-        .json(path, mode="append", timestampFormat=JSON_INSTANT)
-    )
+    dated = by_date(polls.withColumn("poll_date", utc_date("polled_at")), "poll_date")
+    dated.write.partitionBy("poll_date").json(path, mode="append", timestampFormat=JSON_INSTANT)
 
 
 def read_polls(

@@ -25,10 +25,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def create(self) -> None:
-        """Make the folder and its parents where they are absent."""
-        if not self.exists():
-            self._fs.mkdirs(self._as_path(self.path))
+    def create(self, name: str = "") -> None:
+        """Make a subfolder, or by default the folder itself, unless it exists."""
+        if not self.exists(name):
+            self._fs.mkdirs(self._as_path(self / name))
 
     def exists(self, name: str = "") -> bool:
         """Whether an entry, or by default the folder itself, exists."""

@@ -10,3 +10,18 @@ from hoptime.schemas import INPUT_TABLES
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder, with the table's declared schema."""
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal freshly read rows out to all cores if their files alone would leave most of them idle.
+
+    Feed documents compress so well that a file too small to be split can hold minutes of parsing.
+    Inputs with enough splits are returned as they are, without a shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+
+
+def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read `feed_polls` for parsing."""
+    return spread(read_input(spark, data_dir, "feed_polls"))

@@ -11,10 +11,12 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from hoptime.sources.folders import Folder, unique_name
 
+KEPT_VERSIONS = 10
+
 _SCHEMA_FILE = "_schema"
 _LOAD = "load="
 _VERSION = "version="
@@ -40,10 +42,19 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def by_date(rows: DataFrame, column: str) -> DataFrame:
+    """Arrange rows for a write by date, so that not every task writes a file for every date.
+
+    Rebalancing gathers small dates into few tasks and still splits a large date over many.
+    """
+    return rows.hint("rebalance", column)
+
+
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written but not yet visible to the readers of their table."""
+    """Rows that are written, below the hidden folder `name`, but not yet part of their table."""
 
+    name: str
     path: str
 
 
@@ -65,19 +76,17 @@ class _Table:
 
     def draft(self, rows: DataFrame) -> Draft:
         """Check and write `rows` without publishing them."""
-        path = self.folder / unique_name("_draft") + "/rows"
+        name = unique_name("_draft")
+        path = self.folder / f"{name}/rows"
         checked = conform(rows, self.schema)
-        if self.partition_by:
-            # Rebalancing gathers small partitions into few files and splits large ones.
-            spread = checked.hint("rebalance", self.partition_by)
-            spread.write.partitionBy(self.partition_by).parquet(path)
-        else:
-            checked.write.parquet(path)
-        return Draft(path)
+        if self.partition_by and self.schema[self.partition_by].dataType == DateType():
+            checked = by_date(checked, self.partition_by)
+        checked.write.parquet(path, partitionBy=self.partition_by)
+        return Draft(name, path)
 
     def _publish(self, draft: Draft, name: str) -> None:
         self.folder.adopt(draft.path, name)
-        self.folder.remove(draft.path.split("/")[-2])
+        self.folder.remove(draft.name)
 
     def _scan(self, names: Iterable[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
@@ -105,6 +114,30 @@ class AppendTable(_Table):
         return self._scan([""] if loads is None else [_LOAD + load for load in loads])
 
 
+class PeriodLog(_Table):
+    """A table that only grows, and is read a few numbered periods of time at once.
+
+    Loads lie inside the periods, so reading one lists only its own files however long the log is.
+    """
+
+    def append(self, rows: DataFrame, load: str) -> list[int]:
+        """Add `rows` to the periods that lack this load, and return all periods of the rows."""
+        draft = self.draft(rows)
+        written = Folder(self.spark, draft.path)
+        periods = written.names(f"{self.partition_by}=")
+        for period in periods:
+            self.folder.create(period)
+            if not self.folder.exists(name := f"{period}/{_LOAD}{load}"):
+                self.folder.adopt(written / period, name)
+        self.folder.remove(draft.name)
+        return [int(period.partition("=")[2]) for period in periods]
+
+    def read(self, periods: Iterable[int]) -> DataFrame:
+        """The rows of the given periods."""
+        names = (f"{self.partition_by}={period}" for period in periods)
+        return self._scan(filter(self.folder.exists, names))
+
+
 class _VersionedTable(_Table):
     """A table in which later loads supersede earlier ones, which stay on storage."""
 
@@ -127,10 +160,11 @@ class _VersionedTable(_Table):
 
         Streams call this before each batch so that they do not leave a version per batch behind.
         The names of removed loads are forgotten, which is safe there because only the latest
-        batch can be replayed. Versions of earlier runs are never removed.
+        batch can be replayed. The last few versions stay for readers that are still at work, and
+        versions of earlier runs are never removed.
         """
-        in_use = self._versions_in_use() if self._own_versions else set()
-        for version in [own for own in self._own_versions if own not in in_use]:
+        aged = set(self._own_versions[:-KEPT_VERSIONS])
+        for version in aged - self._versions_in_use() if aged else ():
             self.folder.remove(version)
             self._own_versions.remove(version)
 
@@ -193,8 +227,9 @@ class MergeTable(_VersionedTable):
         """Replace the partitions that `rows` touch by `combine(stored, rows)`, once per load."""
         if self.has_load(load):
             return
-        touched = partition_values(rows, self.partition_by) if self._versions() else []
-        self.publish(self.draft(combine(self.read(touched), rows)), load)
+        touched = rows.select(self.partition_by).distinct().collect() if self._versions() else []
+        stored = self.read(value for (value,) in touched)
+        self.publish(self.draft(combine(stored, rows)), load)
 
     def upsert(self, rows: DataFrame, load: str, keys: Sequence[str]) -> None:
         """Insert `rows` in place of the stored rows with the same keys, once per load."""
@@ -217,38 +252,6 @@ class MergeTable(_VersionedTable):
         return super()._versions_in_use() | set(self._current_partitions().values())
 
 
-class PartitionedLog:
-    """A plainly partitioned folder for rows whose readers do not mind repeats.
-
-    Without loads to keep apart, reading a partition lists only that partition's files, however
-    long the log has grown.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str) -> None:
-        self.spark = spark
-        self.schema = StructType.fromDDL(schema)
-        self.partition_by = partition_by
-        self.folder = Folder(spark, path)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows` at least once."""
-        spread = conform(rows, self.schema).hint("rebalance", self.partition_by)
-        spread.write.partitionBy(self.partition_by).parquet(self.folder.path, mode="append")
-
-    def read(self, partitions: Iterable[object]) -> DataFrame:
-        """The rows of the partitions with the given values."""
-        names = filter(self.folder.exists, (f"{self.partition_by}={value}" for value in partitions))
-        reader = self.spark.read.schema(self.schema)
-        if paths := [self.folder / name for name in names]:
-            reader = reader.option("basePath", self.folder.path)
-        return reader.parquet(*paths)
-
-
-def partition_values(rows: DataFrame, column: str) -> list:
-    """The distinct values of a partition column, which the calendar keeps few."""
-    return [value for (value,) in rows.select(column).distinct().collect()]
-
-
 def store(rows: DataFrame, path: str, schema: str) -> DataFrame:
     """Replace the snapshot table at `path` by `rows` and return what it then holds."""
     table = SnapshotTable(rows.sparkSession, path, schema)

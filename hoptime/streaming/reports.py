@@ -14,13 +14,7 @@ from hoptime.operators.tracking import ARRIVAL_ORDER, not_yet_seen
 from hoptime.schemas import OBSERVATIONS
 from hoptime.settings import StreamSettings
 from hoptime.sources.folders import cached
-from hoptime.sources.tables import (
-    AppendTable,
-    MergeTable,
-    PartitionedLog,
-    SnapshotTable,
-    partition_values,
-)
+from hoptime.sources.tables import AppendTable, MergeTable, PeriodLog, SnapshotTable
 from hoptime.streaming.firsts import first_arrivals
 from hoptime.streaming.runner import PERIOD, StreamJob, load_name
 
@@ -81,7 +75,7 @@ class ActiveVehicles(StreamJob):
         super().__init__(spark, out_dir, pacing)
         self.stale_seconds = stale_seconds
         self.table = MergeTable(spark, f"{out_dir}/active_vehicles", ACTIVITY, PERIOD)
-        self._sightings = PartitionedLog(spark, f"{out_dir}/sightings", SIGHTINGS, PERIOD)
+        self._sightings = PeriodLog(spark, f"{out_dir}/sightings", SIGHTINGS, PERIOD)
 
     def start(self, observations: DataFrame) -> StreamingQuery:
         """Start or resume on a stream of `observations`, leaving out those stale on arrival."""
@@ -98,11 +92,11 @@ class ActiveVehicles(StreamJob):
         return sightings.select("route_id", "vehicle_ref", F.window("recorded_at", length, slide))
 
     def _recount(self, batch: DataFrame, batch_id: int) -> None:
+        load = load_name(batch_id)
         self.table.drop_superseded()
-        self._sightings.append(batch)
-        touched = self._in_windows(batch).select("route_id", "window")
-        ends = touched.select(F.explode(F.array("window.start", "window.end")).alias("at"))
-        nearby = self._sightings.read(partition_values(ends.select(self._period("at")), PERIOD))
+        periods = self._sightings.append(batch, load)
+        nearby = self._sightings.read({period + step for period in periods for step in (-1, 0, 1)})
+        touched = self._in_windows(batch).select("route_id", "window").distinct()
         counts = (
             self._in_windows(nearby.distinct())
             .groupBy("route_id", "window")
@@ -111,11 +105,11 @@ class ActiveVehicles(StreamJob):
                 F.count_distinct("vehicle_ref").alias("vehicle_count"),
             )
         )
-        changed = touched.distinct().join(counts, ["route_id", "window"]).select(
+        changed = touched.join(counts, ["route_id", "window"]).select(
             "*", F.col("window.start").alias("window_start"), self._period("window.start")
         )
         with cached(changed):
-            self.table.upsert(changed, load_name(batch_id), ["route_id", "window_start"])
+            self.table.upsert(changed, load, ["route_id", "window_start"])
 
 
 class VehicleSessions(StreamJob):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,17 +11,11 @@ from hoptime.operators import history, prediction
 from hoptime.operators.joins import lookup
 from hoptime.operators.prediction import HOP
 from hoptime.operators.reports import first_per_key
-from hoptime.operators.sequences import SLICE
+from hoptime.operators.sequences import SLICE, with_min_from_here
 from hoptime.schemas import PAIR, SECONDS
 from hoptime.settings import CleaningSettings, StreamSettings
 from hoptime.sources.folders import cached
-from hoptime.sources.tables import (
-    AppendTable,
-    MergeTable,
-    PartitionedLog,
-    SnapshotTable,
-    partition_values,
-)
+from hoptime.sources.tables import AppendTable, MergeTable, PeriodLog, SnapshotTable
 from hoptime.streaming.firsts import first_arrivals
 from hoptime.streaming.runner import PERIOD, StreamJob, load_name
 
@@ -71,7 +65,7 @@ class OutcomeMatcher(StreamJob):
     A stream-stream join would pair every request on a popular hop with every trip near it, and
     without a watermark it would keep both streams in memory for ever. Instead, both sides are
     logged by slices of time as long as the wait. A request is filed in its own slice and the next,
-    so each slice can be matched alone, in one sorted pass, whenever a batch adds to it.
+    so the periods that a batch adds to can be matched on their own, by sorting instead of pairing.
     """
 
     def __init__(
@@ -86,7 +80,7 @@ class OutcomeMatcher(StreamJob):
         self.wait_seconds = wait_seconds
         self.settings = settings
         self.table = MergeTable(spark, f"{out_dir}/outcomes", OUTCOMES, PERIOD)
-        self._events = PartitionedLog(spark, f"{out_dir}/requests_and_trips", EVENTS, PERIOD)
+        self._events = PeriodLog(spark, f"{out_dir}/requests_and_trips", EVENTS, PERIOD)
 
     def start(self, raw_segments: DataFrame, requests: DataFrame) -> StreamingQuery:
         """Start or resume on streams of `raw_segments` and `prediction_requests`, in any order."""
@@ -112,33 +106,40 @@ class OutcomeMatcher(StreamJob):
         return self.table.read().drop(PERIOD)
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
+        load = load_name(batch_id)
         self.table.drop_superseded()
-        with cached(batch):
-            self._events.append(batch)
-            touched = batch.select(*HOP, SLICE).distinct()
-            logged = self._events.read(partition_values(batch, PERIOD))
-            events = lookup(logged, touched, [*HOP, SLICE], "left_semi")
+        logged = self._events.read(self._events.append(batch, load))
+        requests = logged.where(F.isnotnull("request_id")).distinct()
+        asked_slices = requests.select(*HOP, SLICE).distinct()
+        trips = logged.where(F.isnotnull("segment_id"))
+        nearby = lookup(trips, asked_slices, [*HOP, SLICE], "left_semi", spread_by=["segment_id"])
+        with cached(self._line_up(requests, nearby)) as events:
             with cached(self._next_trips(events)) as found:
-                self.table.merge(found, load_name(batch_id), _earliest)
+                self.table.merge(found, load, _earliest)
+
+    @staticmethod
+    def _line_up(requests: DataFrame, trips: DataFrame) -> DataFrame:
+        """The requests, and for each hop and instant the `trip` that would serve them."""
+        pair = F.struct(*PAIR).alias("pair")
+        trip = F.struct(F.col("at").alias("arrive_time_utc"), "segment_id", "actual_seconds")
+        return (
+            prediction.also_pooled(trips)
+            .groupBy(*PAIR, SLICE, "at")
+            .agg(F.min(trip).alias("trip"))
+            .unionByName(requests, allowMissingColumns=True)
+            .select(pair, SLICE, "at", "trip", "request_id")
+        )
 
     def _next_trips(self, events: DataFrame) -> DataFrame:
         """For each request in each slice, the next trip there, if that comes soon enough."""
-        moment = [*PAIR, SLICE, "at"]
-        is_request = F.isnotnull("request_id")
-        trip = F.struct(F.col("at").alias("arrive_time_utc"), "segment_id", "actual_seconds")
-        own, pooled = F.array("direction_id"), F.array("direction_id", F.lit(None))
-        from_now_on = Window.partitionBy(*PAIR, SLICE).orderBy(F.desc("at"))
-        wait = times.micros_between("at", "trip.arrive_time_utc")
-        served = (
-            events.withColumn("direction_id", F.explode(F.when(is_request, own).otherwise(pooled)))
-            .groupBy(*moment)
-            .agg(F.min(F.when(~is_request, trip)).alias("trip"), F.bool_or(is_request).alias("asked"))
-            .withColumn("trip", F.min("trip").over(from_now_on))
-            .where(F.col("asked") & (wait < self.wait_seconds * times.MICROS_PER_SECOND))
+        wait = times.micros_between("at", "next_trip.arrive_time_utc")
+        return (
+            with_min_from_here(events, "next_trip", "trip", [SLICE, "pair"], ["at"], seconds=1)
+            .where(F.isnotnull("request_id") & (wait < self.wait_seconds * times.MICROS_PER_SECOND))
+            .select("request_id", "next_trip.*", self._period("at"))
         )
-        matched = lookup(events.where(is_request), served, moment, "inner")
-        return matched.select("request_id", "trip.*", self._period("at"))
 
 
 def _earliest(stored: DataFrame, found: DataFrame) -> DataFrame:
-    return first_per_key(found.unionByName(stored), ["request_id"], ["arrive_time_utc", "segment_id"])
+    candidates = found.unionByName(stored)
+    return first_per_key(candidates, ["request_id"], ["arrive_time_utc", "segment_id"])

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import logging
+import time
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from itertools import zip_longest
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hoptime.functions.columns import ColumnOrName
 from hoptime.functions.times import HOUR, HOURS_PER_WEEK, time_slice
 from hoptime.settings import StreamSettings
-from hoptime.sources.folders import cached
 from hoptime.sources.inbox import Inbox
 from hoptime.sources.inputs import read_input
 from hoptime.sources.tables import AppendTable
 
+log = logging.getLogger(__name__)
+
 # A replayed delivery spans weeks of data, where a live batch spans seconds.
 REPLAY = StreamSettings(poll_seconds=None, period_hours=HOURS_PER_WEEK)
 DELIVERIES = 3
@@ -37,7 +42,7 @@ _BATCH_SETTINGS = {
 }
 
 
-class StreamJob:
+class StreamJob(ABC):
     """What all streaming jobs share: an output folder, a checkpoint in it and a pace."""
 
     def __init__(self, spark: SparkSession, out_dir: str, pacing: StreamSettings) -> None:
@@ -45,9 +50,27 @@ class StreamJob:
         self.out_dir = out_dir
         self.pacing = pacing
 
+    @abstractmethod
     def start(self, *streams: DataFrame) -> StreamingQuery:
         """Start or resume the job on its input streams."""
-        raise NotImplementedError
+
+    def run(self, *streams: DataFrame, retries: int = 5, pause_seconds: float = 30) -> None:
+        """Run the job until it ends, and start it again when it fails.
+
+        The error is raised only after `retries` further attempts in a row have completed no batch.
+        """
+        failures = 0
+        while True:
+            query = self.start(*streams)
+            try:
+                query.awaitTermination()
+                return
+            except StreamingQueryException:
+                failures = 1 if query.lastProgress else failures + 1
+                if failures > retries:
+                    raise
+                log.exception("%s failed; restarting in %s s", type(self).__name__, pause_seconds)
+                time.sleep(pause_seconds)
 
     def replay(self, data_dir: str, *tables: str, deliveries: int = DELIVERIES) -> None:
         """Feed stored input tables through the job, in the order in which their rows arrived.
@@ -109,10 +132,12 @@ class StreamJob:
         """Append the updates of a stateful stream to a table, each batch once."""
 
         def append(batch: DataFrame, batch_id: int) -> None:
-            # The state store commits only if the whole batch is consumed, also when it is replayed.
-            with cached(batch):
-                batch.count()
-                table.append(finish(batch), load_name(batch_id))
+            load = load_name(batch_id)
+            if table.has_load(load):
+                # The state store commits only when a batch is consumed, be it a replayed one.
+                batch.write.format("noop").mode("append").save()
+            else:
+                table.append(finish(batch), load)
 
         return self._for_each_batch(stream, append, mode="update")
 

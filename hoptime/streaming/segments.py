@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hoptime.functions.times import week_hour
+from hoptime.functions.times import slice_start, time_slice, week_hour
 from hoptime.operators import history
 from hoptime.operators.history import ARRIVAL
 from hoptime.operators.prediction import with_usual_time
@@ -27,6 +27,8 @@ COMPARISON = """
     period bigint NOT NULL
 """
 
+_QUARTER_HOUR = 15 * 60
+
 
 class SegmentDetector(StreamJob):
     """Appends each stop-to-stop movement as soon as the observation that ends it has arrived.
@@ -101,18 +103,21 @@ class LiveComparison(StreamJob):
         self.fleet.advance(distinct_usable(batch), load, add)
 
     def _add_up(self, stored: DataFrame, live: DataFrame) -> DataFrame:
-        compared = with_usual_time(
-            live.withColumns(week_hour(ARRIVAL)), self._by_bucket.read(), self._by_pair.read()
+        quarter = slice_start(time_slice(ARRIVAL, _QUARTER_HOUR), _QUARTER_HOUR)
+        per_hop = (
+            live.withColumns(week_hour(ARRIVAL))
+            .groupBy(*BUCKET, quarter.alias("window_start"), PERIOD)
+            .agg(F.count("*").alias("n"), F.sum(SECONDS).alias("seconds"))
         )
-        has_usual = F.isnotnull("usual_seconds")
+        n, usual = F.col("n"), F.col("usual_seconds")
         terms = {
-            "segment_count": F.lit(1),
-            "compared_count": has_usual.cast("int"),
-            "actual_seconds": F.when(has_usual, F.col(SECONDS)),
-            "usual_seconds": F.col("usual_seconds"),
+            "segment_count": n,
+            "compared_count": F.when(usual.isNotNull(), n).otherwise(0),
+            "actual_seconds": F.when(usual.isNotNull(), F.col("seconds")),
+            "usual_seconds": n * usual,
         }
         return (
-            compared.withColumn("window_start", F.window(ARRIVAL, "15 minutes")["start"])
+            with_usual_time(per_hop, self._by_bucket.read(), self._by_pair.read())
             .withColumns(terms)
             .unionByName(stored, allowMissingColumns=True)
             .groupBy("route_id", "window_start", PERIOD)

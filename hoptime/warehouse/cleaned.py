@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from hoptime.functions.histograms import HISTOGRAM_TYPE
 from hoptime.operators import coverage, history, incremental, outliers, statistics
-from hoptime.schemas import BUCKET, BUCKET_FIELDS, ROBUST_STATS_FIELDS, SEGMENT_STATS, SEGMENTS_CLEAN
+from hoptime.schemas import (
+    BUCKET,
+    BUCKET_FIELDS,
+    ROBUST_STATS_FIELDS,
+    SEGMENT_STATS,
+    SEGMENTS_CLEAN,
+)
 from hoptime.settings import CleaningSettings
 from hoptime.sources.folders import cached
 from hoptime.sources.tables import MergeTable, SnapshotTable, store
@@ -26,7 +32,7 @@ _TOTALS = """
     low_coverage_count bigint, min_seconds int, max_seconds int, z_cutoff double
 """
 _TOP_ROUTES = "route_id string, route_rank int, kept_count bigint"
-_THINNEST_BUCKETS = f"{BUCKET_FIELDS}, sample_count bigint"
+_BUCKET_SIZES = f"{BUCKET_FIELDS}, sample_count bigint"
 
 
 @dataclass(frozen=True)
@@ -81,7 +87,7 @@ class CleanedHistory:
         return CoverageReport(
             store(totals, f"{folder}/totals", _TOTALS),
             store(coverage.top_routes(kept), f"{folder}/top_routes", _TOP_ROUTES),
-            store(coverage.thinnest_buckets(stats), f"{folder}/thinnest_buckets", _THINNEST_BUCKETS),
+            store(coverage.thinnest_buckets(stats), f"{folder}/thinnest_buckets", _BUCKET_SIZES),
         )
 
 
@@ -101,9 +107,9 @@ class RunningStats:
     def add(self, raw: DataFrame, load: str) -> None:
         """Fold a load of history rows in, once."""
         counts = statistics.duration_counts(history.samples(raw, self.settings), BUCKET)
-        with cached(counts):
+        with cached(statistics.group_histograms(counts, BUCKET)) as fresh:
             self.table.merge(
-                counts, load, lambda stored, new: incremental.extend_stats(stored, new, load)
+                fresh, load, lambda stored, new: incremental.extend_stats(stored, new, load)
             )
 
     def changed_by(self, load: str) -> DataFrame:

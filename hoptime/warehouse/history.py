@@ -13,7 +13,7 @@ from hoptime.functions.times import parse_instant, utc_date
 from hoptime.operators import history, quality
 from hoptime.schemas import RAW_MOVEMENT_FIELDS, RAW_SEGMENTS, SEGMENT_FIELDS
 from hoptime.settings import CleaningSettings
-from hoptime.sources.tables import AppendTable, MergeTable, SnapshotTable, conform
+from hoptime.sources.tables import AppendTable, MergeTable, SnapshotTable, by_date, conform
 
 CALENDAR_SEGMENTS = f"""
     id bigint NOT NULL, {SEGMENT_FIELDS}, arrive_date date NOT NULL, day_of_week int NOT NULL,
@@ -72,12 +72,8 @@ def archive_by_date(raw: DataFrame, path: str, dates: Sequence[date] | None = No
     rows = history.with_calendar(raw)
     if dates is not None:
         rows = rows.where(F.col("arrive_date").isin(*dates))
-    (
-        conform(rows, schema)
-        .hint("rebalance", "arrive_date")
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(path, mode="overwrite", partitionBy="arrive_date")
-    )
+    writer = by_date(conform(rows, schema), "arrive_date").write.partitionBy("arrive_date")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
     return raw.sparkSession.read.schema(schema).parquet(path).select(*schema.names)
 
 

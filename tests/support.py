@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,37 @@ def at(seconds: float) -> datetime:
     return MONDAY + timedelta(seconds=seconds)
 
 
+def report(obs_id: int, stop: str, seconds: float, **changes) -> dict:
+    """A row of `observations`, polled in the order of the ids and recorded at `seconds`."""
+    return {
+        "obs_id": obs_id,
+        "polled_at": at(30 * obs_id),
+        "vehicle_ref": "V",
+        "route_id": "R",
+        "direction_id": "0",
+        "trip_id": "T",
+        "next_stop_id": stop,
+        "recorded_at": at(seconds),
+    } | changes
+
+
+def segment(row_id: int, seconds: int, arrival: float = 1800, **changes) -> dict:
+    """A row of `raw_segments` from A to B that took `seconds`."""
+    return {
+        "id": row_id,
+        "route_id": "R",
+        "direction_id": "0",
+        "vehicle_ref": "V",
+        "trip_id": "T",
+        "from_stop_id": "A",
+        "to_stop_id": "B",
+        "depart_time_utc": at(arrival - seconds).isoformat(),
+        "arrive_time_utc": at(arrival).isoformat(),
+        "travel_time_seconds": seconds,
+        "recorded_at_utc": at(arrival + 20).isoformat(),
+    } | changes
+
+
 def arrow_table(schema: str, records: list[dict]) -> pa.Table:
     """Records as an Arrow table; columns that a record lacks are null."""
     return pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(schema)))
@@ -72,6 +103,13 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*values), key=_sort_key)
 
 
+def evaluate(spark: SparkSession, expression: Column, value_type: str, values: list) -> list:
+    """The results of an expression over the column `value`, in the order of `values`."""
+    table = arrow_table(f"value {value_type}", [{"value": value} for value in values])
+    results = spark.createDataFrame(table).select(expression).toArrow().column(0)
+    return [_plain(result) for result in results.to_pylist()]
+
+
 def _close(left, right) -> bool:
     if isinstance(left, tuple) and isinstance(right, tuple):
         return len(left) == len(right) and all(map(_close, left, right))
