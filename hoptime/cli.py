@@ -29,6 +29,7 @@ from hoptime.plans import (
 )
 from hoptime.session import build_session
 from hoptime.settings import StreamSettings, TrackerSettings
+from hoptime.sources.folders import scratch_scope
 from hoptime.sources.inbox import Inbox
 from hoptime.streaming.collector import Collector
 
@@ -145,5 +146,5 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line and run it in a session of its own."""
     options = build_parser().parse_args(arguments)
-    with build_session(f"hoptime {options.command.__name__}") as spark:
+    with build_session(f"hoptime {options.command.__name__}") as spark, scratch_scope():
         run(spark, options)

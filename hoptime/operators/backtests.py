@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from hoptime.functions import histograms, times
 from hoptime.functions.columns import bind
 from hoptime.operators.history import ARRIVAL
-from hoptime.operators.patterns import published_hops
+from hoptime.operators.patterns import timetable
+from hoptime.operators.prediction import fallback_book
 from hoptime.operators.statistics import (
     collect_histogram,
     count_where,
@@ -22,10 +23,12 @@ from hoptime.operators.statistics import (
     duration_counts,
     medians,
     per_group,
+    summarize,
     weighted_mean,
     weighted_median,
 )
 from hoptime.schemas import BUCKET, PAIR, WEEK_HOUR
+from hoptime.settings import WELL_FILLED
 
 # The morning and evening rush of an eastern North American city, in UTC hours.
 BUSY_HOURS = (11, 12, 13, 20, 21, 22)
@@ -67,6 +70,10 @@ def _accuracy() -> list[Column]:
     ]
 
 
+def _relative_error() -> Column:
+    return weighted_mean(F.abs(_error()) / F.col("seconds")).alias("mean_relative_error")
+
+
 def _in_range_share() -> Column:
     inside = F.col("seconds").between(F.col("p10_seconds"), F.col("p90_seconds"))
     return weighted_mean(inside).alias("in_range_share")
@@ -100,11 +107,7 @@ def by_sample_count(samples: DataFrame, split: datetime) -> DataFrame:
     return (
         _each_test(_predictable(samples, split).withColumn("band_start", band_start))
         .groupBy("band_start")
-        .agg(
-            F.sum("n").alias("test_count"),
-            weighted_mean(F.abs(_error()) / F.col("seconds")).alias("mean_relative_error"),
-            _in_range_share(),
-        )
+        .agg(F.sum("n").alias("test_count"), _relative_error(), _in_range_share())
     )
 
 
@@ -140,15 +143,9 @@ def compare_rules(samples: DataFrame, split: datetime, cutoff: float) -> DataFra
 
 def versus_schedule(samples: DataFrame, route_stops: DataFrame, split: datetime) -> DataFrame:
     """Error per route of the history's median and of the timetable, on tests that have both."""
-    timetable = (
-        published_hops(route_stops)
-        .groupBy(*PAIR)
-        .agg(F.min_by("scheduled_seconds", "position").alias("scheduled_seconds"))
-        .where(F.isnotnull("scheduled_seconds"))
-    )
     history_error, schedule_error = F.abs(_error()), F.abs(_error("scheduled_seconds"))
     return (
-        _each_test(_predictable(samples, split).join(timetable, list(PAIR)))
+        _each_test(_predictable(samples, split).join(timetable(route_stops), list(PAIR)))
         .groupBy("route_id")
         .agg(
             F.sum("n").alias("test_count"),
@@ -159,6 +156,41 @@ def versus_schedule(samples: DataFrame, route_stops: DataFrame, split: datetime)
     )
 
 
+def timetable_gaps(samples: DataFrame, route_stops: DataFrame) -> DataFrame:
+    """How far the real median lies above the timetable, per well-filled hop, day type and hour."""
+    keys = (*PAIR, "day_type", "hour_of_day")
+    scheduled = F.col("scheduled_seconds")
+    slower = histograms.count(F.filter("histogram", lambda cell: cell["seconds"] > scheduled))
+    return (
+        summarize(samples.withColumn("day_type", times.day_type()), keys)
+        .where(F.col("sample_count") >= WELL_FILLED)
+        .join(timetable(route_stops), list(PAIR))
+        .select(
+            *keys,
+            "sample_count",
+            scheduled,
+            "median_seconds",
+            (F.col("median_seconds") - scheduled).alias("gap_seconds"),
+            (slower / F.col("sample_count")).alias("slower_share"),
+        )
+    )
+
+
+def by_fallback_level(samples: DataFrame, split: datetime) -> DataFrame:
+    """How many tests each level of the fallback rule answers, and how accurately."""
+    is_test = F.col(ARRIVAL) >= split
+    tests = duration_counts(samples.where(is_test), BUCKET)
+    book = fallback_book(samples.where(~is_test), tests)
+    return (
+        tests.join(book, list(BUCKET), "left")
+        .withColumnRenamed("predicted_seconds", "median_seconds")
+        .fillna({"level": "none"})
+        .groupBy("level")
+        .agg(*_accuracy(), _relative_error())
+        .drop("predicted_count")
+    )
+
+
 def walk_forward(samples: DataFrame) -> DataFrame:
     """Accuracy per route and week when each week is predicted from all the weeks before it."""
     earlier_weeks = (

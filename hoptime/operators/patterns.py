@@ -36,6 +36,16 @@ def published_hops(route_stops: DataFrame) -> DataFrame:
     )
 
 
+def timetable(route_stops: DataFrame) -> DataFrame:
+    """Each stop pair's `scheduled_seconds` where its line first passes it, if that is published."""
+    return (
+        published_hops(route_stops)
+        .groupBy(*PAIR)
+        .agg(F.min_by("scheduled_seconds", "position").alias("scheduled_seconds"))
+        .where(F.isnotnull("scheduled_seconds"))
+    )
+
+
 def stop_visits(route_stops: DataFrame, end: str) -> DataFrame:
     """Where each line passes each stop, as `<end>_stop_id` and the array `<end>_positions`."""
     return (

@@ -20,6 +20,7 @@ from hoptime.operators.statistics import (
     duration_counts,
     group_histograms,
     medians,
+    per_group,
     weighted_median,
 )
 from hoptime.schemas import BUCKET, LINE, PAIR, SECONDS, WEEK_HOUR
@@ -150,32 +151,39 @@ def _at_every_level(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.posexplode(slots).alias("width", "slot"))
 
 
-def answer_with_fallback(samples: DataFrame, requests: DataFrame) -> DataFrame:
-    """Answer from the narrowest grouping of time that is well filled, or else from all times."""
-    asked = questions(requests)
+def fallback_book(samples: DataFrame, asked: DataFrame) -> DataFrame:
+    """For each bucket in `asked`, the median of the narrowest `level` of time that is well filled.
+
+    Failing that it is the median of the whole stop pair. Pairs without samples get no row.
+    """
     group = [*PAIR, "width", "slot"]
-    wanted = _at_every_level(asked.where(F.isnotnull("travel_at")).select(*BUCKET).distinct())
-    cells = _at_every_level(also_pooled(duration_counts(samples, BUCKET)))
+    wanted = _at_every_level(asked.select(*BUCKET).distinct())
+    parts = _at_every_level(also_pooled(group_histograms(duration_counts(samples, BUCKET), BUCKET)))
+    needed = lookup(parts, wanted.select(*group).distinct(), group, "left_semi")
     is_widest = F.col("width") == len(_FALLBACK_LEVELS) - 1
-    usable = (
-        prefilter(cells, wanted, group)
-        .groupBy(*group)
-        .agg(F.sum("n").alias("sample_count"), weighted_median().alias("predicted_seconds"))
-        .where(is_widest | (F.col("sample_count") >= WELL_FILLED))
-    )
-    book = (
+    usable = per_group(
+        needed.select(*group, F.inline("histogram")),
+        group,
+        F.sum("n").alias("sample_count"),
+        weighted_median().alias("predicted_seconds"),
+    ).where(is_widest | (F.col("sample_count") >= WELL_FILLED))
+    return (
         lookup(wanted, usable, group, "inner")
         .groupBy(*BUCKET)
         .agg(
-            F.min("width").alias("width"),
+            F.get(F.lit(list(_FALLBACK_LEVELS)), F.min("width")).alias("level"),
             F.min_by("sample_count", "width").alias("sample_count"),
             F.min_by("predicted_seconds", "width").alias("predicted_seconds"),
         )
     )
-    level = F.coalesce(F.get(F.lit(list(_FALLBACK_LEVELS)), "width"), F.lit("none"))
-    return answer_from(book, asked).select(
-        "request_id", level.alias("level"), "sample_count", "predicted_seconds"
-    )
+
+
+def answer_with_fallback(samples: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answer each request from the `fallback_book`; the level of a miss is 'none'."""
+    asked = questions(requests)
+    book = fallback_book(samples, asked.where(F.isnotnull("travel_at")))
+    answers = answer_from(book, asked).fillna({"level": "none"})
+    return answers.select("request_id", "level", "sample_count", "predicted_seconds")
 
 
 def answer_as_of(samples: DataFrame, requests: DataFrame) -> DataFrame:
@@ -279,3 +287,33 @@ def answer_multi_stop(samples: DataFrame, requests: DataFrame, route_stops: Data
     return lookup(asked, summed, _RIDE, "inner", spread_by=_REQUEST).select(
         "request_id", "direction_id", "hop_count", "unknown_hops", "predicted_seconds"
     )
+
+
+def expected_arrivals(samples: DataFrame, state: DataFrame, route_stops: DataFrame) -> DataFrame:
+    """When each bus in a tracker state should finish the hop that it has begun.
+
+    The hop is the published one from its current stop, the earliest if a loop has several. Buses
+    that are off their line or at its end, or whose start time is unknown, get no row.
+    """
+    start = [*LINE, "from_stop_id"]
+    onward = (
+        patterns.published_hops(route_stops)
+        .groupBy(*start)
+        .agg(F.min_by("to_stop_id", "position").alias("to_stop_id"))
+    )
+    buses = (
+        state.where(F.isnotnull("first_seen"))
+        .withColumnRenamed("current_stop_id", "from_stop_id")
+        .withColumns(times.week_hour("first_seen"))
+    )
+    situation = [*start, *WEEK_HOUR]
+    hops = buses.select(*situation).distinct().join(onward, start)
+    timed = with_usual_time(hops, medians(samples, BUCKET), medians(samples, PAIR))
+    usual_micros = (F.col("usual_seconds") * times.MICROS_PER_SECOND).cast("bigint")
+    return lookup(buses, timed, situation, "inner", spread_by=["vehicle_ref"]).select(
+        "vehicle_ref",
+        *PAIR,
+        "first_seen",
+        "usual_seconds",
+        F.timestamp_micros(F.unix_micros("first_seen") + usual_micros).alias("expected_at"),
+    )

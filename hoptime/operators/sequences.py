@@ -25,6 +25,14 @@ def _earlier_rows(keys: Sequence[str], order: Column | str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _sliced(rows: DataFrame, name: str, number: Column) -> DataFrame:
+    """Add slice numbers to rows that will be both summarised and joined with their summary.
+
+    Spark would infer this filter for one side only, and then could not share their common work.
+    """
+    return rows.withColumn(name, number).where(F.isnotnull(name))
+
+
 def with_max_so_far(
     rows: DataFrame, name: str, value: str, keys: Sequence[str], order: Sequence[str], seconds: int
 ) -> DataFrame:
@@ -53,7 +61,7 @@ def _with_running_extreme(
 ) -> DataFrame:
     extreme, either, along = (F.min, F.least, F.desc) if backwards else (F.max, F.greatest, F.asc)
     in_slice = [*keys, "_slice"]
-    sliced = rows.withColumn("_slice", time_slice(order[0], seconds))
+    sliced = _sliced(rows, "_slice", time_slice(order[0], seconds))
     carried = (
         sliced.groupBy(*in_slice)
         .agg(extreme(value).alias("_carried"))
@@ -74,7 +82,7 @@ def with_ranks(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     ascending rank of the value's last occurrence, and `total`, the key's summed frequencies.
     """
     in_slice = [*keys, SLICE]
-    sliced = counts.withColumn(SLICE, F.floor(F.col(value) / _VALUES_PER_SLICE))
+    sliced = _sliced(counts, SLICE, F.floor(F.col(value) / _VALUES_PER_SLICE))
     offsets = (
         sliced.groupBy(*in_slice)
         .agg(F.sum("n").alias("n"))

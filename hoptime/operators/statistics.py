@@ -7,6 +7,7 @@ a group is at most 1,791 counts, whether it holds five samples or a third of the
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,15 +67,21 @@ def describe(groups: DataFrame) -> DataFrame:
 
     Spark computes only those that are used afterwards.
     """
+    direct, mad = _descriptions()
+    return groups.withColumns(direct).withColumn("mad_seconds", mad)
+
+
+@cache
+def _descriptions() -> tuple[dict[str, Column], Column]:
+    """These large expressions are built once, not for every micro-batch."""
     n = F.col("sample_count")
-    return groups.withColumns(
-        {
-            "median_seconds": histograms.median("histogram", n),
-            "p10_seconds": histograms.percentile("histogram", n, 10),
-            "p90_seconds": histograms.percentile("histogram", n, 90),
-            "mean_seconds": histograms.mean("histogram", n),
-        }
-    ).withColumn("mad_seconds", histograms.median_deviation("histogram", n, "median_seconds"))
+    direct = {
+        "median_seconds": histograms.median("histogram", n),
+        "p10_seconds": histograms.percentile("histogram", n, 10),
+        "p90_seconds": histograms.percentile("histogram", n, 90),
+        "mean_seconds": histograms.mean("histogram", n),
+    }
+    return direct, histograms.median_deviation("histogram", n, "median_seconds")
 
 
 def summarize(samples: DataFrame, keys: Sequence[str] = BUCKET) -> DataFrame:

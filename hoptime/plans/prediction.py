@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoptime.operators import prediction
-from hoptime.plans.collecting import run_collector
-from hoptime.plans.common import read_history, read_samples
+from hoptime.operators.reports import distinct_usable
+from hoptime.operators.tracking import ARRIVAL_ORDER, import_state, track
+from hoptime.plans.common import read_history, read_samples, run_collector
+from hoptime.session import side_by_side
 from hoptime.settings import CleaningSettings, TrackerSettings
-from hoptime.sources.folders import work_folder
+from hoptime.sources.folders import materialize, work_folder
 from hoptime.sources.inputs import read_input
 from hoptime.sources.tables import store
 from hoptime.streaming.requests import OutcomeMatcher, Predictor
@@ -60,10 +62,12 @@ def feed_to_predictions(
     on the same `out_dir` collects only the polls that are newer than the last run's.
     """
     out_dir = work_folder(spark, out_dir)
-    collector = run_collector(spark, data_dir, out_dir, tracker, deliveries=1)
-
     history = History(spark, out_dir)
-    history.start_from(read_history(spark, data_dir))
+    collector, _ = side_by_side(
+        spark,
+        lambda: run_collector(spark, data_dir, out_dir, tracker, deliveries=1),
+        lambda: history.start_from(read_history(spark, data_dir)),
+    )
     history.catch_up(collector.segments)
 
     cleaned = CleanedHistory(spark, out_dir, cleaning)
@@ -100,6 +104,17 @@ def predict_multi_stop(
     return prediction.answer_multi_stop(samples, _requests(spark, data_dir), route_stops)
 
 
+def predict_fleet_arrivals(
+    spark: SparkSession, data_dir: str, cleaning: CleaningSettings = CleaningSettings()
+) -> DataFrame:
+    """Predict for every tracked bus when it will finish the hop on which it was last seen."""
+    saved = import_state(read_input(spark, data_dir, "vehicle_state"), ARRIVAL_ORDER)
+    reports = distinct_usable(read_input(spark, data_dir, "observations"))
+    state = materialize(track(reports, ARRIVAL_ORDER, state=saved).state())
+    route_stops = read_input(spark, data_dir, "route_stops")
+    return prediction.expected_arrivals(read_samples(spark, data_dir, cleaning), state, route_stops)
+
+
 def prediction_evidence(
     spark: SparkSession, data_dir: str, cleaning: CleaningSettings = CleaningSettings()
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from hoptime.plans.collecting_sql import COLLECTED_SEGMENTS
 from hoptime.plans.common_sql import BUCKET, HISTORY, JOIN_MEDIANS, PAIR, PATTERN, RANGE
+from hoptime.plans.tracking_sql import MERGED_STATE
 
 _ASKED = f"""
     {HISTORY},
@@ -59,14 +60,14 @@ ANSWERS_WITH_FEED = f"""
     FROM asked q LEFT JOIN extended s ON {_MATCH} GROUP BY ALL
 """
 
-FALLBACK_ANSWERS = f"""
-    WITH {_ASKED},
+# Goes on from the tables `asked` and `known`.
+FALL_BACK = f"""
     levels AS (
         SELECT request_id,
             list(x) FILTER ({_SAME_HOUR} AND s.day_of_week = q.day_of_week) AS narrow,
             list(x) FILTER ({_SAME_HOUR} AND (s.day_of_week > 4) = (q.day_of_week > 4)) AS wider,
             list(x) FILTER ({_SAME_HOUR}) AS wide, list(x) FILTER (x IS NOT NULL) AS whole
-        FROM asked q LEFT JOIN samples s ON {_SAME_HOP} AND wanted IS NOT NULL GROUP BY ALL
+        FROM asked q LEFT JOIN known s ON {_SAME_HOP} AND wanted IS NOT NULL GROUP BY ALL
     ),
     chosen AS (
         SELECT request_id,
@@ -82,6 +83,8 @@ FALLBACK_ANSWERS = f"""
     FROM chosen
 """
 
+FALLBACK_ANSWERS = f"WITH {_ASKED}, known AS (SELECT * FROM samples), {FALL_BACK}"
+
 ANSWERS_AS_OF = f"""
     WITH {_ASKED}
     SELECT request_id, {_ESTIMATE}
@@ -113,6 +116,19 @@ MULTI_STOP_ANSWERS = f"""
     FROM legs GROUP BY request_id, direction_id
 """
 
+FLEET_ARRIVALS = f"""
+    WITH {HISTORY}, {PATTERN},
+    buses AS (
+        SELECT *, current_stop_id AS from_stop_id, isodow(first_seen) - 1 AS day_of_week,
+            hour(first_seen) AS hour_of_day
+        FROM ({MERGED_STATE}) WHERE first_seen IS NOT NULL
+    )
+    SELECT vehicle_ref, {PAIR}, first_seen, coalesce(in_bucket, in_pair) AS usual_seconds,
+        first_seen + to_seconds(usual_seconds) AS expected_at
+    FROM buses JOIN pattern USING (route_id, direction_id, from_stop_id) {JOIN_MEDIANS}
+    WHERE to_stop_id IS NOT NULL QUALIFY place = min(place) OVER (PARTITION BY vehicle_ref)
+"""
+
 EVIDENCE = f"""
     WITH {_ASKED}
     SELECT request_id,

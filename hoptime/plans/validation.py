@@ -71,6 +71,24 @@ def history_vs_schedule(
     return backtests.versus_schedule(read_samples(spark, data_dir, cleaning), route_stops, split)
 
 
+def timetable_gaps(
+    spark: SparkSession, data_dir: str, cleaning: CleaningSettings = CleaningSettings()
+) -> DataFrame:
+    """Show on which hops and at which hours the timetable allows too little or too much time."""
+    route_stops = read_input(spark, data_dir, "route_stops")
+    return backtests.timetable_gaps(read_samples(spark, data_dir, cleaning), route_stops)
+
+
+def backtest_fallback_levels(
+    spark: SparkSession,
+    data_dir: str,
+    cleaning: CleaningSettings = CleaningSettings(),
+    split: datetime = DEFAULT_SPLIT,
+) -> DataFrame:
+    """Measure how much accuracy each widening step of the fallback rule gives up."""
+    return backtests.by_fallback_level(read_samples(spark, data_dir, cleaning), split)
+
+
 def consistency_across_hours(
     spark: SparkSession, data_dir: str, cleaning: CleaningSettings = CleaningSettings()
 ) -> DataFrame:

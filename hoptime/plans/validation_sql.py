@@ -1,6 +1,7 @@
 """What the jobs in `validation` return, as DuckDB SQL."""
 
 from hoptime.plans.common_sql import BUCKET, HISTORY, PAIR, PATTERN, RANGE, SPLIT, flagged
+from hoptime.plans.prediction_sql import FALL_BACK
 
 _TESTS = f"""
     {HISTORY},
@@ -15,6 +16,8 @@ _TESTS = f"""
     )
 """
 
+_TIMETABLE = f"(SELECT * FROM pattern QUALIFY place = min(place) OVER (PARTITION BY {PAIR}))"
+
 _ACCURACY = """
     count(*) AS test_count, count(guess) AS predicted_count, avg(abs(guess - x)) AS mae_seconds,
     avg(guess - x) AS bias_seconds
@@ -75,11 +78,33 @@ HISTORY_VERSUS_SCHEDULE = f"""
     SELECT route_id, count(*) AS test_count, avg(abs(guess - x)) AS history_mae,
         avg(abs(scheduled_seconds - x)) AS schedule_mae,
         count(*) FILTER (abs(guess - x) < abs(scheduled_seconds - x)) AS history_wins
-    FROM tests JOIN (SELECT * FROM pattern QUALIFY place = min(place) OVER (PARTITION BY {PAIR}))
-    USING ({PAIR})
+    FROM tests JOIN {_TIMETABLE} USING ({PAIR})
     WHERE n > 0 AND scheduled_seconds IS NOT NULL GROUP BY ALL
 """
 
+TIMETABLE_GAPS = f"""
+    WITH {HISTORY}, {PATTERN}
+    SELECT {PAIR}, if(day_of_week > 4, 'weekend', 'weekday') AS day_type, hour_of_day,
+        count(*) AS sample_count, scheduled_seconds, median(x) AS median_seconds,
+        median(x - scheduled_seconds) AS gap_seconds,
+        avg((x > scheduled_seconds)::int) AS slower_share
+    FROM samples JOIN {_TIMETABLE} USING ({PAIR})
+    WHERE scheduled_seconds IS NOT NULL GROUP BY ALL HAVING count(*) >= 5
+"""
+
+ACCURACY_BY_FALLBACK_LEVEL = f"""
+    WITH {HISTORY},
+    known AS (SELECT * FROM samples WHERE arrived < {SPLIT}),
+    asked AS (
+        SELECT id AS request_id, {BUCKET}, arrived AS wanted, x AS actual
+        FROM samples WHERE arrived >= {SPLIT}
+    )
+    SELECT level, count(*) AS test_count, avg(abs(predicted_seconds - actual)) AS mae_seconds,
+        avg(predicted_seconds - actual) AS bias_seconds,
+        avg(abs(predicted_seconds - actual) / actual) AS mean_relative_error
+    FROM asked JOIN (WITH {FALL_BACK}) USING (request_id) GROUP BY ALL
+"""
+
 SPREAD_ACROSS_HOURS = f"""
     WITH {HISTORY},
     filled AS (SELECT * FROM marked QUALIFY count(*) OVER (PARTITION BY {BUCKET}) >= 5)

@@ -1,29 +1,47 @@
-"""The Spark session that the command line uses."""
+"""Starting a Spark session, and keeping it busy."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 # These only affect speed and file formats: every job gives the same rows on any session.
 RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One micro-batch generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The deduplicating streams remember every key, which must not be bounded by the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(name: str = "hoptime", config: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, unless `config` or spark-submit set them."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
-    spark = builder.config(map=dict(config or {})).getOrCreate()
-    chosen: SparkConf = spark.sparkContext.getConf()
-    for key, value in RECOMMENDED.items():
-        if not chosen.contains(key):
-            spark.conf.set(key, value)
-    return spark
+    requested = SparkConf().setAppName(name).set("spark.ui.enabled", "false")
+    chosen = SparkContext.getOrCreate(requested.setAll(list((config or {}).items()))).getConf()
+    unset = {key: value for key, value in RECOMMENDED.items() if not chosen.contains(key)}
+    return SparkSession.builder.config(map=unset).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent steps at the same time, so that the tail of one does not idle the cluster.
+
+    All steps have ended by the time this returns their results or raises the first one's error.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

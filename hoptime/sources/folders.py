@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
+_materialized: list[tuple[Folder, str]] = []
+
 
 class Folder:
     """A folder on any file system that Spark can reach. Names are relative to it."""
@@ -107,15 +111,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, survives the loss of executors and tells the planner the true size.
     """
     spark = rows.sparkSession
-    path = work_folder(spark)
+    root, name = Folder(spark, shared_root(spark)), unique_name("hoptime-scratch")
+    path = root / name
     rows.write.parquet(path)
+    _materialized.append((root, name))
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what `materialize` wrote during a block, so use all its results inside the block."""
+    earlier = len(_materialized)
+    try:
+        yield
+    finally:
+        while len(_materialized) > earlier:
+            root, name = _materialized.pop()
+            root.remove(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the duration of a block. Lost blocks are recomputed from the lineage."""
+    # Spark otherwise keeps every shuffle partition of a cached plan, and each would become a file.
+    conf = rows.sparkSession.conf
+    chosen = conf.get(_COALESCE_CACHED)
+    conf.set(_COALESCE_CACHED, "true")
+    rows.persist()
+    conf.set(_COALESCE_CACHED, chosen)
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

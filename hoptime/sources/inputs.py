@@ -15,7 +15,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal freshly read rows out to all cores if their files alone would leave most of them idle.
 
-    Feed documents compress so well that a file too small to be split can hold minutes of parsing.
+    This pays where the work per row is heavy: a file too small to be split can hold a lot of JSON.
     Inputs with enough splits are returned as they are, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -168,6 +168,13 @@ class _VersionedTable(_Table):
             self.folder.remove(version)
             self._own_versions.remove(version)
 
+    def replace(self, rows: DataFrame, load: str | None = None) -> None:
+        """Write `rows` as the newest version. A named load is applied only once."""
+        if load is None:
+            self.publish(self.draft(rows))
+        elif not self.has_load(load):
+            self.publish(self.draft(rows), load)
+
     def publish(self, draft: Draft, load: str = "rebuild") -> None:
         """Make a draft the newest version."""
         versions = self._versions()
@@ -186,13 +193,6 @@ class _VersionedTable(_Table):
 class SnapshotTable(_VersionedTable):
     """A table that is replaced whole: its rows are those of the newest version."""
 
-    def replace(self, rows: DataFrame, load: str | None = None) -> None:
-        """Make `rows` the table's contents. A named load is applied only once."""
-        if load is None:
-            self.publish(self.draft(rows))
-        elif not self.has_load(load):
-            self.publish(self.draft(rows), load)
-
     def read(self) -> DataFrame:
         """The current rows; none before the first load."""
         return self._scan(self._versions()[-1:])
@@ -222,14 +222,22 @@ class MergeTable(_VersionedTable):
         return self._scan(f"{version}/{name}" for name, version in current.items())
 
     def merge(
-        self, rows: DataFrame, load: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        rows: DataFrame,
+        load: str,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        partitions: Iterable[object] | None = None,
     ) -> None:
-        """Replace the partitions that `rows` touch by `combine(stored, rows)`, once per load."""
-        if self.has_load(load):
+        """Replace the partitions that `rows` touch by `combine(stored, rows)`, once per load.
+
+        A caller who knows `partitions` that cover all of `rows` saves a pass over them.
+        """
+        earlier_loads = self.loads()
+        if load in earlier_loads:
             return
-        touched = rows.select(self.partition_by).distinct().collect() if self._versions() else []
-        stored = self.read(value for (value,) in touched)
-        self.publish(self.draft(combine(stored, rows)), load)
+        if partitions is None and earlier_loads:
+            partitions = [value for (value,) in rows.select(self.partition_by).distinct().collect()]
+        self.publish(self.draft(combine(self.read(partitions), rows)), load)
 
     def upsert(self, rows: DataFrame, load: str, keys: Sequence[str]) -> None:
         """Insert `rows` in place of the stored rows with the same keys, once per load."""

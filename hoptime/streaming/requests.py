@@ -8,21 +8,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hoptime.functions import times
 from hoptime.operators import history, prediction
-from hoptime.operators.joins import lookup
+from hoptime.operators.joins import lookup, prefilter
 from hoptime.operators.prediction import HOP
 from hoptime.operators.reports import first_per_key
 from hoptime.operators.sequences import SLICE, with_min_from_here
 from hoptime.schemas import PAIR, SECONDS
+from hoptime.session import side_by_side
 from hoptime.settings import CleaningSettings, StreamSettings
-from hoptime.sources.folders import cached
 from hoptime.sources.tables import AppendTable, MergeTable, PeriodLog, SnapshotTable
 from hoptime.streaming.firsts import first_arrivals
 from hoptime.streaming.runner import PERIOD, StreamJob, load_name
 
-EVENTS = """
+_EVENT_FIELDS = """
     route_id string, direction_id string, from_stop_id string, to_stop_id string, at timestamp,
-    request_id bigint, segment_id bigint, actual_seconds int, slice bigint, period bigint
+    slice bigint, period bigint
 """
+LOGGED_TRIPS = f"segment_id bigint, actual_seconds int, {_EVENT_FIELDS}"
+LOGGED_REQUESTS = f"request_id bigint, {_EVENT_FIELDS}"
 
 OUTCOMES = """
     request_id bigint NOT NULL, segment_id bigint NOT NULL, arrive_time_utc timestamp NOT NULL,
@@ -65,7 +67,7 @@ class OutcomeMatcher(StreamJob):
     A stream-stream join would pair every request on a popular hop with every trip near it, and
     without a watermark it would keep both streams in memory for ever. Instead, both sides are
     logged by slices of time as long as the wait. A request is filed in its own slice and the next,
-    so the periods that a batch adds to can be matched on their own, by sorting instead of pairing.
+    so the slices that a batch adds to can be matched on their own, by sorting instead of pairing.
     """
 
     def __init__(
@@ -76,11 +78,14 @@ class OutcomeMatcher(StreamJob):
         settings: CleaningSettings = CleaningSettings(),
         pacing: StreamSettings = StreamSettings(),
     ) -> None:
+        if not 0 < wait_seconds <= pacing.period_hours * times.HOUR:
+            raise ValueError("the wait must be positive and no longer than a period")
         super().__init__(spark, out_dir, pacing)
         self.wait_seconds = wait_seconds
         self.settings = settings
         self.table = MergeTable(spark, f"{out_dir}/outcomes", OUTCOMES, PERIOD)
-        self._events = PeriodLog(spark, f"{out_dir}/requests_and_trips", EVENTS, PERIOD)
+        self._trips = PeriodLog(spark, f"{out_dir}/trip_log", LOGGED_TRIPS, PERIOD)
+        self._requests = PeriodLog(spark, f"{out_dir}/request_log", LOGGED_REQUESTS, PERIOD)
 
     def start(self, raw_segments: DataFrame, requests: DataFrame) -> StreamingQuery:
         """Start or resume on streams of `raw_segments` and `prediction_requests`, in any order."""
@@ -108,30 +113,29 @@ class OutcomeMatcher(StreamJob):
     def _match(self, batch: DataFrame, batch_id: int) -> None:
         load = load_name(batch_id)
         self.table.drop_superseded()
-        logged = self._events.read(self._events.append(batch, load))
-        requests = logged.where(F.isnotnull("request_id")).distinct()
-        asked_slices = requests.select(*HOP, SLICE).distinct()
-        trips = logged.where(F.isnotnull("segment_id"))
-        nearby = lookup(trips, asked_slices, [*HOP, SLICE], "left_semi", spread_by=["segment_id"])
-        with cached(self._line_up(requests, nearby)) as events:
-            with cached(self._next_trips(events)) as found:
-                self.table.merge(found, load, _earliest)
-
-    @staticmethod
-    def _line_up(requests: DataFrame, trips: DataFrame) -> DataFrame:
-        """The requests, and for each hop and instant the `trip` that would serve them."""
-        pair = F.struct(*PAIR).alias("pair")
+        trip_periods, request_periods = side_by_side(
+            self.spark,
+            lambda: self._trips.append(batch.where(F.isnotnull("segment_id")), load),
+            lambda: self._requests.append(batch.where(F.isnotnull("request_id")), load),
+        )
+        periods, place = {*trip_periods, *request_periods}, [*HOP, SLICE]
+        requests = prefilter(self._requests.read(periods), batch, place)
+        asked = requests.select(*place).distinct()
+        trips = lookup(self._trips.read(periods), asked, place, "left_semi", ["segment_id"])
+
+        # Outcomes are filed by travel time, which can lie one slice before the trip's.
+        outcome_periods = periods | {period - 1 for period in periods}
+        self.table.merge(self._next_trips(requests, trips), load, _earliest, outcome_periods)
+
+    def _next_trips(self, requests: DataFrame, trips: DataFrame) -> DataFrame:
+        """For each request in each of its slices, the next trip there if that is soon enough."""
         trip = F.struct(F.col("at").alias("arrive_time_utc"), "segment_id", "actual_seconds")
-        return (
-            prediction.also_pooled(trips)
-            .groupBy(*PAIR, SLICE, "at")
-            .agg(F.min(trip).alias("trip"))
+        events = (
+            prediction.also_pooled(trips.withColumn("trip", trip))
             .unionByName(requests, allowMissingColumns=True)
-            .select(pair, SLICE, "at", "trip", "request_id")
+            .groupBy(SLICE, F.struct(*PAIR).alias("pair"), "at", "request_id")
+            .agg(F.min("trip").alias("trip"))
         )
-
-    def _next_trips(self, events: DataFrame) -> DataFrame:
-        """For each request in each slice, the next trip there, if that comes soon enough."""
         wait = times.micros_between("at", "next_trip.arrive_time_utc")
         return (
             with_min_from_here(events, "next_trip", "trip", [SLICE, "pair"], ["at"], seconds=1)

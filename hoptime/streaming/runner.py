@@ -27,6 +27,8 @@ DELIVERIES = 3
 
 PERIOD = "period"
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 _ARRIVAL_COLUMN = {
     "feed_polls": "polled_at",
     "observations": "polled_at",
@@ -34,13 +36,6 @@ _ARRIVAL_COLUMN = {
     "raw_segments": "id",
 }
 
-# Inside a batch handler the work is plain batch work, so it can have adaptive execution even where
-# the stream around it, being stateful, cannot. This is set on the stream's own copy of the session.
-_BATCH_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-}
-
 
 class StreamJob(ABC):
     """What all streaming jobs share: an output folder, a checkpoint in it and a pace."""
@@ -117,8 +112,8 @@ class StreamJob(ABC):
         """Call `handle` for every micro-batch. After a failure it gets the same batch again."""
 
         def run(batch: DataFrame, batch_id: int) -> None:
-            for key, value in _BATCH_SETTINGS.items():
-                batch.sparkSession.conf.set(key, value)
+            # A stateful stream turns this off in its session, but a handler does plain batch work.
+            batch.sparkSession.conf.set(_ADAPTIVE, self.spark.conf.get(_ADAPTIVE))
             handle(batch, batch_id)
 
         return self._launch(stream.writeStream.outputMode(mode).foreachBatch(run))

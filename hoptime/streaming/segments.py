@@ -14,6 +14,7 @@ from hoptime.operators.reports import distinct_usable
 from hoptime.operators.statistics import medians
 from hoptime.operators.tracking import ARRIVAL_ORDER
 from hoptime.schemas import BUCKET, BUCKET_FIELDS, PAIR, PAIR_FIELDS, SECONDS, SEGMENT_FIELDS
+from hoptime.session import side_by_side
 from hoptime.settings import CleaningSettings, StreamSettings, TrackerSettings
 from hoptime.sources.tables import AppendTable, MergeTable, SnapshotTable
 from hoptime.streaming.runner import PERIOD, StreamJob, load_name
@@ -81,8 +82,11 @@ class LiveComparison(StreamJob):
     def learn(self, raw: DataFrame) -> None:
         """Store the usual times of a history. Batches from now on are compared with these."""
         samples = history.samples(raw, self.cleaning)
-        self._by_bucket.replace(medians(samples, BUCKET))
-        self._by_pair.replace(medians(samples, PAIR))
+        side_by_side(
+            self.spark,
+            lambda: self._by_bucket.replace(medians(samples, BUCKET)),
+            lambda: self._by_pair.replace(medians(samples, PAIR)),
+        )
 
     def start(self, observations: DataFrame) -> StreamingQuery:
         """Start or resume comparing on a stream of `observations`."""

@@ -16,8 +16,10 @@ from hoptime.schemas import (
     SEGMENT_STATS,
     SEGMENTS_CLEAN,
 )
+from hoptime.session import side_by_side
 from hoptime.settings import CleaningSettings
 from hoptime.sources.folders import cached
+from hoptime.sources.inputs import spread
 from hoptime.sources.tables import MergeTable, SnapshotTable, store
 
 EXTENDABLE_STATS = f"""
@@ -67,8 +69,8 @@ class CleanedHistory:
 
     def rebuild(self, raw: DataFrame) -> None:
         """Replace both tables. Neither changes until both have been written in full."""
-        samples = history.samples(raw, self.settings)
-        stats = self.stats.draft(statistics.segment_stats(samples))
+        stats = self.stats.draft(statistics.segment_stats(history.samples(raw, self.settings)))
+        samples = history.samples(spread(raw), self.settings)
         clean = self.clean.draft(
             outliers.segments_clean(samples, self.stats.read_draft(stats), self.settings.z_cutoff)
         )
@@ -84,11 +86,13 @@ class CleanedHistory:
         )
         kept = clean.where(F.col("is_outlier") == 0).withColumn("kept_count", F.lit(1))
         folder = f"{self.out_dir}/coverage_report"
-        return CoverageReport(
-            store(totals, f"{folder}/totals", _TOTALS),
-            store(coverage.top_routes(kept), f"{folder}/top_routes", _TOP_ROUTES),
-            store(coverage.thinnest_buckets(stats), f"{folder}/thinnest_buckets", _BUCKET_SIZES),
+        parts = side_by_side(
+            raw.sparkSession,
+            lambda: store(totals, f"{folder}/totals", _TOTALS),
+            lambda: store(coverage.top_routes(kept), f"{folder}/top_routes", _TOP_ROUTES),
+            lambda: store(coverage.thinnest_buckets(stats), f"{folder}/thinnest", _BUCKET_SIZES),
         )
+        return CoverageReport(*parts)
 
 
 class RunningStats:

@@ -7,13 +7,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hoptime.functions.times import parse_instant, utc_date
 from hoptime.operators import history, quality
 from hoptime.schemas import RAW_MOVEMENT_FIELDS, RAW_SEGMENTS, SEGMENT_FIELDS
+from hoptime.session import side_by_side
 from hoptime.settings import CleaningSettings
-from hoptime.sources.tables import AppendTable, MergeTable, SnapshotTable, by_date, conform
+from hoptime.sources.tables import AppendTable, MergeTable, SnapshotTable
 
 CALENDAR_SEGMENTS = f"""
     id bigint NOT NULL, {SEGMENT_FIELDS}, arrive_date date NOT NULL, day_of_week int NOT NULL,
@@ -63,18 +63,15 @@ def _last_id(rows: DataFrame) -> int:
 
 
 def archive_by_date(raw: DataFrame, path: str, dates: Sequence[date] | None = None) -> DataFrame:
-    """Load the history, or only some arrival dates of it, into a plain date-partitioned table.
+    """Load the history, or only some arrival dates of it, into a table laid out by date.
 
     The dates that are written replace their earlier rows and all other dates stay as they are.
     Returns the whole table.
     """
-    schema = StructType.fromDDL(CALENDAR_SEGMENTS)
+    table = MergeTable(raw.sparkSession, path, CALENDAR_SEGMENTS, "arrive_date")
     rows = history.with_calendar(raw)
-    if dates is not None:
-        rows = rows.where(F.col("arrive_date").isin(*dates))
-    writer = by_date(conform(rows, schema), "arrive_date").write.partitionBy("arrive_date")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
-    return raw.sparkSession.read.schema(schema).parquet(path).select(*schema.names)
+    table.replace(rows if dates is None else rows.where(F.col("arrive_date").isin(*dates)))
+    return table.read()
 
 
 def quarantine(
@@ -88,14 +85,17 @@ def quarantine(
     sound = SnapshotTable(spark, f"{out_dir}/sound_segments", RAW_SEGMENTS)
     broken = SnapshotTable(spark, f"{out_dir}/broken_segments", BROKEN_SEGMENTS)
     checked = quality.with_faults(raw, settings)
-    drafts = {
-        sound: sound.draft(checked.where(F.isnull("reason"))),
-        broken: broken.draft(checked.where(F.isnotnull("reason"))),
-    }
-    written = sum(table.read_draft(draft).count() for table, draft in drafts.items())
-    if written != (expected := raw.count()):
+    *drafts, expected = side_by_side(
+        spark,
+        lambda: sound.draft(checked.where(F.isnull("reason"))),
+        lambda: broken.draft(checked.where(F.isnotnull("reason"))),
+        raw.count,
+    )
+    drafted = list(zip((sound, broken), drafts))
+    written = sum(table.read_draft(draft).count() for table, draft in drafted)
+    if written != expected:
         raise RuntimeError(f"the history has {expected} rows, but {written} were written")
-    for table, draft in drafts.items():
+    for table, draft in drafted:
         table.publish(draft)
     return sound.read(), broken.read()
 

@@ -1,9 +1,10 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
-from hoptime.sources.folders import shared_root, work_folder
+from hoptime.sources.folders import materialize, scratch_scope, shared_root, work_folder
 from hoptime.sources.inbox import Inbox
 from hoptime.sources.tables import (
     KEPT_VERSIONS,
@@ -106,6 +107,16 @@ def test_work_folders_lie_in_the_configured_shared_folder(spark):
     assert work_folder(spark) != work_folder(spark)
 
 
+def test_a_scratch_scope_removes_only_what_it_wrote(spark):
+    root = Path(shared_root(spark))
+    earlier = materialize(spark.range(3))
+    before = set(root.iterdir())
+    with scratch_scope():
+        assert materialize(earlier).count() == 3
+        assert set(root.iterdir()) > before
+    assert set(root.iterdir()) == before
+
+
 def test_only_a_local_session_may_go_without_a_shared_folder():
     def session(master):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
