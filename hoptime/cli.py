@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass, replace
 from datetime import date, datetime, timezone
@@ -146,5 +147,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line and run it in a session of its own."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig()
+    logging.getLogger("hoptime").setLevel(logging.INFO)
     with build_session(f"hoptime {options.command.__name__}") as spark, scratch_scope():
         run(spark, options)

@@ -58,12 +58,12 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.call_function("div", micros_between(start, end), F.lit(MICROS_PER_SECOND))
 
 
-def further_apart(start: ColumnOrName, end: ColumnOrName, seconds: int) -> Column:
+def further_apart(start: ColumnOrName, end: ColumnOrName, seconds: int | Column) -> Column:
     """Whether `end` is more than `seconds` after `start`, be it only by a fraction."""
     return micros_between(start, end) > seconds * MICROS_PER_SECOND
 
 
-def time_slice(instant: ColumnOrName, seconds: int) -> Column:
+def time_slice(instant: ColumnOrName, seconds: int | Column) -> Column:
     """Number of the `seconds`-long slice of time, counted from the epoch, holding `instant`."""
     return F.floor(F.unix_seconds(instant) / seconds)
 
@@ -98,6 +98,11 @@ def week_hour(instant: ColumnOrName) -> dict[str, Column]:
     return {"day_of_week": day_of_week(instant), "hour_of_day": hour_of_day(instant)}
 
 
+def hour_of_week(day: ColumnOrName = "day_of_week", hour: ColumnOrName = "hour_of_day") -> Column:
+    """A bucket's weekday and hour as one number, from 0 to 167."""
+    return as_column(day) * 24 + as_column(hour)
+
+
 def week_start(instant: ColumnOrName) -> Column:
     """The date of the Monday that starts the UTC week."""
     return F.date_from_unix_date(epoch_day(instant) - day_of_week(instant))
@@ -113,6 +118,11 @@ def day_type(day: ColumnOrName = "day_of_week") -> Column:
     return F.when(is_weekend(day), "weekend").otherwise("weekday")
 
 
+def hour_of_day_type() -> Column:
+    """A bucket's hour as 0 to 23 on weekdays and as 24 to 47 at weekends."""
+    return hour_of_week(day=is_weekend().cast("int"))
+
+
 def weekday_name(day: ColumnOrName = "day_of_week") -> Column:
     """The English name of a weekday number, whatever the JVM's locale."""
     return F.get(F.lit(list(WEEKDAY_NAMES)), day)

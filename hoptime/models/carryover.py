@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoptime.operators.history import ARRIVAL, DEPARTURE
-from hoptime.operators.joins import lookup
-from hoptime.operators.statistics import medians
+from hoptime.operators.statistics import with_bucket_median
 from hoptime.operators.trips import with_previous_hop
-from hoptime.schemas import BUCKET, SECONDS
+from hoptime.schemas import SECONDS
 from hoptime.sources.folders import materialize
 
 
@@ -20,10 +19,8 @@ def delay_carryover(samples: DataFrame, min_samples: int = 30) -> DataFrame:
     next hop can thus be multiplied by `exp(intercept + slope * delay)`.
     """
     hop = ("id", "route_id", "vehicle_ref", "from_stop_id", "to_stop_id", DEPARTURE, ARRIVAL)
-    compared = lookup(samples, medians(samples, BUCKET), BUCKET, spread_by=["id"])
-    delays = materialize(
-        compared.select(*hop, F.log(F.col(SECONDS) / F.col("median_seconds")).alias("delay"))
-    )
+    delay = F.log(F.col(SECONDS) / F.col("median_seconds"))
+    delays = materialize(with_bucket_median(samples).select(*hop, delay.alias("delay")))
     varies = F.min("previous_delay") < F.max("previous_delay")
     return (
         with_previous_hop(delays, "delay", "previous_delay")

@@ -29,7 +29,6 @@ FEATURES = (
     "surprise",
     "slowness",
     "fastness",
-    "pair_rarity",
     "previous_oddness",
     "next_oddness",
     "turns_back",
@@ -79,7 +78,6 @@ def _measure(raw: DataFrame, settings: CleaningSettings) -> DataFrame:
         impossible.alias("impossible"),
         F.log1p(distance).alias("surprise"),
         F.log(seconds / median).alias("delay"),
-        (1 / (1 + F.zeroifnull("pair.sample_count"))).alias("pair_rarity"),
         _junction("from_stop_id", DEPARTURE).alias("begins"),
         _junction("to_stop_id", ARRIVAL).alias("ends"),
         F.xxhash64("from_stop_id").alias("origin"),

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoptime.functions.times import is_weekend
+from hoptime.functions.times import hour_of_day_type
+from hoptime.operators.history import clamp
 from hoptime.operators.joins import lookup
 from hoptime.operators.statistics import duration_counts, weighted_median
 from hoptime.schemas import PAIR
@@ -46,7 +47,7 @@ _MANIFEST = "model.json"
 
 
 def _time_slot() -> Column:
-    return (is_weekend().cast("int") * 24 + F.col("hour_of_day")).alias("time_slot")
+    return hour_of_day_type().alias("time_slot")
 
 
 def _slot_counts(samples: DataFrame) -> DataFrame:
@@ -79,10 +80,6 @@ def _blend(rows: DataFrame, name: str, level: DataFrame, prior: float) -> DataFr
     )
 
 
-def _clamp(seconds: Column, settings: CleaningSettings) -> Column:
-    return F.least(F.greatest(seconds, F.lit(settings.min_seconds)), F.lit(settings.max_seconds))
-
-
 @dataclass(frozen=True)
 class TravelTimeModel:
     """A saved model. All estimates are logarithms.
@@ -162,7 +159,7 @@ class TravelTimeModel:
         for keys in _BASE_LEVELS.values():
             cases = _blend(cases, "log_base", _level(self.bases, keys), _BASE_PRIOR)
 
-        seconds = _clamp(F.exp(F.col("log_base") + F.col("log_factor")), self.settings)
+        seconds = clamp(F.exp(F.col("log_base") + F.col("log_factor")), self.settings)
         return (
             cases.withColumn("predicted_seconds", F.when(F.isnotnull("log_base"), seconds))
             .withColumnRenamed("support", "pair_support")
@@ -192,8 +189,8 @@ class TravelRangeModel:
 
     @staticmethod
     def _error_class() -> Column:
-        familiarity = F.least(F.ceil(F.log2(F.col("pair_support") + 1) / 2), F.lit(2))
-        return (F.floor(F.log2("predicted_seconds")) * 3 + familiarity).cast("int")
+        familiarity = F.ceil(F.log(4.0, F.col("pair_support") + 1))
+        return (familiarity * 100 + F.floor(F.log2("predicted_seconds"))).cast("int")
 
     @classmethod
     def fit(
@@ -238,13 +235,16 @@ class TravelRangeModel:
         pooled = self.spreads.where(F.isnull("error_class")).select("spread").scalar()
         spread = F.coalesce("spread", pooled)
 
-        def bound(side: int, widest: int) -> Column:
-            seconds = F.col("predicted_seconds") * F.exp(spread[side])
-            return _clamp(F.coalesce(seconds, F.lit(widest)), settings)
+        # Errors were rounded, so reach half a step further to hold all those that they stand for.
+        half_step = 0.5 * 10**-_RATIO_DIGITS
+
+        def bound(error: Column, widest: int) -> Column:
+            seconds = F.round(F.col("predicted_seconds") * F.exp(error))
+            return clamp(F.coalesce(seconds, F.lit(widest)), settings)
 
         classed = self.centre.estimate(cases).withColumn("error_class", self._error_class())
         return lookup(classed, self.spreads, ["error_class"]).select(
             *_CASE,
-            bound(0, settings.min_seconds).alias("low_seconds"),
-            bound(1, settings.max_seconds).alias("high_seconds"),
+            bound(spread[0] - half_step, settings.min_seconds).alias("low_seconds"),
+            bound(spread[1] + half_step, settings.max_seconds).alias("high_seconds"),
         )

@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. They know nothing about paths."""
+"""Transformations from DataFrames to DataFrames.
+
+They take no paths. A few write a scratch table for a result that they use more than once.
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoptime.functions.columns import first_match, null_if_blank
@@ -42,14 +42,15 @@ def totals(raw: DataFrame, clean: DataFrame, stats: DataFrame) -> DataFrame:
 
 def top_routes(kept: DataFrame, limit: int = 15) -> DataFrame:
     """The routes with the greatest summed `kept_count`, ranked; ties go by route id."""
-    order = (F.desc("kept_count"), F.asc("route_id"))
+    place = F.struct((-F.col("kept_count")).alias("behind"), "route_id", "kept_count")
     return (
         kept.groupBy("route_id")
         .agg(F.sum("kept_count").alias("kept_count"))
-        .orderBy(*order)
+        .orderBy(place)
         .limit(limit)
-        .withColumn("route_rank", F.row_number().over(Window.orderBy(*order)))
-        .select("route_id", "route_rank", "kept_count")
+        .agg(F.sort_array(F.collect_list(place)).alias("leaders"))
+        .select(F.posexplode("leaders").alias("index", "route"))
+        .select("route.route_id", (F.col("index") + 1).alias("route_rank"), "route.kept_count")
     )
 
 
@@ -152,7 +153,7 @@ def growth(sketches: DataFrame) -> DataFrame:
     """Running totals from `weekly_sketches`. The window sees one row per week."""
     so_far = Window.orderBy("week_start")
 
-    def distinct(name: str):
+    def distinct(name: str) -> Column:
         union = F.hll_union_agg(f"{name}_sketch").over(so_far)
         return F.hll_sketch_estimate(union).alias(f"{name}_count")
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from hoptime.functions import times
 from hoptime.functions.columns import computed_once, first_match, null_if_blank
 from hoptime.functions.times import DAY, HOUR, HOURS_PER_WEEK
-from hoptime.operators import sequences
+from hoptime.operators import history, sequences
 from hoptime.operators.feed import FIRST_ERROR_STATUS, open_polls
 from hoptime.operators.history import ARRIVAL, STORED_AT
 from hoptime.operators.sequences import SLICE
+from hoptime.sources.folders import materialize
 
 
 def poll_outcomes(polls: DataFrame) -> DataFrame:
@@ -76,40 +77,50 @@ def collector_outages(polls: DataFrame, longer_than: int = 300) -> DataFrame:
     )
 
 
-def route_freshness(arrivals: DataFrame, routes: DataFrame, stale_after: int = DAY) -> DataFrame:
+def route_freshness(raw: DataFrame, routes: DataFrame) -> DataFrame:
     """How long before the newest arrival of all each listed or observed route last had one."""
-    now = arrivals.agg(F.max(ARRIVAL)).scalar()
-    is_recent = times.micros_between(ARRIVAL, "now") < stale_after * times.MICROS_PER_SECOND
-    observed = (
-        arrivals.withColumn("now", now)
+    latest = materialize(
+        history.arrivals(raw).groupBy("route_id").agg(F.max(ARRIVAL).alias("last_arrival"))
+    )
+    now = latest.agg(F.max("last_arrival")).scalar()
+
+    # No offset puts a written date more than a day from the UTC date. So this test on the text
+    # loses none of the last day's rows, and spares parsing almost all the others.
+    could_be_recent = F.col(ARRIVAL) >= F.date_sub(times.utc_date(now), 2).cast("string")
+    last_day = (
+        history.arrivals(raw.where(could_be_recent))
+        .where(times.micros_between(ARRIVAL, now) < DAY * times.MICROS_PER_SECOND)
         .groupBy("route_id")
-        .agg(
-            F.max(ARRIVAL).alias("last_arrival"),
-            F.min(times.seconds_between(ARRIVAL, "now")).alias("age_seconds"),
-            F.count_if(is_recent).alias("last_day_count"),
-        )
+        .agg(F.count("*").alias("last_day_count"))
     )
     return (
-        observed.join(routes.select("route_id"), "route_id", "full")
-        .fillna({"last_day_count": 0})
-        .withColumn("is_stale", F.col("last_day_count") == 0)
+        latest.join(last_day, "route_id", "left")
+        .join(routes.select("route_id"), "route_id", "full")
+        .select(
+            "route_id",
+            "last_arrival",
+            times.seconds_between("last_arrival", now).alias("age_seconds"),
+            F.zeroifnull("last_day_count").alias("last_day_count"),
+            F.isnull("last_day_count").alias("is_stale"),
+        )
     )
 
 
 def hourly_flow(arrivals: DataFrame) -> DataFrame:
     """Segments, routes and buses in every hour of the history, empty hours included."""
     hour = F.col("hour")
-    timed = arrivals.withColumn("hour", times.time_slice(ARRIVAL, HOUR))
-    busy = timed.groupBy("hour").agg(
-        F.count("*").alias("segment_count"),
-        F.count_distinct(null_if_blank("route_id")).alias("route_count"),
-        F.count_distinct(null_if_blank("vehicle_ref")).alias("vehicle_count"),
+    busy = materialize(
+        arrivals.groupBy(times.time_slice(ARRIVAL, HOUR).alias("hour")).agg(
+            F.count("*").alias("segment_count"),
+            F.count_distinct(null_if_blank("route_id")).alias("route_count"),
+            F.count_distinct(null_if_blank("vehicle_ref")).alias("vehicle_count"),
+        )
     )
     # Weeks first, then their hours, so that one stray date centuries away makes no giant array.
     weeks = F.sequence("first", "last", F.lit(HOURS_PER_WEEK))
     rest_of_week = F.sequence(hour, F.least(hour + (HOURS_PER_WEEK - 1), "last"))
     every_hour = (
-        timed.agg(F.min(hour).alias("first"), F.max(hour).alias("last"))
+        busy.agg(F.min(hour).alias("first"), F.max(hour).alias("last"))
         .select("last", F.explode(weeks).alias("hour"))
         .select(F.explode(rest_of_week).alias("hour"))
     )
@@ -129,16 +140,15 @@ def hourly_flow(arrivals: DataFrame) -> DataFrame:
 
 def flow_gaps(arrivals: DataFrame, city_seconds: int = HOUR, route_seconds: int = DAY) -> DataFrame:
     """Stretches without any arrival, city-wide and per route, each with its own tolerance."""
-    city = arrivals.withColumn("route_id", F.lit(""))
-    routes = arrivals.where(F.col("route_id") != "")
-
-    def gaps(scope: str, rows: DataFrame, seconds: int) -> DataFrame:
-        spans = sequences.time_spans(rows, ["route_id"], ARRIVAL, seconds)
-        return sequences.pauses(spans, ["route_id"], seconds).select(
-            F.lit(scope).alias("scope"), "route_id", "gap_start", "gap_end", "gap_seconds"
-        )
-
-    return gaps("city", city, city_seconds).unionByName(gaps("route", routes, route_seconds))
+    keys = ["scope", "route_id"]
+    scopes = F.create_map(F.lit("city"), F.lit(""), F.lit("route"), null_if_blank("route_id"))
+    scoped = arrivals.select(ARRIVAL, F.explode(scopes).alias(*keys)).dropna(subset="route_id")
+    is_city = F.col("scope") == "city"
+    tolerance = F.when(is_city, city_seconds).otherwise(route_seconds).cast("bigint")
+    spans = sequences.time_spans(scoped, keys, ARRIVAL, tolerance)
+    return sequences.pauses(spans, keys, tolerance).select(
+        *keys, "gap_start", "gap_end", "gap_seconds"
+    )
 
 
 def storage_lag(arrivals: DataFrame, late_after: int = HOUR) -> DataFrame:

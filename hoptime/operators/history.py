@@ -39,6 +39,11 @@ def in_bounds(settings: CleaningSettings) -> Column:
     return F.col(SECONDS).between(settings.min_seconds, settings.max_seconds)
 
 
+def clamp(seconds: Column, settings: CleaningSettings) -> Column:
+    """Move an estimate that is not plausible for one hop to the nearest bound."""
+    return F.least(F.greatest(seconds, F.lit(settings.min_seconds)), F.lit(settings.max_seconds))
+
+
 def samples(history: DataFrame, settings: CleaningSettings = CleaningSettings()) -> DataFrame:
     """The segments that statistics are built from, with the UTC weekday and hour of arrival.
 

@@ -82,7 +82,7 @@ def trim_repeatedly(samples: DataFrame, cutoff: float) -> DataFrame:
             (F.col("index") + 1).alias("removed_in_round"),
         )
     )
-    matched = lookup(samples, removed, [*BUCKET, SECONDS], "inner", spread_by=["id"])
+    matched = lookup(samples, materialize(removed), [*BUCKET, SECONDS], "inner", spread_by=["id"])
     return matched.select("id", SECONDS, "removed_in_round")
 
 

@@ -146,8 +146,7 @@ def unanswered_demand(samples: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _at_every_level(rows: DataFrame) -> DataFrame:
     """Each row once per fallback level: its `width`, 0 for the narrowest, and its `slot` there."""
-    day, hour = F.col("day_of_week"), F.col("hour_of_day")
-    slots = F.array(day * 24 + hour, times.is_weekend().cast("int") * 24 + hour, hour, F.lit(0))
+    slots = F.array(times.hour_of_week(), times.hour_of_day_type(), "hour_of_day", F.lit(0))
     return rows.select("*", F.posexplode(slots).alias("width", "slot"))
 
 

@@ -112,7 +112,7 @@ def ranked_median(value: str) -> Column:
 
 
 def time_spans(
-    rows: DataFrame, keys: Sequence[str], instant: str, seconds: int, *measures: Column
+    rows: DataFrame, keys: Sequence[str], instant: str, seconds: int | Column, *measures: Column
 ) -> DataFrame:
     """Reduce each key's rows to one per slice of `seconds`: `first_at`, `last_at` and `measures`.
 
@@ -123,7 +123,7 @@ def time_spans(
     )
 
 
-def pauses(spans: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
+def pauses(spans: DataFrame, keys: Sequence[str], seconds: int | Column) -> DataFrame:
     """The `time_spans` that follow a pause of more than `seconds`, with its bounds and length."""
     gap_start = F.lag("last_at").over(Window.partitionBy(*keys).orderBy(SLICE))
     return (

@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoptime.functions import histograms, times
-from hoptime.operators.history import ARRIVAL
+from hoptime.operators.history import ARRIVAL, clamp
+from hoptime.operators.joins import lookup
 from hoptime.schemas import BUCKET, PAIR, ROBUST_STATS, SECONDS
 from hoptime.settings import CleaningSettings
+from hoptime.sources.folders import materialize
 
 
 def duration_counts(samples: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
@@ -97,6 +99,16 @@ def medians(samples: DataFrame, keys: Sequence[str], name: str = "median_seconds
     return samples.groupBy(*keys).agg(F.median(SECONDS).alias(name))
 
 
+def with_bucket_median(samples: DataFrame) -> DataFrame:
+    """Add to each sample the `median_seconds` of its bucket."""
+    buckets = materialize(
+        samples.groupBy(*BUCKET).agg(
+            F.median(SECONDS).alias("median_seconds"), F.count("*").alias("count")
+        )
+    )
+    return lookup(samples, buckets.drop("count"), BUCKET, spread_by=["id"], sizes=buckets)
+
+
 def segment_stats(samples: DataFrame) -> DataFrame:
     """The rows of the `segment_stats` table: robust statistics per bucket, outliers included."""
     label = times.time_bucket().alias("time_bucket")
@@ -240,9 +252,8 @@ def median_polish(samples: DataFrame, settings: CleaningSettings, sweeps: int =
         buckets = buckets.withColumn("day_effect", day_effect)
         buckets = buckets.withColumn("hour_effect", hour_effect)
 
-    week_hour = F.col("day_of_week") * 24 + F.col("hour_of_day")
+    week_hour = times.hour_of_week()
     fitted = F.col("day_effect") + F.col("hour_effect")
-    clamped = F.least(F.greatest(fitted, F.lit(settings.min_seconds)), F.lit(settings.max_seconds))
     return (
         buckets.groupBy(*PAIR)
         .agg(
@@ -255,6 +266,6 @@ def median_polish(samples: DataFrame, settings: CleaningSettings, sweeps: int =
         .select(
             *BUCKET,
             F.try_element_at("observed", week_hour).alias("median_seconds"),
-            clamped.alias("estimate_seconds"),
+            clamp(fitted, settings).alias("estimate_seconds"),
         )
     )

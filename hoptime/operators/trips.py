@@ -9,8 +9,8 @@ from hoptime.functions.times import HOUR
 from hoptime.operators.history import ARRIVAL, DEPARTURE
 from hoptime.operators.joins import lookup
 from hoptime.operators.sequences import time_spans, with_session_start
-from hoptime.operators.statistics import medians
-from hoptime.schemas import BUCKET, SECONDS
+from hoptime.operators.statistics import with_bucket_median
+from hoptime.schemas import SECONDS
 
 
 def running_times(samples: DataFrame, new_trip_after: int = HOUR) -> DataFrame:
@@ -19,9 +19,9 @@ def running_times(samples: DataFrame, new_trip_after: int = HOUR) -> DataFrame:
     Trip ids recur, so a pause of more than `new_trip_after` seconds starts another trip.
     """
     trip = ["vehicle_ref", "trip_id"]
-    identified = samples.where((F.col("vehicle_ref") != "") & (F.col("trip_id") != ""))
+    is_identified = (F.col("vehicle_ref") != "") & (F.col("trip_id") != "")
     spans = time_spans(
-        lookup(identified, medians(samples, BUCKET), BUCKET, spread_by=["id"]),
+        with_bucket_median(samples).where(is_identified),
         trip,
         ARRIVAL,
         new_trip_after,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from hoptime.sources.inputs import read_input
 from hoptime.sources.tables import store
 from hoptime.warehouse.cleaned import CleanedHistory
 
+log = logging.getLogger(__name__)
+
 
 def coverage_report(
     spark: SparkSession,
@@ -28,6 +31,7 @@ def coverage_report(
     raw = read_history(spark, data_dir)
     tables = CleanedHistory(spark, work_folder(spark, out_dir), cleaning)
     tables.rebuild(raw)
+    log.info("cleaned with %s; the full report goes to %s", cleaning, tables.out_dir)
     return tables.report(raw).totals.drop(*asdict(cleaning))
 
 

@@ -21,8 +21,8 @@ def collector_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how long ago each route last produced a segment."""
-    arrivals = history.arrivals(read_history(spark, data_dir))
-    return health.route_freshness(arrivals, read_input(spark, data_dir, "bus_routes"))
+    routes = read_input(spark, data_dir, "bus_routes")
+    return health.route_freshness(read_history(spark, data_dir), routes)
 
 
 def segment_flow_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -236,7 +236,8 @@ class MergeTable(_VersionedTable):
         if load in earlier_loads:
             return
         if partitions is None and earlier_loads:
-            partitions = [value for (value,) in rows.select(self.partition_by).distinct().collect()]
+            touched = rows.select(rows[self.partition_by].cast("string")).distinct()
+            partitions = [value for (value,) in touched.collect()]
         self.publish(self.draft(combine(self.read(partitions), rows)), load)
 
     def upsert(self, rows: DataFrame, load: str, keys: Sequence[str]) -> None:

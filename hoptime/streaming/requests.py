@@ -78,8 +78,8 @@ class OutcomeMatcher(StreamJob):
         settings: CleaningSettings = CleaningSettings(),
         pacing: StreamSettings = StreamSettings(),
     ) -> None:
-        if not 0 < wait_seconds <= pacing.period_hours * times.HOUR:
-            raise ValueError("the wait must be positive and no longer than a period")
+        if wait_seconds <= 0 or pacing.period_hours * times.HOUR % wait_seconds:
+            raise ValueError("a period must be a whole number of waits")
         super().__init__(spark, out_dir, pacing)
         self.wait_seconds = wait_seconds
         self.settings = settings

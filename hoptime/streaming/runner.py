@@ -6,6 +6,7 @@ import logging
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from functools import cached_property
 from itertools import zip_longest
 
 from pyspark.errors import StreamingQueryException
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from hoptime.functions.columns import ColumnOrName
 from hoptime.functions.times import HOUR, HOURS_PER_WEEK, time_slice
 from hoptime.settings import StreamSettings
+from hoptime.sources.folders import Folder
 from hoptime.sources.inbox import Inbox
 from hoptime.sources.inputs import read_input
 from hoptime.sources.tables import AppendTable
@@ -27,6 +29,7 @@ DELIVERIES = 3
 
 PERIOD = "period"
 
+_PERIOD_FILE = "_period_hours"
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 _ARRIVAL_COLUMN = {
@@ -90,9 +93,19 @@ class StreamJob(ABC):
         if not has_run:
             self.start(*streams).awaitTermination()
 
+    @cached_property
+    def _period_hours(self) -> int:
+        """The setting of that name, checked against the one that the tables were laid out by."""
+        folder, wanted = Folder(self.spark, self.out_dir), self.pacing.period_hours
+        if not folder.exists(_PERIOD_FILE):
+            folder.write_text(_PERIOD_FILE, str(wanted))
+        elif (used := int(folder.read_text(_PERIOD_FILE))) != wanted:
+            raise ValueError(f"{self.out_dir} was laid out with period_hours={used}, not {wanted}")
+        return wanted
+
     def _period(self, instant: ColumnOrName) -> Column:
         """The partition of an updated table in which an instant is filed."""
-        return time_slice(instant, self.pacing.period_hours * HOUR).alias(PERIOD)
+        return time_slice(instant, self._period_hours * HOUR).alias(PERIOD)
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         if self.pacing.poll_seconds is None:

@@ -29,7 +29,7 @@ class LiveStats(StreamJob):
         pacing: StreamSettings = StreamSettings(),
     ) -> None:
         super().__init__(spark, out_dir, pacing)
-        self.stats = RunningStats(spark, out_dir, settings)
+        self.stats = RunningStats(spark, out_dir, settings, self._period_hours)
 
     def start(self, raw_segments: DataFrame) -> StreamingQuery:
         """Start or resume on a stream of `raw_segments`, which may come in any order."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoptime.functions.histograms import HISTOGRAM_TYPE
+from hoptime.functions.times import hour_of_week
 from hoptime.operators import coverage, history, incremental, outliers, statistics
 from hoptime.schemas import (
     BUCKET,
@@ -24,7 +25,7 @@ from hoptime.sources.tables import MergeTable, SnapshotTable, store
 
 EXTENDABLE_STATS = f"""
     {BUCKET_FIELDS}, {ROBUST_STATS_FIELDS}, histogram {HISTOGRAM_TYPE},
-    change_kind string NOT NULL, last_load string NOT NULL
+    change_kind string NOT NULL, last_load string NOT NULL, week_part bigint NOT NULL
 """
 
 EXTENDABLE_CLEAN = f"{SEGMENTS_CLEAN}, was_outlier int, last_load string NOT NULL"
@@ -86,11 +87,12 @@ class CleanedHistory:
         )
         kept = clean.where(F.col("is_outlier") == 0).withColumn("kept_count", F.lit(1))
         folder = f"{self.out_dir}/coverage_report"
+        thinnest = coverage.thinnest_buckets(stats)
         parts = side_by_side(
             raw.sparkSession,
             lambda: store(totals, f"{folder}/totals", _TOTALS),
             lambda: store(coverage.top_routes(kept), f"{folder}/top_routes", _TOP_ROUTES),
-            lambda: store(coverage.thinnest_buckets(stats), f"{folder}/thinnest", _BUCKET_SIZES),
+            lambda: store(thinnest, f"{folder}/thinnest_buckets", _BUCKET_SIZES),
         )
         return CoverageReport(*parts)
 
@@ -98,20 +100,27 @@ class CleanedHistory:
 class RunningStats:
     """Exact bucket statistics that take in new segments without rereading the old ones.
 
-    Each bucket keeps its histogram. The table is split by weekday, so a day's load leaves the other
-    weekdays' files alone.
+    Each bucket keeps its histogram. The table is split into parts of the week, each `part_hours`
+    long, and a load leaves the parts in which it has no arrivals alone.
     """
 
     def __init__(
-        self, spark: SparkSession, out_dir: str, settings: CleaningSettings = CleaningSettings()
+        self,
+        spark: SparkSession,
+        out_dir: str,
+        settings: CleaningSettings = CleaningSettings(),
+        part_hours: int = 24,
     ) -> None:
         self.settings = settings
-        self.table = MergeTable(spark, f"{out_dir}/running_stats", EXTENDABLE_STATS, "day_of_week")
+        self.part_hours = part_hours
+        self.table = MergeTable(spark, f"{out_dir}/running_stats", EXTENDABLE_STATS, "week_part")
 
     def add(self, raw: DataFrame, load: str) -> None:
         """Fold a load of history rows in, once."""
         counts = statistics.duration_counts(history.samples(raw, self.settings), BUCKET)
-        with cached(statistics.group_histograms(counts, BUCKET)) as fresh:
+        week_part = F.floor(hour_of_week() / self.part_hours)
+        fresh = statistics.group_histograms(counts, BUCKET).withColumn("week_part", week_part)
+        with cached(fresh):
             self.table.merge(
                 fresh, load, lambda stored, new: incremental.extend_stats(stored, new, load)
             )

@@ -44,11 +44,12 @@ class History(AppendTable):
 
     def last_imported_id(self) -> int:
         """Rows with a greater id were added after `start_from`."""
-        return _last_id(self.read([_IMPORT]))
+        return self._last_id(_IMPORT)
 
     def prepare(self, segments: DataFrame, key: str) -> DataFrame:
         """Typed segments, unique by the column `key`, as the rows to append next."""
-        return history.as_history_rows(segments, key, _last_id(self.read()))
+        last_id = max(map(self._last_id, self.loads()), default=0)
+        return history.as_history_rows(segments, key, last_id)
 
     def catch_up(self, collected: AppendTable) -> None:
         """Append the batches of a collector's segments table that were not appended before."""
@@ -57,9 +58,12 @@ class History(AppendTable):
         if pending := [load for load in collected.loads() if load > last_taken]:
             self.append(self.prepare(collected.read(pending), "id"), _COLLECTED + pending[-1])
 
-
-def _last_id(rows: DataFrame) -> int:
-    return rows.agg(F.max("id")).first()[0] or 0
+    def _last_id(self, load: str) -> int:
+        """A load's greatest id. It is noted down, so that appending need not scan the history."""
+        note = f"_last_id-{load}"
+        if not self.folder.exists(note):
+            self.folder.write_text(note, str(self.read([load]).agg(F.max("id")).first()[0] or 0))
+        return int(self.folder.read_text(note))
 
 
 def archive_by_date(raw: DataFrame, path: str, dates: Sequence[date] | None = None) -> DataFrame:

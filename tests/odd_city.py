@@ -99,6 +99,7 @@ def _history(rng: random.Random) -> list[dict]:
     instant = at(4000).isoformat()
     loop = dict.fromkeys(["depart_time_utc", "arrive_time_utc", "recorded_at_utc"], instant) | {
         "route_id": "R1",
+        "direction_id": None,
         "vehicle_ref": "V9",
         "from_stop_id": "A",
         "to_stop_id": "A",

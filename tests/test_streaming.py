@@ -150,6 +150,23 @@ def test_a_window_is_counted_across_periods(spark, tmp_path):
     assert counts == [(at(2700), 1), (at(3000), 2), (at(3300), 2), (at(3600), 1)]
 
 
+def test_the_period_of_existing_tables_cannot_be_changed(spark, tmp_path):
+    deliver(ActiveVehicles(spark, tmp_path, pacing=ONCE), observations=[])
+    daily = ActiveVehicles(spark, tmp_path, pacing=StreamSettings(None, period_hours=24))
+    with pytest.raises(ValueError, match="period_hours=1"):
+        deliver(daily, observations=[])
+
+
+def test_unreadable_lines_in_the_inbox_are_failed_polls(spark, tmp_path):
+    # Deliberately corrupted, made-up lines.
+    inbox = Inbox(spark, tmp_path / "inbox", "feed_polls", "json")
+    lines = ['{"poll_id": ', '{"http_status": 200, "payload": "{}"}']
+    (tmp_path / "inbox/polls.json").write_text("\n".join(lines))
+    collector = Collector(spark, tmp_path, pacing=ONCE)
+    collector.run(inbox.stream(), retries=0)
+    assert rows(collector.heartbeats.read(), "backlog_polls", "failed_polls") == [(2, 2)]
+
+
 def test_idle_buses_leave_the_state(spark, tmp_path):
     detector = SegmentDetector(spark, tmp_path, TrackerSettings(idle_seconds=300), ONCE)
     deliver(detector, observations=[report(0, "A", 0, vehicle_ref="idle"), report(1, "A", 30)])
