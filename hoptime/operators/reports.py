@@ -8,8 +8,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hoptime.functions.columns import blank_if_null
-from hoptime.functions.times import seconds_between, time_slice
-from hoptime.operators.sequences import SLICE, ranked_median, with_max_so_far, with_ranks
+from hoptime.functions.times import seconds_between
+from hoptime.operators.sequences import (
+    SLICE,
+    even_slices,
+    ranked_median,
+    with_max_so_far,
+    with_ranks,
+)
 from hoptime.operators.tracking import ARRIVAL_ORDER, SERVICE
 from hoptime.settings import TrackerSettings
 
@@ -76,7 +82,7 @@ def late_reports(
         value="recorded_at",
         keys=["vehicle_ref"],
         order=ARRIVAL_ORDER.columns,
-        seconds=slice_seconds,
+        slices=even_slices(reports, ["vehicle_ref"], ARRIVAL_ORDER.columns, slice_seconds),
     )
     return compared.where(F.col("recorded_at") < F.col("newest_before")).select(
         "obs_id",
@@ -96,8 +102,9 @@ def stop_runs(reports: DataFrame, slice_seconds: int = TrackerSettings.slice_sec
     in_slice = Window.partitionBy("vehicle_ref", SLICE)
     by_arrival = in_slice.orderBy(*ARRIVAL_ORDER.columns)
     opening = F.struct(*ARRIVAL_ORDER.columns, "route_id", "recorded_at")
+    slices = even_slices(reports, ["vehicle_ref"], ARRIVAL_ORDER.columns, slice_seconds)
     pieces = (
-        reports.withColumn(SLICE, time_slice(ARRIVAL_ORDER.clock, slice_seconds))
+        reports.withColumn(SLICE, slices)
         .withColumn("piece", _run_number(_changes_stop(by_arrival), by_arrival))
         .groupBy("vehicle_ref", SLICE, "piece", "next_stop_id")
         .agg(

@@ -8,19 +8,59 @@ Keys must not be null.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hoptime.functions.columns import bind
 from hoptime.functions.times import further_apart, seconds_between, time_slice
+from hoptime.operators.joins import is_small
 
 SLICE = "slice"
 
+# Crowded slices are found by probing one row in this many, up to `_MAX_PROBES` in all.
+ROWS_PER_PROBE = 4096
+
+_MAX_PROBES = 128
+_CROWDED_FROM_PROBES = 3
+
 _VALUES_PER_SLICE = 4096
 _NUMBERING_SHARDS = 65536
 
 
+def even_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], seconds: int) -> Column:
+    """Slice numbers that rise along `order`, which is a timestamp followed by whole numbers.
+
+    Slices are `seconds` long. That does not split a key whose rows crowd into a short time, as in
+    a micro-batch. So large inputs are probed, and a slice on which several probes fall is cut again
+    at each of them.
+    """
+    by_time = time_slice(order[0], seconds)
+    if is_small(rows):
+        return by_time
+
+    group = F.xxhash64(*keys, by_time)
+    position = F.array(F.unix_micros(order[0]), *order[1:])
+    lot = F.xxhash64(*keys, *order) / 2.0**64 + 0.5
+    probes = (
+        rows.where(lot <= 1 / ROWS_PER_PROBE)
+        .select(group.alias("group"), position.alias("position"), lot.alias("lot"))
+        .distinct()
+        .orderBy("lot")
+        .take(_MAX_PROBES)
+    )
+    hits = Counter(probe.group for probe in probes)
+    crowded = [hashed for hashed, count in hits.items() if count >= _CROWDED_FROM_PROBES]
+    if not crowded:
+        return by_time
+
+    cuts = F.lit([probe.position for probe in probes if probe.group in crowded])
+    piece = bind(position, lambda own: F.size(F.filter(cuts, lambda cut: cut <= own)))
+    return by_time * (_MAX_PROBES + 1) + F.when(group.isin(crowded), piece).otherwise(0)
+
+
 def _earlier_rows(keys: Sequence[str], order: Column | str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -34,20 +74,30 @@ def _sliced(rows: DataFrame, name: str, number: Column) -> DataFrame:
 
 
 def with_max_so_far(
-    rows: DataFrame, name: str, value: str, keys: Sequence[str], order: Sequence[str], seconds: int
+    rows: DataFrame,
+    name: str,
+    value: str,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slices: Column,
 ) -> DataFrame:
     """Add `name`, the greatest `value` of this row and the earlier rows of its key.
 
-    `order` starts with a timestamp, along which the key is cut into slices of `seconds`.
+    `slices` numbers the slices, and must never fall along `order`.
     """
-    return _with_running_extreme(rows, name, value, keys, order, seconds, backwards=False)
+    return _with_running_extreme(rows, name, value, keys, order, slices, backwards=False)
 
 
 def with_min_from_here(
-    rows: DataFrame, name: str, value: str, keys: Sequence[str], order: Sequence[str], seconds: int
+    rows: DataFrame,
+    name: str,
+    value: str,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slices: Column,
 ) -> DataFrame:
     """The mirror image of `with_max_so_far`: the least `value` of this row and the later ones."""
-    return _with_running_extreme(rows, name, value, keys, order, seconds, backwards=True)
+    return _with_running_extreme(rows, name, value, keys, order, slices, backwards=True)
 
 
 def _with_running_extreme(
@@ -56,12 +106,12 @@ def _with_running_extreme(
     value: str,
     keys: Sequence[str],
     order: Sequence[str],
-    seconds: int,
+    slices: Column,
     backwards: bool,
 ) -> DataFrame:
     extreme, either, along = (F.min, F.least, F.desc) if backwards else (F.max, F.greatest, F.asc)
     in_slice = [*keys, "_slice"]
-    sliced = _sliced(rows, "_slice", time_slice(order[0], seconds))
+    sliced = _sliced(rows, "_slice", slices)
     carried = (
         sliced.groupBy(*in_slice)
         .agg(extreme(value).alias("_carried"))

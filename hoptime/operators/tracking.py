@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hoptime.functions.columns import blank_if_null, first_match, null_if_blank
-from hoptime.functions.times import further_apart, parse_instant, seconds_between, time_slice
+from hoptime.functions.times import further_apart, parse_instant, seconds_between
 from hoptime.operators.joins import lookup
-from hoptime.operators.sequences import SLICE
+from hoptime.operators.sequences import SLICE, even_slices
 from hoptime.schemas import SECONDS
 from hoptime.settings import TrackerSettings
 
@@ -37,19 +37,19 @@ class ReportOrder:
     """The order in which a bus's reports are taken.
 
     Attributes:
-        clock: The timestamp column that orders the reports.
-        identity: The columns that identify a report and break ties on the clock.
+        columns: The sort columns: a timestamp, then whole numbers that break its ties.
+        identity: The columns that identify a report.
         position_type: The SQL type of `position`.
     """
 
-    clock: str
+    columns: tuple[str, ...]
     identity: tuple[str, ...]
     position_type: str
 
     @property
-    def columns(self) -> tuple[str, ...]:
-        """The sort columns, most significant first."""
-        return (self.clock, *self.identity)
+    def clock(self) -> str:
+        """The timestamp column that orders the reports."""
+        return self.columns[0]
 
     def position(self) -> Column:
         """A report's place in the order as one comparable value."""
@@ -62,15 +62,18 @@ class ReportOrder:
 
 
 FEED_ORDER = ReportOrder(
-    "polled_at",
-    ("poll_id", "activity_pos"),
-    "struct<polled_at: timestamp, poll_id: bigint, activity_pos: int>",
+    columns=("polled_at", "poll_id", "activity_pos"),
+    identity=("poll_id", "activity_pos"),
+    position_type="struct<polled_at: timestamp, poll_id: bigint, activity_pos: int>",
 )
 ARRIVAL_ORDER = ReportOrder(
-    "polled_at", ("obs_id",), "struct<polled_at: timestamp, obs_id: bigint>"
+    columns=("polled_at", "obs_id"),
+    identity=("obs_id",),
+    position_type="struct<polled_at: timestamp, obs_id: bigint>",
 )
+# For reports of which each bus has at most one per instant.
 EVENT_ORDER = ReportOrder(
-    "recorded_at", ("obs_id",), "struct<recorded_at: timestamp, obs_id: bigint>"
+    columns=("recorded_at",), identity=("obs_id",), position_type="struct<recorded_at: timestamp>"
 )
 
 
@@ -150,6 +153,7 @@ def track(
     order: ReportOrder,
     settings: TrackerSettings = TrackerSettings(),
     state: DataFrame | None = None,
+    redelivered: bool = False,
     every_report: bool = False,
 ) -> Tracks:
     """Decide what each report means for its bus.
@@ -159,12 +163,16 @@ def track(
         order: The order in which to take them. It is never corrected by another clock.
         settings: Duration bounds, idle limit and optional restriction to a route or direction.
         state: Where each bus stood before these reports, from `import_state` or `Tracks.state`.
+        redelivered: Whether to leave out reports that the `state` has taken in before.
         every_report: Also keep the reports that merely repeat a stop. Segments and state do not
             need them, so they are normally dropped before the second shuffle.
     """
     for name in ("route_id", "direction_id"):
         if (wanted := getattr(settings, name)) is not None:
             reports = reports.where(F.col(name) == wanted)
+    slices = even_slices(reports, ["vehicle_ref"], order.columns, settings.slice_seconds)
+    if redelivered and state is not None:
+        reports = not_yet_seen(reports, state, order)
 
     report = F.struct(*SERVICE, "next_stop_id", order.clock)
     forgotten = F.col("previous.next_stop_id") == ""
@@ -176,7 +184,7 @@ def track(
 
     unresolved = reports.withColumns(
         {
-            SLICE: time_slice(order.clock, settings.slice_seconds),
+            SLICE: slices,
             "previous": F.lit(None),
             "first_seen": F.lit(None),
             "departed_at": F.lit(None),

@@ -29,7 +29,7 @@ class TrackerSettings:
         idle_seconds: Forget a bus that was not polled for longer than this; None never forgets.
         route_id: Track only the reports of this route; None tracks all.
         direction_id: Track only the reports in this direction; None tracks all.
-        slice_seconds: How much of one bus's time one task sorts. It never affects results.
+        slice_seconds: The most of one bus's time that one task sorts. It never affects results.
     """
 
     min_seconds: int = 10

@@ -130,18 +130,21 @@ class OutcomeMatcher(StreamJob):
     def _next_trips(self, requests: DataFrame, trips: DataFrame) -> DataFrame:
         """For each request in each of its slices, the next trip there if that is soon enough."""
         trip = F.struct(F.col("at").alias("arrive_time_utc"), "segment_id", "actual_seconds")
-        events = (
+        pair, keys = F.struct(*PAIR).alias("pair"), [SLICE, "pair"]
+        moments = (
             prediction.also_pooled(trips.withColumn("trip", trip))
             .unionByName(requests, allowMissingColumns=True)
-            .groupBy(SLICE, F.struct(*PAIR).alias("pair"), "at", "request_id")
+            .groupBy(SLICE, pair, "at", F.isnotnull("request_id").alias("is_asked"))
             .agg(F.min("trip").alias("trip"))
         )
+        by_second = times.time_slice("at", 1)
         wait = times.micros_between("at", "next_trip.arrive_time_utc")
-        return (
-            with_min_from_here(events, "next_trip", "trip", [SLICE, "pair"], ["at"], seconds=1)
-            .where(F.isnotnull("request_id") & (wait < self.wait_seconds * times.MICROS_PER_SECOND))
-            .select("request_id", "next_trip.*", self._period("at"))
+        served = with_min_from_here(moments, "next_trip", "trip", keys, ["at"], by_second).where(
+            F.col("is_asked") & (wait < self.wait_seconds * times.MICROS_PER_SECOND)
         )
+        once = requests.select("request_id", SLICE, pair, "at").distinct()
+        matched = lookup(once, served, [*keys, "at"], "inner", spread_by=["request_id"])
+        return matched.select("request_id", "next_trip.*", self._period("at"))
 
 
 def _earliest(stored: DataFrame, found: DataFrame) -> DataFrame:

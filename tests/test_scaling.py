@@ -1,10 +1,20 @@
 """What keeps the jobs fast on large, uneven data: pushdown, few shuffles and split hot keys."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
 from hoptime.operators import feed, joins, sequences
-from hoptime.plans import cleaning, learning, prediction, statistics, tracking, validation
+from hoptime.plans import (
+    cleaning,
+    collecting,
+    learning,
+    prediction,
+    statistics,
+    tracking,
+    validation,
+)
 from hoptime.sources.inputs import read_input
 from tests.support import assert_same_rows, run_sql
 from tests.test_jobs_match_sql import DEFINITIONS
@@ -37,6 +47,14 @@ def test_a_key_with_half_of_all_rows_is_spread_over_the_tasks(as_if_large, monke
     assert max(per_task) < 20_000
 
 
+def test_rows_that_crowd_into_one_instant_are_cut_into_ordered_slices(as_if_large):
+    crowd = as_if_large.range(600_000).selectExpr("id", "'V' AS key", "timestamp_seconds(0) AS at")
+    slices = sequences.even_slices(crowd, ["key"], ["at", "id"], seconds=900)
+    pieces = sorted(crowd.groupBy(slices).agg(F.min("id"), F.max("id")).collect())
+    assert max(last - first for _, first, last in pieces) < 60_000
+    assert all(earlier[2] + 1 == later[1] for earlier, later in pairwise(pieces))
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -44,6 +62,7 @@ def test_a_key_with_half_of_all_rows_is_spread_over_the_tasks(as_if_large, monke
         cleaning.iterative_outlier_trim,
         cleaning.stop_flapping_glitches,
         cleaning.stream_outlier_scores,
+        collecting.collector_backfill,
         learning.learned_delay_carryover,
         prediction.predict_as_of,
         prediction.predict_multi_stop,
@@ -53,12 +72,17 @@ def test_a_key_with_half_of_all_rows_is_spread_over_the_tasks(as_if_large, monke
         prediction.stream_predictions,
         prediction.stream_request_outcomes,
         statistics.trip_running_times,
-        tracking.detect_segments_stream,
+        tracking.detect_segments_event_time,
+        tracking.detect_segments_idle_timeout,
+        tracking.late_observations,
+        tracking.stalled_vehicles,
+        tracking.transition_outcomes,
     ],
     ids=lambda job: job.__name__,
 )
-def test_salted_joins_give_the_same_rows(as_if_large, odd_data, monkeypatch, job):
+def test_splitting_hot_keys_changes_no_row(as_if_large, odd_data, monkeypatch, job):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
+    monkeypatch.setattr(sequences, "ROWS_PER_PROBE", 1)
     assert_same_rows(job(as_if_large, odd_data), run_sql(odd_data, DEFINITIONS[job]))
 
 
