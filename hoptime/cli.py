@@ -1,4 +1,4 @@
-"""The command line: `collect` for the live collector, and one command per named job.
+"""The command line: the steps of everyday operation, and one command per named job.
 
 A command's options are the parameters of its function, with settings objects spelled out field by
 field, so `python -m hoptime <command> --help` is always up to date.
@@ -17,6 +17,7 @@ from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoptime import service
 from hoptime.plans import (
     cleaning,
     collecting,
@@ -29,10 +30,7 @@ from hoptime.plans import (
     validation,
 )
 from hoptime.session import build_session
-from hoptime.settings import StreamSettings, TrackerSettings
 from hoptime.sources.folders import scratch_scope
-from hoptime.sources.inbox import Inbox
-from hoptime.streaming.collector import Collector
 
 _JOB_MODULES = (
     collecting,
@@ -59,21 +57,6 @@ def named_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def collect(
-    spark: SparkSession,
-    inbox_dir: str,
-    out_dir: str,
-    file_format: str = "json",
-    poll_seconds: int = StreamSettings.poll_seconds,
-    once: bool = False,
-    tracker: TrackerSettings = TrackerSettings(),
-) -> DataFrame:
-    """Run the collector on the polls that land in a folder, until stopped or with --once."""
-    collector = Collector(spark, out_dir, tracker, StreamSettings(None if once else poll_seconds))
-    collector.run(Inbox(spark, inbox_dir, "feed_polls", file_format).stream())
-    return collector.heartbeats.read()
-
-
 def _instant(text: str) -> datetime:
     parsed = datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
@@ -120,8 +103,8 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="hoptime", description="Learn real bus travel times.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, command in {"collect": collect, **named_jobs()}.items():
-        about = inspect.getdoc(command)
+    for command in (service.collect, service.clean, service.answer, *named_jobs().values()):
+        name, about = command.__name__, inspect.getdoc(command)
         summary = about.splitlines()[0]
         _add_options(commands.add_parser(name, help=summary, description=about), command)
     return parser

@@ -1,12 +1,12 @@
 import pytest
 
 from hoptime import cli
-from hoptime.plans import collecting_sql
+from hoptime.plans import collecting_sql, prediction_sql
 from hoptime.settings import CleaningSettings, StreamSettings, TrackerSettings
 from hoptime.sources.inbox import Inbox
 from hoptime.sources.inputs import read_input
 from hoptime.streaming.collector import Collector
-from tests.support import assert_same_rows, rows, run_sql, segment, write_inputs
+from tests.support import assert_same_rows, at, rows, run_sql, segment, write_inputs
 
 
 def run(spark, command_line):
@@ -38,6 +38,34 @@ def test_the_collector_reads_json_files_and_can_be_restricted(spark, odd_data, t
     assert "vehicles_seen" in capsys.readouterr().out
 
 
+def test_the_collector_takes_over_from_saved_state(spark, odd_data, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", "feed_polls", "json")
+    inbox.land(read_input(spark, odd_data, "feed_polls"), "polled_at")
+    run(
+        spark,
+        f"collect --inbox-dir {inbox.folder.path} --out-dir {tmp_path} --once"
+        f" --saved-state {odd_data}/vehicle_state.parquet",
+    )
+    expected = run_sql(odd_data, collecting_sql.BACKFILLED_SEGMENTS).drop_columns("arrive_date")
+    assert_same_rows(Collector(spark, tmp_path).segments.read(), expected)
+
+
+def test_collecting_and_cleaning_take_turns_before_an_answer(spark, odd_data, tmp_path):
+    polls = read_input(spark, odd_data, "feed_polls")
+    inbox = Inbox(spark, tmp_path / "inbox", "feed_polls", "json")
+    for landed in (polls.where(polls["polled_at"] < at(900)), polls):
+        inbox.land(landed, "polled_at")
+        run(spark, f"collect --inbox-dir {inbox.folder.path} --out-dir {tmp_path} --once")
+        run(spark, f"clean --out-dir {tmp_path} --earlier-history {odd_data}/raw_segments.parquet")
+    run(
+        spark,
+        f"answer --out-dir {tmp_path} --requests {odd_data}/prediction_requests.parquet"
+        f" --save {tmp_path}/answers",
+    )
+    expected = run_sql(odd_data, prediction_sql.ANSWERS_WITH_FEED).drop_columns("new_sample_count")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/answers"), expected)
+
+
 def test_help_lists_every_job():
     text = cli.build_parser().format_help()
     assert all(name in text for name in cli.named_jobs())

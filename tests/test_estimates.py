@@ -10,9 +10,9 @@ from hoptime.models.travel_time import TravelTimeModel
 from hoptime.operators import history
 from hoptime.plans import coverage, coverage_sql, learning, learning_sql, statistics, statistics_sql
 from hoptime.schemas import PAIR
+from tests.definitions import OPEN_ENDED
 from tests.odd_city import WEEK
 from tests.support import frame, rows, run_sql, segment, write_inputs
-from tests.test_jobs_match_sql import OPEN_ENDED
 
 LATER = 8 * WEEK
 

@@ -29,8 +29,8 @@ from hoptime.warehouse.cleaned import CleanedHistory, RunningClean, RunningStats
 from hoptime.warehouse.fleet import Fleet
 from hoptime.warehouse.history import History, Movements, archive_by_date, quarantine
 from tests import odd_city
+from tests.definitions import DEFINITIONS
 from tests.support import assert_same_rows, at, frame, rows, run_sql, segment, write_inputs
-from tests.test_jobs_match_sql import DEFINITIONS
 
 
 @pytest.fixture

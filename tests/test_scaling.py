@@ -16,8 +16,8 @@ from hoptime.plans import (
     validation,
 )
 from hoptime.sources.inputs import read_input
+from tests.definitions import DEFINITIONS
 from tests.support import assert_same_rows, run_sql
-from tests.test_jobs_match_sql import DEFINITIONS
 
 
 @pytest.fixture

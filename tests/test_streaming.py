@@ -13,8 +13,8 @@ from hoptime.streaming.reports import ActiveVehicles, FirstReports, VehicleSessi
 from hoptime.streaming.requests import OutcomeMatcher, Predictor
 from hoptime.streaming.runner import StreamJob
 from hoptime.streaming.segments import SegmentDetector
+from tests.definitions import DEFINITIONS
 from tests.support import assert_same_rows, at, frame, report, rows, run_sql, segment
-from tests.test_jobs_match_sql import DEFINITIONS
 
 ONCE = StreamSettings(poll_seconds=None)
 
