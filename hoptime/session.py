@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
@@ -28,6 +30,8 @@ RECOMMENDED = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_settings_lock = threading.Lock()
+
 
 def build_session(name: str = "hoptime", config: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, unless `config` or spark-submit set them."""
@@ -37,6 +41,20 @@ def build_session(name: str = "hoptime", config: Mapping[str, str] | None = None
     return SparkSession.builder.config(map=unset).getOrCreate()
 
 
+@contextmanager
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Turn on a setting that affects no result during a block, and leave the session as it was."""
+    with _settings_lock:
+        was_off = spark.conf.get(setting).lower() != "true"
+        if was_off:
+            spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(setting, "false")
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at the same time, so that the tail of one does not idle the cluster.
 

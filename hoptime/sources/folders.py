@@ -11,9 +11,12 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoptime.session import switched_on
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _materialized: list[tuple[Folder, str]] = []
 
@@ -75,6 +78,10 @@ class Folder:
         """Remove an entry. Callers only pass entries that they wrote themselves in this run."""
         self._fs.delete(self._as_path(self / name), True)
 
+    def remove_at_exit(self, name: str) -> None:
+        """Like `remove`, but when the application ends."""
+        self._fs.deleteOnExit(self._as_path(self / name))
+
 
 def unique_name(prefix: str) -> str:
     """A file name that no other run will choose."""
@@ -109,11 +116,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared root and read them back.
 
     This cuts the lineage, survives the loss of executors and tells the planner the true size.
+    Shuffle files that led to the table are released at once. The table itself goes at the end of
+    the enclosing `scratch_scope`, or else of the application.
     """
     spark = rows.sparkSession
     root, name = Folder(spark, shared_root(spark)), unique_name("hoptime-scratch")
     path = root / name
-    rows.write.parquet(path)
+    with switched_on(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
+    root.remove_at_exit(name)
     _materialized.append((root, name))
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -134,11 +145,8 @@ def scratch_scope() -> Iterator[None]:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the duration of a block. Lost blocks are recomputed from the lineage."""
     # Spark otherwise keeps every shuffle partition of a cached plan, and each would become a file.
-    conf = rows.sparkSession.conf
-    chosen = conf.get(_COALESCE_CACHED)
-    conf.set(_COALESCE_CACHED, "true")
-    rows.persist()
-    conf.set(_COALESCE_CACHED, chosen)
+    with switched_on(rows.sparkSession, _COALESCE_CACHED):
+        rows.persist()
     try:
         yield rows
     finally:
