@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoptime.llm import bpe, lines, packing
+from hoptime.llm import bpe, jaccard, lines, packing, suffixes
 from hoptime.llm.corpus import read_table
 from hoptime.sources.folders import work_folder
 
@@ -26,6 +26,22 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_digests(read_table(spark, data_dir, "documents"))
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of five-word shingles are at least 75 percent alike."""
+    return jaccard.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all passages of 50 bytes or more that an earlier document has, and report on it."""
+    return suffixes.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("starts").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines that ten or more documents share, and report what each document keeps."""
     kept = lines.dedup_lines(read_table(spark, data_dir, "documents"))
