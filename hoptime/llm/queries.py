@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoptime.llm import bpe, jaccard, lines, packing, suffixes
+from hoptime.llm import (
+    bpe,
+    decontamination,
+    embeddings,
+    jaccard,
+    language,
+    lines,
+    packing,
+    quality,
+    suffixes,
+    toxicity,
+)
 from hoptime.llm.corpus import read_table
 from hoptime.sources.folders import work_folder
 
@@ -26,6 +37,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_digests(read_table(spark, data_dir, "documents"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by its text and its source, and say whether to keep it."""
+    docs = read_table(spark, data_dir, "documents")
+    return quality.assess(docs, quality.fit_classifier(docs, read_table(spark, data_dir, "labels")))
+
+
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of five-word shingles are at least 75 percent alike."""
     return jaccard.similar_documents(read_table(spark, data_dir, "documents"))
@@ -42,15 +59,48 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and predict them for all."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    predicted = language.identify_languages(docs, language.fit_languages(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines that ten or more documents share, and report what each document keeps."""
     kept = lines.dedup_lines(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the documents that hold half or more of a benchmark item, in whatever order."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_leaks(docs, benchmark)
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of each label whose cosine is 0.93 or more, and keep one of each group."""
+    return embeddings.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from four fifths of the labels, and score every document."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(0, of=5)
+    model = toxicity.fit_toxicity(docs.where(~held_out), labels.where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tokenize all documents and write them as training sequences of 2,048 ids."""
     tokenizer = bpe.load_tokenizer()
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer)
     layout = packing.Layout(pad_id=tokenizer.get_vocab_size())
     return packing.write_packed(encoded, f"{work_folder(spark, out_dir)}/sequences", layout)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the checksum of `doc_id` leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

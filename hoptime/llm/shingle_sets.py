@@ -60,7 +60,7 @@ def _post(
     batches: Iterator[pa.RecordBatch], width: int, parts: int, top: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, size=4 << 20):
-        hashes, rows = words.shingles(*words.spaced_words(batch["text"]), width)
+        hashes, rows = words.shingles(words.spaced_words(batch["text"]), width)
         distinct, ranks = np.unique(hashes.view(np.int64) & _HASH_MASK, return_inverse=True)
         pairs = np.sort(rows << 32 | ranks)
         pairs = pairs[changes(pairs)]

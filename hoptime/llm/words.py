@@ -1,7 +1,9 @@
-"""The words of a batch of texts as 64-bit hashes, and hashes of their sequences."""
+"""Splitting a batch of texts into words, and hashing sequences of words."""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,27 +18,47 @@ _BLANKED_PUNCTUATION = np.array(
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def spaced_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of what lies between ASCII white space, A-Z lower-cased, and each text's offsets."""
-    return _hashed(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
+class Words(NamedTuple):
+    """The words of a batch of texts.
+
+    Attributes:
+        spellings: The bytes of the distinct words.
+        codes: All words in order, as indices into `spellings`.
+        offsets: Where each text begins and ends among `codes`.
+    """
+
+    spellings: pa.Array
+    codes: np.ndarray
+    offsets: np.ndarray
+
+    def spelling_hashes(self) -> np.ndarray:
+        """A 64-bit hash of each distinct word."""
+        spellings = self.spellings.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word in order."""
+        return self.spelling_hashes()[self.codes]
+
+
+def spaced_words(texts: pa.Array) -> Words:
+    """What lies between ASCII white space, with A-Z lower-cased."""
+    return _split(pc.ascii_lower(texts))
 
 
-def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the lower-cased runs of letters and digits, and each text's offsets."""
+def plain_words(texts: pa.Array) -> Words:
+    """The runs of letters and digits of any script, lower-cased. Texts must be valid UTF-8."""
     lowered = pc.replace_substring_regex(pc.utf8_lower(texts), _FOREIGN_PUNCTUATION, " ")
     data, offsets = flat_bytes(lowered)
-    blanked = binary_array(_BLANKED_PUNCTUATION[data], offsets).view(pa.string())
-    return _hashed(pc.ascii_split_whitespace(blanked))
+    return _split(binary_array(_BLANKED_PUNCTUATION[data], offsets).view(pa.string()))
 
 
-def _hashed(split: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    coded = split.flatten().dictionary_encode()
-    distinct = coded.dictionary.cast(pa.binary())
-    spellings = distinct.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(distinct))
-    codes = coded.indices.to_numpy()
-    is_word = (pc.binary_length(distinct).to_numpy() > 0)[codes]
-    return hashes[codes[is_word]], offsets_of(is_word)[split.offsets.to_numpy()]
+def _split(texts: pa.Array) -> Words:
+    pieces = pc.ascii_split_whitespace(texts)
+    coded = pieces.flatten().dictionary_encode()
+    spellings, codes = coded.dictionary.cast(pa.binary()), coded.indices.to_numpy()
+    is_word = (pc.binary_length(spellings).to_numpy() > 0)[codes]
+    return Words(spellings, codes[is_word], offsets_of(is_word)[pieces.offsets.to_numpy()])
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
@@ -49,14 +71,14 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return scrambled(hashes)
 
 
-def shingles(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all runs of `width` words, repeats included, and the text of each.
 
     A text with fewer words has its whole sequence as one shingle, and one without words has none.
     """
-    lengths = np.diff(offsets)
-    starts = offsets[:-1] + width * np.arange(len(lengths))
-    padded = np.zeros(len(words) + width * len(lengths), np.uint64)
-    padded[ranges(starts, lengths)] = words
+    lengths = np.diff(words.offsets)
+    starts = words.offsets[:-1] + width * np.arange(len(lengths))
+    padded = np.zeros(len(words.codes) + width * len(lengths), np.uint64)
+    padded[ranges(starts, lengths)] = words.hashes()
     counts = np.maximum(lengths - width + 1, lengths > 0)
     return window_hashes(padded, width)[ranges(starts, counts)], owners_of(counts)
