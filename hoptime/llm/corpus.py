@@ -61,13 +61,18 @@ def once(rows: DataFrame, *columns: str) -> DataFrame:
     return unique.unionByName(chosen.select(*KEY, "chosen.*"))
 
 
-def without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The `identified` rows whose `KEY` is not in `unwanted`.
+def attach(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join per-document `findings` to `identified` rows, with one shuffle and no sort of the texts.
 
-    The keys are written out first. Spark then knows their size, and leaves the texts unshuffled
-    if the keys are within its broadcast limit.
+    Findings grow with the corpus, so they are never broadcast. They are written out first, which
+    frees the disk space that computing them took before the texts move.
     """
-    return rows.join(materialize(unwanted.select(*KEY)), KEY, "left_anti")
+    return rows.join(materialize(findings).hint("shuffle_hash"), KEY, how)
+
+
+def without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The `identified` rows whose `KEY` is not in `unwanted`."""
+    return attach(rows, unwanted.select(*KEY), "left_anti")
 
 
 def uniform(*columns: Column | str) -> Column:

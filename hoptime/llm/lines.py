@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoptime.llm.corpus import KEY, identified, once
+from hoptime.llm.corpus import KEY, attach, identified, once
 from hoptime.sources.folders import materialize
 from hoptime.sources.inputs import spread
 
@@ -71,7 +71,7 @@ def _applied(docs: DataFrame, rule: LineRule) -> DataFrame:
     bits = F.flatten(F.transform(runs, lambda run, i: F.array_repeat(i % 2 == 0, run)))
     kept = F.zip_with(lines, bits, lambda line, bit: F.when(bit.isNull() | bit, line))
     dropped = F.aggregate(F.filter(runs, lambda _, i: i % 2 == 1), F.lit(0), lambda a, b: a + b)
-    return rows.join(materialize(_bitmaps(rows, rule)), KEY, "left").select(
+    return attach(rows, _bitmaps(rows, rule)).select(
         "doc_id",
         "row",
         F.size(lines).cast("bigint").alias("n_lines"),

@@ -35,8 +35,7 @@ from hoptime.llm.arrays import (
     offsets_of,
     run_borders,
 )
-from hoptime.llm.corpus import KEY, KEY_FIELDS, identified, once, uniform
-from hoptime.sources.folders import materialize
+from hoptime.llm.corpus import KEY, KEY_FIELDS, attach, identified, once, uniform
 from hoptime.sources.inputs import spread
 
 _SPAN = np.dtype([*exchange.KEY_COLUMNS, ("start", "<i4"), ("end", "<i4")])
@@ -75,8 +74,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     if not SEED_BYTES < window < 256:
         raise ValueError(f"need {SEED_BYTES} < window < 256")
     rows = identified(docs)
-    spans = materialize(_repeated_spans(spread(once(rows, "text")), window))
-    marked = rows.join(spans, KEY, "left").select("doc_id", "text", "starts", "ends")
+    spans = _repeated_spans(spread(once(rows, "text")), window)
+    marked = attach(rows, spans).select("doc_id", "text", "starts", "ends")
     schema = "doc_id bigint, n_bytes bigint, starts array<int>, ends array<int>, kept binary"
     readable = F.make_valid_utf8(F.col("kept").cast("string"))
     return marked.mapInArrow(_cut, schema).withColumn("text", readable)
