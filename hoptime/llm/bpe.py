@@ -7,9 +7,10 @@ shuffles, and a task holds only a few megabytes of text at a time.
 from __future__ import annotations
 
 import base64
+import codecs
 import os
+from array import array
 from collections.abc import Iterator
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +27,6 @@ from hoptime.sources.inputs import spread
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 _REMEMBERED_CHUNKS = 400_000
-_CHUNKS_PER_CALL = 1000
 
 # The last but one UTF-8 byte of each white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
@@ -85,7 +85,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, offsets: bool = False) -> Data
     token_sizes = pc.binary_length(token_bytes(tokenizer)).fill_null(0).to_numpy()
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _ChunkEncoder(tokenizer, token_sizes)
+        encoder = _ChunkEncoder(tokenizer)
         for batch in bounded(batches):
             data, text_offsets = flat_bytes(batch["text"])
             ids, id_offsets = encoder.encode(data, text_offsets)
@@ -131,9 +131,9 @@ class _ChunkEncoder:
     Chunks are about words, which repeat so much that this saves nine tenths of the merging.
     """
 
-    def __init__(self, tokenizer: Tokenizer, token_sizes: np.ndarray) -> None:
-        self.tokenizer = tokenizer
-        self.token_sizes = token_sizes
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.split, self.merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+        self.characters = "".join(byte_characters())
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, data: np.ndarray, text_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,21 +143,20 @@ class _ChunkEncoder:
         chunks = coded.dictionary.to_numpy(zero_copy_only=False)
         if len(self.known) > _REMEMBERED_CHUNKS:
             self.known = {chunk: self.known[chunk] for chunk in chunks if chunk in self.known}
-        new = [chunk for chunk in chunks if chunk not in self.known]
-        for start in range(0, len(new), _CHUNKS_PER_CALL):
-            self._learn(new[start : start + _CHUNKS_PER_CALL])
-        packed = pa.array([self.known[chunk] for chunk in chunks], pa.large_binary())
+        found = [self.known.get(chunk) or self._learn(chunk) for chunk in chunks]
+        packed = pa.array(found, pa.large_binary())
         ids, chunk_offsets = flat_bytes(packed.take(coded.indices))
         return ids.view(np.int32), chunk_offsets[np.searchsorted(cuts, text_offsets)] // 4
 
-    def _learn(self, chunks: list[bytes]) -> None:
-        words = [chunk.decode() for chunk in chunks]
-        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32)
-        chunk_offsets = offsets_of([len(chunk) for chunk in chunks])
-        cuts = 4 * np.searchsorted(offsets_of(self.token_sizes[ids]), chunk_offsets)
-        packed = ids.tobytes()
-        self.known.update(zip(chunks, (packed[a:b] for a, b in pairwise(cuts.tolist()))))
+    def _learn(self, chunk: bytes) -> bytes:
+        text = chunk.decode()
+        if text.removeprefix(" ").isalpha():
+            # One word is one match of the pattern, so only its bytes need mapping to characters.
+            tokens = self.merge(codecs.charmap_decode(chunk, "strict", self.characters)[0])
+        else:
+            tokens = [token for piece, _ in self.split(text) for token in self.merge(piece)]
+        self.known[chunk] = ids = array("i", [token.id for token in tokens]).tobytes()
+        return ids
 
 
 def _chunk_borders(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
