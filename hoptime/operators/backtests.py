@@ -28,7 +28,6 @@ from hoptime.operators.statistics import (
     weighted_median,
 )
 from hoptime.schemas import BUCKET, PAIR, WEEK_HOUR
-from hoptime.settings import WELL_FILLED
 
 # The morning and evening rush of an eastern North American city, in UTC hours.
 BUSY_HOURS = (11, 12, 13, 20, 21, 22)
@@ -157,13 +156,15 @@ def versus_schedule(samples: DataFrame, route_stops: DataFrame, split: datetime)
 
 
 def timetable_gaps(samples: DataFrame, route_stops: DataFrame) -> DataFrame:
-    """How far the real median lies above the timetable, per well-filled hop, day type and hour."""
+    """How far the real median lies above the timetable, per hop, day type and hour.
+
+    Groups of any size are listed; `sample_count` tells how much each can be trusted.
+    """
     keys = (*PAIR, "day_type", "hour_of_day")
     scheduled = F.col("scheduled_seconds")
     slower = histograms.count(F.filter("histogram", lambda cell: cell["seconds"] > scheduled))
     return (
         summarize(samples.withColumn("day_type", times.day_type()), keys)
-        .where(F.col("sample_count") >= WELL_FILLED)
         .join(timetable(route_stops), list(PAIR))
         .select(
             *keys,

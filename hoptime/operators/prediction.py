@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoptime.functions import times
-from hoptime.functions.columns import blank_if_null, null_if_blank
+from hoptime.functions.columns import blank_if_null, first_match, null_if_blank
 from hoptime.operators import patterns
 from hoptime.operators.history import ARRIVAL, STORED_AT
 from hoptime.operators.joins import lookup, prefilter
@@ -289,30 +289,40 @@ def answer_multi_stop(samples: DataFrame, requests: DataFrame, route_stops: Data
 
 
 def expected_arrivals(samples: DataFrame, state: DataFrame, route_stops: DataFrame) -> DataFrame:
-    """When each bus in a tracker state should finish the hop that it has begun.
+    """For each bus in a tracker state, when it should finish its hop, or else the `reason` why not.
 
-    The hop is the published one from its current stop, the earliest if a loop has several. Buses
-    that are off their line or at its end, or whose start time is unknown, get no row.
+    The hop is the published one from its current stop, the earliest if a loop has several. Buckets
+    go by arrival, so the stop pair's median first tells in which of them the hop will end.
     """
-    start = [*LINE, "from_stop_id"]
+
+    def after(seconds: str) -> Column:
+        micros = (F.col(seconds) * times.MICROS_PER_SECOND).cast("bigint")
+        return F.timestamp_micros(F.unix_micros("first_seen") + micros)
+
+    start, bus = [*LINE, "from_stop_id"], ["vehicle_ref"]
     onward = (
         patterns.published_hops(route_stops)
         .groupBy(*start)
         .agg(F.min_by("to_stop_id", "position").alias("to_stop_id"))
     )
-    buses = (
-        state.where(F.isnotnull("first_seen"))
-        .withColumnRenamed("current_stop_id", "from_stop_id")
-        .withColumns(times.week_hour("first_seen"))
-    )
-    situation = [*start, *WEEK_HOUR]
-    hops = buses.select(*situation).distinct().join(onward, start)
-    timed = with_usual_time(hops, medians(samples, BUCKET), medians(samples, PAIR))
-    usual_micros = (F.col("usual_seconds") * times.MICROS_PER_SECOND).cast("bigint")
-    return lookup(buses, timed, situation, "inner", spread_by=["vehicle_ref"]).select(
+    listed = route_stops.select(*LINE, "stop_id").distinct().toDF(*start)
+    stops = listed.withColumn("is_listed", F.lit(True)).join(onward, start, "left")
+    buses = state.withColumnRenamed("current_stop_id", "from_stop_id")
+    hops = lookup(buses, lookup(stops, medians(samples, PAIR, "typical"), PAIR), start, "left", bus)
+    ending = hops.withColumns(times.week_hour(after("typical")))
+    timed = lookup(ending, medians(samples, BUCKET), BUCKET, spread_by=bus)
+    obstacles = {
+        "no_stop": F.col("from_stop_id") == "",
+        "off_pattern": F.isnull("is_listed"),
+        "end_of_line": F.isnull("to_stop_id"),
+        "no_history": F.isnull("typical"),
+        "no_start_time": F.isnull("first_seen"),
+    }
+    return timed.withColumn("usual_seconds", F.coalesce("median_seconds", "typical")).select(
         "vehicle_ref",
         *PAIR,
         "first_seen",
         "usual_seconds",
-        F.timestamp_micros(F.unix_micros("first_seen") + usual_micros).alias("expected_at"),
+        after("usual_seconds").alias("expected_at"),
+        first_match(obstacles).alias("reason"),
     )

@@ -118,15 +118,20 @@ MULTI_STOP_ANSWERS = f"""
 
 FLEET_ARRIVALS = f"""
     WITH {HISTORY}, {PATTERN},
-    buses AS (
-        SELECT *, current_stop_id AS from_stop_id, isodow(first_seen) - 1 AS day_of_week,
-            hour(first_seen) AS hour_of_day
-        FROM ({MERGED_STATE}) WHERE first_seen IS NOT NULL
+    buses AS (SELECT *, current_stop_id AS from_stop_id FROM ({MERGED_STATE})),
+    hops AS (
+        SELECT *, first_seen + to_seconds(typical) AS roughly,
+            isodow(roughly) - 1 AS day_of_week, hour(roughly) AS hour_of_day
+        FROM buses LEFT JOIN pattern USING (route_id, direction_id, from_stop_id)
+        LEFT JOIN (SELECT {PAIR}, median(x) AS typical FROM samples GROUP BY ALL) USING ({PAIR})
+        QUALIFY row_number() OVER (PARTITION BY vehicle_ref ORDER BY place) = 1
     )
     SELECT vehicle_ref, {PAIR}, first_seen, coalesce(in_bucket, in_pair) AS usual_seconds,
-        first_seen + to_seconds(usual_seconds) AS expected_at
-    FROM buses JOIN pattern USING (route_id, direction_id, from_stop_id) {JOIN_MEDIANS}
-    WHERE to_stop_id IS NOT NULL QUALIFY place = min(place) OVER (PARTITION BY vehicle_ref)
+        first_seen + to_seconds(usual_seconds) AS expected_at,
+        CASE WHEN from_stop_id = '' THEN 'no_stop' WHEN place IS NULL THEN 'off_pattern'
+            WHEN to_stop_id IS NULL THEN 'end_of_line' WHEN typical IS NULL THEN 'no_history'
+            WHEN first_seen IS NULL THEN 'no_start_time' END AS reason
+    FROM hops {JOIN_MEDIANS}
 """
 
 EVIDENCE = f"""

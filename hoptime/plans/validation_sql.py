@@ -89,7 +89,7 @@ TIMETABLE_GAPS = f"""
         median(x - scheduled_seconds) AS gap_seconds,
         avg((x > scheduled_seconds)::int) AS slower_share
     FROM samples JOIN {_TIMETABLE} USING ({PAIR})
-    WHERE scheduled_seconds IS NOT NULL GROUP BY ALL HAVING count(*) >= 5
+    WHERE scheduled_seconds IS NOT NULL GROUP BY ALL
 """
 
 ACCURACY_BY_FALLBACK_LEVEL = f"""
