@@ -19,7 +19,7 @@ from hoptime.functions.times import week_hour
 from hoptime.operators import history
 from hoptime.operators.history import ARRIVAL, DEPARTURE
 from hoptime.operators.joins import lookup
-from hoptime.operators.statistics import summarize
+from hoptime.operators.statistics import describe, duration_counts, group_histograms
 from hoptime.schemas import BUCKET, PAIR, SECONDS
 from hoptime.settings import WELL_FILLED, CleaningSettings
 from hoptime.sources.folders import materialize
@@ -54,12 +54,16 @@ def _junction(stop: str, instant: str) -> Column:
 
 def _measure(raw: DataFrame, settings: CleaningSettings) -> DataFrame:
     """Each segment against its stop pair, with the cleaning rules' `ruling` if they have one."""
-    samples = history.samples(raw, settings)
-    spread = F.struct("sample_count", "median_seconds", "mad_seconds")
-    pairs = summarize(samples, PAIR).select(*PAIR, spread.alias("pair"))
-    buckets = summarize(samples).select(*BUCKET, spread.alias("bucket"))
     segments = history.typed(raw).withColumns(week_hour(ARRIVAL))
-    sizes = segments.groupBy(*BUCKET).count()
+    is_sample = history.in_bounds(settings) & F.isnotnull(ARRIVAL)
+    sampled = segments.withColumn(SECONDS, F.when(is_sample, F.col(SECONDS)))
+    counts = materialize(duration_counts(sampled, BUCKET))
+    spread = F.struct("sample_count", "median_seconds", "mad_seconds")
+    pairs, buckets = (
+        describe(group_histograms(counts.dropna(), keys)).select(*keys, spread.alias(name))
+        for name, keys in (("pair", PAIR), ("bucket", BUCKET))
+    )
+    sizes = counts.groupBy(*BUCKET).agg(F.sum("n").alias("count"))
     yardsticks = materialize(lookup(lookup(sizes, buckets, BUCKET), pairs, PAIR))
 
     seconds = F.when(F.col(SECONDS) < 1, 1).otherwise(F.col(SECONDS))
@@ -100,7 +104,7 @@ def glitch_features(raw: DataFrame, settings: CleaningSettings) -> DataFrame:
     }
     rows = measured
     for key, context in contexts.items():
-        rows = lookup(rows, context, [key], spread_by=["id"], sizes=measured.groupBy(key).count())
+        rows = lookup(rows, context, [key], spread_by=["id"])
 
     # A segment's own ruling is left out of its bus's rate, or the rate would give the label away.
     other_glitches = F.col("vehicle_glitches") - F.zeroifnull(ruling)

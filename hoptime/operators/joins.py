@@ -11,16 +11,22 @@ from pyspark.sql import functions as F
 # A key with more rows than this is hot, and is cut into pieces of about this size.
 ROWS_PER_SALT = 50_000
 
+_PROBES_PER_SALT = 50
 _MAX_HOT_KEYS = 1000
 _MAX_SALTS = 4096
 
 
+def expected_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of `rows`, which for a stored table is that of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark expects `rows` to be within the session's size limit for broadcasts."""
     if rows.isStreaming:
         return False
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return expected_bytes(rows) <= limit
 
 
 def lookup(
@@ -40,9 +46,9 @@ def lookup(
     Args:
         how: "left", "inner" or "left_semi".
         spread_by: Columns that tell the rows of one key apart. Give them wherever nothing bounds
-            the rows per key; if both sides are large, finding the hot keys costs one count.
+            the rows per key; if both sides are large, the hot keys are found in a sample.
         sizes: The keys with the `count` of rows to expect for each, where that is cheaper to get
-            than by counting `rows`. A stream cannot do without.
+            than by sampling `rows`. A stream cannot do without.
     """
     theirs = [f"_their_{key}" for key in keys]
     our_hash, their_hash = (f"xxhash64({', '.join(names)})" for names in (keys, theirs))
@@ -54,9 +60,11 @@ def lookup(
 
     if spread_by and not (is_small(table) or is_small(rows)):
         key_hash = F.expr(our_hash).alias("hash")
-        hot, salts = _hot_hashes(
-            rows.groupBy(key_hash).count() if sizes is None else sizes.select(key_hash, "count")
-        )
+        if sizes is None:
+            share = min(_PROBES_PER_SALT / ROWS_PER_SALT, 1.0)
+            sample = rows.select(*keys).sample(share, seed=0)
+            sizes = sample.groupBy(*keys).agg((F.count("*") / share).alias("count"))
+        hot, salts = _hot_hashes(sizes.select(key_hash, "count"))
         if hot:
             salt = f"pmod(hash({', '.join(spread_by)}), {salts})"
             every_salt = f"sequence(0, if({their_hash} IN ({hot}), {salts - 1}, 0))"

@@ -5,14 +5,19 @@ from bisect import bisect_left, bisect_right
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from hoptime.models import glitches
 from hoptime.models.travel_time import TravelTimeModel
 from hoptime.operators import history
 from hoptime.plans import coverage, coverage_sql, learning, learning_sql, statistics, statistics_sql
 from hoptime.schemas import PAIR
+from hoptime.settings import CleaningSettings
+from hoptime.sources.folders import materialize
+from hoptime.sources.inputs import read_input
 from tests.definitions import OPEN_ENDED
 from tests.odd_city import WEEK
-from tests.support import frame, rows, run_sql, segment, write_inputs
+from tests.support import data_dir, frame, rows, run_sql, segment, write_inputs
 
 LATER = 8 * WEEK
 
@@ -147,3 +152,16 @@ def test_every_segment_gets_a_glitch_score(spark, odd_data):
     ids, scores = columns(learning.learned_glitch_scores(spark, odd_data), "glitch_score")
     assert np.array_equal([ids], columns(run_sql(odd_data, "SELECT id FROM raw_segments")))
     assert 0 <= scores.min() < scores.max() <= 1
+
+
+def test_glitch_scores_agree_with_held_out_rulings_that_no_feature_gives_away(spark):
+    history = read_input(spark, data_dir("sf0.1"), "raw_segments")
+    features = materialize(glitches.glitch_features(history, CleaningSettings()))
+    blinded = features.withColumn("label", F.when(F.col("id") % 3 > 0, F.col("label")))
+    held_out = features.where("id % 3 = 0 AND label IS NOT NULL AND impossible + turns_back = 0")
+    scored = glitches.glitch_scores(blinded).join(held_out.select("id", "label"), "id")
+    _, scores, labels = columns(scored, "glitch_score", "label")
+    assert labels.sum() > 200
+    assert np.searchsorted(np.sort(scores[labels == 0]), scores[labels == 1]).mean() > (
+        0.8 * (labels == 0).sum()
+    )
