@@ -103,7 +103,8 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="hoptime", description="Learn real bus travel times.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for command in (service.collect, service.clean, service.answer, *named_jobs().values()):
+    everyday = service.collect, service.clean, service.answer, service.superseded
+    for command in (*everyday, *named_jobs().values()):
         name, about = command.__name__, inspect.getdoc(command)
         summary = about.splitlines()[0]
         _add_options(commands.add_parser(name, help=summary, description=about), command)

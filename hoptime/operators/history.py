@@ -61,10 +61,9 @@ def with_calendar(history: DataFrame) -> DataFrame:
     )
 
 
-def split_by_storage(history: DataFrame, instant: datetime) -> tuple[DataFrame, DataFrame]:
-    """The rows known to have been stored before `instant`, and all the others."""
-    earlier = F.coalesce(times.parse_instant(STORED_AT) < instant, F.lit(False))
-    return history.where(earlier), history.where(~earlier)
+def stored_before(history: DataFrame, instant: datetime) -> DataFrame:
+    """The rows known to have been stored before `instant`."""
+    return history.where(times.parse_instant(STORED_AT) < instant)
 
 
 def as_history_rows(segments: DataFrame, key: str, last_id: int) -> DataFrame:

@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoptime.functions import histograms
 from hoptime.operators.outliers import segments_clean
-from hoptime.operators.statistics import describe, segment_stats
+from hoptime.operators.statistics import describe
 from hoptime.schemas import BUCKET
-from hoptime.sources.folders import materialize
 
 
 def extend_stats(stored: DataFrame, fresh: DataFrame, load: str) -> DataFrame:
     """Add a load's `group_histograms` to stored bucket statistics that kept their histograms.
 
-    Touched buckets are recomputed and marked with `last_load` and `change_kind`; the others pass
-    through unchanged. No old segment is read.
+    Touched buckets are recomputed and marked with `last_load`, `change_kind` and their former
+    median and MAD; the others pass through unchanged. No old segment is read.
     """
-    earlier = stored.select(*BUCKET, F.col("histogram").alias("earlier"))
+    former = stored.select(*BUCKET, "histogram", "median_seconds", "mad_seconds")
+    earlier = former.toDF(*BUCKET, "earlier", "former_median", "former_mad")
     touched = (
         fresh.join(earlier, list(BUCKET), "left")
         .withColumns(
@@ -34,20 +34,19 @@ def extend_stats(stored: DataFrame, fresh: DataFrame, load: str) -> DataFrame:
     return describe(touched).select(*stored.columns).unionByName(untouched)
 
 
-def extend_clean(stored: DataFrame, samples: DataFrame, load: str, cutoff: float) -> DataFrame:
-    """Merge samples by id into cleaned rows that hold whole buckets, and correct all their flags.
+def flips_a_flag(cutoff: float) -> Column:
+    """Whether a bucket of `extend_stats` now judges one of its durations otherwise than before."""
 
-    A segment never changes, so a sample whose id is stored already adds nothing. Rows that are new
-    or whose flag flipped get this `last_load`, and `was_outlier` keeps their flag from before.
-    """
-    rows = stored.withColumnRenamed("is_outlier", "old_flag").unionByName(
-        samples.join(stored, "id", "left_anti"), allowMissingColumns=True
-    )
-    stats = materialize(segment_stats(rows))
-    unchanged = F.col("old_flag").eqNullSafe(F.col("is_outlier"))
-    return segments_clean(rows, stats, cutoff).withColumns(
-        {
-            "was_outlier": F.when(unchanged, F.col("was_outlier")).otherwise(F.col("old_flag")),
-            "last_load": F.when(unchanged, F.col("last_load")).otherwise(load),
-        }
-    )
+    def flips(cell: Column) -> Column:
+        now = histograms.z_score(cell["seconds"])
+        before = histograms.z_score(cell["seconds"], "former_median", "former_mad")
+        return histograms.is_outlier(now, cutoff) != histograms.is_outlier(before, cutoff)
+
+    return F.isnotnull("former_median") & F.exists("histogram", flips)
+
+
+def reflagged(stored: DataFrame, stats: DataFrame, cutoff: float) -> DataFrame:
+    """The cleaned rows that get another flag from `stats`, with the old one as `was_outlier`."""
+    before = stored.withColumn("was_outlier", F.col("is_outlier"))
+    flips = (F.col("history_count") > 0) & (F.col("is_outlier") != F.col("was_outlier"))
+    return segments_clean(before, stats, cutoff).where(flips)

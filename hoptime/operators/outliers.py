@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hoptime.functions import histograms
 from hoptime.functions.columns import computed_once
-from hoptime.functions.times import time_bucket
+from hoptime.functions.times import time_bucket, utc_date
 from hoptime.operators import history
 from hoptime.operators.joins import lookup
 from hoptime.operators.statistics import (
@@ -43,7 +43,8 @@ def score(samples: DataFrame, stats: DataFrame, cutoff: float) -> DataFrame:
 
 def segments_clean(samples: DataFrame, stats: DataFrame, cutoff: float) -> DataFrame:
     """The rows of the `segments_clean` table: every sample, labelled and flagged."""
-    return score(samples, stats, cutoff).withColumn("time_bucket", time_bucket())
+    labels = {"time_bucket": time_bucket(), "arrive_date": utc_date(history.ARRIVAL)}
+    return score(samples, stats, cutoff).withColumns(labels)
 
 
 def kept_per_bucket(samples: DataFrame, cutoff: float) -> DataFrame:

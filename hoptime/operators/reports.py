@@ -31,14 +31,6 @@ def usable(observations: DataFrame) -> DataFrame:
     return observations.where(complete).withColumns(blank_if_null(*SERVICE))
 
 
-def distinct_usable(observations: DataFrame) -> DataFrame:
-    """The usable observations, each once.
-
-    A row that was delivered twice repeats whole, so its copies collapse before the shuffle.
-    """
-    return usable(observations).distinct()
-
-
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key, found by an aggregate that is combined before the shuffle."""
     rest = [name for name in rows.columns if name not in (*keys, *order)]

@@ -8,8 +8,11 @@ Keys must not be null.
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Sequence
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,45 +23,72 @@ from hoptime.operators.joins import is_small
 
 SLICE = "slice"
 
-# Crowded slices are found by probing one row in this many, up to `_MAX_PROBES` in all.
-ROWS_PER_PROBE = 4096
+# Crowded slices are found by probing one row in this many, and are cut at every so many probes.
+ROWS_PER_PROBE = 512
+_PROBES_PER_PIECE = 8
 
-_MAX_PROBES = 128
-_CROWDED_FROM_PROBES = 3
+# Probes are thinned out so that there are no more pieces than all tasks can use.
+_PIECES_PER_PARTITION = 4
+_LEAST_PIECES = 256
 
 _VALUES_PER_SLICE = 4096
 _NUMBERING_SHARDS = 65536
 
 
-def even_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], seconds: int) -> Column:
-    """Slice numbers that rise along `order`, which is a timestamp followed by whole numbers.
+class Probe:
+    """A look at where the rows of some keys crowd along `order`: a timestamp, then whole numbers.
 
     Slices are `seconds` long. That does not split a key whose rows crowd into a short time, as in
-    a micro-batch. So large inputs are probed, and a slice on which several probes fall is cut again
-    at each of them.
+    a micro-batch. So large inputs are sampled, with more probes the more tasks there are to fill.
+    What they find changes the plan and never a result.
     """
-    by_time = time_slice(order[0], seconds)
-    if is_small(rows):
-        return by_time
-
-    group = F.xxhash64(*keys, by_time)
-    position = F.array(F.unix_micros(order[0]), *order[1:])
-    lot = F.xxhash64(*keys, *order) / 2.0**64 + 0.5
-    probes = (
-        rows.where(lot <= 1 / ROWS_PER_PROBE)
-        .select(group.alias("group"), position.alias("position"), lot.alias("lot"))
-        .distinct()
-        .orderBy("lot")
-        .take(_MAX_PROBES)
-    )
-    hits = Counter(probe.group for probe in probes)
-    crowded = [hashed for hashed, count in hits.items() if count >= _CROWDED_FROM_PROBES]
-    if not crowded:
-        return by_time
 
-    cuts = F.lit([probe.position for probe in probes if probe.group in crowded])
-    piece = bind(position, lambda own: F.size(F.filter(cuts, lambda cut: cut <= own)))
-    return by_time * (_MAX_PROBES + 1) + F.when(group.isin(crowded), piece).otherwise(0)
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], seconds: int
+    ) -> None:
+        self._by_time = time_slice(order[0], seconds)
+        self._group = F.xxhash64(*keys, self._by_time)
+        self._place = F.array(self._group, F.unix_micros(order[0]), *order[1:])
+        self._hits: list[tuple[int, ...]] = []
+        if not is_small(rows):
+            partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            pieces = max(_PIECES_PER_PARTITION * partitions, _LEAST_PIECES)
+            sample = rows.select(self._place).sample(1 / ROWS_PER_PROBE, seed=0)
+            drawn = sample.withColumn("lot", F.rand(1)).orderBy("lot")
+            self._hits = sorted(tuple(row[0]) for row in drawn.take(pieces * _PROBES_PER_PIECE))
+
+    def has_masses_of_copies(self) -> bool:
+        """Whether a single place holds so many rows that they alone would crowd a task."""
+        return max(Counter(self._hits).values(), default=0) >= _PROBES_PER_PIECE
+
+    def slices(self) -> Column:
+        """Slice numbers that rise along the order, with crowded slices cut into even pieces."""
+        cuts = [
+            list(place)
+            for _, places in groupby(self._hits, itemgetter(0))
+            for place in list(places)[_PROBES_PER_PIECE::_PROBES_PER_PIECE]
+        ]
+        if not cuts:
+            return self._by_time
+        is_crowded = self._group.isin({place[0] for place in cuts})
+        piece = F.when(is_crowded, bind(self._place, lambda own: _rank(own, cuts))).otherwise(0)
+        return self._by_time * (len(cuts) + 1) + piece
+
+
+def _rank(value: Column, cuts: list[list[int]]) -> Column:
+    """How many of the sorted `cuts` are at most `value`, by binary search."""
+    table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
+    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
+
+    def advance(rank: Column, stride: Column) -> Column:
+        return F.when(F.get(table, rank + stride - 1) <= value, rank + stride).otherwise(rank)
+
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
+def even_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], seconds: int) -> Column:
+    """The `slices` of a `Probe` of the rows."""
+    return Probe(rows, keys, order, seconds).slices()
 
 
 def _earlier_rows(keys: Sequence[str], order: Column | str) -> WindowSpec:
@@ -184,9 +214,10 @@ def pauses(spans: DataFrame, keys: Sequence[str], seconds: int | Column) -> Data
 
 
 def with_session_start(spans: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
-    """Add `session_start` to `time_spans`; a pause of more than `seconds` ends a session."""
+    """Add `session_start` to spans, which may overlap; a pause of over `seconds` ends a session."""
     in_order = Window.partitionBy(*keys).orderBy(SLICE)
-    continues = ~further_apart(F.lag("last_at").over(in_order), "first_at", seconds)
+    last_heard = F.max("last_at").over(_earlier_rows(keys, SLICE))
+    continues = ~further_apart(last_heard, "first_at", seconds)
     opened_at = F.when(continues, None).otherwise(F.col("first_at"))
     return spans.withColumn("session_start", opened_at).withColumn(
         "session_start", F.max("session_start").over(in_order)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hoptime.functions.columns import blank_if_null, first_match, null_if_blank
 from hoptime.functions.times import further_apart, parse_instant, seconds_between
 from hoptime.operators.joins import lookup
-from hoptime.operators.sequences import SLICE, even_slices
+from hoptime.operators.sequences import SLICE, Probe
 from hoptime.schemas import SECONDS
 from hoptime.settings import TrackerSettings
 
@@ -90,14 +90,11 @@ def import_state(vehicle_state: DataFrame, order: ReportOrder) -> DataFrame:
     )
 
 
-def not_yet_seen(reports: DataFrame, state: DataFrame, order: ReportOrder) -> DataFrame:
-    """Leave out reports at or before their bus's `last_position`: they were delivered before."""
+def overtaken(reports: DataFrame, state: DataFrame, order: ReportOrder) -> DataFrame:
+    """The reports that belong before the last one which the `state` has taken in for their bus."""
     marks = state.select("vehicle_ref", "last_position")
-    return (
-        lookup(reports, marks, ["vehicle_ref"], spread_by=order.identity)
-        .where(F.isnull("last_position") | (order.position() > F.col("last_position")))
-        .drop("last_position")
-    )
+    placed = lookup(reports, marks, ["vehicle_ref"], "inner", spread_by=order.identity)
+    return placed.where(order.position() < F.col("last_position")).drop("last_position")
 
 
 @dataclass(frozen=True)
@@ -153,26 +150,25 @@ def track(
     order: ReportOrder,
     settings: TrackerSettings = TrackerSettings(),
     state: DataFrame | None = None,
-    redelivered: bool = False,
     every_report: bool = False,
 ) -> Tracks:
     """Decide what each report means for its bus.
 
     Args:
-        reports: Reports that have a time, a vehicle and a next stop, and no null ids.
+        reports: Reports that have a time, a vehicle and a next stop, and no null ids. Copies of a
+            report count once.
         order: The order in which to take them. It is never corrected by another clock.
         settings: Duration bounds, idle limit and optional restriction to a route or direction.
         state: Where each bus stood before these reports, from `import_state` or `Tracks.state`.
-        redelivered: Whether to leave out reports that the `state` has taken in before.
         every_report: Also keep the reports that merely repeat a stop. Segments and state do not
             need them, so they are normally dropped before the second shuffle.
     """
     for name in ("route_id", "direction_id"):
         if (wanted := getattr(settings, name)) is not None:
             reports = reports.where(F.col(name) == wanted)
-    slices = even_slices(reports, ["vehicle_ref"], order.columns, settings.slice_seconds)
-    if redelivered and state is not None:
-        reports = not_yet_seen(reports, state, order)
+    probe = Probe(reports, ["vehicle_ref"], order.columns, settings.slice_seconds)
+    if probe.has_masses_of_copies():
+        reports = reports.distinct()
 
     report = F.struct(*SERVICE, "next_stop_id", order.clock)
     forgotten = F.col("previous.next_stop_id") == ""
@@ -184,14 +180,17 @@ def track(
 
     unresolved = reports.withColumns(
         {
-            SLICE: slices,
+            SLICE: probe.slices(),
             "previous": F.lit(None),
             "first_seen": F.lit(None),
             "departed_at": F.lit(None),
         }
     )
     in_slice = Window.partitionBy("vehicle_ref", SLICE)
-    local = _resolve(unresolved, in_slice.orderBy(*order.columns), report, breaks_run)
+    in_order = in_slice.orderBy(*order.columns)
+    is_copy = order.position().eqNullSafe(F.lag(order.position()).over(in_order))
+    once = unresolved.withColumn("is_copy", is_copy).where(~F.col("is_copy")).drop("is_copy")
+    local = _resolve(once, in_order, report, breaks_run)
 
     # A slice's first report and first change of stop depend on earlier slices, and later slices
     # depend on its last report. These rows leave their slice and meet in the vehicle's null slice.

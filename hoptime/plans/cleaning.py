@@ -6,8 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoptime.operators import history, outliers, patterns, quality
-from hoptime.plans.common import read_history, read_samples
+from hoptime.operators import outliers, patterns, quality
+from hoptime.plans.common import load_history, read_history, read_samples
 from hoptime.schemas import SECONDS
 from hoptime.settings import DEFAULT_SPLIT, CleaningSettings
 from hoptime.sources.folders import work_folder
@@ -27,7 +27,7 @@ def rebuild_segments_clean(
     """Rebuild the statistics and the cleaned history, in which outliers stay but are flagged."""
     tables = CleanedHistory(spark, work_folder(spark, out_dir), cleaning)
     tables.rebuild(read_history(spark, data_dir))
-    return tables.clean.read()
+    return tables.clean().drop("arrive_date")
 
 
 def refresh_outlier_flags(
@@ -37,12 +37,14 @@ def refresh_outlier_flags(
     cleaning: CleaningSettings = CleaningSettings(),
     split: datetime = DEFAULT_SPLIT,
 ) -> DataFrame:
-    """Clean what was stored before `split`, merge in the rest, and list new and reflagged rows."""
-    old, new = history.split_by_storage(read_history(spark, data_dir), split)
-    table = RunningClean(spark, work_folder(spark, out_dir), cleaning)
-    table.add(old, "old")
-    table.add(new, "new")
-    return table.changed_by("new").select("id", "change_kind", "was_outlier", "is_outlier")
+    """Clean what was stored before `split`, merge in the rest, and list new and reflagged rows.
+
+    A later run on the same `out_dir` merges in the rows that are new to it, and lists their effect.
+    """
+    out_dir = work_folder(spark, out_dir)
+    table = RunningClean(spark, out_dir, cleaning)
+    latest = load_history(read_history(spark, data_dir), split, f"{out_dir}/cleaned_ids", table.add)
+    return table.changed_by(latest).select("id", "change_kind", "was_outlier", "is_outlier")
 
 
 def stream_outlier_scores(
@@ -82,11 +84,13 @@ def quarantine_broken_segments(
 def merge_repeated_segments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, split: datetime = DEFAULT_SPLIT
 ) -> DataFrame:
-    """Merge the loads stored before and after `split` into a table with each movement once."""
-    old, new = history.split_by_storage(read_history(spark, data_dir), split)
-    movements = Movements(spark, work_folder(spark, out_dir))
-    movements.add(old, "old")
-    movements.add(new, "new")
+    """Merge the loads stored before and after `split` into a table with each movement once.
+
+    A later run on the same `out_dir` merges in the rows that are new to it.
+    """
+    out_dir = work_folder(spark, out_dir)
+    movements = Movements(spark, out_dir)
+    load_history(read_history(spark, data_dir), split, f"{out_dir}/merged_ids", movements.add)
     return movements.read()
 
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hoptime.operators import history
 from hoptime.settings import CleaningSettings, TrackerSettings
 from hoptime.sources.folders import work_folder
 from hoptime.sources.inputs import read_input
+from hoptime.sources.ledgers import Ledger
 from hoptime.streaming.collector import Collector
 from hoptime.streaming.runner import REPLAY
 
@@ -22,6 +26,21 @@ def read_samples(spark: SparkSession, data_dir: str, cleaning: CleaningSettings)
     return history.samples(read_history(spark, data_dir), cleaning)
 
 
+def load_history(
+    raw: DataFrame, split: datetime, ledger_dir: str, add: Callable[[DataFrame, str], None]
+) -> str:
+    """Hand each history row to `add` exactly once over all runs, and name the latest increment.
+
+    The first run begins with a base load of what was stored before `split`. Everything else that a
+    run finds new is one increment. The name is '' while there has been none.
+    """
+    ledger = Ledger(raw.sparkSession, ledger_dir, "id")
+    if not ledger.loads():
+        ledger.take_in(history.stored_before(raw, split), add)
+    ledger.take_in(raw, add)
+    return max(ledger.loads()[1:], default="")
+
+
 def run_collector(
     spark: SparkSession,
     data_dir: str,

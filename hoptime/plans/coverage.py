@@ -12,7 +12,7 @@ from hoptime.plans.common import read_history, read_samples
 from hoptime.settings import CleaningSettings
 from hoptime.sources.folders import work_folder
 from hoptime.sources.inputs import read_input
-from hoptime.sources.tables import store
+from hoptime.sources.results import store
 from hoptime.warehouse.cleaned import CleanedHistory
 
 log = logging.getLogger(__name__)

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoptime.operators import prediction
-from hoptime.operators.reports import distinct_usable
+from hoptime.operators.reports import usable
 from hoptime.operators.tracking import ARRIVAL_ORDER, import_state, track
 from hoptime.plans.common import read_history, read_samples, run_collector
 from hoptime.session import side_by_side
 from hoptime.settings import CleaningSettings, TrackerSettings
 from hoptime.sources.folders import materialize, work_folder
 from hoptime.sources.inputs import read_input
-from hoptime.sources.tables import store
+from hoptime.sources.results import store
 from hoptime.streaming.requests import OutcomeMatcher, Predictor
 from hoptime.streaming.runner import DELIVERIES, REPLAY
 from hoptime.warehouse.cleaned import CleanedHistory
@@ -59,7 +59,7 @@ def feed_to_predictions(
     """Run everything: collect from the feed, extend the history, clean it and answer the requests.
 
     `new_sample_count` says how many of the trips behind an answer came from the feed. Another run
-    on the same `out_dir` collects only the polls that are newer than the last run's.
+    on the same `out_dir` collects only the polls that no earlier run had.
     """
     out_dir = work_folder(spark, out_dir)
     history = History(spark, out_dir)
@@ -75,7 +75,7 @@ def feed_to_predictions(
 
     from_feed = F.col("id") > history.last_imported_id()
     requests = _requests(spark, data_dir)
-    answers = prediction.answer_counting_new(cleaned.clean.read(), requests, from_feed)
+    answers = prediction.answer_counting_new(cleaned.clean(), requests, from_feed)
     return store(answers, f"{out_dir}/updated_answers", UPDATED_ANSWERS)
 
 
@@ -107,9 +107,12 @@ def predict_multi_stop(
 def predict_fleet_arrivals(
     spark: SparkSession, data_dir: str, cleaning: CleaningSettings = CleaningSettings()
 ) -> DataFrame:
-    """Predict for every tracked bus when it will finish the hop on which it was last seen."""
+    """Predict for every tracked bus when it will finish the hop on which it was last seen.
+
+    A bus for which that cannot be told has a null `expected_at` and the `reason`.
+    """
     saved = import_state(read_input(spark, data_dir, "vehicle_state"), ARRIVAL_ORDER)
-    reports = distinct_usable(read_input(spark, data_dir, "observations"))
+    reports = usable(read_input(spark, data_dir, "observations"))
     state = materialize(track(reports, ARRIVAL_ORDER, state=saved).state())
     route_stops = read_input(spark, data_dir, "route_stops")
     return prediction.expected_arrivals(read_samples(spark, data_dir, cleaning), state, route_stops)

@@ -6,14 +6,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoptime.operators import history, statistics, trips
-from hoptime.plans.common import read_history, read_samples
-from hoptime.schemas import BUCKET, ROBUST_STATS
+from hoptime.operators import statistics, trips
+from hoptime.plans.common import load_history, read_history, read_samples
+from hoptime.schemas import BUCKET, ROBUST_STATS, SEGMENT_STATS
 from hoptime.settings import DEFAULT_RIDER_ZONE, DEFAULT_SPLIT, CleaningSettings
 from hoptime.sources.folders import work_folder
+from hoptime.sources.results import store
 from hoptime.streaming.runner import DELIVERIES, REPLAY
 from hoptime.streaming.statistics import LiveStats
-from hoptime.warehouse.cleaned import CleanedHistory, RunningStats
+from hoptime.warehouse.cleaned import RunningStats
 
 
 def rebuild_segment_stats(
@@ -23,9 +24,8 @@ def rebuild_segment_stats(
     cleaning: CleaningSettings = CleaningSettings(),
 ) -> DataFrame:
     """Rebuild count, median, MAD, p10 and p90 per route, direction, stop pair, weekday and hour."""
-    tables = CleanedHistory(spark, work_folder(spark, out_dir), cleaning)
-    tables.rebuild_stats(read_history(spark, data_dir))
-    return tables.stats.read()
+    stats = statistics.segment_stats(read_samples(spark, data_dir, cleaning))
+    return store(stats, f"{work_folder(spark, out_dir)}/segment_stats", SEGMENT_STATS)
 
 
 def incremental_stats_merge(
@@ -35,12 +35,14 @@ def incremental_stats_merge(
     cleaning: CleaningSettings = CleaningSettings(),
     split: datetime = DEFAULT_SPLIT,
 ) -> DataFrame:
-    """Summarise what was stored before `split`, fold in the rest, and list the changed buckets."""
-    old, new = history.split_by_storage(read_history(spark, data_dir), split)
-    stats = RunningStats(spark, work_folder(spark, out_dir), cleaning)
-    stats.add(old, "old")
-    stats.add(new, "new")
-    return stats.changed_by("new").select(*BUCKET, "change_kind", *ROBUST_STATS)
+    """Summarise what was stored before `split`, fold in the rest, and list the changed buckets.
+
+    A later run on the same `out_dir` folds in the rows that are new to it, and lists their buckets.
+    """
+    out_dir = work_folder(spark, out_dir)
+    stats = RunningStats(spark, out_dir, cleaning)
+    latest = load_history(read_history(spark, data_dir), split, f"{out_dir}/counted_ids", stats.add)
+    return stats.changed_by(latest).select(*BUCKET, "change_kind", *ROBUST_STATS)
 
 
 def stream_segment_stats(

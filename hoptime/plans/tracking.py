@@ -10,6 +10,7 @@ from hoptime.operators.tracking import ARRIVAL_ORDER, EVENT_ORDER, STATE
 from hoptime.settings import CleaningSettings, TrackerSettings
 from hoptime.sources.folders import cached, work_folder
 from hoptime.sources.inputs import read_input
+from hoptime.sources.ledgers import Ledger
 from hoptime.sources.tables import AppendTable
 from hoptime.streaming.reports import ActiveVehicles, FirstReports, VehicleSessions
 from hoptime.streaming.runner import DELIVERIES, REPLAY
@@ -19,7 +20,7 @@ from hoptime.warehouse.history import History
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.distinct_usable(read_input(spark, data_dir, "observations"))
+    return reports.usable(read_input(spark, data_dir, "observations"))
 
 
 def detect_segments(
@@ -37,7 +38,7 @@ def detect_segments_event_time(
     Where a bus has several reports for one instant, the first to arrive counts.
     """
     once = reports.first_per_key(
-        reports.usable(read_input(spark, data_dir, "observations")),
+        _reports(spark, data_dir),
         keys=["vehicle_ref", "recorded_at"],
         order=ARRIVAL_ORDER.columns,
     )
@@ -53,12 +54,14 @@ def resume_segments_from_state(
 
 
 def upsert_vehicle_state(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, load: str = "observations"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge the observations into a stored copy of the bus states, once per `load` name."""
-    fleet = Fleet(spark, work_folder(spark, out_dir), ARRIVAL_ORDER)
+    """Merge the observations into a stored copy of the bus states, each once over all runs."""
+    out_dir = work_folder(spark, out_dir)
+    fleet = Fleet(spark, out_dir, ARRIVAL_ORDER)
     fleet.start_from(read_input(spark, data_dir, "vehicle_state"))
-    fleet.advance(_reports(spark, data_dir), load)
+    ledger = Ledger(spark, f"{out_dir}/merged_observations", "obs_id")
+    ledger.take_in(_reports(spark, data_dir), fleet.advance)
     return fleet.state.read().select(*STATE, "change_kind")
 
 
@@ -67,21 +70,26 @@ def append_segments_to_history(
     data_dir: str,
     out_dir: str | None = None,
     tracker: TrackerSettings = TrackerSettings(),
-    load: str = "observations",
 ) -> DataFrame:
-    """Append the observed movements to a stored copy of the history, once per `load` name.
+    """Append the observed movements to a stored copy of the history, each once over all runs.
 
-    Returns the appended rows as stored, each with the observation that completed it.
+    Returns all appended rows as stored, each with the observation that completed it.
     """
     out_dir = work_folder(spark, out_dir)
     history = History(spark, out_dir)
     origins = AppendTable(spark, f"{out_dir}/segment_origins", "obs_id bigint, id bigint")
     history.start_from(read_input(spark, data_dir, "raw_segments"))
-    with cached(history.prepare(detect_segments(spark, data_dir, tracker), "obs_id")) as rows:
-        origins.append(rows, load)
-        history.append(rows, load)
-    appended = history.read([load])
-    return origins.read([load]).join(appended, "id").select("obs_id", *appended.columns)
+
+    def append(segments: DataFrame, load: str) -> None:
+        with cached(history.prepare(segments, "obs_id")) as rows:
+            origins.append(rows, load)
+            history.append(rows, load)
+
+    ledger = Ledger(spark, f"{out_dir}/appended_observations", "obs_id")
+    with cached(detect_segments(spark, data_dir, tracker)) as detected:
+        ledger.take_in(detected, append)
+    appended = history.read(ledger.loads())
+    return origins.read().join(appended, "id").select("obs_id", *appended.columns)
 
 
 def transition_outcomes(
@@ -95,18 +103,18 @@ def stalled_vehicles(
     spark: SparkSession, data_dir: str, stall_seconds: int = CleaningSettings.max_seconds
 ) -> DataFrame:
     """Find buses that name the same next stop for longer than any plausible hop takes."""
-    runs = reports.stop_runs(_reports(spark, data_dir))
+    runs = reports.stop_runs(_reports(spark, data_dir).distinct())
     return runs.where(F.col("stalled_seconds") > stall_seconds)
 
 
 def report_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per bus how old and how repetitive its reports are, to find bad clocks and units."""
-    return reports.staleness(_reports(spark, data_dir))
+    return reports.staleness(_reports(spark, data_dir).distinct())
 
 
 def late_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the reports that arrived after a newer one of the same bus."""
-    return reports.late_reports(_reports(spark, data_dir))
+    return reports.late_reports(_reports(spark, data_dir).distinct())
 
 
 def detect_segments_stream(

@@ -21,6 +21,8 @@ REPORT_FIELDS = """
 
 OBSERVATIONS = f"obs_id bigint NOT NULL, polled_at timestamp NOT NULL, {REPORT_FIELDS}"
 
+OBSERVATION_KEY_FIELDS = "polled_at timestamp, obs_id bigint"
+
 VEHICLE_STATE = """
     vehicle_ref string NOT NULL, route_id string, direction_id string, trip_id string,
     current_stop_id string, current_stop_first_seen_utc string
@@ -63,6 +65,14 @@ INPUT_TABLES = {
     "route_stops": ROUTE_STOPS,
 }
 
+# The column that identifies a row of each table that grows. A row delivered again repeats whole.
+INPUT_KEYS = {
+    "feed_polls": "poll_id",
+    "observations": "obs_id",
+    "raw_segments": "id",
+    "prediction_requests": "request_id",
+}
+
 ACTIVITY_KEY_FIELDS = "poll_id bigint NOT NULL, activity_pos int NOT NULL"
 
 SEGMENT_FIELDS = f"""
@@ -86,5 +96,5 @@ SEGMENT_STATS = f"{BUCKET_FIELDS}, time_bucket string NOT NULL, {ROBUST_STATS_FI
 
 SEGMENTS_CLEAN = f"""
     id bigint NOT NULL, {SEGMENT_FIELDS}, day_of_week int NOT NULL, hour_of_day int NOT NULL,
-    time_bucket string NOT NULL, is_outlier int NOT NULL
+    time_bucket string NOT NULL, is_outlier int NOT NULL, arrive_date date NOT NULL
 """

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoptime.operators import prediction
 from hoptime.schemas import PREDICTION_REQUESTS, RAW_SEGMENTS, VEHICLE_STATE
 from hoptime.settings import CleaningSettings, StreamSettings, TrackerSettings
+from hoptime.sources import results
 from hoptime.sources.inbox import Inbox
 from hoptime.streaming.collector import Collector
 from hoptime.warehouse.cleaned import CleanedHistory
@@ -27,6 +28,7 @@ def collect(
     saved_state: str | None = None,
     file_format: str = "json",
     poll_seconds: int = StreamSettings.poll_seconds,
+    batch_bytes: int = StreamSettings.batch_bytes,
     once: bool = False,
     tracker: TrackerSettings = TrackerSettings(),
 ) -> DataFrame:
@@ -37,7 +39,9 @@ def collect(
     collector = Collector(spark, out_dir, tracker, StreamSettings(None if once else poll_seconds))
     if saved_state:
         collector.fleet.start_from(spark.read.schema(VEHICLE_STATE).parquet(saved_state))
-    collector.run(Inbox(spark, inbox_dir, "feed_polls", file_format).stream())
+    inbox = Inbox(spark, inbox_dir, "feed_polls", file_format)
+    collector.heartbeats.watch(inbox)
+    collector.run(inbox.stream(batch_bytes))
     return collector.heartbeats.read()
 
 
@@ -57,7 +61,7 @@ def clean(
     history.catch_up(Collector(spark, out_dir).segments)
 
     raw, tables = history.read(), CleanedHistory(spark, out_dir, cleaning)
-    tables.rebuild(raw)
+    tables.rebuild(raw, with_answers=True)
     report = tables.report(raw)
     for row in report.top_routes.collect() + report.thinnest_buckets.collect():
         log.info("%s", row.asDict())
@@ -67,5 +71,12 @@ def clean(
 def answer(spark: SparkSession, out_dir: str, requests: str) -> DataFrame:
     """Answer `requests`, a `prediction_requests` table in Parquet, from the last cleaning."""
     asked = spark.read.schema(PREDICTION_REQUESTS).parquet(requests)
-    answers = prediction.answer(CleanedHistory(spark, out_dir).clean.read(), asked)
+    book = CleanedHistory(spark, out_dir).answer_book()
+    answers = prediction.answer_from(book, prediction.questions(asked))
     return answers.select("request_id", "sample_count", *prediction.ESTIMATES)
+
+
+def superseded(spark: SparkSession, out_dir: str) -> DataFrame:
+    """List the folders of earlier results that nothing reads any more, and that you may delete."""
+    paths = [(path,) for path in results.superseded(spark, out_dir)]
+    return spark.createDataFrame(paths, "path string")

@@ -74,11 +74,14 @@ class StreamSettings:
         period_hours: Event time covered by one partition of an updated table. A micro-batch
             rewrites the partitions that it touches, so keep this near the time that a batch
             spans. It must stay the same for the life of an output folder.
+        batch_bytes: About the most input that one micro-batch takes. The rest waits for the next.
     """
 
     poll_seconds: int | None = 30
     period_hours: int = 1
+    batch_bytes: int = 4 << 30
 
     def __post_init__(self) -> None:
         _require(self.poll_seconds is None or self.poll_seconds > 0, "need poll_seconds > 0")
         _require(self.period_hours > 0, "need period_hours > 0")
+        _require(self.batch_bytes > 0, "need batch_bytes > 0")

@@ -26,6 +26,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._as_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -46,7 +47,10 @@ class Folder:
         if not self.exists(below):
             return []
         entries = self._fs.listStatus(self._as_path(self / below))
-        names = (entry.getPath().getName() for entry in entries)
+        # One string for all entries, because every call into the JVM takes a round trip.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in joined.splitlines())
         return sorted(name for name in names if name.startswith(prefix))
 
     def adopt(self, source: str, name: str) -> None:

@@ -7,7 +7,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoptime.schemas import INPUT_TABLES
+from hoptime.schemas import INPUT_KEYS, INPUT_TABLES
+from hoptime.settings import StreamSettings
 from hoptime.sources.archive import JSON_INSTANT
 from hoptime.sources.folders import Folder, unique_name
 
@@ -25,14 +26,19 @@ class Inbox:
     ) -> None:
         self.spark = spark
         self.schema = INPUT_TABLES[table]
+        self.key = INPUT_KEYS[table]
         self.file_format = file_format
         self.folder = Folder(spark, path)
         self.folder.create()
 
-    def stream(self) -> DataFrame:
-        """The landed rows as a stream."""
+    def stream(self, batch_bytes: int | None = StreamSettings.batch_bytes) -> DataFrame:
+        """The landed rows as a stream. A backlog drains oldest file first, `batch_bytes` at a time.
+
+        None puts all that has landed into one batch, for files that are not in arrival order.
+        """
+        limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
         return self.spark.readStream.load(
-            self.folder.path, self.file_format, self.schema, recursiveFileLookup=True
+            self.folder.path, self.file_format, self.schema, recursiveFileLookup=True, **limit
         )
 
     def read(self) -> DataFrame:
@@ -45,18 +51,20 @@ class Inbox:
         """Land a stored table piece by piece, as if it were arriving live.
 
         The rows are cut along the column `order` into up to `count` deliveries of similar size,
-        written in one parallel pass. Each step of the iterator moves one delivery in. Rows up to
-        the latest that landed earlier are left out, so landing a table again adds only new rows.
+        written in one parallel pass. Each step of the iterator moves one delivery in. Rows whose
+        key has landed before are left out, so landing a table again adds exactly its new rows.
         """
         is_time = dict(rows.dtypes)[order] == "timestamp"
         position = F.unix_micros(order) if is_time else F.col(order)
         landed = len(self.folder.names(_DELIVERY))
         if landed:
-            rows = rows.where(position > self.read().agg(F.max(position)).first()[0])
+            rows = rows.join(self.read(), self.key, "left_anti")
 
         shares = [step / count for step in range(1, count)]
-        cuts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] if shares else None
-        piece = sum(((position > cut).cast("int") for cut in cuts or []), F.lit(0))
+        piece = F.lit(0)
+        quantiles = F.percentile_approx(position, shares, 50 * count)
+        if shares and (cuts := rows.agg(quantiles).first()[0]):
+            piece = F.size(F.filter(F.lit(cuts), lambda cut: position > cut))
 
         draft = unique_name("_draft")
         staging = Folder(self.spark, self.folder / draft)

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hoptime.sources.folders import Folder, unique_name
 
@@ -19,6 +21,7 @@ KEPT_VERSIONS = 10
 
 _SCHEMA_FILE = "_schema"
 _LOAD = "load="
+_DAY = "stored_on="
 _VERSION = "version="
 
 
@@ -43,13 +46,21 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def by_date(rows: DataFrame, column: str) -> DataFrame:
-    """Arrange rows for a write by date, so that not every task writes a file for every date.
+    """Arrange rows for a write by date or period, so that not every task writes a file for each.
 
     Rebalancing gathers small dates into few tasks and still splits a large date over many.
     """
     return rows.hint("rebalance", column)
 
 
+def write_checked(rows: DataFrame, path: str, schema: StructType, partition_by: str | None) -> None:
+    """Write the declared columns of `rows` to a new Parquet folder."""
+    checked = conform(rows, schema)
+    if partition_by:
+        checked = by_date(checked, partition_by)
+    checked.write.parquet(path, partitionBy=partition_by)
+
+
 @dataclass(frozen=True)
 class Draft:
     """Rows that are written, below the hidden folder `name`, but not yet part of their table."""
@@ -78,10 +89,7 @@ class _Table:
         """Check and write `rows` without publishing them."""
         name = unique_name("_draft")
         path = self.folder / f"{name}/rows"
-        checked = conform(rows, self.schema)
-        if self.partition_by and self.schema[self.partition_by].dataType == DateType():
-            checked = by_date(checked, self.partition_by)
-        checked.write.parquet(path, partitionBy=self.partition_by)
+        write_checked(rows, path, self.schema, self.partition_by)
         return Draft(name, path)
 
     def _publish(self, draft: Draft, name: str) -> None:
@@ -114,6 +122,53 @@ class AppendTable(_Table):
         return self._scan([""] if loads is None else [_LOAD + load for load in loads])
 
 
+class DailyLog(_Table):
+    """A table that grows by thousands of small loads a day, filed under the UTC day of writing.
+
+    No step lists more than the days that it needs. Any Parquet reader can read its folder.
+    """
+
+    def append(self, rows: DataFrame, load: str) -> None:
+        """Add `rows`, unless this load is among the latest, as one repeated after a failure is."""
+        if not self._recent(load):
+            day = max([f"{_DAY}{_today()}", *self.folder.names(_DAY)])
+            draft = self.draft(rows)
+            self.folder.create(day)
+            self._publish(draft, f"{day}/{_LOAD}{load}")
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._scan([""])
+
+    def read_recent(self, load: str) -> DataFrame:
+        """The rows of one of the latest loads."""
+        return self._scan(self._recent(load))
+
+    def position(self) -> str:
+        """How far the log has come, given that loads sort in the order of writing; '' if empty."""
+        for day in reversed(self.folder.names(_DAY)):
+            if loads := self.folder.names(_LOAD, day):
+                return f"{day.removeprefix(_DAY)}_{loads[-1].removeprefix(_LOAD)}"
+        return ""
+
+    def read_between(self, after: str, until: str) -> DataFrame:
+        """The rows that were added after one `position` and up to another."""
+        first_day = _DAY + after.partition("_")[0]
+        days = [self.folder / day for day in self.folder.names(_DAY) if day >= first_day]
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        position = F.concat_ws("_", "stored_on", "load")
+        rows = reader.parquet(*days).where((position > after) & (position <= until))
+        return rows.selectExpr(self.schema.names)
+
+    def _recent(self, load: str) -> list[str]:
+        names = (f"{day}/{_LOAD}{load}" for day in self.folder.names(_DAY)[-2:])
+        return list(filter(self.folder.exists, names))
+
+
+def _today() -> str:
+    return datetime.now(timezone.utc).date().isoformat()
+
+
 class PeriodLog(_Table):
     """A table that only grows, and is read a few numbered periods of time at once.
 
@@ -197,10 +252,6 @@ class SnapshotTable(_VersionedTable):
         """The current rows; none before the first load."""
         return self._scan(self._versions()[-1:])
 
-    def read_draft(self, draft: Draft) -> DataFrame:
-        """The rows of a draft, to check them or build on them before it is published."""
-        return self.spark.read.schema(self.schema).parquet(draft.path)
-
 
 class MergeTable(_VersionedTable):
     """A table that is updated partition by partition, so a load costs only what it touches.
@@ -221,6 +272,12 @@ class MergeTable(_VersionedTable):
             current = {name: version for name, version in current.items() if name in wanted}
         return self._scan(f"{version}/{name}" for name, version in current.items())
 
+    def read_latest_of(self, load: str) -> DataFrame:
+        """The current rows of the partitions that this load was the last to write."""
+        current = self._current_partitions().items()
+        names = [f"{version}/{name}" for name, version in current if version.endswith(f"_{load}")]
+        return self._scan(names)
+
     def merge(
         self,
         rows: DataFrame,
@@ -259,10 +316,3 @@ class MergeTable(_VersionedTable):
 
     def _versions_in_use(self) -> set[str]:
         return super()._versions_in_use() | set(self._current_partitions().values())
-
-
-def store(rows: DataFrame, path: str, schema: str) -> DataFrame:
-    """Replace the snapshot table at `path` by `rows` and return what it then holds."""
-    table = SnapshotTable(rows.sparkSession, path, schema)
-    table.replace(rows)
-    return table.read()

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hoptime.functions.times import further_apart, time_slice
 from hoptime.operators.joins import lookup
-from hoptime.operators.reports import usable
+from hoptime.operators.reports import first_per_key, usable
 from hoptime.operators.sequences import SLICE, with_session_start
-from hoptime.operators.tracking import ARRIVAL_ORDER, not_yet_seen
-from hoptime.schemas import OBSERVATIONS
+from hoptime.operators.tracking import ARRIVAL_ORDER
+from hoptime.schemas import OBSERVATION_KEY_FIELDS, OBSERVATIONS
 from hoptime.settings import StreamSettings
 from hoptime.sources.folders import cached
-from hoptime.sources.tables import AppendTable, MergeTable, PeriodLog, SnapshotTable
-from hoptime.streaming.firsts import first_arrivals
+from hoptime.sources.tables import AppendTable, MergeTable, PeriodLog
 from hoptime.streaming.runner import PERIOD, StreamJob, load_name
 
 SIGHTINGS = """
@@ -27,31 +28,35 @@ ACTIVITY = """
     vehicle_count bigint, period bigint NOT NULL
 """
 
-SESSIONS = """
-    vehicle_ref string NOT NULL, session_start timestamp NOT NULL, session_end timestamp,
-    observation_count bigint, stop_count bigint, period bigint NOT NULL
-"""
-
-SESSION_STOPS = f"""
+SESSION_STOPS = """
     vehicle_ref string NOT NULL, session_start timestamp NOT NULL, next_stop_id string NOT NULL,
-    observation_count bigint, last_position {ARRIVAL_ORDER.position_type}
+    last_at timestamp, observation_count bigint, period bigint NOT NULL
 """
 
+_REPORT_KEY_FIELDS = "recorded_at timestamp, vehicle_ref string, next_stop_id string"
+
 
 class FirstReports(StreamJob):
-    """Appends each report once, however often and however late the feed serves it again."""
+    """Appends each report once, however often and however late the feed serves it again.
+
+    Only the keys of past reports are remembered, on storage and by period.
+    """
 
     def __init__(
         self, spark: SparkSession, out_dir: str, pacing: StreamSettings = StreamSettings()
     ) -> None:
         super().__init__(spark, out_dir, pacing)
         self.table = AppendTable(spark, f"{out_dir}/first_reports", OBSERVATIONS)
+        self._seen = self._seen_log("seen_reports", _REPORT_KEY_FIELDS)
 
     def start(self, observations: DataFrame) -> StreamingQuery:
         """Start or resume on a stream of `observations`."""
-        report = ["vehicle_ref", "recorded_at", "next_stop_id"]
-        firsts = first_arrivals(usable(observations), report, ARRIVAL_ORDER.columns)
-        return self._append_updates(firsts, self.table)
+        return self._for_each_batch(usable(observations), self._append_firsts)
+
+    def _append_firsts(self, batch: DataFrame, batch_id: int) -> None:
+        load = load_name(batch_id)
+        fresh = self._seen.admit(batch, load)
+        self.table.append(first_per_key(fresh, self._seen.keys, ARRIVAL_ORDER.columns), load)
 
 
 class ActiveVehicles(StreamJob):
@@ -59,7 +64,7 @@ class ActiveVehicles(StreamJob):
 
     A watermark on the buses' clocks would not do: one clock that runs ahead would make everybody
     else's reports too late. Instead, sightings are logged by period, and each batch recounts the
-    windows that it touches from the periods around them.
+    windows that it touches from just the sightings that can lie in them.
     """
 
     WINDOW_MINUTES = 15
@@ -96,6 +101,9 @@ class ActiveVehicles(StreamJob):
         self.table.drop_superseded()
         periods = self._sightings.append(batch, load)
         nearby = self._sightings.read({period + step for period in periods for step in (-1, 0, 1)})
+        reach = timedelta(minutes=self.WINDOW_MINUTES)
+        edges = F.min("recorded_at") - reach, F.max("recorded_at") + reach
+        nearby = nearby.where(F.col("recorded_at").between(*(batch.agg(e).scalar() for e in edges)))
         touched = self._in_windows(batch).select("route_id", "window").distinct()
         counts = (
             self._in_windows(nearby.distinct())
@@ -116,8 +124,9 @@ class VehicleSessions(StreamJob):
     """Cuts each bus's reports into sessions wherever it was not polled for over `gap_seconds`.
 
     Spark's session windows emit a session only once it has closed and take each key in one task.
-    Here open sessions are in the table too, and a bus's latest session is carried from batch to
-    batch as one row per stop, which keeps its distinct stops exact.
+    Here open sessions are in the table too, as one row per stop, which keeps their distinct stops
+    exact. They are stored cut at the borders of periods, so a batch rewrites only the periods of
+    its own reports, and one that comes late can still extend or bridge the sessions around it.
     """
 
     def __init__(
@@ -129,8 +138,8 @@ class VehicleSessions(StreamJob):
     ) -> None:
         super().__init__(spark, out_dir, pacing)
         self.gap_seconds = gap_seconds
-        self.table = MergeTable(spark, f"{out_dir}/sessions", SESSIONS, PERIOD)
-        self._latest = SnapshotTable(spark, f"{out_dir}/latest_sessions", SESSION_STOPS)
+        self.table = MergeTable(spark, f"{out_dir}/sessions", SESSION_STOPS, PERIOD)
+        self._seen = self._seen_log("session_observations", OBSERVATION_KEY_FIELDS)
 
     def start(self, observations: DataFrame) -> StreamingQuery:
         """Start or resume on a stream of `observations`."""
@@ -138,62 +147,41 @@ class VehicleSessions(StreamJob):
 
     def read(self) -> DataFrame:
         """The sessions so far, open ones included."""
-        return self.table.read().drop(PERIOD)
+        return (
+            self._joined(self.table.read(), ["vehicle_ref"])
+            .groupBy("vehicle_ref", "session_start")
+            .agg(
+                F.max("last_at").alias("session_end"),
+                F.sum("observation_count").alias("observation_count"),
+                F.count("*").alias("stop_count"),
+            )
+        )
 
     def _extend(self, batch: DataFrame, batch_id: int) -> None:
-        load = load_name(batch_id)
-        if self._latest.has_load(load):
-            return
+        load, keys = load_name(batch_id), ["vehicle_ref", PERIOD]
         self.table.drop_superseded()
-        self._latest.drop_superseded()
-        with cached(self._session_stops(batch, self._latest.read())) as stops:
-            sessions = (
-                stops.where("has_grown")
-                .groupBy("vehicle_ref", "session_start", self._period("session_start"))
-                .agg(
-                    F.max("last_position.polled_at").alias("session_end"),
-                    F.sum("observation_count").alias("observation_count"),
-                    F.count("*").alias("stop_count"),
-                )
-            )
-            self.table.upsert(sessions, load, ["vehicle_ref", "session_start"])
-            self._latest.replace(stops.where("is_latest"), load)
-
-    def _session_stops(self, batch: DataFrame, carried: DataFrame) -> DataFrame:
-        """One row per session and stop, over the carried sessions and the batch."""
-        last_position = F.max("last_position").alias("last_position")
-        marks = carried.groupBy("vehicle_ref").agg(last_position)
         fresh = (
-            not_yet_seen(batch.distinct(), marks, ARRIVAL_ORDER)
-            .groupBy("vehicle_ref", time_slice("polled_at", self.gap_seconds), "next_stop_id")
+            self._seen.admit(batch, load)
+            .select(*ARRIVAL_ORDER.columns, "vehicle_ref", "next_stop_id", self._period("polled_at"))
+            .distinct()
+            .groupBy(*keys, time_slice("polled_at", self.gap_seconds), "next_stop_id")
             .agg(
                 F.min("polled_at").alias("session_start"),
+                F.max("polled_at").alias("last_at"),
                 F.count("*").alias("observation_count"),
-                F.max(ARRIVAL_ORDER.position()).alias("last_position"),
             )
-            .select(*carried.columns, F.lit(True).alias("is_fresh"))
-        )
-        pieces = (
-            fresh.unionByName(carried.withColumn("is_fresh", F.lit(False)))
-            .withColumnRenamed("session_start", "first_at")
-            .withColumn(SLICE, time_slice("first_at", self.gap_seconds))
-        )
-        spans = pieces.groupBy("vehicle_ref", SLICE).agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_position.polled_at").alias("last_at"),
-            F.bool_or("is_fresh").alias("is_fresh"),
-        )
-        vehicle = Window.partitionBy("vehicle_ref")
-        session = Window.partitionBy("vehicle_ref", "session_start")
-        labels = with_session_start(spans, ["vehicle_ref"], self.gap_seconds).select(
-            "vehicle_ref",
-            SLICE,
-            "session_start",
-            (F.col("session_start") == F.max("session_start").over(vehicle)).alias("is_latest"),
-            F.bool_or("is_fresh").over(session).alias("has_grown"),
         )
+        with cached(fresh.select(*self.table.schema.names)) as pieces:
+            self.table.merge(pieces, load, lambda old, new: self._joined(new.union(old), keys))
+
+    def _joined(self, pieces: DataFrame, keys: list[str]) -> DataFrame:
+        """Unite the pieces of sessions that overlap or follow closely, per key and stop."""
+        sliced = pieces.withColumn(SLICE, time_slice("session_start", self.gap_seconds))
+        last_at = F.max("last_at").alias("last_at")
+        spans = sliced.groupBy(*keys, SLICE).agg(F.min("session_start").alias("first_at"), last_at)
+        starts = with_session_start(spans, keys, self.gap_seconds).drop("first_at", "last_at")
         return (
-            lookup(pieces, labels, ["vehicle_ref", SLICE])
-            .groupBy("vehicle_ref", "session_start", "is_latest", "has_grown", "next_stop_id")
-            .agg(F.sum("observation_count").alias("observation_count"), last_position)
+            lookup(sliced.drop("session_start"), starts, [*keys, SLICE])
+            .groupBy(*keys, "session_start", "next_stop_id")
+            .agg(last_at, F.sum("observation_count").alias("observation_count"))
         )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable
@@ -15,10 +16,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hoptime.functions.columns import ColumnOrName
 from hoptime.functions.times import HOUR, HOURS_PER_WEEK, time_slice
+from hoptime.operators.joins import expected_bytes
 from hoptime.settings import StreamSettings
 from hoptime.sources.folders import Folder
 from hoptime.sources.inbox import Inbox
 from hoptime.sources.inputs import read_input
+from hoptime.sources.ledgers import SeenLog
 from hoptime.sources.tables import AppendTable
 
 log = logging.getLogger(__name__)
@@ -75,17 +78,18 @@ class StreamJob(ABC):
 
         The rows land in an inbox in several deliveries. After each, the job is started, works off
         what has landed and stops, so every delivery but the first is a restart from the checkpoint.
+        Large tables get as many more deliveries as `batch_bytes` calls for.
         """
         if self.pacing.poll_seconds is not None:
             raise ValueError("a replay needs poll_seconds=None, or it would never end")
-        inboxes = [Inbox(self.spark, f"{self.out_dir}/inbox/{name}", name) for name in tables]
+        inboxes = [self.replay_inbox(name) for name in tables]
+        inputs = [read_input(self.spark, data_dir, name) for name in tables]
+        needed = math.ceil(sum(map(expected_bytes, inputs)) / self.pacing.batch_bytes)
         landings = [
-            inbox.deliveries(
-                read_input(self.spark, data_dir, name), _ARRIVAL_COLUMN[name], deliveries
-            )
-            for inbox, name in zip(inboxes, tables)
+            inbox.deliveries(rows, _ARRIVAL_COLUMN[name], max(deliveries, needed))
+            for inbox, rows, name in zip(inboxes, inputs, tables)
         ]
-        streams = [inbox.stream() for inbox in inboxes]
+        streams = [inbox.stream(batch_bytes=None) for inbox in inboxes]
         has_run = False
         for _ in zip_longest(*landings):
             self.start(*streams).awaitTermination()
@@ -93,6 +97,10 @@ class StreamJob(ABC):
         if not has_run:
             self.start(*streams).awaitTermination()
 
+    def replay_inbox(self, table: str) -> Inbox:
+        """Where `replay` lands a table."""
+        return Inbox(self.spark, f"{self.out_dir}/inbox/{table}", table)
+
     @cached_property
     def _period_hours(self) -> int:
         """The setting of that name, checked against the one that the tables were laid out by."""
@@ -107,6 +115,10 @@ class StreamJob(ABC):
         """The partition of an updated table in which an instant is filed."""
         return time_slice(instant, self._period_hours * HOUR).alias(PERIOD)
 
+    def _seen_log(self, name: str, key_fields: str) -> SeenLog:
+        """The job's memory of the rows with these keys, of which the first is an instant."""
+        return SeenLog(self.spark, f"{self.out_dir}/{name}", key_fields, self._period_hours * HOUR)
+
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         if self.pacing.poll_seconds is None:
             writer = writer.trigger(availableNow=True)

@@ -10,10 +10,18 @@ from hoptime.functions.times import slice_start, time_slice, week_hour
 from hoptime.operators import history
 from hoptime.operators.history import ARRIVAL
 from hoptime.operators.prediction import with_usual_time
-from hoptime.operators.reports import distinct_usable
+from hoptime.operators.reports import usable
 from hoptime.operators.statistics import medians
 from hoptime.operators.tracking import ARRIVAL_ORDER
-from hoptime.schemas import BUCKET, BUCKET_FIELDS, PAIR, PAIR_FIELDS, SECONDS, SEGMENT_FIELDS
+from hoptime.schemas import (
+    BUCKET,
+    BUCKET_FIELDS,
+    OBSERVATION_KEY_FIELDS,
+    PAIR,
+    PAIR_FIELDS,
+    SECONDS,
+    SEGMENT_FIELDS,
+)
 from hoptime.session import side_by_side
 from hoptime.settings import CleaningSettings, StreamSettings, TrackerSettings
 from hoptime.sources.tables import AppendTable, MergeTable, SnapshotTable
@@ -47,6 +55,7 @@ class SegmentDetector(StreamJob):
         super().__init__(spark, out_dir, pacing)
         self.fleet = Fleet(spark, out_dir, ARRIVAL_ORDER, settings)
         self.segments = AppendTable(spark, f"{out_dir}/segments", OBSERVED_SEGMENTS)
+        self._seen = self._seen_log("tracked_observations", OBSERVATION_KEY_FIELDS)
 
     def start(self, observations: DataFrame) -> StreamingQuery:
         """Start or resume tracking on a stream of `observations`."""
@@ -54,9 +63,8 @@ class SegmentDetector(StreamJob):
 
     def _detect(self, batch: DataFrame, batch_id: int) -> None:
         load = load_name(batch_id)
-        self.fleet.advance(
-            distinct_usable(batch), load, lambda segments: self.segments.append(segments, load)
-        )
+        fresh = self._seen.admit(usable(batch), load)
+        self.fleet.advance(fresh, load, lambda segments: self.segments.append(segments, load))
 
 
 class LiveComparison(StreamJob):
@@ -74,6 +82,7 @@ class LiveComparison(StreamJob):
         self.cleaning = cleaning
         self.fleet = Fleet(spark, out_dir, ARRIVAL_ORDER, tracker)
         self.table = MergeTable(spark, f"{out_dir}/live_vs_usual", COMPARISON, PERIOD)
+        self._seen = self._seen_log("tracked_observations", OBSERVATION_KEY_FIELDS)
         self._by_bucket, self._by_pair = (
             SnapshotTable(spark, f"{out_dir}/{name}_medians", f"{fields}, median_seconds double")
             for name, fields in (("bucket", BUCKET_FIELDS), ("pair", PAIR_FIELDS))
@@ -104,7 +113,7 @@ class LiveComparison(StreamJob):
             live = segments.where(history.in_bounds(self.cleaning))
             self.table.merge(live.select("*", self._period(ARRIVAL)), load, self._add_up)
 
-        self.fleet.advance(distinct_usable(batch), load, add)
+        self.fleet.advance(self._seen.admit(usable(batch), load), load, add)
 
     def _add_up(self, stored: DataFrame, live: DataFrame) -> DataFrame:
         quarter = slice_start(time_slice(ARRIVAL, _QUARTER_HOUR), _QUARTER_HOUR)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hoptime.functions.histograms import HISTOGRAM_TYPE
 from hoptime.functions.times import hour_of_week
-from hoptime.operators import coverage, history, incremental, outliers, statistics
+from hoptime.operators import coverage, history, incremental, outliers, prediction, statistics
 from hoptime.schemas import (
     BUCKET,
     BUCKET_FIELDS,
@@ -19,13 +19,15 @@ from hoptime.schemas import (
 )
 from hoptime.session import side_by_side
 from hoptime.settings import CleaningSettings
-from hoptime.sources.folders import cached
+from hoptime.sources.folders import cached, materialize
 from hoptime.sources.inputs import spread
-from hoptime.sources.tables import MergeTable, SnapshotTable, store
+from hoptime.sources.results import ResultFolder, store, write_table
+from hoptime.sources.tables import MergeTable
 
 EXTENDABLE_STATS = f"""
     {BUCKET_FIELDS}, {ROBUST_STATS_FIELDS}, histogram {HISTOGRAM_TYPE},
-    change_kind string NOT NULL, last_load string NOT NULL, week_part bigint NOT NULL
+    former_median double, former_mad double,
+    change_kind string NOT NULL, last_load string NOT NULL, week_hour int NOT NULL
 """
 
 EXTENDABLE_CLEAN = f"{SEGMENTS_CLEAN}, was_outlier int, last_load string NOT NULL"
@@ -54,45 +56,58 @@ class CoverageReport:
 
 
 class CleanedHistory:
-    """The `segment_stats` and `segments_clean` tables, rebuilt together from the whole history."""
+    """The tables in `cleaned`, which are rebuilt from the whole history and replaced in one step."""
 
     def __init__(
         self, spark: SparkSession, out_dir: str, settings: CleaningSettings = CleaningSettings()
     ) -> None:
+        self.spark = spark
         self.out_dir = out_dir
         self.settings = settings
-        self.stats = SnapshotTable(spark, f"{out_dir}/segment_stats", SEGMENT_STATS)
-        self.clean = SnapshotTable(spark, f"{out_dir}/segments_clean", SEGMENTS_CLEAN)
-
-    def rebuild_stats(self, raw: DataFrame) -> None:
-        """Replace only the statistics."""
-        self.stats.replace(statistics.segment_stats(history.samples(raw, self.settings)))
-
-    def rebuild(self, raw: DataFrame) -> None:
-        """Replace both tables. Neither changes until both have been written in full."""
-        stats = self.stats.draft(statistics.segment_stats(history.samples(raw, self.settings)))
-        samples = history.samples(spread(raw), self.settings)
-        clean = self.clean.draft(
-            outliers.segments_clean(samples, self.stats.read_draft(stats), self.settings.z_cutoff)
-        )
-        self.stats.publish(stats)
-        self.clean.publish(clean)
+        self._folder = ResultFolder(spark, f"{out_dir}/cleaned")
+
+    def rebuild(self, raw: DataFrame, with_answers: bool = False) -> None:
+        """Replace `segment_stats` and `segments_clean`, and if wanted store an `answer_book` too."""
+        with self._folder.replacement() as draft:
+            stats = statistics.segment_stats(history.samples(raw, self.settings))
+            stats = write_table(stats, f"{draft}/segment_stats", SEGMENT_STATS)
+            samples = history.samples(spread(raw), self.settings)
+            clean = outliers.segments_clean(samples, stats, self.settings.z_cutoff)
+            clean = write_table(clean, f"{draft}/segments_clean", SEGMENTS_CLEAN, "arrive_date")
+            if with_answers:
+                book = prediction.answer_book(clean)
+                write_table(book, f"{draft}/answer_book", prediction.ANSWER_BOOK)
+
+    def stats(self) -> DataFrame:
+        """The statistics of each bucket."""
+        return self._read("segment_stats", SEGMENT_STATS)
+
+    def clean(self) -> DataFrame:
+        """Every sample with its bucket and outlier flag, laid out by `arrive_date`."""
+        return self._read("segments_clean", SEGMENTS_CLEAN)
+
+    def answer_book(self) -> DataFrame:
+        """The ready answer to every question that has one."""
+        return self._read("answer_book", prediction.ANSWER_BOOK)
+
+    def _read(self, name: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self._folder.current()}/{name}")
 
     def report(self, raw: DataFrame) -> CoverageReport:
-        """Report on the written tables, and store the report in `coverage_report` beside them."""
-        stats, clean = self.stats.read(), self.clean.read()
+        """Report on the written tables, and store the report's three tables beside them."""
+        stats, clean = self.stats(), self.clean()
         used = asdict(self.settings) | {"z_cutoff": float(self.settings.z_cutoff)}
         totals = coverage.totals(raw, clean, stats).withColumns(
             {name: F.lit(value) for name, value in used.items()}
         )
         kept = clean.where(F.col("is_outlier") == 0).withColumn("kept_count", F.lit(1))
-        folder = f"{self.out_dir}/coverage_report"
+        prefix = f"{self.out_dir}/coverage"
         thinnest = coverage.thinnest_buckets(stats)
         parts = side_by_side(
             raw.sparkSession,
-            lambda: store(totals, f"{folder}/totals", _TOTALS),
-            lambda: store(coverage.top_routes(kept), f"{folder}/top_routes", _TOP_ROUTES),
-            lambda: store(thinnest, f"{folder}/thinnest_buckets", _BUCKET_SIZES),
+            lambda: store(totals, f"{prefix}_totals", _TOTALS),
+            lambda: store(coverage.top_routes(kept), f"{prefix}_top_routes", _TOP_ROUTES),
+            lambda: store(thinnest, f"{prefix}_thinnest_buckets", _BUCKET_SIZES),
         )
         return CoverageReport(*parts)
 
@@ -100,26 +115,20 @@ class CleanedHistory:
 class RunningStats:
     """Exact bucket statistics that take in new segments without rereading the old ones.
 
-    Each bucket keeps its histogram. The table is split into parts of the week, each `part_hours`
-    long, and a load leaves the parts in which it has no arrivals alone.
+    Each bucket keeps its histogram. The table is split by hour of the week, and a load leaves the
+    hours in which it has no arrivals alone.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        out_dir: str,
-        settings: CleaningSettings = CleaningSettings(),
-        part_hours: int = 24,
+        self, spark: SparkSession, out_dir: str, settings: CleaningSettings = CleaningSettings()
     ) -> None:
         self.settings = settings
-        self.part_hours = part_hours
-        self.table = MergeTable(spark, f"{out_dir}/running_stats", EXTENDABLE_STATS, "week_part")
+        self.table = MergeTable(spark, f"{out_dir}/running_stats", EXTENDABLE_STATS, "week_hour")
 
     def add(self, raw: DataFrame, load: str) -> None:
         """Fold a load of history rows in, once."""
         counts = statistics.duration_counts(history.samples(raw, self.settings), BUCKET)
-        week_part = F.floor(hour_of_week() / self.part_hours)
-        fresh = statistics.group_histograms(counts, BUCKET).withColumn("week_part", week_part)
+        fresh = statistics.group_histograms(counts, BUCKET).withColumn("week_hour", hour_of_week())
         with cached(fresh):
             self.table.merge(
                 fresh, load, lambda stored, new: incremental.extend_stats(stored, new, load)
@@ -127,31 +136,42 @@ class RunningStats:
 
     def changed_by(self, load: str) -> DataFrame:
         """The buckets that this load was the last to touch."""
-        return self.table.read().where(F.col("last_load") == load)
+        return self.table.read_latest_of(load).where(F.col("last_load") == load)
 
 
 class RunningClean:
     """The cleaned history, with flags that follow the statistics as loads are added.
 
-    The table is split by weekday, so a partition holds whole buckets and can be flagged on its own.
+    The table is laid out by date, and a load rewrites only the dates that get a new row or another
+    flag. The buckets' histograms tell whether any flag flips; only then are stored rows searched,
+    and only on the weekdays concerned.
     """
 
     def __init__(
         self, spark: SparkSession, out_dir: str, settings: CleaningSettings = CleaningSettings()
     ) -> None:
         self.settings = settings
-        self.table = MergeTable(spark, f"{out_dir}/running_clean", EXTENDABLE_CLEAN, "day_of_week")
+        self.stats = RunningStats(spark, f"{out_dir}/flagging", settings)
+        self.table = MergeTable(spark, f"{out_dir}/running_clean", EXTENDABLE_CLEAN, "arrive_date")
 
     def add(self, raw: DataFrame, load: str) -> None:
-        """Upsert a load of history rows by id, once."""
-        self.table.merge(
-            history.samples(raw, self.settings),
-            load,
-            lambda stored, new: incremental.extend_clean(stored, new, load, self.settings.z_cutoff),
-        )
+        """Upsert a load of new history rows, and the rows whose flags it changes, once."""
+        if self.table.has_load(load):
+            return
+        self.stats.add(raw, load)
+        cutoff, touched = self.settings.z_cutoff, self.stats.changed_by(load)
+        changes = outliers.segments_clean(history.samples(raw, self.settings), touched, cutoff)
+        changes = changes.withColumn("was_outlier", F.lit(None).cast("int"))
+
+        moved = touched.where(incremental.flips_a_flag(cutoff))
+        if weekdays := [day for (day,) in moved.select("day_of_week").distinct().collect()]:
+            stored = self.table.read().where(F.weekday("arrive_date").isin(weekdays))
+            flipped = incremental.reflagged(stored, materialize(moved), cutoff)
+            changes = materialize(changes.unionByName(flipped, allowMissingColumns=True))
+        self.table.upsert(changes.withColumn("last_load", F.lit(load)), load, ["id"])
 
     def changed_by(self, load: str) -> DataFrame:
         """The rows that this load was the last to insert or to give another flag."""
         change_kind = F.when(F.isnull("was_outlier"), "inserted").otherwise("updated")
-        rows = self.table.read().where(F.col("last_load") == load)
+        rows = self.table.read_latest_of(load).where(F.col("last_load") == load)
         return rows.withColumn("change_kind", change_kind)

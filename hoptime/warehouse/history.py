@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoptime.functions.times import parse_instant, utc_date
@@ -13,7 +13,8 @@ from hoptime.operators import history, quality
 from hoptime.schemas import RAW_MOVEMENT_FIELDS, RAW_SEGMENTS, SEGMENT_FIELDS
 from hoptime.session import side_by_side
 from hoptime.settings import CleaningSettings
-from hoptime.sources.tables import AppendTable, MergeTable, SnapshotTable
+from hoptime.sources.results import ResultFolder, write_table
+from hoptime.sources.tables import AppendTable, DailyLog, MergeTable
 
 CALENDAR_SEGMENTS = f"""
     id bigint NOT NULL, {SEGMENT_FIELDS}, arrive_date date NOT NULL, day_of_week int NOT NULL,
@@ -31,11 +32,27 @@ _COLLECTED = "collected-"
 _UNDATED = date(1970, 1, 1)
 
 
+def _arrive_date() -> Column:
+    return F.coalesce(utc_date(parse_instant(history.ARRIVAL)), F.lit(_UNDATED))
+
+
 class History(AppendTable):
-    """The `raw_segments` table: every movement ever stored, with times as UTC text."""
+    """The `raw_segments` table: every movement ever stored, with times as UTC text.
+
+    Each load is laid out by `arrive_date`, on which other readers of the folder can prune.
+    """
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
-        super().__init__(spark, f"{out_dir}/raw_segments", RAW_SEGMENTS)
+        schema = f"{RAW_SEGMENTS}, arrive_date date NOT NULL"
+        super().__init__(spark, f"{out_dir}/raw_segments", schema, "arrive_date")
+
+    def append(self, rows: DataFrame, load: str) -> None:
+        """Add rows of `raw_segments`, unless this load was added before."""
+        super().append(rows.withColumn("arrive_date", _arrive_date()), load)
+
+    def read(self, loads: Iterable[str] | None = None) -> DataFrame:
+        """The rows of the given loads, or of all."""
+        return super().read(loads).drop("arrive_date")
 
     def start_from(self, raw_segments: DataFrame) -> None:
         """Fill a table that is still empty with a copy of an existing history."""
@@ -51,12 +68,13 @@ class History(AppendTable):
         last_id = max(map(self._last_id, self.loads()), default=0)
         return history.as_history_rows(segments, key, last_id)
 
-    def catch_up(self, collected: AppendTable) -> None:
-        """Append the batches of a collector's segments table that were not appended before."""
+    def catch_up(self, collected: DailyLog) -> None:
+        """Append what a collector has stored since the last call, compacting its small batches."""
         taken = [load for load in self.loads() if load.startswith(_COLLECTED)]
-        last_taken = max(taken, default="").removeprefix(_COLLECTED)
-        if pending := [load for load in collected.loads() if load > last_taken]:
-            self.append(self.prepare(collected.read(pending), "id"), _COLLECTED + pending[-1])
+        reached = max(taken, default="").removeprefix(_COLLECTED)
+        if (position := collected.position()) > reached:
+            pending = collected.read_between(reached, position)
+            self.append(self.prepare(pending, "id"), _COLLECTED + position)
 
     def _last_id(self, load: str) -> int:
         """A load's greatest id. It is noted down, so that appending need not scan the history."""
@@ -83,25 +101,24 @@ def quarantine(
 ) -> tuple[DataFrame, DataFrame]:
     """Split the history into a table of sound rows and one of broken rows, and return both.
 
-    Neither is published unless together they hold as many rows as the history.
+    Both are replaced in one step, and only if together they hold as many rows as the history.
     """
     spark = raw.sparkSession
-    sound = SnapshotTable(spark, f"{out_dir}/sound_segments", RAW_SEGMENTS)
-    broken = SnapshotTable(spark, f"{out_dir}/broken_segments", BROKEN_SEGMENTS)
-    checked = quality.with_faults(raw, settings)
-    *drafts, expected = side_by_side(
-        spark,
-        lambda: sound.draft(checked.where(F.isnull("reason"))),
-        lambda: broken.draft(checked.where(F.isnotnull("reason"))),
-        raw.count,
+    folder = ResultFolder(spark, f"{out_dir}/quarantine")
+    checked, is_sound = quality.with_faults(raw, settings), F.isnull("reason")
+    with folder.replacement() as draft:
+        sound, broken, expected = side_by_side(
+            spark,
+            lambda: write_table(checked.where(is_sound), f"{draft}/sound", RAW_SEGMENTS),
+            lambda: write_table(checked.where(~is_sound), f"{draft}/broken", BROKEN_SEGMENTS),
+            raw.count,
+        )
+        if (written := sound.count() + broken.count()) != expected:
+            raise RuntimeError(f"the history has {expected} rows, but {written} were written")
+    return (
+        spark.read.schema(RAW_SEGMENTS).parquet(f"{folder.current()}/sound"),
+        spark.read.schema(BROKEN_SEGMENTS).parquet(f"{folder.current()}/broken"),
     )
-    drafted = list(zip((sound, broken), drafts))
-    written = sum(table.read_draft(draft).count() for table, draft in drafted)
-    if written != expected:
-        raise RuntimeError(f"the history has {expected} rows, but {written} were written")
-    for table, draft in drafted:
-        table.publish(draft)
-    return sound.read(), broken.read()
 
 
 class Movements:
@@ -112,7 +129,7 @@ class Movements:
 
     def add(self, raw: DataFrame, load: str) -> None:
         """Merge a load of history rows, once."""
-        arrive_date = F.coalesce(utc_date(parse_instant(history.ARRIVAL)), F.lit(_UNDATED))
+        arrive_date = _arrive_date()
         rows = raw.drop(history.STORED_AT).withColumns(
             {"copies": F.lit(1).cast("bigint"), "arrive_date": arrive_date}
         )

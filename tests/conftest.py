@@ -1,8 +1,9 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hoptime.session import build_session
 from tests import odd_city
-from tests.support import data_dir, write_inputs
+from tests.support import data_dir, physical_plan, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -34,3 +35,16 @@ def odd_data(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(spark, tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of all DataFrames that are written as Parquet during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans

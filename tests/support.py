@@ -86,6 +86,11 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The steps that Spark plans for a result."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value if value.tzinfo else value.replace(tzinfo=timezone.utc)

@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from hoptime import service
 from hoptime.operators import outliers
-from hoptime.operators.reports import distinct_usable
+from hoptime.operators.reports import usable
 from hoptime.operators.tracking import ARRIVAL_ORDER
 from hoptime.plans import (
     cleaning,
@@ -24,13 +25,15 @@ from hoptime.plans import (
     tracking_sql,
 )
 from hoptime.settings import CleaningSettings
+from hoptime.sources.folders import Folder
 from hoptime.sources.inputs import read_input
+from hoptime.sources.ledgers import Ledger
 from hoptime.warehouse.cleaned import CleanedHistory, RunningClean, RunningStats
 from hoptime.warehouse.fleet import Fleet
 from hoptime.warehouse.history import History, Movements, archive_by_date, quarantine
 from tests import odd_city
 from tests.definitions import DEFINITIONS
-from tests.support import assert_same_rows, at, frame, rows, run_sql, segment, write_inputs
+from tests.support import assert_same_rows, at, frame, report, rows, run_sql, segment, write_inputs
 
 
 @pytest.fixture
@@ -71,6 +74,68 @@ def test_a_backfill_in_overlapping_ranges_equals_one_pass(spark, odd_data, tmp_p
     assert_same_rows(found, run_sql(odd_data, collecting_sql.BACKFILLED_SEGMENTS))
 
 
+def test_a_backfill_out_of_order_is_refused_before_it_writes(spark, odd_data, tmp_path):
+    later = collecting.collector_backfill(spark, odd_data, tmp_path, first_date=date(2025, 3, 10))
+    with pytest.raises(ValueError, match="never replayed"):
+        collecting.collector_backfill(spark, odd_data, tmp_path)
+    again = collecting.collector_backfill(spark, odd_data, tmp_path, first_date=date(2025, 3, 10))
+    assert_same_rows(again, later)
+
+
+def growing_runs(spark, tmp_path, job, table, *inputs):
+    """A job's result after each run on one folder, with default arguments."""
+    for number, records in enumerate(inputs):
+        yield job(spark, write_inputs(tmp_path / str(number), **{table: records}), tmp_path / "out")
+
+
+def test_later_runs_take_in_exactly_the_new_observations(spark, tmp_path):
+    seen = [report(number, stop, 60 * number) for number, stop in enumerate("ABCD")]
+    inputs = "observations", seen[:2], seen, seen
+    states = growing_runs(spark, tmp_path / "a", tracking.upsert_vehicle_state, *inputs)
+    assert [rows(state, "current_stop_id") for state in states] == [[("B",)], [("D",)], [("D",)]]
+    appended = growing_runs(spark, tmp_path / "b", tracking.append_segments_to_history, *inputs)
+    assert [len(set(rows(added, "id"))) for added in appended] == [1, 3, 3]
+    assert History(spark, tmp_path / "b/out").read().count() == 3
+
+
+@pytest.mark.parametrize(
+    "job, columns, first, then",
+    [
+        (statistics.incremental_stats_merge, ["sample_count"], [(2,)], [(3,)]),
+        (cleaning.refresh_outlier_flags, ["id"], [(11,)], [(5,)]),
+        (cleaning.merge_repeated_segments, ["id", "copies"], [(10, 1), (11, 1)], [(5, 2), (11, 1)]),
+    ],
+)
+def test_later_runs_take_in_exactly_the_new_segments(spark, tmp_path, job, columns, first, then):
+    stored = [segment(10, 60), segment(11, 70, 1800 + 8 * 7 * 86400), segment(5, 60)]
+    runs = growing_runs(spark, tmp_path, job, "raw_segments", stored[:2], stored, stored[1:])
+    assert [rows(result, *columns) for result in runs] == [first, then, then]
+
+
+def test_a_load_that_failed_is_finished_before_the_next(spark, tmp_path):
+    ledger, applied = Ledger(spark, tmp_path, "id"), {}
+
+    def apply(new, load):
+        applied[load] = rows(new)
+
+    with pytest.raises(ZeroDivisionError):
+        ledger.take_in(spark.range(2), lambda *_: 1 / 0)
+    with pytest.raises(ValueError, match="unfinished"):
+        ledger.take_in(spark.range(1, 3), apply)
+    ledger.take_in(spark.range(3), apply)
+    assert applied == {"load-000000": [(0,), (1,)], "load-000001": [(2,)]}
+
+
+def test_a_small_load_rewrites_only_its_own_date_and_those_with_flipped_flags(spark, tmp_path):
+    weekly = [segment(n, x, 1800 + n * 7 * 86400) for n, x in enumerate([100, 900, 110])]
+    clean = RunningClean(spark, tmp_path)
+    clean.add(frame(spark, "raw_segments", [*weekly[:2], segment(9, 60, 90_000)]), "first")
+    clean.add(frame(spark, "raw_segments", weekly[2:]), "second")
+    assert rows(clean.table.read_latest_of("first"), "id") == [(0,), (9,)]
+    assert rows(clean.table.read_latest_of("second"), "id", "is_outlier") == [(1, 1), (2, 0)]
+    assert rows(clean.stats.table.read_latest_of("first"), "week_hour") == [(25,)]
+
+
 def test_the_whole_system_picks_up_later_polls(spark, odd_data, tmp_path):
     tables = odd_city.tables()
     tables["feed_polls"] = [poll for poll in tables["feed_polls"] if poll["polled_at"] < at(900)]
@@ -82,11 +147,12 @@ def test_the_whole_system_picks_up_later_polls(spark, odd_data, tmp_path):
 
 
 def test_state_merged_in_overlapping_loads_equals_one_load(spark, odd_data, tmp_path):
-    reports = distinct_usable(read_input(spark, odd_data, "observations"))
+    reports = usable(read_input(spark, odd_data, "observations"))
     fleet = Fleet(spark, tmp_path, ARRIVAL_ORDER)
     fleet.start_from(read_input(spark, odd_data, "vehicle_state"))
+    ledger = Ledger(spark, tmp_path / "ledger", "obs_id")
     for until in (45, 9000, 10**8):
-        fleet.advance(reports.where(F.col("polled_at") < at(until)), f"until-{until}")
+        ledger.take_in(reports.where(F.col("polled_at") < at(until)), fleet.advance)
     expected = run_sql(odd_data, tracking_sql.MERGED_STATE).drop_columns("change_kind")
     assert_same_rows(fleet.state.read(), expected)
 
@@ -127,8 +193,30 @@ def test_a_rebuild_replaces_both_tables_or_neither(spark, history, tmp_path, mon
     with pytest.raises(PySparkException):
         tables.rebuild(history)
 
-    assert rows(tables.stats.read()) == [("R", "0", "A", "B", 0, 0, "Mon-00", 5, 120, 10, 100, 900)]
-    assert rows(tables.clean.read(), "id", "is_outlier") == [(0, 0), (1, 0), (2, 0), (3, 0), (4, 1)]
+    assert rows(tables.stats()) == [("R", "0", "A", "B", 0, 0, "Mon-00", 5, 120, 10, 100, 900)]
+    assert rows(tables.clean(), "id", "is_outlier") == [(0, 0), (1, 0), (2, 0), (3, 0), (4, 1)]
+
+
+@pytest.mark.parametrize("failing_rename", [0, 1])
+def test_a_failure_while_publishing_leaves_a_matching_pair(
+    spark, tmp_path, monkeypatch, failing_rename
+):
+    def rebuild(stop):
+        tables.rebuild(frame(spark, "raw_segments", [segment(1, 60, to_stop_id=stop)]))
+
+    tables, renames = CleanedHistory(spark, tmp_path), iter([Folder.adopt] * failing_rename)
+    rebuild("old")
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Folder, "adopt", lambda *given: next(renames, None)(*given))
+        rebuild("failed")
+    assert rows(tables.stats(), "to_stop_id") == rows(tables.clean(), "to_stop_id") == [("old",)]
+    assert service.superseded(spark, tmp_path).isEmpty()
+
+    rebuild("new")
+    for name in ("segment_stats", "segments_clean"):
+        assert rows(spark.read.parquet(f"{tmp_path}/cleaned/{name}"), "to_stop_id") == [("new",)]
+    ((retired,),) = rows(service.superseded(spark, tmp_path))
+    assert rows(spark.read.parquet(f"{retired}/segment_stats"), "to_stop_id") == [("old",)]
 
 
 def test_the_report_lists_routes_and_thin_buckets(spark, odd_data, history, tmp_path):

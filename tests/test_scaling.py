@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoptime.operators import feed, joins, sequences
+from hoptime.operators.tracking import ARRIVAL_ORDER, track
 from hoptime.plans import (
     cleaning,
     collecting,
@@ -17,7 +18,7 @@ from hoptime.plans import (
 )
 from hoptime.sources.inputs import read_input
 from tests.definitions import DEFINITIONS
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, frame, physical_plan, report, rows, run_sql
 
 
 @pytest.fixture
@@ -30,10 +31,6 @@ def as_if_large(spark):
     return session
 
 
-def plan(result) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 def test_a_key_with_half_of_all_rows_is_spread_over_the_tasks(as_if_large, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 500)
     facts = as_if_large.range(100_000).selectExpr("id", "if(id % 2 = 0, NULL, id % 999) AS key")
@@ -55,6 +52,22 @@ def test_rows_that_crowd_into_one_instant_are_cut_into_ordered_slices(as_if_larg
     assert all(earlier[2] + 1 == later[1] for earlier, later in pairwise(pieces))
 
 
+@pytest.mark.parametrize("offset", range(3))
+def test_a_key_with_three_percent_of_a_batch_is_split(as_if_large, offset):
+    key = f"if(id % 33 = {offset}, -1, id % 5000) AS key"
+    batch = as_if_large.range(1_000_000).selectExpr("id", key, "timestamp_seconds(0) AS at")
+    slices = sequences.even_slices(batch, ["key"], ["at", "id"], seconds=900)
+    assert batch.groupBy("key", slices).count().agg(F.max("count")).first()[0] < 12_000
+
+
+def test_tracking_shuffles_twice_unless_copies_crowd(as_if_large, odd_data):
+    assert physical_plan(tracking.detect_segments(as_if_large, odd_data)).count("Exchange") == 2
+    copies = frame(as_if_large, "observations", [report(1, "A", 0), report(2, "B", 60)] * 20_000)
+    segments = track(copies, ARRIVAL_ORDER).segments()
+    assert physical_plan(segments).count("Exchange") == 3
+    assert rows(segments, "obs_id") == [(2,)]
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -96,7 +109,7 @@ def test_splitting_hot_keys_changes_no_row(as_if_large, odd_data, monkeypatch, j
     ],
 )
 def test_statistics_scan_and_parse_the_history_once(as_if_large, odd_data, job, shuffles):
-    steps = plan(job(as_if_large, odd_data))
+    steps = physical_plan(job(as_if_large, odd_data))
     (scan,) = [line for line in steps.splitlines() if "FileScan" in line]
     assert "GreaterThanOrEqual(travel_time_seconds,10)" in scan
     assert not any(unused in scan for unused in ("trip_id", "vehicle_ref", "depart_time_utc"))
@@ -105,14 +118,15 @@ def test_statistics_scan_and_parse_the_history_once(as_if_large, odd_data, job,
 
 
 def test_feed_bodies_are_parsed_once_and_not_shuffled(spark, odd_data):
-    steps = plan(feed.accepted_reports(feed.parse_polls(read_input(spark, odd_data, "feed_polls"))))
+    steps = physical_plan(feed.accepted_reports(feed.parse_polls(read_input(spark, odd_data, "feed_polls"))))
     assert steps.count("parseJson") == 1
     assert "Exchange" not in steps
 
 
 @pytest.mark.parametrize("job", [tracking.detect_segments, tracking.stalled_vehicles])
 def test_no_window_sorts_all_reports_of_a_vehicle(spark, odd_data, job):
-    windows = [line for line in plan(job(spark, odd_data)).splitlines() if "Window [" in line]
+    steps = physical_plan(job(spark, odd_data))
+    windows = [line for line in steps.splitlines() if "Window [" in line]
     assert windows and all("slice#" in window for window in windows)
 
 

@@ -1,10 +1,16 @@
 """Streams under other batch boundaries, crashes and redeliveries."""
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hoptime import service
 from hoptime.plans import collecting, collecting_sql, prediction, statistics, tracking
 from hoptime.settings import StreamSettings, TrackerSettings
+from hoptime.sources import tables as stored_tables
+from hoptime.sources.folders import Folder
 from hoptime.sources.inbox import Inbox
 from hoptime.sources.inputs import read_input
 from hoptime.sources.tables import SnapshotTable
@@ -13,8 +19,10 @@ from hoptime.streaming.reports import ActiveVehicles, FirstReports, VehicleSessi
 from hoptime.streaming.requests import OutcomeMatcher, Predictor
 from hoptime.streaming.runner import StreamJob
 from hoptime.streaming.segments import SegmentDetector
+from hoptime.warehouse.history import History
+from tests import odd_city
 from tests.definitions import DEFINITIONS
-from tests.support import assert_same_rows, at, frame, report, rows, run_sql, segment
+from tests.support import assert_same_rows, at, frame, report, rows, run_sql, segment, write_inputs
 
 ONCE = StreamSettings(poll_seconds=None)
 
@@ -106,7 +114,7 @@ def test_heartbeats_add_up_to_the_feed(spark, odd_data, tmp_path):
     ticks = run_sql(odd_data, collecting_sql.TICK_COUNTERS).to_pydict()
     collector = Collector(spark, tmp_path)
     assert sorted(beats["batch_id"]) == [0, 1, 2]
-    assert sum(beats["backlog_polls"]) == len(ticks["poll_id"])
+    assert sum(beats["polls"]) == len(ticks["poll_id"])
     assert sum(beats["failed_polls"]) == sum(ticks["failed"])
     for counter in ("vehicles_seen", "processed", "skipped"):
         assert sum(beats[counter]) == sum(ticks[counter])
@@ -114,6 +122,57 @@ def test_heartbeats_add_up_to_the_feed(spark, odd_data, tmp_path):
     assert max(beats["state_rows"]) == collector.fleet.state.read().count()
 
 
+def land_in_files(spark, folder, count):
+    """Land the made-up city's polls as that many files, a second apart, and count their rows."""
+    polls = sorted(odd_city.tables()["feed_polls"], key=lambda p: (p["polled_at"], p["poll_id"]))
+    for number in range(count):
+        part = polls[number * len(polls) // count : (number + 1) * len(polls) // count]
+        frame(spark, "feed_polls", part).coalesce(1).write.parquet(f"{folder}/{number}")
+        for path in (folder / str(number)).iterdir():
+            os.utime(path, (1e9 + number,) * 2)
+        yield len(part)
+
+
+def test_a_backlog_drains_in_bounded_batches_and_is_reported(spark, odd_data, tmp_path):
+    sizes = list(land_in_files(spark, tmp_path / "inbox", 3))
+    beats = service.collect(
+        spark, tmp_path / "inbox", tmp_path, file_format="parquet", batch_bytes=1, once=True
+    )
+    expected = [(number, size, sum(sizes[number + 1 :])) for number, size in enumerate(sizes)]
+    assert rows(beats, "batch_id", "polls", "backlog_polls") == expected
+    segments = Collector(spark, tmp_path).segments.read()
+    assert_same_rows(segments, run_sql(odd_data, collecting_sql.COLLECTED_SEGMENTS))
+
+
+def test_an_idle_collector_keeps_beating(spark, tmp_path):
+    collector = Collector(spark, tmp_path, pacing=StreamSettings(poll_seconds=1))
+    query = collector.start(Inbox(spark, tmp_path / "inbox", "feed_polls").stream())
+    try:
+        deadline = time.monotonic() + 30
+        while collector.heartbeats.read().count() < 2 and time.monotonic() < deadline:
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    assert rows(collector.heartbeats.read(), "status", "backlog_polls")[:2] == [("idle", 0)] * 2
+
+
+def test_catching_up_lists_only_the_days_since_the_last_time(spark, odd_data, tmp_path, monkeypatch):
+    collector, history = Collector(spark, tmp_path, pacing=ONCE), History(spark, tmp_path)
+    for day, _ in enumerate(land_in_files(spark, tmp_path / "inbox", 4)):
+        monkeypatch.setattr(stored_tables, "_today", f"2030-01-0{min(day, 2) + 1}".__str__)
+        collector.run(Inbox(spark, tmp_path / "inbox", "feed_polls").stream())
+        if day == 2:
+            history.catch_up(collector.segments)
+
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda *given: listed.append(given[2:]) or names(*given))
+    history.catch_up(collector.segments)
+    assert set(listed) == {(), ("stored_on=2030-01-03",)}
+    columns = "vehicle_ref", "to_stop_id", "travel_time_seconds"
+    expected = run_sql(odd_data, collecting_sql.COLLECTED_SEGMENTS)
+    assert rows(history.read(), *columns) == rows(expected, *columns)
+
+
 def test_a_running_stream_takes_in_each_delivery(spark, tmp_path):
     detector = SegmentDetector(spark, tmp_path, pacing=StreamSettings(poll_seconds=1))
     inbox = Inbox(spark, tmp_path / "inbox", "observations")
@@ -142,6 +201,40 @@ def test_observations_delivered_again_later_count_once(spark, tmp_path):
     assert rows(sessions.read()) == [("V", at(30), at(120), 4, 3)]
 
 
+def test_an_unseen_observation_counts_however_late_it_lands(spark, tmp_path):
+    first, late, third = report(1, "A", 30), report(16, "C", 1000), report(31, "B", 930)
+    kinds = (SegmentDetector, FirstReports, VehicleSessions)
+    jobs = [kind(spark, tmp_path / kind.__name__, pacing=ONCE) for kind in kinds]
+    for job in jobs:
+        deliver(job, observations=[first, third])
+        deliver(job, observations=[late, first])
+    detector, firsts, sessions = jobs
+    assert rows(detector.segments.read(), "obs_id", "travel_time_seconds") == [(16, 70), (31, 900)]
+    assert rows(firsts.table.read(), "obs_id") == [(1,), (16,), (31,)]
+    assert rows(sessions.read()) == [("V", at(30), at(930), 3, 3)]
+
+
+def test_a_session_runs_across_periods(spark, tmp_path):
+    sessions = VehicleSessions(spark, tmp_path, pacing=ONCE)
+    deliver(sessions, observations=[report(130, "A", 0), report(151, "A", 0)])
+    deliver(sessions, observations=[report(110, "A", 0), report(110, "A", 0)])
+    assert rows(sessions.read()) == [("V", at(3300), at(3900), 2, 1), ("V", at(4530), at(4530), 1, 1)]
+
+
+def test_a_later_replay_takes_unseen_rows_that_are_no_newer(spark, tmp_path):
+    poll = {"collector_id": 1, "polled_at": at(0), "http_status": 500}
+    for ids in ([10], [5, 10, 11]):
+        folder = write_inputs(
+            tmp_path / str(len(ids)),
+            raw_segments=[segment(number, 60) for number in ids],
+            feed_polls=[poll | {"poll_id": number} for number in ids],
+        )
+        stats = statistics.stream_segment_stats(spark, folder, tmp_path / "stats")
+        ticks = collecting.poll_tick_counters(spark, folder, tmp_path / "ticks")
+    assert rows(stats, "sample_count") == [(3,)]
+    assert rows(ticks, "poll_id") == [(5,), (10,), (11,)]
+
+
 def test_a_window_is_counted_across_periods(spark, tmp_path):
     active = ActiveVehicles(spark, tmp_path, pacing=ONCE)
     deliver(active, observations=[report(1, "A", 3600, vehicle_ref="ahead")])
@@ -164,7 +257,7 @@ def test_unreadable_lines_in_the_inbox_are_failed_polls(spark, tmp_path):
     (tmp_path / "inbox/polls.json").write_text("\n".join(lines))
     collector = Collector(spark, tmp_path, pacing=ONCE)
     collector.run(inbox.stream(), retries=0)
-    assert rows(collector.heartbeats.read(), "backlog_polls", "failed_polls") == [(2, 2)]
+    assert rows(collector.heartbeats.read(), "polls", "failed_polls") == [(2, 2)]
 
 
 def test_idle_buses_leave_the_state(spark, tmp_path):

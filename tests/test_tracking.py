@@ -28,7 +28,7 @@ CASES = {
 
 
 def tracked(spark, records, state=None, **settings):
-    observations = reports.distinct_usable(frame(spark, "observations", records))
+    observations = reports.usable(frame(spark, "observations", records))
     return track(observations, ARRIVAL_ORDER, TrackerSettings(**settings), state)
 
 
