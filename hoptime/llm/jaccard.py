@@ -106,8 +106,9 @@ def _link(rows: DataFrame, similarity: Similarity, count_links: bool) -> DataFra
         .agg(F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    sets = documents.join(classes.select("first.*", "node", "copies"), KEY)
-    sets = sets.select("node", "copies", "n_shingles", "tokens")
+    # Whatever is joined to the token arrays grows with them, so it is hashed and never broadcast.
+    sets = documents.join(classes.select("first.*", "node", "copies").hint("shuffle_hash"), KEY)
+    sets = materialize(sets.select("node", "copies", "n_shingles", "tokens"))
 
     links = _verified_links(sets, _cells(sets, similarity), similarity, count_links)
     edges = links.where(F.col("node") != F.col("root")).select("node", "root").toDF("a", "b")
@@ -188,7 +189,7 @@ def _verified_links(
         columns = "cell", "tile", "side"
         tickets = seats.groupBy("node").agg(F.collect_set(F.struct(*columns)).alias("seats"))
         earlier = F.filter("seats.cell", lambda cell: (cell < F.col("cell")) & F.lit(count_links))
-        seated = sets.join(tickets, "node").select("*", F.inline("seats"))
+        seated = sets.join(tickets.hint("shuffle_hash"), "node").select("*", F.inline("seats"))
         tiles = seated.withColumn("earlier", F.array_distinct(earlier)).drop("seats")
         return materialize(
             tiles.groupBy("cell", "tile").applyInArrow(
