@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from hoptime.llm.arrays import binary_array, bounded, flat_bytes, list_array, offsets_of
+from hoptime.llm.arrays import BatchStep, binary_array, bounded, flat_bytes, list_array, offsets_of
 from hoptime.llm.corpus import texts
 from hoptime.sources.inputs import spread
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+_ENCODED = "doc_id bigint, ids array<int>"
 _REMEMBERED_CHUNKS = 400_000
 
 # The last but one UTF-8 byte of each white-space character beyond ASCII.
@@ -82,7 +83,35 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, offsets: bool = False) -> Data
         offsets: Also give each token's `starts` and `ends` in characters. Tokens that share the
             bytes of a character all span that character.
     """
-    token_sizes = pc.binary_length(token_bytes(tokenizer)).fill_null(0).to_numpy()
+    schema = _ENCODED + offsets * ", starts array<int>, ends array<int>"
+    return valid_texts(docs).mapInArrow(batch_encoder(tokenizer, offsets), schema)
+
+
+def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """`doc_id` and `ids`, with the `bytes` and the `text` that the ids stand for.
+
+    Bytes are joined before they are read as UTF-8, so a character split over tokens comes out
+    whole. One that the ids cut short is exact in `bytes` and U+FFFD in `text`. A null or unknown id
+    gives U+FFFD in both, and a null list gives an empty text.
+    """
+    rows = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))
+    return _with_text(rows, batch_decoder(tokenizer))
+
+
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """The same as `decode` of `encode`, but with one Python worker per task instead of two."""
+    encoder, decoder = batch_encoder(tokenizer), batch_decoder(tokenizer)
+    return _with_text(valid_texts(docs), lambda batches: decoder(encoder(batches)))
+
+
+def valid_texts(docs: DataFrame) -> DataFrame:
+    """The rows that a `batch_encoder` takes."""
+    return spread(texts(docs)).withColumn("text", F.make_valid_utf8("text"))
+
+
+def batch_encoder(tokenizer: Tokenizer, offsets: bool = False) -> BatchStep:
+    """`encode` as a step over Arrow batches, which can be chained with others in one task."""
+    token_sizes = pc.binary_length(token_bytes(tokenizer)).fill_null(0).to_numpy() if offsets else []
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _ChunkEncoder(tokenizer)
@@ -97,20 +126,13 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, offsets: bool = False) -> Data
                 columns["ends"] = list_array(ends, id_offsets)
             yield pa.record_batch(columns)
 
-    schema = "doc_id bigint, ids array<int>" + offsets * ", starts array<int>, ends array<int>"
-    valid = spread(texts(docs)).withColumn("text", F.make_valid_utf8("text"))
-    return valid.mapInArrow(encode_batches, schema)
+    return encode_batches
 
 
-def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """`doc_id` and `ids`, with the `bytes` and the `text` that the ids stand for.
-
-    Bytes are joined before they are read as UTF-8, so a character split over tokens comes out
-    whole. One that the ids cut short is exact in `bytes` and U+FFFD in `text`. A null or unknown id
-    gives U+FFFD in both, and a null list gives an empty text.
-    """
+def batch_decoder(tokenizer: Tokenizer) -> BatchStep:
+    """The step over Arrow batches that adds `bytes` to `ids`."""
     known = token_bytes(tokenizer)
-    spellings = pa.concat_arrays([known, pa.nulls(1, pa.binary())]).fill_null("�".encode())
+    spellings = pa.concat_arrays([known, pa.nulls(1, pa.binary())]).fill_null("\ufffd".encode())
     unknown = len(known)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,8 +142,11 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             id_offsets = offsets_of(batch["ids"].value_lengths().fill_null(0).to_numpy())
             yield batch.append_column("bytes", binary_array(data, token_offsets[id_offsets]))
 
-    rows = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))
-    decoded = rows.mapInArrow(decode_batches, "doc_id bigint, ids array<int>, bytes binary")
+    return decode_batches
+
+
+def _with_text(rows: DataFrame, step: BatchStep) -> DataFrame:
+    decoded = rows.mapInArrow(step, f"{_ENCODED}, bytes binary")
     return decoded.withColumn("text", F.make_valid_utf8(F.col("bytes").cast("string")))
 
 

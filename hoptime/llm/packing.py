@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from hoptime.llm.arrays import (
     binary_array,
@@ -26,6 +27,7 @@ from hoptime.llm.arrays import (
     owners_of,
     ranges,
 )
+from hoptime.llm.bpe import batch_encoder, valid_texts
 
 SEQUENCES = """
     sequence_id bigint, n_tokens int, input_ids binary, position_ids binary,
@@ -75,23 +77,20 @@ def pack(encoded: DataFrame, layout: Layout) -> DataFrame:
     a null `doc_id` stays null, and other columns are ignored. Segments of equal length are placed
     in input order. A token id that is null, negative or above `pad_id` is an error.
     """
+    rows = encoded.select(F.col("doc_id").cast("bigint"), "ids")
+    return rows.mapInArrow(lambda batches: _pack_batches(batches, layout), SEQUENCES)
 
-    def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_id = TaskContext.get().partitionId() << 32
-        for pool in _pools(batches, layout):
-            for columns in _sequences(*pool, layout):
-                ids = next_id + np.arange(len(columns["n_tokens"]))
-                next_id += len(ids)
-                yield pa.record_batch({"sequence_id": ids, **columns})
 
-    rows = encoded.select(F.col("doc_id").cast("bigint"), "ids")
-    return rows.mapInArrow(pack_batches, SEQUENCES)
+def pack_documents(docs: DataFrame, tokenizer: Tokenizer, layout: Layout) -> DataFrame:
+    """The same as `pack` of `bpe.encode`, but the ids stay within one Python worker."""
+    encoder, rows = batch_encoder(tokenizer), valid_texts(docs)
+    return rows.mapInArrow(lambda batches: _pack_batches(encoder(batches), layout), SEQUENCES)
 
 
-def write_packed(encoded: DataFrame, path: str, layout: Layout) -> DataFrame:
-    """Write the result of `pack` to the new Parquet folder `path`, and return what it holds."""
-    pack(encoded, layout).write.parquet(path, compression="zstd")
-    return encoded.sparkSession.read.schema(SEQUENCES).parquet(path)
+def write_packed(sequences: DataFrame, path: str) -> DataFrame:
+    """Write packed sequences to the new Parquet folder `path`, and return what it holds."""
+    sequences.write.parquet(path, compression="zstd")
+    return sequences.sparkSession.read.schema(SEQUENCES).parquet(path)
 
 
 class _OpenBins:
@@ -142,6 +141,15 @@ def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
+def _pack_batches(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+    next_id = TaskContext.get().partitionId() << 32
+    for pool in _pools(batches, layout):
+        for columns in _sequences(*pool, layout):
+            ids = next_id + np.arange(len(columns["n_tokens"]))
+            next_id += len(ids)
+            yield pa.record_batch({"sequence_id": ids, **columns})
+
+
 def _pools(
     batches: Iterable[pa.RecordBatch], layout: Layout
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:

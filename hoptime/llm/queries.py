@@ -23,8 +23,7 @@ from hoptime.sources.folders import work_folder
 
 def token_digests(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Encode and decode each text, and report the token count and digests of ids and bytes."""
-    tokenizer = bpe.load_tokenizer(ranks_path)
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
+    return bpe.round_trip(docs, bpe.load_tokenizer(ranks_path)).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
@@ -95,10 +94,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tokenize all documents and write them as training sequences of 2,048 ids."""
-    tokenizer = bpe.load_tokenizer()
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer)
-    layout = packing.Layout(pad_id=tokenizer.get_vocab_size())
-    return packing.write_packed(encoded, f"{work_folder(spark, out_dir)}/sequences", layout)
+    docs, tokenizer = read_table(spark, data_dir, "documents"), bpe.load_tokenizer()
+    sequences = packing.pack_documents(docs, tokenizer, packing.Layout(tokenizer.get_vocab_size()))
+    return packing.write_packed(sequences, f"{work_folder(spark, out_dir)}/sequences")
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -32,7 +32,7 @@ _HASH_MASK = (1 << HASH_BITS) - 1
 _NOTICE, _SIZE = 126, 127
 
 # A shingle in this many documents of one batch is common, and is not counted any further.
-_COMMON_IN_BATCH = 12
+_COMMON_IN_BATCH = 8
 
 
 def shared_tokens(documents: DataFrame, width: int, percent: int) -> DataFrame:
@@ -59,7 +59,7 @@ def _level(documents: np.ndarray | int) -> np.ndarray:
 def _post(
     batches: Iterator[pa.RecordBatch], width: int, parts: int, top: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, size=4 << 20):
+    for batch in bounded(batches):
         hashes, rows = words.shingles(words.spaced_words(batch["text"]), width)
         distinct, ranks = np.unique(hashes.view(np.int64) & _HASH_MASK, return_inverse=True)
         pairs = np.sort(rows << 32 | ranks)

@@ -60,7 +60,7 @@ def test_no_token_is_lost_and_only_long_documents_are_split(spark, tmp_path, lay
     sizes = [0, 1, 64, 65, 100, 128, 600_000, *chance.integers(1, 90, 200)]
     rows = [(n, chance.integers(0, layout.pad_id, size).tolist()) for n, size in enumerate(sizes)]
     rows += [(500, None), (None, [1, 2]), (501, [7]), (501, [7])]
-    stored = packing.write_packed(table(spark, ENCODED, rows), f"{tmp_path}/packed", layout)
+    stored = packing.write_packed(packing.pack(table(spark, ENCODED, rows), layout), f"{tmp_path}/a")
     assert segments(stored, layout) == pieces(rows, layout.length)
 
 
@@ -72,8 +72,8 @@ def test_ids_that_do_not_fit_are_refused(spark, ids):
 
 def test_tables_without_tokens(spark, tmp_path):
     for number, rows in enumerate([[], [(1, []), (2, None)]]):
-        path = f"{tmp_path}/{number}"
-        assert packing.write_packed(table(spark, ENCODED, rows), path, Layout(9)).isEmpty()
+        sequences = packing.pack(table(spark, ENCODED, rows), Layout(9))
+        assert packing.write_packed(sequences, f"{tmp_path}/{number}").isEmpty()
 
 
 def test_the_query_packs_the_given_documents_tightly(spark, given_data):
