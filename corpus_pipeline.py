@@ -39,8 +39,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row, its token `ids` and a digest of what they decode to. A null text has no tokens."""
-    tokenizer = bpe.load_tokenizer()
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
+    return bpe.round_trip(docs, bpe.load_tokenizer()).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         "ids",
