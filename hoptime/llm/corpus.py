@@ -80,6 +80,16 @@ def uniform(*columns: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / float(2**52)
 
 
+def draw(rows: DataFrame, turn: Column, size: int, *columns: Column | str) -> DataFrame:
+    """These columns of at most `size` rows: those with the least `turn`s below 1, in that order.
+
+    The caller scales `turn` so that not many more rows than that are below 1. Only those are sent
+    to the one task that orders them, however many tasks there are.
+    """
+    drawn = rows.select(*columns, turn.alias("turn")).where(F.col("turn") < 1)
+    return drawn.orderBy("turn").limit(size).drop("turn")
+
+
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     """One `label`, 0 or 1, per `doc_id`. Nulls and ids whose labels disagree are left out."""
     label = (F.col(column).cast("int") != 0).cast("int")

@@ -1,6 +1,6 @@
 """Language identification with a bidirectional GRU over bytes.
 
-The network is trained on a sample of bounded size and has some 20,000 weights, which travel with
+The network is trained on a sample of bounded size and has some 25,000 weights, which travel with
 the tasks. It labels every byte of every text, and a document's probabilities are the mean over its
 bytes. Texts are read in short windows, so that thousands of them advance with each matrix product
 and a text of any length takes the same memory. Nothing is shuffled.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hoptime.llm import gru
 from hoptime.llm.arrays import bounded, flat_bytes, list_array, owners_of, ranges
-from hoptime.llm.corpus import texts, uniform
+from hoptime.llm.corpus import draw, texts, uniform
 from hoptime.sources.inputs import spread
 
 UNDETERMINED = "und"
@@ -43,7 +43,7 @@ class Training:
     """
 
     sample_size: int = 8000
-    units: int = 8
+    units: int = 16
     steps: int = 300
     batch_size: int = 96
     rate: float = 0.03
@@ -67,15 +67,14 @@ def fit_languages(docs: DataFrame, training: Training = Training()) -> LanguageM
     counts = dict(known.groupBy("lang").count().take(_MAX_LANGUAGES + 1))
     if len(counts) > _MAX_LANGUAGES:
         raise ValueError(f"lang has more than {_MAX_LANGUAGES} values")
-    frequency = F.create_map(*(F.lit(value) for pair in counts.items() for value in pair))
+    entries = (F.lit(value) for pair in counts.items() for value in pair)
+    frequency = F.create_map(*entries).cast("map<string, bigint>")
     slack = F.greatest(F.octet_length("text") - _SNIPPET_BYTES, F.lit(0))
     start = (uniform(F.lit(1), "doc_id") * slack).cast("int") + 1
-    drawn = known.where(F.col("text").rlike(_LETTER)).select(
-        (uniform("doc_id", "text") * frequency[F.col("lang")]).alias("turn"),
-        "lang",
-        F.substring(F.col("text").cast("binary"), start, F.lit(_SNIPPET_BYTES)).alias("snippet"),
-    )
-    sample = drawn.orderBy("turn", "lang").limit(training.sample_size).coalesce(1).toArrow()
+    snippet = F.substring(F.col("text").cast("binary"), start, F.lit(_SNIPPET_BYTES))
+    turn = uniform("doc_id", "text") * frequency[F.col("lang")] * len(counts) / training.sample_size
+    readable = known.where(F.col("text").rlike(_LETTER))
+    sample = draw(readable, turn, training.sample_size, "lang", snippet.alias("snippet")).toArrow()
 
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     chance = np.random.default_rng(0)
