@@ -39,7 +39,7 @@ class Ledger:
         return rows.join(self._keys.read().where(F.col(self.key) >= least), self.key, "left_anti")
 
     def take_in(self, rows: DataFrame, apply: Callable[[DataFrame, str], None]) -> None:
-        """Hand the unseen rows, if any, to `apply` as a new load. It must be idempotent per name."""
+        """Hand the unseen rows, if any, to `apply` as a new load. It must be safe to repeat."""
         loads = self.loads()
         if loads:
             self._finish(rows, loads[-1], apply)
@@ -56,7 +56,7 @@ class Ledger:
             return
         promised = self._keys.read([load])
         if not promised.join(rows, self.key, "left_anti").isEmpty():
-            raise ValueError(f"{load} of {self._keys.folder.path} is unfinished; give its rows again")
+            raise ValueError(f"{self._keys.folder / load} is unfinished; give its rows again")
         apply(rows.join(promised, self.key, "left_semi"), load)
         self._keys.folder.write_text(_APPLIED + load, "")
 
@@ -68,7 +68,9 @@ class SeenLog:
     a stream that arrives in order there are none, and the batch passes without a join.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key_fields: str, period_seconds: int) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, key_fields: str, period_seconds: int
+    ) -> None:
         self.keys = StructType.fromDDL(key_fields).names
         self.period_seconds = period_seconds
         self._log = PeriodLog(spark, path, f"{key_fields}, seen_in string, period bigint", "period")

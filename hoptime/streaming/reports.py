@@ -162,7 +162,7 @@ class VehicleSessions(StreamJob):
         self.table.drop_superseded()
         fresh = (
             self._seen.admit(batch, load)
-            .select(*ARRIVAL_ORDER.columns, "vehicle_ref", "next_stop_id", self._period("polled_at"))
+            .select(*self._seen.keys, "vehicle_ref", "next_stop_id", self._period("polled_at"))
             .distinct()
             .groupBy(*keys, time_slice("polled_at", self.gap_seconds), "next_stop_id")
             .agg(

@@ -56,7 +56,7 @@ class CoverageReport:
 
 
 class CleanedHistory:
-    """The tables in `cleaned`, which are rebuilt from the whole history and replaced in one step."""
+    """The tables in `cleaned`: rebuilt from the whole history and replaced in one step."""
 
     def __init__(
         self, spark: SparkSession, out_dir: str, settings: CleaningSettings = CleaningSettings()
@@ -67,7 +67,7 @@ class CleanedHistory:
         self._folder = ResultFolder(spark, f"{out_dir}/cleaned")
 
     def rebuild(self, raw: DataFrame, with_answers: bool = False) -> None:
-        """Replace `segment_stats` and `segments_clean`, and if wanted store an `answer_book` too."""
+        """Replace `segment_stats` and `segments_clean`, with an `answer_book` if wanted."""
         with self._folder.replacement() as draft:
             stats = statistics.segment_stats(history.samples(raw, self.settings))
             stats = write_table(stats, f"{draft}/segment_stats", SEGMENT_STATS)

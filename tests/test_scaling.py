@@ -118,7 +118,8 @@ def test_statistics_scan_and_parse_the_history_once(as_if_large, odd_data, job,
 
 
 def test_feed_bodies_are_parsed_once_and_not_shuffled(spark, odd_data):
-    steps = physical_plan(feed.accepted_reports(feed.parse_polls(read_input(spark, odd_data, "feed_polls"))))
+    parsed = feed.parse_polls(read_input(spark, odd_data, "feed_polls"))
+    steps = physical_plan(feed.accepted_reports(parsed))
     assert steps.count("parseJson") == 1
     assert "Exchange" not in steps
 

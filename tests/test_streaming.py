@@ -156,7 +156,7 @@ def test_an_idle_collector_keeps_beating(spark, tmp_path):
     assert rows(collector.heartbeats.read(), "status", "backlog_polls")[:2] == [("idle", 0)] * 2
 
 
-def test_catching_up_lists_only_the_days_since_the_last_time(spark, odd_data, tmp_path, monkeypatch):
+def test_catching_up_lists_only_the_latest_days(spark, odd_data, tmp_path, monkeypatch):
     collector, history = Collector(spark, tmp_path, pacing=ONCE), History(spark, tmp_path)
     for day, _ in enumerate(land_in_files(spark, tmp_path / "inbox", 4)):
         monkeypatch.setattr(stored_tables, "_today", f"2030-01-0{min(day, 2) + 1}".__str__)
@@ -218,7 +218,8 @@ def test_a_session_runs_across_periods(spark, tmp_path):
     sessions = VehicleSessions(spark, tmp_path, pacing=ONCE)
     deliver(sessions, observations=[report(130, "A", 0), report(151, "A", 0)])
     deliver(sessions, observations=[report(110, "A", 0), report(110, "A", 0)])
-    assert rows(sessions.read()) == [("V", at(3300), at(3900), 2, 1), ("V", at(4530), at(4530), 1, 1)]
+    expected = [("V", at(3300), at(3900), 2, 1), ("V", at(4530), at(4530), 1, 1)]
+    assert rows(sessions.read()) == expected
 
 
 def test_a_later_replay_takes_unseen_rows_that_are_no_newer(spark, tmp_path):

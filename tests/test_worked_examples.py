@@ -114,7 +114,8 @@ def test_timetable_gaps_show_even_a_single_sample(run):
 def test_each_fallback_level_takes_over_below_five_samples(run):
     tests = [trips([80], SPLIT + when) for when in (0, DAY, 5 * DAY, HOUR)]
     tests.append(trips([80], SPLIT, to_stop_id="C"))
-    assert run(validation.backtest_fallback_levels, trips([100] * 5), trips([40] * 4, DAY), *tests) == [
+    training = trips([100] * 5) + trips([40] * 4, DAY)
+    assert run(validation.backtest_fallback_levels, training, *tests) == [
         ("bucket", 1, 20, 20, 0.25),
         ("day_type_hour", 1, 20, 20, 0.25),
         ("hour", 1, 20, 20, 0.25),
@@ -152,7 +153,8 @@ def test_an_empty_bucket_adds_its_effects_within_the_bounds(run):
 
 def test_each_poll_counts_in_its_first_class(run):
     good = document({"VehicleActivity": [0]})
-    feed = polls((0, None, None), (1, 400, good), (2, 399, ""), (HOUR - TICK, 200, "{}"), (HOUR, 200, good))
+    failed = (0, None, None), (1, 400, good), (2, 399, "")
+    feed = polls(*failed, (HOUR - TICK, 200, "{}"), (HOUR, 200, good))
     assert run(health.poll_outcomes_hourly, feed_polls=feed) == [
         (1, at(0), 4, 1, 1, 1, 1, 0),
         (1, at(HOUR), 1, 0, 0, 0, 0, 1),
@@ -194,12 +196,14 @@ def test_gaps_must_exceed_their_tolerance(run):
 def test_storage_lags_are_cut_toward_zero(run):
     stored = {"recorded_at_utc": at(DAY).isoformat()}
     history = [trips([60], DAY - lag, **stored) for lag in (-1, -0.9, 3600.9, 3601)]
-    assert run(health.storage_lag_daily, *history) == [(date(2025, 3, 4), 4, 1, 1, 1800, 3601, 3601)]
+    found = run(health.storage_lag_daily, *history)
+    assert found == [(date(2025, 3, 4), 4, 1, 1, 1800, 3601, 3601)]
 
 
 def test_an_answer_knows_only_what_was_stored_before_midnight(run):
-    history = [trips([x], recorded_at_utc=at(t).isoformat()) for x, t in ((60, DAY - TICK), (80, DAY))]
-    asked = [request(n, asked_at=at(t)) for n, t in enumerate((DAY - TICK, 2 * DAY - TICK, 2 * DAY))]
+    stored, moments = {60: DAY - TICK, 80: DAY}, (DAY - TICK, 2 * DAY - TICK, 2 * DAY)
+    history = [trips([x], recorded_at_utc=at(when).isoformat()) for x, when in stored.items()]
+    asked = [request(number, asked_at=at(when)) for number, when in enumerate(moments)]
     found = run(prediction.predict_as_of, *history, prediction_requests=asked)
     assert found == [(0, 0, None), (1, 1, 60), (2, 2, 70)]
 
@@ -209,7 +213,8 @@ def test_a_ride_takes_the_fewest_hops_and_is_unknown_if_one_is(run):
     stops = line("ABCD", [1, 1, 1]) + line("AC", [1], direction="1")
     rides = [("C", "0"), ("C", None), ("D", None), ("A", None)]
     asked = [request(n, to_stop_id=to, direction_id=way) for n, (to, way) in enumerate(rides)]
-    found = run(prediction.predict_multi_stop, *history, prediction_requests=asked, route_stops=stops)
+    tables = {"prediction_requests": asked, "route_stops": stops}
+    found = run(prediction.predict_multi_stop, *history, **tables)
     assert found == [(0, "0", 2, 0, 90), (1, "1", 1, 1, None), (2, "0", 3, 1, None)]
 
 
