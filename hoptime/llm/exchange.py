@@ -8,8 +8,9 @@ which bounds the memory of a receiver at any size of corpus.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoptime.llm.arrays import run_borders, scrambled
+from hoptime.llm.arrays import BatchStep, run_borders, scrambled
 
 BLOCKS = "part int, block binary"
 KEY_COLUMNS = [("doc", "<i8"), ("variant", "<i8")]
@@ -25,11 +26,19 @@ KEY_COLUMNS = [("doc", "<i8"), ("variant", "<i8")]
 TEXT_PER_PART = 8 << 20
 
 
-def measure(rows: DataFrame) -> tuple[int, int]:
-    """The number of `rows`, and the number of parts that their `text` calls for."""
-    count, size = rows.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+class Extent(NamedTuple):
+    """How many texts there are, their bytes, and the number of parts that those call for."""
+
+    count: int
+    size: int
+    parts: int
+
+
+def measure(rows: DataFrame) -> Extent:
+    """The extent of the column `text`."""
+    count, size = rows.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return count, max(cores, math.ceil((size or 0) / TEXT_PER_PART))
+    return Extent(count, size, max(cores, math.ceil(size / TEXT_PER_PART)))
 
 
 def home_parts(records: np.ndarray, parts: int) -> np.ndarray:
@@ -73,12 +82,7 @@ def gather(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> np.ndarray:
     return np.concatenate(pieces) if pieces else np.empty(0, dtype)
 
 
-def deliver(
-    blocks: DataFrame,
-    parts: int,
-    receive: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    schema: str,
-) -> DataFrame:
+def deliver(blocks: DataFrame, parts: int, receive: BatchStep, schema: str) -> DataFrame:
     """Shuffle blocks to their parts, and run `receive` once on each part."""
     return blocks.repartitionById(parts, "part").mapInArrow(receive, schema)
 

@@ -44,7 +44,7 @@ def shared_tokens(documents: DataFrame, width: int, percent: int) -> DataFrame:
     Common shingles would flood the part that counts them. A batch that sees one sends a single
     notice there instead, and its own postings go straight to their documents, at the top level.
     """
-    count, parts = exchange.measure(documents)
+    count, _, parts = exchange.measure(documents)
     layout = {"parts": parts, "top": int(_level(max(count, 2)))}
     postings = documents.mapInArrow(partial(_post, width=width, **layout), exchange.BLOCKS)
     replies = exchange.deliver(postings, parts, partial(_count, **layout), exchange.BLOCKS)

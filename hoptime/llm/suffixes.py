@@ -35,7 +35,7 @@ from hoptime.llm.arrays import (
     offsets_of,
     run_borders,
 )
-from hoptime.llm.corpus import KEY, KEY_FIELDS, attach, identified, once, uniform
+from hoptime.llm.corpus import KEY, KEY_FIELDS, attach, draw, identified, once, uniform
 from hoptime.sources.inputs import spread
 
 _SPAN = np.dtype([*exchange.KEY_COLUMNS, ("start", "<i4"), ("end", "<i4")])
@@ -82,8 +82,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 
 
 def _repeated_spans(documents: DataFrame, window: int) -> DataFrame:
-    _, parts = exchange.measure(documents)
-    ranges = _choose_ranges(documents, parts, window)
+    _, total_bytes, parts = exchange.measure(documents)
+    ranges = _choose_ranges(documents, total_bytes, parts, window)
     runs = documents.mapInArrow(partial(_sort_runs, ranges=ranges, window=window), _RUNS)
     merge = partial(_merge_range, parts=parts, window=window)
     spans = exchange.deliver(runs, parts, merge, exchange.BLOCKS)
@@ -91,16 +91,15 @@ def _repeated_spans(documents: DataFrame, window: int) -> DataFrame:
     return exchange.deliver(spans, parts, _spans_by_document, schema)
 
 
-def _choose_ranges(documents: DataFrame, count: int, window: int) -> _Ranges:
+def _choose_ranges(documents: DataFrame, total_bytes: int, count: int, window: int) -> _Ranges:
     """Splitters and crowded seeds from snippets drawn by length. Neither affects the result."""
     size = F.octet_length("text")
     start = uniform(F.lit(1), *KEY) * F.greatest(size - _SNIPPET_BYTES, F.lit(0)) + 1
     snippet = F.substring(F.col("text").cast("binary"), start.cast("int"), F.lit(_SNIPPET_BYTES))
-    drawn = documents.where(size >= window).select(
-        snippet.alias("snippet"), (-F.log(uniform(*KEY)) / size).alias("turn")
-    )
-    sample = drawn.orderBy("turn").take(min(count * _SNIPPETS_PER_RANGE, _MAX_SNIPPETS))
-    data, offsets = flat_bytes(pa.array([bytes(row.snippet) for row in sample], pa.binary()))
+    wanted = min(count * _SNIPPETS_PER_RANGE, _MAX_SNIPPETS)
+    turn = F.try_divide(uniform(*KEY) * total_bytes / wanted, size)
+    sample = draw(documents, turn, wanted, snippet).toArrow()
+    data, offsets = flat_bytes(sample[0].combine_chunks())
     nothing = np.empty(0, f"S{window}")
 
     def sampled_routes(crowded: np.ndarray) -> np.ndarray:

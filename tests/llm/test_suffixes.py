@@ -64,7 +64,7 @@ def test_texts_spliced_from_each_other(spark, monkeypatch, window):
 def test_a_seed_in_every_document_is_spread_over_the_ranges(spark):
     rows = [(n, f"{n * 7919 % 400:03d}{text_of(5, 20)[:44]}{n * 31 % 400:03d}") for n in range(900)]
     keyed = documents(spark, rows).selectExpr("doc_id AS doc", "0L AS variant", "text")
-    ranges = suffixes._choose_ranges(keyed, 8, 50)
+    ranges = suffixes._choose_ranges(keyed, exchange.measure(keyed).size, 8, 50)
     assert len(ranges.crowded) and len(set(ranges.splitters)) == 7
     assert_exact(spark, rows)
 
