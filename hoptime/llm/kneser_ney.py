@@ -28,6 +28,9 @@ from hoptime.sources.folders import materialize
 ORDER = 8
 DISCOUNT = 0.75
 
+# Masks out the newest byte of a gram.
+CONTEXT = ~0xFF
+
 _CLASSES = ("ordinary", "toxic")
 _COUNTS = "ordinary bigint, toxic bigint"
 
@@ -49,13 +52,12 @@ def spelling_grams(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def gram_counts(labelled: DataFrame) -> DataFrame:
     """Each `gram` of the texts with its `ordinary` and `toxic` count, by their 0/1 `label`."""
-    _, parts = exchange.measure(labelled)
+    parts = exchange.measure(labelled).parts
     pairs = labelled.mapInArrow(partial(_word_pairs, parts=parts), exchange.BLOCKS)
     counted = exchange.deliver(pairs, parts, _count_contexts, f"word bigint, {_COUNTS}")
     sums = [F.sum(name).alias(name) for name in _CLASSES]
     counts = materialize(counted.groupBy("word").agg(*sums))
-    spellings = labelled.mapInArrow(_spellings, "word bigint, spelling binary").distinct()
-    words = counts.join(spellings, "word")
+    words = counts.join(_vocabulary(labelled), "word")
     return words.mapInArrow(_count_grams, f"gram bigint, {_COUNTS}").groupBy("gram").agg(*sums)
 
 
@@ -84,10 +86,24 @@ def log_ratios(counts: DataFrame, min_g: float, min_ratio: float) -> DataFrame:
     backoff = F.log1p(-F.sum("toxic").over(context)) - F.log1p(-F.sum("ordinary").over(context))
     weighed = chances.withColumn("backoff", backoff)
     events = weighed.select("gram", F.log(F.col("toxic") / F.col("ordinary")) - F.col("backoff"))
-    others = weighed.groupBy(F.col("gram").bitwiseAND(-256)).agg(F.first("backoff"))
+    others = weighed.groupBy(F.col("gram").bitwiseAND(CONTEXT)).agg(F.first("backoff"))
     return events.union(others).toDF("gram", "weight")
 
 
+def word_ratios(texts: DataFrame, weights: DataFrame) -> DataFrame:
+    """The summed `weight` of each distinct word of some texts, by its hash `word`, found by a join."""
+
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "spelling"):
+            grams, words = spelling_grams(batch["spelling"])
+            for values in (grams, grams & CONTEXT):
+                yield pa.record_batch({"word": batch["word"].take(words), "gram": values})
+
+    grams = _vocabulary(texts).mapInArrow(spell_out, "word bigint, gram bigint")
+    weighed = lookup(grams, weights, ["gram"], "inner")
+    return weighed.groupBy("word").agg(F.sum("weight").alias("weight"))
+
+
 def shared_probabilities(counts: DataFrame, wanted: DataFrame) -> DataFrame:
     """For each `wanted` gram, its `shared` probability by interpolated Kneser-Ney on both classes."""
     gram, order = F.col("gram"), F.col("order")
@@ -132,7 +148,7 @@ def _g_statistic() -> Column:
 
 
 def _word_pairs(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, size=4 << 20):
+    for batch in bounded(batches):
         words = plain_words(batch["text"])
         hashes, rows = words.spelling_hashes(), owners_of(np.diff(words.offsets))
         before = np.where(changes(rows), 0, np.roll(hashes[words.codes], 1)).astype(np.uint32)
@@ -155,8 +171,12 @@ def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.record_batch({"word": words.view(np.int64), "ordinary": ordinary, "toxic": toxic})
 
 
+def _vocabulary(texts: DataFrame) -> DataFrame:
+    return texts.mapInArrow(_spellings, "word bigint, spelling binary").distinct()
+
+
 def _spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, size=8 << 20):
+    for batch in bounded(batches, size=4 << 20):
         words = plain_words(batch["text"])
         hashes = words.spelling_hashes().view(np.int64)
         yield pa.record_batch({"word": hashes, "spelling": words.spellings})

@@ -1,14 +1,17 @@
 """Scoring toxicity by comparing a text's likelihood under a toxic and an ordinary language model.
 
-The models are counted on all labelled texts by `kneser_ney`. The difference of their
-log-likelihoods is a sum over a text's grams, so scoring moves no text: the weights go to the texts,
-in as many shards of bounded size as it takes.
+The models are counted on all labelled texts by `kneser_ney`. A text's *margin* is the mean over its
+words of the difference of their two log-likelihoods. As in Huber's robust likelihood-ratio test,
+each word's difference is censored: harmless words do not excuse an insult, and one word that
+ordinary text never had does not outweigh several others.
+
+Scoring moves no text. Weights go to the texts, in as many shards of bounded size as it takes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -20,21 +23,24 @@ from pyspark.sql import functions as F
 
 from hoptime.llm.arrays import bounded, owners_of
 from hoptime.llm.corpus import KEY, KEY_FIELDS, binary_labels, identified, once
-from hoptime.llm.kneser_ney import gram_counts, log_ratios, spelling_grams
+from hoptime.llm.kneser_ney import CONTEXT, gram_counts, log_ratios, spelling_grams, word_ratios
 from hoptime.llm.logistic import fit_logistic
-from hoptime.llm.words import plain_words
+from hoptime.llm.words import Words, plain_words
 from hoptime.operators.joins import lookup
 from hoptime.sources.folders import materialize
 from hoptime.sources.inputs import spread
 
 WEIGHTS_PER_SHARD = 1_000_000
 
+# One word counts for at least 0 and at most this many nats.
+_MOST_PER_WORD = 4.0
+
 # Texts are normalised as if they had this many neutral words more, so that one odd word in a very
 # short text does not decide.
 _NEUTRAL_WORDS = 30
 
-# For calibration, margins are clipped to this range and rounded to this many places.
-_MARGIN_RANGE, _MARGIN_PLACES = 5.0, 3
+# For calibration, margins are rounded to this many places, which leaves 4,001 values at most.
+_MARGIN_PLACES = 3
 
 
 @dataclass(frozen=True)
@@ -59,9 +65,8 @@ def fit_toxicity(
     counts = materialize(gram_counts(spread(labelled)))
     weights = materialize(log_ratios(counts, min_g, min_ratio))
 
-    margin = F.least(F.greatest("margin", F.lit(-_MARGIN_RANGE)), F.lit(_MARGIN_RANGE))
     scored = _margins(labelled, weights).join(labelled.select(*KEY, "label"), KEY)
-    histogram = scored.groupBy(F.round(margin, _MARGIN_PLACES), "label").count().collect()
+    histogram = scored.groupBy(F.round("margin", _MARGIN_PLACES), "label").count().collect()
     # One ordinary text without evidence is assumed, which decides only when there are no labels.
     margins, is_toxic, counts = np.array([(0, 0, 1), *sorted(histogram)], float).T
     (slope,), intercept = fit_logistic(margins[:, None], is_toxic, ridge=1e-4, counts=counts)
@@ -81,28 +86,46 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _margins(documents: DataFrame, weights: DataFrame) -> DataFrame:
-    """The length-normalised difference of the two log-likelihoods of each document."""
     texts = spread(documents.select(*KEY, F.make_valid_utf8("text").alias("text")))
-    shards, shares = max(math.ceil(weights.count() / WEIGHTS_PER_SHARD), 1), []
-    for shard in range(shards):
-        table = weights.where(F.pmod(F.xxhash64("gram"), F.lit(shards)) == shard).toArrow()
-        weigh = partial(_weigh, grams=table["gram"].to_numpy(), weights=table["weight"].to_numpy())
-        shares.append(materialize(texts.mapInArrow(weigh, f"{KEY_FIELDS}, margin double")))
+    shares = [
+        materialize(texts.mapInArrow(partial(_weigh, ratios=ratios), f"{KEY_FIELDS}, margin double"))
+        for ratios in _shards(texts, weights)
+    ]
     return reduce(DataFrame.union, shares).groupBy(*KEY).agg(F.sum("margin").alias("margin"))
 
 
-def _weigh(
-    batches: Iterator[pa.RecordBatch], grams: np.ndarray, weights: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    known, weights = pa.array(grams), np.append(weights, 0)
+def _shards(texts: DataFrame, weights: DataFrame) -> Iterator[Callable[[Words], np.ndarray]]:
+    """Functions that between them give each distinct word of a batch its log-likelihood ratio.
+
+    A model that fits one shard is sent as it is. A larger one is first joined to the vocabulary.
+    """
+    if weights.count() <= WEIGHTS_PER_SHARD:
+        yield partial(_by_gram, weights.toArrow())
+        return
+    by_word = materialize(word_ratios(texts, weights).where(F.col("weight") > 0))
+    shards = max(math.ceil(by_word.count() / WEIGHTS_PER_SHARD), 1)
+    for shard in range(shards):
+        yield partial(_by_word, by_word.where(F.pmod("word", F.lit(shards)) == shard).toArrow())
 
-    def weight_of(values: np.ndarray) -> np.ndarray:
-        return weights[pc.index_in(values, known).fill_null(len(known)).to_numpy()]
 
-    for batch in bounded(batches, size=4 << 20):
+def _by_gram(table: pa.Table, words: Words) -> np.ndarray:
+    grams, owners = spelling_grams(words.spellings)
+    return np.bincount(owners, _weights_of(grams, table) + _weights_of(grams & CONTEXT, table))
+
+
+def _by_word(table: pa.Table, words: Words) -> np.ndarray:
+    return _weights_of(words.spelling_hashes().view(np.int64), table)
+
+
+def _weights_of(keys: np.ndarray, table: pa.Table) -> np.ndarray:
+    return table["weight"].take(pc.index_in(keys, table[0])).fill_null(0).to_numpy()
+
+
+def _weigh(
+    batches: Iterator[pa.RecordBatch], ratios: Callable[[Words], np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    for batch in bounded(batches):
         words = plain_words(batch["text"])
-        found, spellings = spelling_grams(words.spellings)
-        by_word = np.bincount(spellings, weight_of(found) + weight_of(found & -256))
-        lengths = np.diff(words.offsets)
-        sums = np.bincount(owners_of(lengths), by_word[words.codes], len(batch))
+        censored, lengths = np.clip(ratios(words), 0, _MOST_PER_WORD), np.diff(words.offsets)
+        sums = np.bincount(owners_of(lengths), censored[words.codes], len(batch))
         yield batch.select(KEY).append_column("margin", pa.array(sums / (lengths + _NEUTRAL_WORDS)))
