@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from hoptime.llm.arrays import binary_array, bounded, flat_bytes, flat_list, list_array
 from hoptime.llm.components import connected_components, least_connected, relabel
+from hoptime.llm.corpus import draw, uniform
 from hoptime.llm.quantizer import SUBSPACE, Quantizer, fit_quantizer, unit_vectors
 from hoptime.operators.joins import lookup
 from hoptime.sources.folders import materialize
@@ -107,7 +108,8 @@ def _links(classes: DataFrame, search: VectorSearch) -> DataFrame:
         return classes.select("node", F.col("node").alias("root"), F.col("copies").alias("links"))
     lists = max(min(math.isqrt(largest["count"]), search.sample_size // _SAMPLE_PER_LIST), 1)
     wanted = min(max(lists * _SAMPLE_PER_LIST, _LEAST_SAMPLE), search.sample_size)
-    sample = classes.orderBy("fingerprint").limit(wanted).select("embedding").coalesce(1).toArrow()
+    turn = uniform("fingerprint") * classes.count() / (2 * wanted + _SAMPLE_PER_LIST)
+    sample = draw(classes, turn, wanted, "embedding").toArrow()
     points = unit_vectors(sample["embedding"], SUBSPACE * math.ceil(largest["width"] / SUBSPACE))
     quantizer = fit_quantizer(points, lists, search.cosine, search.recall)
 
@@ -138,7 +140,7 @@ def _indexed(classes: DataFrame, quantizer: Quantizer) -> DataFrame:
 def _tile_seats(indexed: DataFrame, chunk_size: int) -> DataFrame:
     """Seat each vector as a member of its list and as a query of every list that it probes."""
     lists = F.array_prepend("probes", F.col("probes")[0])
-    visits = indexed.select("*", F.posexplode(lists).alias("turn", "list"))
+    visits = indexed.select("node", "label", "width", F.posexplode(lists).alias("turn", "list"))
     visits = visits.withColumn("is_member", F.col("turn") == 0)
     is_member = F.col("is_member")
     layout = visits.groupBy(*_LIST).agg(
@@ -150,7 +152,9 @@ def _tile_seats(indexed: DataFrame, chunk_size: int) -> DataFrame:
         count = F.col(f"{side}_chunks")
         own, every = F.array(F.pmod(F.xxhash64("node"), count)), F.sequence(F.lit(0), count - 1)
         seats = seats.withColumn(f"{side}_chunk", F.explode(F.when(is_own, own).otherwise(every)))
-    return seats.drop("turn", "member_chunks", "query_chunks")
+    seat = F.struct("list", "is_member", "member_chunk", "query_chunk")
+    tickets = seats.groupBy("node").agg(F.collect_list(seat).alias("seats"))
+    return indexed.join(tickets, "node").select(*indexed.columns, F.inline("seats"))
 
 
 def _search_tile(tile: pa.Table, quantizer: Quantizer, cosine: float) -> pa.Table:
