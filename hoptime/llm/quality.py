@@ -19,7 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoptime.llm.arrays import bounded, flat_bytes, flat_list, list_array, owners_of, run_borders
-from hoptime.llm.corpus import KEY, KEY_FIELDS, binary_labels, identified, once, uniform, without
+from hoptime.llm.corpus import (
+    KEY,
+    KEY_FIELDS,
+    binary_labels,
+    draw,
+    identified,
+    once,
+    uniform,
+    without,
+)
 from hoptime.llm.logistic import fit_logistic
 from hoptime.llm.words import spaced_words
 from hoptime.operators.joins import lookup
@@ -93,7 +102,9 @@ def fit_classifier(
     """
     documents = once(identified(docs), "doc_id", "text")
     labelled = documents.select(*KEY, "doc_id").join(binary_labels(labels, "quality"), "doc_id")
-    drawn = materialize(labelled.orderBy(uniform(*KEY)).limit(sample_size).drop("doc_id"))
+    labelled = materialize(labelled)
+    turn = uniform(*KEY) * labelled.count() / sample_size
+    drawn = draw(labelled, turn, sample_size, *KEY, "label")
     sample = spread(documents).join(F.broadcast(drawn), KEY)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +198,7 @@ def _strength(groups: DataFrame) -> float:
 
     The groups' shares scatter by sampling alone, and beyond that by the intraclass correlation.
     """
-    n, parent_rate = F.col("n"), F.col("parent_good") / F.col("parent_n")
+    n, parent_rate = F.col("n"), F.try_divide("parent_good", "parent_n")
     noise = parent_rate * (1 - parent_rate) * (1 - n / F.col("parent_n"))
     scatter = n * (F.col("good") / n - parent_rate) ** 2
     correlation = groups.agg(F.try_divide(F.sum(scatter - noise), F.sum(noise * (n - 1)))).first()[0]
