@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoptime.sources.folders import materialize
+from hoptime.sources.inputs import spread
 
 KEY = ["doc", "variant"]
 KEY_FIELDS = "doc bigint, variant bigint"
@@ -61,6 +62,11 @@ def once(rows: DataFrame, *columns: str) -> DataFrame:
     return unique.unionByName(chosen.select(*KEY, "chosen.*"))
 
 
+def in_fixed_order(documents: DataFrame) -> DataFrame:
+    """Documents spread over the cores such that a task which is run again sees the same batches."""
+    return spread(documents).sortWithinPartitions(*KEY)
+
+
 def attach(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join per-document `findings` to `identified` rows, with one shuffle and no sort of the texts.
 

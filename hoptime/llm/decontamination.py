@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoptime.llm.arrays import bounded, list_array, offsets_of, ranges
+from hoptime.llm.arrays import bounded, list_array, ranges
 from hoptime.llm.corpus import KEY, KEY_FIELDS, identified, once, without
 from hoptime.llm.tiling import greedy_tiles
 from hoptime.llm.words import plain_words, window_hashes
@@ -97,7 +97,8 @@ def _leaks(rows: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     pairs = hits.join(_telling_seeds(seeds, hits, rule), "seed").select(*KEY, "item").distinct()
     each_seed = seeds.dropna().groupBy("item", "seed").agg(F.min("start").alias("start"))
     shared = pairs.join(each_seed, "item").join(hits, [*KEY, "seed"])
-    matches = shared.groupBy(*KEY, "item").agg(F.collect_list(F.array("place", "start")).alias("hits"))
+    places = F.collect_list(F.array("place", "start"))
+    matches = shared.groupBy(*KEY, "item").agg(places.alias("hits"))
     candidates = lookup(matches, items.drop("seeds"), ["item"], "inner")
     schema = f"""
         {KEY_FIELDS}, item_id bigint, coverage double,
@@ -131,7 +132,8 @@ def _items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     schema = "item_id bigint, words array<bigint>, seeds array<bigint>"
     items = given.distinct().mapInArrow(hash_items, schema)
     needed = F.expr(f"(size(words) * {rule.percent}L + 99) div 100")
-    return materialize(items.withColumns({"item": F.monotonically_increasing_id(), "needed": needed}))
+    numbered = items.withColumns({"item": F.monotonically_increasing_id(), "needed": needed})
+    return materialize(numbered)
 
 
 def _bloom_filter(seeds: DataFrame) -> np.ndarray:

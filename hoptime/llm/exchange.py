@@ -1,20 +1,27 @@
 """Shuffling hundreds of small records per document without paying for a Spark row each.
 
-A task groups its NumPy records by destination and sends one compressed block to each. Spark moves
-the blocks, and the receiving task unpacks them. The number of parts follows the amount of text,
-which bounds the memory of a receiver at any size of corpus.
+A task groups its NumPy records by the *part* that they are meant for, and sends each part one
+compressed block. Spark moves the blocks. The number of parts follows the amount of text, which
+bounds a receiver's memory at any size of corpus. With very many parts, blocks would shrink to
+single records, so they first go to a relay near their part, which gathers and deals them again.
+
+Where a record goes depends only on the record and on its task's number, so a task that is run again
+sends the same records to the same places.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,67 +31,112 @@ BLOCKS = "part int, block binary"
 KEY_COLUMNS = [("doc", "<i8"), ("variant", "<i8")]
 
 TEXT_PER_PART = 8 << 20
+MAX_FAN_OUT = 8192
+MAX_TASKS = 100_000
 
 
 class Extent(NamedTuple):
-    """How many texts there are, their bytes, and the number of parts that those call for."""
+    """How much text there is, and how its records are dealt out.
+
+    Attributes:
+        count: The number of texts.
+        size: Their bytes.
+        parts: The number of parts.
+        strides: For each hop, how near to its part it takes a record. The last is 1.
+    """
 
     count: int
     size: int
     parts: int
+    strides: list[int]
+
+    def sort_out(self, destinations: np.ndarray, hop: int) -> tuple[np.ndarray, ...]:
+        """The stops of this hop, the order that groups records by stop, and the groups' offsets."""
+        stops = destinations.astype(np.int64)
+        if (stride := self.strides[hop]) > 1:
+            stops -= stops % stride
+            stops += TaskContext.get().partitionId() % np.minimum(stride, self.parts - stops)
+        stops = stops.astype(np.min_scalar_type(self.parts))
+        order = np.argsort(stops, kind="stable")
+        borders = run_borders(stops[order])
+        return stops[order[borders[:-1]]].astype(np.int32), order, borders
+
+    def deliver(
+        self, blocks: DataFrame, relay: Callable, receive: BatchStep, schema: str
+    ) -> DataFrame:
+        """Move blocks to their parts, through `relay(batches, hop)`, and `receive` each part."""
+        for hop in range(1, len(self.strides)):
+            blocks = _by_part(blocks, self.parts, partial(relay, hop=hop), blocks.schema.toDDL())
+        return _by_part(blocks, self.parts, receive, schema)
 
 
 def measure(rows: DataFrame) -> Extent:
     """The extent of the column `text`."""
     count, size = rows.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return Extent(count, size, max(cores, math.ceil(size / TEXT_PER_PART)))
+    parts = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / TEXT_PER_PART))
+    hops = max(math.ceil(math.log(parts, MAX_FAN_OUT)), 1)
+    fan_out = math.ceil(parts ** (1 / hops))
+    return Extent(count, size, parts, [fan_out**left for left in reversed(range(hops))])
 
 
-def home_parts(records: np.ndarray, parts: int) -> np.ndarray:
-    """The part in which all records of a document meet."""
-    return scrambled(records["doc"] ^ records["variant"]) % parts
+@dataclass(frozen=True)
+class Channel:
+    """Carries records of one type. Those with the same `address`, a hash, meet in one part."""
 
+    extent: Extent
+    dtype: np.dtype
+    address: Callable[[np.ndarray], np.ndarray]
 
-def compressed(data: np.ndarray) -> bytes:
-    """The bytes of an array, compressed."""
-    return zstandard.compress(data.tobytes(), 1)
+    def deal(self, records: np.ndarray, hop: int = 0) -> pa.RecordBatch:
+        """The records as rows of `BLOCKS`."""
+        stops, order, borders = self.extent.sort_out(self.address(records) % self.extent.parts, hop)
+        return pa.record_batch({"part": stops, "block": packed(records.take(order), borders)})
 
+    def gather(self, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        """All records of the blocks that reached a part."""
+        pieces = [piece for batch in batches for piece in unpacked(batch["block"], self.dtype)]
+        return joined(pieces, self.dtype)
 
-def decompressed(block: bytes) -> np.ndarray:
-    """The bytes that went into `compressed`."""
-    return np.frombuffer(zstandard.decompress(block), np.uint8)
+    def deliver(self, blocks: DataFrame, receive: BatchStep, schema: str) -> DataFrame:
+        """Move what was dealt to its parts, and run `receive` once on each part."""
+
+        def relay(batches: Iterator[pa.RecordBatch], hop: int) -> Iterator[pa.RecordBatch]:
+            yield self.deal(self.gather(batches), hop)
+
+        return self.extent.deliver(blocks, relay, receive, schema)
 
 
-def packed(records: np.ndarray) -> bytes:
-    """Structured records as a block. Like bytes of all records lie together, to compress well."""
-    return compressed(records.view(np.uint8).reshape(-1, records.itemsize).T)
+def document_address(records: np.ndarray) -> np.ndarray:
+    """The address at which all records of a document meet."""
+    return scrambled(records["doc"] ^ records["variant"]) >> 1
 
 
-def unpacked(block: bytes, dtype: np.dtype) -> np.ndarray:
-    """The records of one block."""
-    return decompressed(block).reshape(dtype.itemsize, -1).T.ravel().view(dtype)
+def compressed(pieces: Iterable[np.ndarray]) -> pa.Array:
+    """The bytes of each array, compressed."""
+    compressor = zstandard.ZstdCompressor(level=1)
+    return pa.array([compressor.compress(piece.tobytes()) for piece in pieces], pa.binary())
 
 
-def deal(records: np.ndarray, destinations: np.ndarray) -> pa.RecordBatch:
-    """One row of `BLOCKS` per destination, holding its records in their present order."""
-    narrow = destinations.astype(np.min_scalar_type(destinations.max(initial=0)))
-    order = np.argsort(narrow, kind="stable")
-    borders = run_borders(narrow[order])
-    blocks = [packed(records.take(order[start:end])) for start, end in pairwise(borders)]
-    parts = narrow[order[borders[:-1]]].astype(np.int32)
-    return pa.record_batch({"part": parts, "block": pa.array(blocks, pa.binary())})
+def decompressed(blocks: pa.Array) -> list[np.ndarray]:
+    """The bytes that went into `compressed`."""
+    decompressor = zstandard.ZstdDecompressor()
+    return [np.frombuffer(decompressor.decompress(block), np.uint8) for block in blocks.to_pylist()]
+
+
+def packed(records: np.ndarray, borders: np.ndarray) -> pa.Array:
+    """Structured records cut into blocks. Like bytes of a block lie together, to compress well."""
+    rows = records.view(np.uint8).reshape(-1, records.itemsize)
+    return compressed(rows[start:end].T for start, end in pairwise(borders.tolist()))
 
 
-def gather(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> np.ndarray:
-    """All records of the blocks that reached a part."""
-    pieces = [unpacked(block, dtype) for batch in batches for block in batch["block"].to_pylist()]
-    return np.concatenate(pieces) if pieces else np.empty(0, dtype)
+def unpacked(blocks: pa.Array, dtype: np.dtype) -> list[np.ndarray]:
+    """For each block, a byte matrix with a row per record."""
+    return [data.reshape(dtype.itemsize, -1).T for data in decompressed(blocks)]
 
 
-def deliver(blocks: DataFrame, parts: int, receive: BatchStep, schema: str) -> DataFrame:
-    """Shuffle blocks to their parts, and run `receive` once on each part."""
-    return blocks.repartitionById(parts, "part").mapInArrow(receive, schema)
+def joined(pieces: list[np.ndarray], dtype: np.dtype) -> np.ndarray:
+    """The records of some `unpacked` blocks."""
+    return np.concatenate([np.empty((0, dtype.itemsize), np.uint8), *pieces]).ravel().view(dtype)
 
 
 def keyed_records(batch: pa.RecordBatch, rows: np.ndarray, dtype: np.dtype, **fields) -> np.ndarray:
@@ -95,7 +147,23 @@ def keyed_records(batch: pa.RecordBatch, rows: np.ndarray, dtype: np.dtype, **fi
 
 def records_of(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
     """Structured records from their columns. Fields that are not given are 0."""
-    records = np.zeros(len(fields["doc"]), dtype)
+    records = np.zeros(len(fields[dtype.names[0]]), dtype)
     for name, values in fields.items():
         records[name] = values
     return records
+
+
+def _by_part(blocks: DataFrame, parts: int, step: BatchStep, schema: str) -> DataFrame:
+    def each_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (
+            batch.slice(start, end - start)
+            for batch in batches
+            for start, end in pairwise(run_borders(batch["part"].to_numpy()))
+        )
+        for _, group in groupby(pieces, lambda piece: piece["part"][0].as_py()):
+            yield from step(group)
+
+    arrived = blocks.repartitionById(min(parts, MAX_TASKS), "part")
+    if parts > MAX_TASKS:
+        arrived = arrived.sortWithinPartitions("part")
+    return arrived.mapInArrow(each_part, schema)

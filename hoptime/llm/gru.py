@@ -69,8 +69,8 @@ def gradients(network: Network, symbols: np.ndarray, labels: np.ndarray) -> Netw
             network.recurrent[way], tapes[way], from_outputs[order]
         )
         for gate, unit in np.ndindex(3, by_step.shape[-1]):
-            amounts = by_step[gate, :, :, unit].ravel()
-            result.inputs[way, gate, :, unit] = np.bincount(symbols[order].ravel(), amounts, PAD + 1)
+            amounts = by_step[gate, order, :, unit].ravel()
+            result.inputs[way, gate, :, unit] = np.bincount(symbols.ravel(), amounts, PAD + 1)
     return result
 
 

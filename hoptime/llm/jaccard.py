@@ -100,9 +100,9 @@ def _link(rows: DataFrame, similarity: Similarity, count_links: bool) -> DataFra
     documents = spread(once(rows, "text"))
     documents = materialize(shared_tokens(documents, similarity.width, similarity.percent))
     keys = documents.select(*KEY, "n_shingles", "fingerprint")
+    candidates = keys.where(F.isnotnull("fingerprint"))
     classes = materialize(
-        keys.where(F.isnotnull("fingerprint"))
-        .groupBy("fingerprint")
+        candidates.groupBy("fingerprint")
         .agg(F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -116,11 +116,13 @@ def _link(rows: DataFrame, similarity: Similarity, count_links: bool) -> DataFra
     labelled = relabel(labelled, "component", connected_components(edges))
     firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
     results = lookup(labelled.drop("first"), firsts, ["component"])
-    if not count_links:
-        return lookup(keys, results.select("fingerprint", "first"), ["fingerprint"])
-    results = lookup(results, links.groupBy("node").agg(F.sum("links").alias("links")), ["node"])
-    n_links = F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("links", F.lit(0))
-    return lookup(keys, results, ["fingerprint"]).withColumn("n_links", n_links)
+    if count_links:
+        totals = links.groupBy("node").agg(F.sum("links").alias("links"))
+        n_links = F.col("copies") - 1 + F.zeroifnull("links")
+        results = lookup(results, totals, ["node"]).withColumn("n_links", n_links)
+    linkable = lookup(candidates, results, ["fingerprint"], spread_by=KEY)
+    alone = keys.where(F.isnull("fingerprint"))
+    return linkable.unionByName(alone, allowMissingColumns=True).fillna(0)
 
 
 def _prefix(similarity: Similarity, common: int) -> Column:
@@ -171,7 +173,7 @@ def _cells(sets: DataFrame, similarity: Similarity) -> DataFrame:
     lists = postings.groupBy("list").agg(
         F.min("node").alias("cell"), (F.bool_or("searches") & (F.count("*") > 1)).alias("joins")
     )
-    visits = lookup(postings, lists.where("joins"), ["list"], "inner")
+    visits = lookup(postings, lists.where("joins"), ["list"], "inner", spread_by=["node"])
     return materialize(visits.select("cell", "node", "weight").distinct())
 
 

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoptime.llm import exchange
 from hoptime.llm.arrays import bounded, changes, flat_bytes, owners_of, ranges, run_borders
+from hoptime.llm.exchange import BLOCKS, Channel, measure, records_of
 from hoptime.llm.words import plain_words
 from hoptime.operators.joins import lookup
 from hoptime.sources.folders import materialize
@@ -52,9 +52,9 @@ def spelling_grams(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def gram_counts(labelled: DataFrame) -> DataFrame:
     """Each `gram` of the texts with its `ordinary` and `toxic` count, by their 0/1 `label`."""
-    parts = exchange.measure(labelled).parts
-    pairs = labelled.mapInArrow(partial(_word_pairs, parts=parts), exchange.BLOCKS)
-    counted = exchange.deliver(pairs, parts, _count_contexts, f"word bigint, {_COUNTS}")
+    channel = Channel(measure(labelled), _WORD_PAIR, lambda at: at["word"] ^ at["context"] >> 1)
+    pairs = labelled.mapInArrow(partial(_word_pairs, channel), BLOCKS)
+    counted = channel.deliver(pairs, partial(_count_contexts, channel), f"word bigint, {_COUNTS}")
     sums = [F.sum(name).alias(name) for name in _CLASSES]
     counts = materialize(counted.groupBy("word").agg(*sums))
     words = counts.join(_vocabulary(labelled), "word")
@@ -64,8 +64,8 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
 def log_ratios(counts: DataFrame, min_g: float, min_ratio: float) -> DataFrame:
     """The log-probability under the toxic model less that under the ordinary one, as `weight`s.
 
-    The ratio for a byte is the weight of its `gram` plus that of the gram with its last byte zeroed,
-    which stands for all other bytes in that context. Grams without a row weigh nothing.
+    The ratio for a byte is the weight of its `gram` plus that of its context, which is the
+    gram with its last byte zeroed. Grams without a row weigh nothing.
 
     A class keeps a probability of its own only for grams that are at least `min_ratio` times as
     likely in toxic text, with a G statistic of at least `min_g`. For the rest, which is all that is
@@ -78,8 +78,9 @@ def log_ratios(counts: DataFrame, min_g: float, min_ratio: float) -> DataFrame:
     is_telling = (toxic >= min_ratio * ordinary) & (_g_statistic() >= min_g)
     telling = materialize(counts.withColumns(totals | kinds).where(is_telling))
 
+    shared = F.col("shared")
     own = {
-        name: _interpolated(*(F.col(name + end) for end in ("", "_total", "_kinds")), F.col("shared"))
+        name: _interpolated(F.col(name), F.col(f"{name}_total"), F.col(f"{name}_kinds"), shared)
         for name in _CLASSES
     }
     chances = telling.join(shared_probabilities(counts, telling), "gram").withColumns(own)
@@ -91,7 +92,7 @@ def log_ratios(counts: DataFrame, min_g: float, min_ratio: float) -> DataFrame:
 
 
 def word_ratios(texts: DataFrame, weights: DataFrame) -> DataFrame:
-    """The summed `weight` of each distinct word of some texts, by its hash `word`, found by a join."""
+    """The summed `weight` of each distinct word of some texts, by its hash `word`."""
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "spelling"):
@@ -105,11 +106,12 @@ def word_ratios(texts: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def shared_probabilities(counts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """For each `wanted` gram, its `shared` probability by interpolated Kneser-Ney on both classes."""
+    """For each `wanted` gram, its `shared` interpolated Kneser-Ney probability in all texts."""
     gram, order = F.col("gram"), F.col("order")
 
     def last_bytes(length: Column) -> Column:
-        return gram.bitwiseAND(F.call_function("shiftrightunsigned", F.expr("-1L"), 64 - 8 * length))
+        mask = F.call_function("shiftrightunsigned", F.expr("-1L"), 64 - 8 * length)
+        return gram.bitwiseAND(mask)
 
     def with_orders(rows: DataFrame, highest: int) -> DataFrame:
         return rows.select("gram", F.explode(F.sequence(F.lit(1), F.lit(highest))).alias("order"))
@@ -147,7 +149,7 @@ def _g_statistic() -> Column:
     return 2 * sum(terms)
 
 
-def _word_pairs(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+def _word_pairs(channel: Channel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches):
         words = plain_words(batch["text"])
         hashes, rows = words.spelling_hashes(), owners_of(np.diff(words.offsets))
@@ -155,13 +157,14 @@ def _word_pairs(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Re
         contexts = before << 1 | batch["label"].to_numpy()[rows]
         pairs = np.sort(words.codes.astype(np.int64) << 32 | contexts)
         pairs = pairs[changes(pairs)]
-        records = np.empty(len(pairs), _WORD_PAIR)
-        records["word"], records["context"] = hashes[pairs >> 32], pairs & 0xFFFFFFFF
-        yield exchange.deal(records, (records["word"] ^ records["context"] >> 1) % parts)
+        fields = {"word": hashes[pairs >> 32], "context": pairs & 0xFFFFFFFF}
+        yield channel.deal(records_of(_WORD_PAIR, **fields))
 
 
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    records = exchange.gather(batches, _WORD_PAIR)
+def _count_contexts(
+    channel: Channel, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    records = channel.gather(batches)
     words, ranks = np.unique(records["word"], return_inverse=True)
     pairs = np.sort(ranks << 32 | records["context"])
     pairs = pairs[changes(pairs)]

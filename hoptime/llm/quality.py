@@ -201,7 +201,8 @@ def _strength(groups: DataFrame) -> float:
     n, parent_rate = F.col("n"), F.try_divide("parent_good", "parent_n")
     noise = parent_rate * (1 - parent_rate) * (1 - n / F.col("parent_n"))
     scatter = n * (F.col("good") / n - parent_rate) ** 2
-    correlation = groups.agg(F.try_divide(F.sum(scatter - noise), F.sum(noise * (n - 1)))).first()[0]
+    excess = F.try_divide(F.sum(scatter - noise), F.sum(noise * (n - 1)))
+    (correlation,) = groups.agg(excess).first()
     strength = 1 / correlation - 1 if correlation and correlation > 0 else math.inf
     return float(np.clip(strength, *_STRENGTHS))
 

@@ -37,7 +37,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every document by its text and its source, and say whether to keep it."""
+    """Score every document by its text and its source, and say whether to keep it."""
     docs = read_table(spark, data_dir, "documents")
     return quality.assess(docs, quality.fit_classifier(docs, read_table(spark, data_dir, "labels")))
 

@@ -17,14 +17,22 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from hoptime.llm import exchange, words
 from hoptime.llm.arrays import bounded, changes, list_array, offsets_of, run_borders
-from hoptime.llm.corpus import KEY_FIELDS
+from hoptime.llm.corpus import KEY_FIELDS, in_fixed_order
+from hoptime.llm.exchange import (
+    BLOCKS,
+    KEY_COLUMNS,
+    Channel,
+    document_address,
+    keyed_records,
+    measure,
+)
+from hoptime.llm.words import shingles, spaced_words
 
 HASH_BITS = 56
 LEVELS_PER_DOUBLING = 2
 
-_POSTING = np.dtype([*exchange.KEY_COLUMNS, ("token", "<i8")])
+_POSTING = np.dtype([*KEY_COLUMNS, ("token", "<i8")])
 _HASH_MASK = (1 << HASH_BITS) - 1
 
 # Levels that no count reaches. One tells a shingle's part that the shingle is common, and the
@@ -44,12 +52,23 @@ def shared_tokens(documents: DataFrame, width: int, percent: int) -> DataFrame:
     Common shingles would flood the part that counts them. A batch that sees one sends a single
     notice there instead, and its own postings go straight to their documents, at the top level.
     """
-    count, _, parts = exchange.measure(documents)
-    layout = {"parts": parts, "top": int(_level(max(count, 2)))}
-    postings = documents.mapInArrow(partial(_post, width=width, **layout), exchange.BLOCKS)
-    replies = exchange.deliver(postings, parts, partial(_count, **layout), exchange.BLOCKS)
+    extent = measure(documents)
+    top = int(_level(max(extent.count, 2)))
+    out = Channel(extent, _POSTING, partial(_counter_address, top=top))
+    back = Channel(extent, _POSTING, document_address)
+    post = partial(_post, out=out, width=width, top=top)
+    postings = in_fixed_order(documents).mapInArrow(post, BLOCKS)
+    replies = out.deliver(postings, partial(_count, back=back, top=top), BLOCKS)
     schema = f"{KEY_FIELDS}, n_shingles bigint, tokens array<bigint>, fingerprint binary"
-    return exchange.deliver(replies, parts, partial(_assemble, percent=percent), schema)
+    return back.deliver(replies, partial(_assemble, back=back, percent=percent), schema)
+
+
+def _counter_address(postings: np.ndarray, top: int) -> np.ndarray:
+    """A shingle's hash. Postings that need no counting are spread by their documents instead."""
+    levels, addresses = postings["token"] >> HASH_BITS, postings["token"] & _HASH_MASK
+    settled = np.flatnonzero((levels == top) | (levels == _SIZE))
+    addresses[settled] = document_address(postings.take(settled))
+    return addresses
 
 
 def _level(documents: np.ndarray | int) -> np.ndarray:
@@ -57,10 +76,10 @@ def _level(documents: np.ndarray | int) -> np.ndarray:
 
 
 def _post(
-    batches: Iterator[pa.RecordBatch], width: int, parts: int, top: int
+    batches: Iterator[pa.RecordBatch], out: Channel, width: int, top: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches):
-        hashes, rows = words.shingles(words.spaced_words(batch["text"]), width)
+        hashes, rows = shingles(spaced_words(batch["text"]), width)
         distinct, ranks = np.unique(hashes.view(np.int64) & _HASH_MASK, return_inverse=True)
         pairs = np.sort(rows << 32 | ranks)
         pairs = pairs[changes(pairs)]
@@ -72,15 +91,11 @@ def _post(
         sizes = np.bincount(rows, minlength=len(batch)) | _SIZE << HASH_BITS
         senders = np.concatenate([rows, np.zeros(len(notices), int), np.arange(len(batch))])
         tokens = np.concatenate([tokens, notices, sizes])
-        postings = exchange.keyed_records(batch, senders, _POSTING, token=tokens)
-        levels, counters = tokens >> HASH_BITS, (tokens & _HASH_MASK) % parts
-        homeward = np.flatnonzero((levels == top) | (levels == _SIZE))
-        counters[homeward] = exchange.home_parts(postings.take(homeward), parts)
-        yield exchange.deal(postings, counters)
+        yield out.deal(keyed_records(batch, senders, _POSTING, token=tokens))
 
 
-def _count(batches: Iterator[pa.RecordBatch], parts: int, top: int) -> Iterator[pa.RecordBatch]:
-    postings = exchange.gather(batches, _POSTING)
+def _count(batches: Iterator[pa.RecordBatch], back: Channel, top: int) -> Iterator[pa.RecordBatch]:
+    postings = back.gather(batches)
     tokens = postings["token"]
     is_notice = tokens >> HASH_BITS == _NOTICE
     counted = np.flatnonzero(is_notice | (tokens <= _HASH_MASK))
@@ -89,12 +104,13 @@ def _count(batches: Iterator[pa.RecordBatch], parts: int, top: int) -> Iterator[
     levels = _level(documents)
     levels[ranks[is_notice[counted]]] = top
     tokens[counted] = hashes | levels[ranks] << HASH_BITS
-    shared = postings[(tokens > _HASH_MASK) & ~is_notice]
-    yield exchange.deal(shared, exchange.home_parts(shared, parts))
+    yield back.deal(postings[(tokens > _HASH_MASK) & ~is_notice])
 
 
-def _assemble(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    postings = exchange.gather(batches, _POSTING)
+def _assemble(
+    batches: Iterator[pa.RecordBatch], back: Channel, percent: int
+) -> Iterator[pa.RecordBatch]:
+    postings = back.gather(batches)
     postings = postings.take(np.lexsort((postings["variant"], postings["doc"])))
     borders = run_borders(postings["doc"], postings["variant"])
     tokens = postings["token"].copy()

@@ -54,11 +54,11 @@ def front_coded(strings: np.ndarray, lcps: np.ndarray, lengths: np.ndarray) -> n
 
 
 def front_decoded(
-    tails: np.ndarray, lcps: np.ndarray, lengths: np.ndarray, width: int
+    tails: np.ndarray | bytearray, lcps: np.ndarray, lengths: np.ndarray, width: int
 ) -> np.ndarray:
     """The strings that went into `front_coded`."""
     strings = np.zeros((len(lcps), width), np.uint8)
-    strings[span_mask(lcps, lengths, width)] = tails
+    strings[span_mask(lcps, lengths, width)] = np.frombuffer(tails, np.uint8)
     heirs = np.arange(len(lcps))
     for column in range(width):
         heirs = heirs[lcps[heirs] > column]

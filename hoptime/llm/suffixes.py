@@ -11,6 +11,7 @@ Bytes are compared, not hashes, so the result is exact.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -35,32 +36,54 @@ from hoptime.llm.arrays import (
     offsets_of,
     run_borders,
 )
-from hoptime.llm.corpus import KEY, KEY_FIELDS, attach, draw, identified, once, uniform
-from hoptime.sources.inputs import spread
+from hoptime.llm.corpus import (
+    KEY,
+    KEY_FIELDS,
+    attach,
+    draw,
+    identified,
+    in_fixed_order,
+    once,
+    uniform,
+)
 
 _SPAN = np.dtype([*exchange.KEY_COLUMNS, ("start", "<i4"), ("end", "<i4")])
 
 # `stretch` is how much further on the last of a chain of overlapping, equal anchors lies.
 _SUFFIX = np.dtype(
     [*exchange.KEY_COLUMNS, ("position", "<i4"), ("stretch", "<i4")]
-    + [("before", "u1"), ("after", "u1"), ("lcp", "u1")]
+    + [("before", "u1"), ("after", "u1"), ("is_dense", "?"), ("lcp", "u1")]
 )
 
-# A row without `text` holds finished spans instead of a run.
+# A row without `text` holds finished spans instead of a run, which ride along to their documents.
 _RUNS = f"{exchange.BLOCKS}, text binary"
 
 _SNIPPET_BYTES = 320
 _SNIPPETS_PER_RANGE = 64
-_MAX_SNIPPETS = 200_000
+_MAX_RANGES = 2048
 
 
 @dataclass(frozen=True)
 class _Ranges:
-    """How the suffix order is cut into `count` ranges."""
+    """How the suffix order is cut into ranges, and the way back for the `spans` found in them.
+
+    Where there are more parts than a bounded sample can tell apart, each range has several
+    `shards`, among which its seeds are dealt by hash.
+    """
 
-    count: int
+    window: int
     splitters: np.ndarray
+    shards: int
     crowded: np.ndarray
+    spans: exchange.Channel
+
+    def parts_of(self, anchors: Anchors) -> np.ndarray:
+        """The part in which each anchor meets those of all equal windows."""
+        routes = anchors.routes()
+        parts = np.searchsorted(self.splitters, routes, "right") * self.shards
+        if self.shards > 1:
+            parts += np.fromiter(map(zlib.crc32, routes.tolist()), np.int64) % self.shards
+        return parts
 
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -74,7 +97,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     if not SEED_BYTES < window < 256:
         raise ValueError(f"need {SEED_BYTES} < window < 256")
     rows = identified(docs)
-    spans = _repeated_spans(spread(once(rows, "text")), window)
+    spans = _repeated_spans(once(rows, "text"), window)
     marked = attach(rows, spans).select("doc_id", "text", "starts", "ends")
     schema = "doc_id bigint, n_bytes bigint, starts array<int>, ends array<int>, kept binary"
     readable = F.make_valid_utf8(F.col("kept").cast("string"))
@@ -82,22 +105,23 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 
 
 def _repeated_spans(documents: DataFrame, window: int) -> DataFrame:
-    _, total_bytes, parts = exchange.measure(documents)
-    ranges = _choose_ranges(documents, total_bytes, parts, window)
-    runs = documents.mapInArrow(partial(_sort_runs, ranges=ranges, window=window), _RUNS)
-    merge = partial(_merge_range, parts=parts, window=window)
-    spans = exchange.deliver(runs, parts, merge, exchange.BLOCKS)
+    extent = exchange.measure(documents)
+    ranges = _choose_ranges(documents, extent, window)
+    runs = in_fixed_order(documents).mapInArrow(partial(_sort_runs, ranges), _RUNS)
+    relay, search = partial(_relay_runs, ranges), partial(_search_range, ranges)
+    found = extent.deliver(runs, relay, search, exchange.BLOCKS)
     schema = f"{KEY_FIELDS}, starts array<int>, ends array<int>"
-    return exchange.deliver(spans, parts, _spans_by_document, schema)
+    return ranges.spans.deliver(found, partial(_spans_by_document, ranges.spans), schema)
 
 
-def _choose_ranges(documents: DataFrame, total_bytes: int, count: int, window: int) -> _Ranges:
+def _choose_ranges(documents: DataFrame, extent: exchange.Extent, window: int) -> _Ranges:
     """Splitters and crowded seeds from snippets drawn by length. Neither affects the result."""
-    size = F.octet_length("text")
+    shards = -(-extent.parts // _MAX_RANGES)
+    size, count = F.octet_length("text"), extent.parts // shards
     start = uniform(F.lit(1), *KEY) * F.greatest(size - _SNIPPET_BYTES, F.lit(0)) + 1
     snippet = F.substring(F.col("text").cast("binary"), start.cast("int"), F.lit(_SNIPPET_BYTES))
-    wanted = min(count * _SNIPPETS_PER_RANGE, _MAX_SNIPPETS)
-    turn = F.try_divide(uniform(*KEY) * total_bytes / wanted, size)
+    wanted = count * _SNIPPETS_PER_RANGE
+    turn = F.try_divide(uniform(*KEY) * extent.size / wanted, size)
     sample = draw(documents, turn, wanted, snippet).toArrow()
     data, offsets = flat_bytes(sample[0].combine_chunks())
     nothing = np.empty(0, f"S{window}")
@@ -110,22 +134,19 @@ def _choose_ranges(documents: DataFrame, total_bytes: int, count: int, window: i
         return np.sort(np.concatenate([nothing, *routes]))
 
     seeds, counts = np.unique(sampled_routes(nothing), return_counts=True)
-    crowded = seeds[counts > max(counts.sum() / count / 2, _SNIPPETS_PER_RANGE)]
+    crowded = seeds[counts > max(counts.sum() / extent.parts / 2, _SNIPPETS_PER_RANGE)]
     routes = sampled_routes(crowded)
     splitters = routes[np.arange(1, count) * len(routes) // count] if len(routes) else nothing
-    return _Ranges(count, splitters, crowded)
+    spans = exchange.Channel(extent, _SPAN, exchange.document_address)
+    return _Ranges(window, splitters, shards, crowded, spans)
 
 
-def _sort_runs(
-    batches: Iterator[pa.RecordBatch], ranges: _Ranges, window: int
-) -> Iterator[pa.RecordBatch]:
+def _sort_runs(ranges: _Ranges, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, size=4 << 20):
         data, offsets = flat_bytes(batch["text"])
-        for anchors in find_anchors(data, offsets, window, ranges.crowded):
-            anchors, records, repeats = _sort_and_combine(batch, offsets, anchors, window)
-            settled = exchange.deal(repeats, exchange.home_parts(repeats, ranges.count))
-            yield settled.append_column("text", pa.nulls(len(settled), pa.binary()))
-            yield _front_code(anchors, records, ranges.splitters)
+        for anchors in find_anchors(data, offsets, ranges.window, ranges.crowded):
+            anchors, records, repeats = _sort_and_combine(batch, offsets, anchors, ranges.window)
+            yield from _send(ranges, anchors, records, repeats, hop=0)
 
 
 def _sort_and_combine(
@@ -153,67 +174,98 @@ def _sort_and_combine(
         stretch=positions[chains[1:] - 1] - positions[heads],
         before=anchors.before[chosen],
         after=anchors.after[chosen],
+        is_dense=anchors.is_dense[chosen],
     )
-    repeats, sent = records[is_repeat[heads]], ~is_repeat[heads]
-    spans = _spans(repeats, window - repeats["after"], repeats["before"], window)
-    return anchors.take(chosen[sent]), records[sent], spans
-
-
-def _front_code(anchors: Anchors, records: np.ndarray, splitters: np.ndarray) -> pa.RecordBatch:
-    """One row of `_RUNS` per range: the records, and each prelude with its suffix's new bytes."""
-    destinations = np.searchsorted(splitters, anchors.routes(), "right")
-    order = np.argsort(destinations, kind="stable")
-    borders = run_borders(destinations[order])
-    blocks, texts = [], []
-    for start, end in pairwise(borders):
-        run, heads = anchors.take(order[start:end]), records.take(order[start:end])
-        heads["lcp"] = string_runs.neighbour_prefixes(run.suffixes)
-        tails = string_runs.front_coded(run.suffixes, heads["lcp"], run.after)
-        preludes = string_runs.front_coded(run.preludes, 0, run.before)
-        blocks.append(exchange.packed(heads))
-        # Read forwards again, the preludes compress like the text before them.
-        texts.append(exchange.compressed(np.concatenate([tails, preludes[::-1]])))
-    return pa.record_batch(
-        {
-            "part": destinations[order[borders[:-1]]].astype(np.int32),
-            "block": pa.array(blocks, pa.binary()),
-            "text": pa.array(texts, pa.binary()),
-        }
-    )
+    sent = ~is_repeat[heads]
+    return anchors.take(chosen[sent]), records[sent], _whole_spans(records[~sent], window)
 
 
-def _merge_range(
-    batches: Iterator[pa.RecordBatch], parts: int, window: int
+def _send(
+    ranges: _Ranges, anchors: Anchors, records: np.ndarray, spans: np.ndarray, hop: int
 ) -> Iterator[pa.RecordBatch]:
-    runs, tails, preludes = [], [], []
+    """Rows of `_RUNS`: the spans, and the sorted anchors as one front-coded run per receiver."""
+    settled = ranges.spans.deal(spans, hop)
+    yield settled.append_column("text", pa.nulls(len(settled), pa.binary()))
+
+    stops, order, borders = ranges.spans.extent.sort_out(ranges.parts_of(anchors), hop)
+    anchors, records = anchors.take(order), records.take(order)
+    lcps = string_runs.neighbour_prefixes(anchors.suffixes)
+    lcps[borders[:-1]] = 0
+    records["lcp"] = lcps
+
+    def by_run(strings: np.ndarray, skipped: np.ndarray | int, lengths: np.ndarray) -> list:
+        data = string_runs.front_coded(strings, skipped, lengths)
+        cuts = offsets_of(np.maximum(lengths - skipped, 0))[borders]
+        return [data[start:end] for start, end in pairwise(cuts.tolist())]
+
+    tails = by_run(anchors.suffixes, lcps, anchors.after)
+    preludes = by_run(anchors.preludes, 0, anchors.before)
+    # Read forwards again, the preludes compress like the text before them.
+    texts = exchange.compressed(np.append(a, b[::-1]) for a, b in zip(tails, preludes))
+    blocks = exchange.packed(records, borders)
+    yield pa.record_batch({"part": stops, "block": blocks, "text": texts})
+
+
+def _receive(
+    ranges: _Ranges, batches: Iterator[pa.RecordBatch]
+) -> tuple[Anchors, np.ndarray, np.ndarray]:
+    """The anchors and records of a part's runs, merged into one run, and the spans with them."""
+    runs, texts, settled = [], [], []
     for batch in batches:
-        yield batch.filter(batch["text"].is_null()).drop_columns("text")
-        for row in batch.drop_null().to_pylist():
-            run, text = exchange.unpacked(row["block"], _SUFFIX), exchange.decompressed(row["text"])
-            border = len(text) - run["before"].sum(dtype=np.int64)
-            runs.append(run)
-            tails.append(text[:border])
-            preludes.append(text[border:][::-1])
-    if not runs:
-        return
-    run_lengths = np.array([len(run) for run in runs])
-    records, tails, preludes = map(np.concatenate, (runs, tails, preludes))
-    suffixes = string_runs.front_decoded(tails, records["lcp"], records["after"], window)
+        settled.append(batch.filter(batch["text"].is_null()))
+        runs += exchange.unpacked(batch["block"].filter(batch["text"].is_valid()), _SUFFIX)
+        texts += exchange.decompressed(batch["text"].drop_null())
+    records, run_lengths = exchange.joined(runs, _SUFFIX), np.array(list(map(len, runs)), int)
+    suffixes, preludes = _decoded(records, run_lengths, texts, ranges.window)
     order, lcps = string_runs.merge_runs(suffixes, records["lcp"], run_lengths)
+    records = records.take(order)
+    records["lcp"] = lcps
+    sizes = (records[name].astype(np.int16) for name in ("before", "after"))
+    strings = suffixes.take(order, axis=0), preludes.take(order, axis=0)
+    anchors = Anchors(records["position"], *sizes, records["is_dense"], *strings)
+    return anchors, records, ranges.spans.gather(settled)
+
+
+def _decoded(
+    records: np.ndarray, run_lengths: np.ndarray, texts: list[np.ndarray], window: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes and preludes of consecutive runs. `texts` is emptied to free its memory."""
+    prelude_sizes = np.diff(offsets_of(records["before"])[offsets_of(run_lengths)])
+    tails, preludes = bytearray(), bytearray()
+    for text, size in zip(texts, prelude_sizes):
+        tails += text[: len(text) - size].tobytes()
+        preludes += text[len(text) - size :][::-1].tobytes()
+    texts.clear()
+    no_lcps = np.zeros(len(records), np.uint8)
+    return (
+        string_runs.front_decoded(tails, records["lcp"], records["after"], window),
+        string_runs.front_decoded(preludes, no_lcps, records["before"], window - SEED_BYTES),
+    )
+
 
+def _relay_runs(
+    ranges: _Ranges, batches: Iterator[pa.RecordBatch], hop: int
+) -> Iterator[pa.RecordBatch]:
+    """Merge runs on their way, and settle once more what their senders had in common."""
+    anchors, records, settled = _receive(ranges, batches)
+    _, classes = np.unique(anchors.contexts(), return_inverse=True)
+    least = np.full(len(records), np.iinfo(np.int64).max)
+    np.minimum.at(least, classes, records["doc"])
+    sent = records["doc"] == least[classes]
+    spans = np.concatenate([settled, _whole_spans(records[~sent], ranges.window)])
+    return _send(ranges, anchors.take(np.flatnonzero(sent)), records[sent], spans, hop)
+
+
+def _search_range(ranges: _Ranges, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    anchors, records, settled = _receive(ranges, batches)
     # Only a seed that documents of different ids share can begin a repeat.
-    docs, seeds = records["doc"][order], borders_of(lcps < SEED_BYTES)
+    docs, seeds = records["doc"], borders_of(records["lcp"] < SEED_BYTES)
     shared = group_minimum(docs, seeds) != ~group_minimum(~docs, seeds)
-    no_lcps = np.zeros(len(records), np.uint8)
-    preludes = string_runs.front_decoded(preludes, no_lcps, records["before"], window - SEED_BYTES)
-    order = order[shared]
-    spans = _repeated_windows(records.take(order), lcps[shared], preludes[order], window)
-    yield exchange.deal(spans, exchange.home_parts(spans, parts))
+    spans = _repeated_windows(records[shared], anchors.preludes[shared], ranges.window)
+    yield ranges.spans.deal(np.concatenate([settled, spans]))
 
 
-def _repeated_windows(
-    records: np.ndarray, lcps: np.ndarray, preludes: np.ndarray, window: int
-) -> np.ndarray:
+def _repeated_windows(records: np.ndarray, preludes: np.ndarray, window: int) -> np.ndarray:
     """The spans to remove, from records in suffix order.
 
     Windows that start `shift` bytes before their anchors are equal if the preludes agree on that
@@ -222,7 +274,7 @@ def _repeated_windows(
     backwards = np.argsort(string_runs.sortable(preludes))
     prelude_lcps = string_runs.neighbour_prefixes(preludes[backwards])
     prelude_ranks = np.argsort(backwards)
-    docs, before, after = (records[name].copy() for name in ("doc", "before", "after"))
+    docs, before, after, lcps = (records[name].copy() for name in ("doc", "before", "after", "lcp"))
     least, greatest = np.full(len(records), window), np.full(len(records), -1)
     for shift in range(window - SEED_BYTES + 1):
         rows = np.flatnonzero((before >= shift) & (after >= window - shift))
@@ -244,6 +296,10 @@ def _spans(records: np.ndarray, least: np.ndarray, greatest: np.ndarray, window:
     return _united(exchange.records_of(_SPAN, **keys, start=starts, end=ends))
 
 
+def _whole_spans(records: np.ndarray, window: int) -> np.ndarray:
+    return _spans(records, window - records["after"], records["before"], window)
+
+
 def _united(spans: np.ndarray) -> np.ndarray:
     """Spans in order, with those of a document that overlap or touch made one."""
     spans = spans.take(np.lexsort((spans["start"], spans["variant"], spans["doc"])))
@@ -255,8 +311,10 @@ def _united(spans: np.ndarray) -> np.ndarray:
     return united
 
 
-def _spans_by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    spans = _united(exchange.gather(batches, _SPAN))
+def _spans_by_document(
+    channel: exchange.Channel, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    spans = _united(channel.gather(batches))
     borders = run_borders(spans["doc"], spans["variant"])
     keys = {name: spans[name][borders[:-1]] for name in KEY}
     starts, ends = (list_array(spans[name].copy(), borders) for name in ("start", "end"))

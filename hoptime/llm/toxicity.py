@@ -87,10 +87,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _margins(documents: DataFrame, weights: DataFrame) -> DataFrame:
     texts = spread(documents.select(*KEY, F.make_valid_utf8("text").alias("text")))
-    shares = [
-        materialize(texts.mapInArrow(partial(_weigh, ratios=ratios), f"{KEY_FIELDS}, margin double"))
-        for ratios in _shards(texts, weights)
-    ]
+    steps = (partial(_weigh, ratios=ratios) for ratios in _shards(texts, weights))
+    shares = [materialize(texts.mapInArrow(step, f"{KEY_FIELDS}, margin double")) for step in steps]
     return reduce(DataFrame.union, shares).groupBy(*KEY).agg(F.sum("margin").alias("margin"))
 
 

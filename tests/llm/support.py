@@ -27,7 +27,7 @@ ODD_TEXTS = [
     "x",
     "12 34 !!",
     "\x00\x00 nul \x00",
-    "École ÉCOLE école  wide　space \u0085",
+    "École ÉCOLE école  wide\u3000space \u0085",
     "日本語のテキスト 🙂🙂 he'll   go\n\n \n",
     "a" * 3000,
 ]

@@ -24,14 +24,14 @@ def tokenizer():
 def expected_ids():
     lines = Path(os.environ["TOKENIZER_DIR"], bpe.DEFAULT_RANKS).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: encoding.encode_ordinary(text or "")
+    other = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: other.encode_ordinary(text or "")
 
 
 def awkward_texts():
     """Random mixtures of everything at which the split pattern changes its mind."""
-    pieces = [*" \n\t\r\x1c\x85\xa0    　​", "  ", " \n "]
-    pieces += [*"'sStdm1٣½.!@[`{éЖ語🙂́\x7f", "'ll", "re", "ve", "the", "<|endoftext|>"]
+    pieces = [*" \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000\u200b", "  ", " \n "]
+    pieces += [*"'sStdm1٣½.!@[`{éЖ語🙂\u0301\x7f", "'ll", "re", "ve", "the", "<|endoftext|>"]
     chance = random.Random(0)
     return ["".join(chance.choices(pieces, k=chance.randrange(40))) for _ in range(3000)]
 
@@ -62,7 +62,7 @@ def test_split_characters_and_unknown_ids(spark, tokenizer, expected_ids):
     assert len(ids) > 1
     rows = [(1, ids), (2, ids[:1]), (3, [None, -1, 10**6]), (4, None)]
     decoded = bpe.decode(table(spark, "doc_id bigint, ids array<int>", rows), tokenizer)
-    assert bag(decoded, "doc_id", "text") == [(1, "𓀀"), (2, "�"), (3, "�" * 3), (4, "")]
+    assert bag(decoded, "doc_id", "text") == [(1, "𓀀"), (2, "\ufffd"), (3, "\ufffd" * 3), (4, "")]
     assert "𓀀".encode().startswith(bag(decoded.where("doc_id = 2"), "bytes")[0][0])
 
 

@@ -59,8 +59,8 @@ def test_the_seed_join_misses_no_pair(spark, monkeypatch, slots):
             covered, size = sum(length for _, _, length in tiles), len(words_of(item))
             if tiles and 100 * covered >= rule.percent * size:
                 expected.append((doc_id, item_id, covered / size))
-    docs, benchmark = documents(spark, [*enumerate(texts)]), table(spark, BENCHMARK, [*enumerate(items)])
-    found = decontamination.find_leaks(docs, benchmark, rule)
+    benchmark = table(spark, BENCHMARK, list(enumerate(items)))
+    found = decontamination.find_leaks(documents(spark, list(enumerate(texts))), benchmark, rule)
     assert 50 < len(expected) < 1000
     assert bag(found, "doc_id", "item_id", "coverage") == bag(expected)
 
@@ -90,7 +90,8 @@ def test_reordered_passages_are_caught_and_odd_rows_are_not(spark):
 
 def test_empty_tables(spark):
     row = (1, text_of(1, 9))
-    assert decontamination.flag_leaks(documents(spark, []), table(spark, BENCHMARK, [row])).isEmpty()
+    flagged = decontamination.flag_leaks(documents(spark, []), table(spark, BENCHMARK, [row]))
+    assert flagged.isEmpty()
     flagged = decontamination.flag_leaks(documents(spark, [row]), table(spark, BENCHMARK, []))
     assert bag(flagged) == [(1, False, 0, None, 0.0)]
 
@@ -100,4 +101,5 @@ def test_the_query_flags_the_given_documents_that_quote_an_item(spark, given_dat
     plain = {doc_id: " ".join(words_of(text)) for doc_id, text in given_rows(given_data)}
     expected = [(doc_id, any(item in text for item in items)) for doc_id, text in plain.items()]
     assert any(quotes for _, quotes in expected)
-    assert bag(queries.benchmark_leaks(spark, given_data), "doc_id", "contaminated") == bag(expected)
+    flagged = queries.benchmark_leaks(spark, given_data)
+    assert bag(flagged, "doc_id", "contaminated") == bag(expected)

@@ -25,7 +25,8 @@ def brute_force(rows):
 def neighbour(vector, cosine, chance):
     sideways = chance.normal(size=len(vector))
     sideways -= vector * (sideways @ vector) / (vector @ vector)
-    return vector + sideways * math.tan(math.acos(cosine)) * math.hypot(*vector) / math.hypot(*sideways)
+    sideways *= math.hypot(*vector) / math.hypot(*sideways)
+    return vector + sideways * math.tan(math.acos(cosine))
 
 
 def test_pairs_at_the_threshold_are_recalled_and_none_below_it(spark):
@@ -51,7 +52,8 @@ def test_crowds_chains_and_copies_are_counted_exactly(spark, chunk_size):
     rows = [(int(n), list(vector), 0) for n, vector in zip(chance.permutation(999), vectors)]
     rows.append((1000, list(centre), 1))
     search = VectorSearch(recall=1, sample_size=128, chunk_size=chunk_size)
-    assert bag(near_duplicate_vectors(table(spark, VECTORS, rows), search)) == bag(brute_force(rows))
+    found = near_duplicate_vectors(table(spark, VECTORS, rows), search)
+    assert bag(found) == bag(brute_force(rows))
 
 
 def test_odd_vectors_link_with_nothing(spark):

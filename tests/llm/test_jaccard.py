@@ -37,7 +37,7 @@ def brute_force(rows, percent=75, width=5):
 
 
 def families():
-    """Near copies of many sizes around the threshold, a chain, exact copies and a common passage."""
+    """Near copies of many sizes and similarities, a chain, exact copies and a common passage."""
     texts = []
     for size in (5, 8, 12, 30, 60, 150, 1400):
         words = prose(size, size)
@@ -66,6 +66,11 @@ def test_no_link_is_lost_or_invented(spark, similarity, count_links):
     assert bag(found) == bag([row[: 3 + count_links] for row in expected])
 
 
+def test_relayed_shingles_give_the_same_result(spark, many_parts):
+    found = jaccard.similar_documents(documents(spark, families()), count_links=True)
+    assert bag(found) == bag(brute_force(families()))
+
+
 def test_the_threshold_is_inclusive_and_one_of_each_group_stays(spark):
     words = prose(9, 8)
     rows = [(4, " ".join(words)), (2, "\t".join(words[:7])), (9, " ".join(words[:6]))]

@@ -60,7 +60,8 @@ def test_no_token_is_lost_and_only_long_documents_are_split(spark, tmp_path, lay
     sizes = [0, 1, 64, 65, 100, 128, 600_000, *chance.integers(1, 90, 200)]
     rows = [(n, chance.integers(0, layout.pad_id, size).tolist()) for n, size in enumerate(sizes)]
     rows += [(500, None), (None, [1, 2]), (501, [7]), (501, [7])]
-    stored = packing.write_packed(packing.pack(table(spark, ENCODED, rows), layout), f"{tmp_path}/a")
+    sequences = packing.pack(table(spark, ENCODED, rows), layout)
+    stored = packing.write_packed(sequences, f"{tmp_path}/packed")
     assert segments(stored, layout) == pieces(rows, layout.length)
 
 

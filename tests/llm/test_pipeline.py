@@ -18,7 +18,8 @@ import inspect, sys
 sys.path.insert(0, sys.argv[1])
 from hoptime.llm import queries
 from hoptime.session import build_session
-with build_session(config={"spark.master": "local[4]", "spark.sql.shuffle.partitions": "4"}) as spark:
+config = {"spark.master": "local[4]", "spark.sql.shuffle.partitions": "4"}
+with build_session(config=config) as spark:
     for _, job in inspect.getmembers(queries, inspect.isfunction):
         if job.__module__ == queries.__name__ and "data_dir" in inspect.signature(job).parameters:
             print(job.__name__, len(job(spark, sys.argv[2]).collect()))

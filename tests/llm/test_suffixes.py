@@ -47,16 +47,16 @@ def test_fifty_shared_bytes_go_and_forty_nine_stay(spark):
 
 def test_odd_rows_and_periodic_texts(spark):
     periodic = ["a" * 49, "a" * 50, "b" + "a" * 500, "ab" * 200, "ba" * 30 + "c", "\0" * 80]
-    periodic += ["\0" * 60 + "x", "word " * 300, "xx word word word word word word word word word y"]
+    periodic += ["\0" * 60 + "x", "word " * 300, f"xx {'word ' * 9}y"]
     assert_exact(spark, odd_rows() + list(enumerate(periodic)))
 
 
 @pytest.mark.parametrize("window", [17, 50, 120])
-def test_texts_spliced_from_each_other(spark, monkeypatch, window):
-    monkeypatch.setattr(exchange, "TEXT_PER_PART", 10_000)
+def test_texts_spliced_from_each_other(spark, many_parts, monkeypatch, window):
+    monkeypatch.setattr(suffixes, "_MAX_RANGES", 9)
     chance = random.Random(window)
     stock = "".join(chance.choices("aé", k=20_000))
-    pieces = [stock[(at := chance.randrange(20_000)) : at + chance.randrange(150)] for _ in range(900)]
+    pieces = [stock[at : at + chance.randrange(150)] for at in chance.choices(range(20_000), k=900)]
     texts = ["".join(pieces[start : start + 3]) for start in range(0, 900, 3)]
     assert_exact(spark, list(zip(chance.sample(range(1000), 300), texts)), window)
 
@@ -64,7 +64,7 @@ def test_texts_spliced_from_each_other(spark, monkeypatch, window):
 def test_a_seed_in_every_document_is_spread_over_the_ranges(spark):
     rows = [(n, f"{n * 7919 % 400:03d}{text_of(5, 20)[:44]}{n * 31 % 400:03d}") for n in range(900)]
     keyed = documents(spark, rows).selectExpr("doc_id AS doc", "0L AS variant", "text")
-    ranges = suffixes._choose_ranges(keyed, exchange.measure(keyed).size, 8, 50)
+    ranges = suffixes._choose_ranges(keyed, exchange.measure(keyed)._replace(parts=8), 50)
     assert len(ranges.crowded) and len(set(ranges.splitters)) == 7
     assert_exact(spark, rows)
 
@@ -83,7 +83,7 @@ def test_the_query_on_the_given_documents(spark, given_data):
 
 
 @settings(deadline=None, database=None, max_examples=60)
-@given(st.lists(st.integers(1, 400), min_size=1, max_size=12), st.integers(2, 9), st.integers(0, 99))
+@given(st.lists(st.integers(1, 400), min_size=1, max_size=12), st.integers(2, 9), st.integers(0))
 def test_front_coded_runs_merge_into_sorted_order_with_its_prefixes(run_lengths, fan_in, seed):
     chance = np.random.default_rng(seed)
     runs = [chance.integers(0, 3, (length, 6), np.uint8) for length in run_lengths]

@@ -86,7 +86,8 @@ def test_unseen_forms_odd_rows_and_sharded_weights(spark, monkeypatch):
 def test_without_labels_nothing_is_toxic_and_an_empty_table_is_empty(spark):
     for rows in ([], [(1, "some words")]):
         docs = documents(spark, rows)
-        scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, table(spark, LABELS, [])))
+        model = toxicity.fit_toxicity(docs, table(spark, LABELS, []))
+        scored = toxicity.score_toxicity(docs, model)
         assert [score < 0.01 for (score,) in bag(scored, "score")] == [True] * len(rows)
 
 
