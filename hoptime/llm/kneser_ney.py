@@ -31,6 +31,10 @@ DISCOUNT = 0.75
 # Masks out the newest byte of a gram.
 CONTEXT = ~0xFF
 
+# Deep in a toxic stem, ordinary text has too few words for a test. There, a gram that only toxic
+# text has is kept from this count on, which clears the harmless words that begin alike.
+_ENOUGH_IF_UNOPPOSED = 8
+
 _CLASSES = ("ordinary", "toxic")
 _COUNTS = "ordinary bigint, toxic bigint"
 
@@ -75,7 +79,8 @@ def log_ratios(counts: DataFrame, min_g: float, min_ratio: float) -> DataFrame:
     totals = {f"{name}_total": F.sum(name).over(context) for name in _CLASSES}
     kinds = {f"{name}_kinds": F.count_if(F.col(name) > 0).over(context) for name in _CLASSES}
     ordinary, toxic = (F.try_divide(name, f"{name}_total") for name in _CLASSES)
-    is_telling = (toxic >= min_ratio * ordinary) & (_g_statistic() >= min_g)
+    is_unopposed = (F.col("ordinary") == 0) & (F.col("toxic") >= _ENOUGH_IF_UNOPPOSED)
+    is_telling = (toxic >= min_ratio * ordinary) & (is_unopposed | (_g_statistic() >= min_g))
     telling = materialize(counts.withColumns(totals | kinds).where(is_telling))
 
     shared = F.col("shared")

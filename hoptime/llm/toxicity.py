@@ -39,16 +39,21 @@ _MOST_PER_WORD = 4.0
 # short text does not decide.
 _NEUTRAL_WORDS = 30
 
-# For calibration, margins are rounded to this many places, which leaves 4,001 values at most.
+# Calibration reads a histogram of margins rounded to this many places, by power of two of length.
 _MARGIN_PLACES = 3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A table of `gram` and `weight`, and the line that turns a text's margin into log-odds."""
+    """A table of `gram` and `weight`, and how a text's margin turns into log-odds.
+
+    A margin is surer the more words it is the mean of, so its `slope` grows by `length_slope` times
+    their square root.
+    """
 
     weights: DataFrame
     slope: float
+    length_slope: float
     intercept: float
 
 
@@ -66,11 +71,13 @@ def fit_toxicity(
     weights = materialize(log_ratios(counts, min_g, min_ratio))
 
     scored = _margins(labelled, weights).join(labelled.select(*KEY, "label"), KEY)
-    histogram = scored.groupBy(F.round("margin", _MARGIN_PLACES), "label").count().collect()
+    cell = F.round("margin", _MARGIN_PLACES), F.pow(2, F.round(F.log2("words"))), "label"
+    histogram = sorted(scored.groupBy(*cell).count().collect())
     # One ordinary text without evidence is assumed, which decides only when there are no labels.
-    margins, is_toxic, counts = np.array([(0, 0, 1), *sorted(histogram)], float).T
-    (slope,), intercept = fit_logistic(margins[:, None], is_toxic, ridge=1e-4, counts=counts)
-    return ToxicityModel(weights, float(slope), intercept)
+    margins, words, is_toxic, counts = np.array([(0, 1, 0, 1), *histogram], float).T
+    features = np.column_stack([margins, margins * np.sqrt(words)])
+    slopes, intercept = fit_logistic(features, is_toxic, ridge=1e-4, counts=counts)
+    return ToxicityModel(weights, *slopes.tolist(), intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -80,7 +87,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     text without evidence. See `corpus` for other odd rows.
     """
     rows = identified(docs)
-    score = 1 / (1 + F.exp(-model.intercept - model.slope * F.col("margin")))
+    slope = model.slope + model.length_slope * F.sqrt("words")
+    score = 1 / (1 + F.exp(-model.intercept - slope * F.col("margin")))
     margins = lookup(rows.select(*KEY, "doc_id"), _margins(once(rows, "text"), model.weights), KEY)
     return margins.select("doc_id", "margin", score.alias("score"))
 
@@ -88,8 +96,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _margins(documents: DataFrame, weights: DataFrame) -> DataFrame:
     texts = spread(documents.select(*KEY, F.make_valid_utf8("text").alias("text")))
     steps = (partial(_weigh, ratios=ratios) for ratios in _shards(texts, weights))
-    shares = [materialize(texts.mapInArrow(step, f"{KEY_FIELDS}, margin double")) for step in steps]
-    return reduce(DataFrame.union, shares).groupBy(*KEY).agg(F.sum("margin").alias("margin"))
+    schema = f"{KEY_FIELDS}, words bigint, margin double"
+    shares = reduce(DataFrame.union, (materialize(texts.mapInArrow(s, schema)) for s in steps))
+    return shares.groupBy(*KEY, "words").agg(F.sum("margin").alias("margin"))
 
 
 def _shards(texts: DataFrame, weights: DataFrame) -> Iterator[Callable[[Words], np.ndarray]]:
@@ -126,4 +135,6 @@ def _weigh(
         words = plain_words(batch["text"])
         censored, lengths = np.clip(ratios(words), 0, _MOST_PER_WORD), np.diff(words.offsets)
         sums = np.bincount(owners_of(lengths), censored[words.codes], len(batch))
-        yield batch.select(KEY).append_column("margin", pa.array(sums / (lengths + _NEUTRAL_WORDS)))
+        padded = lengths + _NEUTRAL_WORDS
+        keys = {name: batch[name] for name in KEY}
+        yield pa.record_batch({**keys, "words": padded, "margin": sums / padded})
