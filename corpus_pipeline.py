@@ -22,9 +22,13 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that ten or more documents share. Every row stays, with `n_chars` updated."""
+    """Cut the lines that ten or more documents share, and update `n_chars`.
+
+    A document goes only if it is then null, empty or all white space.
+    """
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return lines.drop_common_lines(docs).withColumn("n_chars", length)
+    cut = lines.drop_common_lines(docs).withColumn("n_chars", length)
+    return cut.where(F.col("text").rlike(r"\S"))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
