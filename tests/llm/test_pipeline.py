@@ -63,8 +63,8 @@ def test_every_stage_takes_odd_and_empty_tables(spark, folder, name, stage, rows
     if name == "quality":
         assert result.exceptAll(docs).isEmpty() and result.where("text IS NULL").isEmpty()
     else:
-        copies = 3 if rows and name == "near_duplicates" else 0
-        assert result.count() == len(rows) - copies
+        removed = {"line_dedup": 5, "near_duplicates": 3}.get(name, 0) if rows else 0
+        assert result.count() == len(rows) - removed
 
 
 def test_executors_need_not_have_the_library(given_data, tmp_path):
