@@ -150,31 +150,50 @@ def cheapest_boundary(sets: DataFrame, similarity: Similarity) -> int:
     return int(np.cumsum(extra).argmin()) + 1
 
 
-def _cells(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `cell`s that each `node` of this `weight` must visit, so that all linked sets meet."""
+def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `list` that a set stands on, named by a token or by a pair of them.
+
+    `searches` says whether the set looks for partners there. `reach` is its greatest possible
+    overlap with a set that shares nothing rarer.
+    """
     boundary = similarity.boundary or cheapest_boundary(sets, similarity)
     heavy = F.col("n_shingles") >= boundary
     # Light sets stand on the lists that heavy ones scan, if they are large enough to link with one.
     listed = 100 * F.col("n_shingles") >= similarity.percent * boundary
 
-    def entries(values: Column, searches: Column) -> Column:
-        return F.transform(values, lambda v: F.struct(v.alias("list"), searches.alias("searches")))
+    def entry(name: Column, searches: Column, skipped: Column) -> Column:
+        reach = F.size("tokens") - skipped
+        return F.struct(name.alias("list"), searches.alias("searches"), reach.alias("reach"))
 
     def pairs_ending(token: Column, place: Column) -> Column:
-        return F.transform(F.slice("tokens", 1, place), lambda rarer: F.xxhash64(rarer, token))
+        rarer = F.slice("tokens", 1, place)
+        return F.transform(rarer, lambda one: entry(F.xxhash64(one, token), F.lit(True), place - 1))
 
     pairs = F.flatten(F.transform(_prefix(similarity, 2), pairs_ending))
-    every_entry = F.concat(
-        F.when(~heavy, entries(pairs, F.lit(True))).otherwise(F.array()),
-        F.when(listed, entries(_prefix(similarity, 1), heavy)).otherwise(F.array()),
+    singles = F.transform(_prefix(similarity, 1), lambda token, place: entry(token, heavy, place))
+    entries = F.concat(
+        F.when(~heavy, pairs).otherwise(F.array()), F.when(listed, singles).otherwise(F.array())
     )
-    weight = F.ceil(F.size("tokens") / _TOKENS_PER_UNIT).alias("weight")
-    postings = materialize(sets.select("node", weight, F.inline(every_entry)))
+    return sets.select("node", "n_shingles", F.inline(entries))
+
+
+def _cells(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `cell`s that each `node` of this `weight` must visit, so that all linked sets meet.
+
+    A set stays away if its reach is too short even for the smallest set on the list. That spares a
+    group of near copies the members which have drifted too far to link.
+    """
+    postings, percent = materialize(_postings(sets, similarity)), similarity.percent
     lists = postings.groupBy("list").agg(
-        F.min("node").alias("cell"), (F.bool_or("searches") & (F.count("*") > 1)).alias("joins")
+        F.min("node").alias("cell"),
+        F.min("n_shingles").alias("smallest"),
+        (F.bool_or("searches") & (F.count("*") > 1)).alias("joins"),
     )
+    sizes = F.col("n_shingles") + F.col("smallest")
     visits = lookup(postings, lists.where("joins"), ["list"], "inner", spread_by=["node"])
-    return materialize(visits.select("cell", "node", "weight").distinct())
+    hopeful = visits.where(F.col("reach").cast("bigint") * (100 + percent) >= percent * sizes)
+    weight = F.ceil(F.col("n_shingles") / _TOKENS_PER_UNIT).alias("weight")
+    return materialize(hopeful.select("cell", "node", weight).distinct())
 
 
 def _verified_links(
