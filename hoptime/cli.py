@@ -9,10 +9,11 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, is_dataclass, replace
 from datetime import date, datetime, timezone
 from itertools import starmap
+from types import ModuleType
 from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,11 +46,11 @@ _JOB_MODULES = (
 )
 
 
-def named_jobs() -> dict[str, Callable[..., DataFrame]]:
+def named_jobs(modules: Iterable[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, by name."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -99,12 +100,12 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
     parser.set_defaults(command=command)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all commands."""
-    parser = argparse.ArgumentParser(prog="hoptime", description="Learn real bus travel times.")
+def build_parser(offered: Iterable[Callable] | None = None) -> argparse.ArgumentParser:
+    """The parser for the `offered` functions, by default the everyday steps and the named jobs."""
+    parser = argparse.ArgumentParser(prog="hoptime", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     everyday = service.collect, service.clean, service.answer, service.superseded
-    for command in (*everyday, *named_jobs().values()):
+    for command in offered or (*everyday, *named_jobs().values()):
         name, about = command.__name__, inspect.getdoc(command)
         summary = about.splitlines()[0]
         _add_options(commands.add_parser(name, help=summary, description=about), command)
@@ -128,9 +129,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Iterable[Callable] | None = None) -> None:
     """Parse the command line and run it in a session of its own."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(offered).parse_args(arguments)
     logging.basicConfig()
     logging.getLogger("hoptime").setLevel(logging.INFO)
     with build_session(f"hoptime {options.command.__name__}") as spark, scratch_scope():

@@ -23,7 +23,7 @@ RECOMMENDED = {
     # One micro-batch generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The deduplicating streams remember every key, which must not be bounded by the heap.
+    # The stream of answers remembers every request, which must not be bounded by the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -128,9 +128,13 @@ class DailyLog(_Table):
     No step lists more than the days that it needs. Any Parquet reader can read its folder.
     """
 
+    def has_load(self, load: str) -> bool:
+        """Whether a load of this name is among the latest, as one repeated after a failure is."""
+        return bool(self._recent(load))
+
     def append(self, rows: DataFrame, load: str) -> None:
-        """Add `rows`, unless this load is among the latest, as one repeated after a failure is."""
-        if not self._recent(load):
+        """Add `rows`, unless the log has this load."""
+        if not self.has_load(load):
             day = max([f"{_DAY}{_today()}", *self.folder.names(_DAY)])
             draft = self.draft(rows)
             self.folder.create(day)

@@ -16,7 +16,7 @@ from hoptime.operators.tracking import ARRIVAL_ORDER
 from hoptime.schemas import OBSERVATION_KEY_FIELDS, OBSERVATIONS
 from hoptime.settings import StreamSettings
 from hoptime.sources.folders import cached
-from hoptime.sources.tables import AppendTable, MergeTable, PeriodLog
+from hoptime.sources.tables import DailyLog, MergeTable, PeriodLog
 from hoptime.streaming.runner import PERIOD, StreamJob, load_name
 
 SIGHTINGS = """
@@ -46,7 +46,7 @@ class FirstReports(StreamJob):
         self, spark: SparkSession, out_dir: str, pacing: StreamSettings = StreamSettings()
     ) -> None:
         super().__init__(spark, out_dir, pacing)
-        self.table = AppendTable(spark, f"{out_dir}/first_reports", OBSERVATIONS)
+        self.table = DailyLog(spark, f"{out_dir}/first_reports", OBSERVATIONS)
         self._seen = self._seen_log("seen_reports", _REPORT_KEY_FIELDS)
 
     def start(self, observations: DataFrame) -> StreamingQuery:

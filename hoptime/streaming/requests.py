@@ -15,7 +15,7 @@ from hoptime.operators.sequences import SLICE, with_min_from_here
 from hoptime.schemas import PAIR, SECONDS
 from hoptime.session import side_by_side
 from hoptime.settings import CleaningSettings, StreamSettings
-from hoptime.sources.tables import AppendTable, MergeTable, PeriodLog, SnapshotTable
+from hoptime.sources.tables import DailyLog, MergeTable, PeriodLog, SnapshotTable
 from hoptime.streaming.firsts import first_arrivals
 from hoptime.streaming.runner import PERIOD, StreamJob, load_name
 
@@ -45,7 +45,7 @@ class Predictor(StreamJob):
         super().__init__(spark, out_dir, pacing)
         self.settings = settings
         self.book = SnapshotTable(spark, f"{out_dir}/answer_book", prediction.ANSWER_BOOK)
-        self.answers = AppendTable(spark, f"{out_dir}/live_answers", prediction.ANSWERS)
+        self.answers = DailyLog(spark, f"{out_dir}/live_answers", prediction.ANSWERS)
 
     def learn(self, raw: DataFrame) -> None:
         """Store the statistics of a history. A running stream uses them from its next batch on."""

@@ -22,7 +22,7 @@ from hoptime.sources.folders import Folder
 from hoptime.sources.inbox import Inbox
 from hoptime.sources.inputs import read_input
 from hoptime.sources.ledgers import SeenLog
-from hoptime.sources.tables import AppendTable
+from hoptime.sources.tables import DailyLog
 
 log = logging.getLogger(__name__)
 
@@ -146,7 +146,7 @@ class StreamJob(ABC):
     def _append_updates(
         self,
         stream: DataFrame,
-        table: AppendTable,
+        table: DailyLog,
         finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     ) -> StreamingQuery:
         """Append the updates of a stateful stream to a table, each batch once."""

@@ -24,7 +24,7 @@ from hoptime.schemas import (
 )
 from hoptime.session import side_by_side
 from hoptime.settings import CleaningSettings, StreamSettings, TrackerSettings
-from hoptime.sources.tables import AppendTable, MergeTable, SnapshotTable
+from hoptime.sources.tables import DailyLog, MergeTable, SnapshotTable
 from hoptime.streaming.runner import PERIOD, StreamJob, load_name
 from hoptime.warehouse.fleet import Fleet
 
@@ -54,7 +54,7 @@ class SegmentDetector(StreamJob):
     ) -> None:
         super().__init__(spark, out_dir, pacing)
         self.fleet = Fleet(spark, out_dir, ARRIVAL_ORDER, settings)
-        self.segments = AppendTable(spark, f"{out_dir}/segments", OBSERVED_SEGMENTS)
+        self.segments = DailyLog(spark, f"{out_dir}/segments", OBSERVED_SEGMENTS)
         self._seen = self._seen_log("tracked_observations", OBSERVATION_KEY_FIELDS)
 
     def start(self, observations: DataFrame) -> StreamingQuery:
