@@ -21,8 +21,9 @@ from hoptime.llm.corpus import read_table
 from hoptime.sources.folders import work_folder
 
 
-def token_digests(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
-    """Encode and decode each text, and report the token count and digests of ids and bytes."""
+def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Tokenize every document and decode it again, with digests that prove both directions."""
+    docs = read_table(spark, data_dir, "documents")
     return bpe.round_trip(docs, bpe.load_tokenizer(ranks_path)).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
@@ -31,11 +32,6 @@ def token_digests(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     )
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokenize every document and decode it again, with digests that prove both directions."""
-    return token_digests(read_table(spark, data_dir, "documents"))
-
-
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by its text and its source, and say whether to keep it."""
     docs = read_table(spark, data_dir, "documents")

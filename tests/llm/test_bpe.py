@@ -66,8 +66,8 @@ def test_split_characters_and_unknown_ids(spark, tokenizer, expected_ids):
     assert "𓀀".encode().startswith(bag(decoded.where("doc_id = 2"), "bytes")[0][0])
 
 
-def test_an_empty_table(spark):
-    assert queries.token_digests(documents(spark, [])).isEmpty()
+def test_an_empty_table(spark, tokenizer):
+    assert bpe.round_trip(documents(spark, []), tokenizer).isEmpty()
 
 
 def test_the_query_on_the_given_documents(spark, given_data, expected_ids):

@@ -14,15 +14,15 @@ from tests.llm.support import bag, documents, edited, odd_rows, prose, table, te
 
 # Runs every job in a process whose executors cannot import the library.
 WITHOUT_INSTALLING = """
-import inspect, sys
+import sys
 sys.path.insert(0, sys.argv[1])
+from hoptime.cli import named_jobs
 from hoptime.llm import queries
 from hoptime.session import build_session
 config = {"spark.master": "local[4]", "spark.sql.shuffle.partitions": "4"}
 with build_session(config=config) as spark:
-    for _, job in inspect.getmembers(queries, inspect.isfunction):
-        if job.__module__ == queries.__name__ and "data_dir" in inspect.signature(job).parameters:
-            print(job.__name__, len(job(spark, sys.argv[2]).collect()))
+    for name, job in named_jobs([queries]).items():
+        print(name, len(job(spark, sys.argv[2]).collect()))
 """
 
 
