@@ -21,6 +21,7 @@ KEY = ["doc", "variant"]
 KEY_FIELDS = "doc bigint, variant bigint"
 
 _GREATEST_ID = 2**63 - 1
+_SMALLEST_CHUNK = 64
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,6 +82,12 @@ def without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     return attach(rows, unwanted.select(*KEY), "left_anti")
 
 
+def even_chunk(spark: SparkSession, rows: int, largest: int) -> int:
+    """How many of all these `rows` form one side of a tile, so that none exceeds a task's share."""
+    share = rows // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(share // 2, _SMALLEST_CHUNK), largest)
+
+
 def uniform(*columns: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random but depends on the columns alone."""
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / float(2**52)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hoptime.llm.arrays import binary_array, bounded, flat_bytes, flat_list, list_array
 from hoptime.llm.components import connected_components, least_connected, relabel
-from hoptime.llm.corpus import draw, uniform
+from hoptime.llm.corpus import draw, even_chunk, uniform
 from hoptime.llm.quantizer import SUBSPACE, Quantizer, fit_quantizer, unit_vectors
 from hoptime.operators.joins import lookup
 from hoptime.sources.folders import materialize
@@ -44,7 +44,7 @@ class VectorSearch:
         cosine: Vectors link from this cosine on, and never below it.
         recall: Probe enough lists to find this share of trial pairs exactly at the threshold.
         sample_size: The most vectors that the index is fitted on. It allows one list per 32.
-        chunk_size: About how many vectors form one side of a tile. It changes no result.
+        chunk_size: About the most vectors on one side of a tile. It changes no result.
     """
 
     cosine: float = 0.93
@@ -108,13 +108,15 @@ def _links(classes: DataFrame, search: VectorSearch) -> DataFrame:
         return classes.select("node", F.col("node").alias("root"), F.col("copies").alias("links"))
     lists = max(min(math.isqrt(largest["count"]), search.sample_size // _SAMPLE_PER_LIST), 1)
     wanted = min(max(lists * _SAMPLE_PER_LIST, _LEAST_SAMPLE), search.sample_size)
-    turn = uniform("fingerprint") * classes.count() / (2 * wanted + _SAMPLE_PER_LIST)
+    count = classes.count()
+    turn = uniform("fingerprint") * count / (2 * wanted + _SAMPLE_PER_LIST)
     sample = draw(classes, turn, wanted, "embedding").toArrow()
     points = unit_vectors(sample["embedding"], SUBSPACE * math.ceil(largest["width"] / SUBSPACE))
     quantizer = fit_quantizer(points, lists, search.cosine, search.recall)
 
     indexed = materialize(_indexed(classes.drop("fingerprint", "least_id"), quantizer))
-    tiles = _tile_seats(indexed, search.chunk_size).groupBy(*_LIST, "member_chunk", "query_chunk")
+    chunk_size = even_chunk(classes.sparkSession, count * quantizer.probes, search.chunk_size)
+    tiles = _tile_seats(indexed, chunk_size).groupBy(*_LIST, "member_chunk", "query_chunk")
     return tiles.applyInArrow(lambda tile: _search_tile(tile, quantizer, search.cosine), _LINKS)
 
 
