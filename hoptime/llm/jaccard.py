@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from hoptime.llm.arrays import flat_list, owners_of
 from hoptime.llm.components import connected_components, least_connected, relabel
-from hoptime.llm.corpus import KEY, identified, once, without
+from hoptime.llm.corpus import KEY, even_chunk, identified, once, without
 from hoptime.llm.shingle_sets import HASH_BITS, LEVELS_PER_DOUBLING, shared_tokens
 from hoptime.operators.joins import lookup
 from hoptime.sources.folders import materialize
@@ -46,7 +46,7 @@ class Similarity:
         percent: They link if 100 * intersection >= percent * union.
         width: Words per shingle. Words lie between ASCII white space, and A-Z is lower-cased.
         boundary: Sets of at least this size are heavy; None chooses by cost. It changes no result.
-        chunk_units: About how many ordinary sets form one side of a tile. It changes no result.
+        chunk_units: About the most ordinary sets on one side of a tile. It changes no result.
     """
 
     percent: int = 75
@@ -205,6 +205,7 @@ def _verified_links(
     nearly all of a group of near copies. The members of its largest component are then *settled*:
     they need no comparing with each other, only with the rest.
     """
+    units = even_chunk(cells.sparkSession, cells.count(), similarity.chunk_units)
 
     def verified(seats: DataFrame) -> DataFrame:
         columns = "cell", "tile", "side"
@@ -220,7 +221,7 @@ def _verified_links(
         )
 
     def chunks(members: Column) -> Column:
-        return F.ceil(F.sum(F.when(members, F.col("weight")).otherwise(0)) / similarity.chunk_units)
+        return F.ceil(F.sum(F.when(members, F.col("weight")).otherwise(0)) / units)
 
     crowded = cells.groupBy("cell").agg(chunks(F.lit(True)).alias("chunks")).where("chunks > 2")
     probed, members = None, cells.withColumn("settled", F.lit(False))
