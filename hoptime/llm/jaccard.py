@@ -207,7 +207,7 @@ def _verified_links(
     """
     units = even_chunk(cells.sparkSession, cells.count(), similarity.chunk_units)
 
-    def verified(seats: DataFrame) -> DataFrame:
+    def verified(sets: DataFrame, seats: DataFrame) -> DataFrame:
         columns = "cell", "tile", "side"
         tickets = seats.groupBy("node").agg(F.collect_set(F.struct(*columns)).alias("seats"))
         earlier = F.filter("seats.cell", lambda cell: (cell < F.col("cell")) & F.lit(count_links))
@@ -229,13 +229,14 @@ def _verified_links(
         crowd = lookup(cells, crowded, ["cell"], "inner")
         picks = (F.pmod(F.xxhash64("cell", "node", F.lit(draw)), "chunks") for draw in range(2))
         seats = crowd.select("cell", "node", F.explode(F.array(*picks)).alias("tile"))
-        probed = verified(seats.withColumn("side", F.lit(0)))
+        crowd_sets = sets.join(materialize(crowd.select("node").distinct()), "node", "left_semi")
+        probed = verified(crowd_sets, seats.withColumn("side", F.lit(0)))
         members = _mark_settled(cells, crowded, probed)
 
     layout = members.groupBy("cell").agg(
         chunks(~F.col("settled")).alias("open"), chunks(F.col("settled")).alias("closed")
     )
-    links = verified(_tile_seats(lookup(members, layout, ["cell"]).where("open > 0")))
+    links = verified(sets, _tile_seats(lookup(members, layout, ["cell"]).where("open > 0")))
     return links if probed is None else links.unionByName(probed)
 
 
