@@ -42,7 +42,8 @@ class VectorSearch:
 
     Attributes:
         cosine: Vectors link from this cosine on, and never below it.
-        recall: Probe enough lists to find this share of trial pairs exactly at the threshold.
+        recall: Probe enough lists to find this share of the links in the sample, and of trial pairs
+            exactly at the threshold.
         sample_size: The most vectors that the index is fitted on. It allows one list per 32.
         chunk_size: About the most vectors on one side of a tile. It changes no result.
     """

@@ -15,6 +15,7 @@ SUBSPACE = 4
 _CODES = 256
 _KMEANS_STEPS = 8
 _POINTS_AT_ONCE = 1024
+_SEARCHES_AT_ONCE = 16
 _TRIAL_PAIRS = 2000
 
 
@@ -62,19 +63,65 @@ def unit_vectors(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def fit_quantizer(sample: np.ndarray, lists: int, cosine: float, recall: float) -> Quantizer:
-    """Fit to a sample of unit vectors, with enough probes to reach `recall` at this `cosine`."""
+    """Fit at most so many `lists` to a sample of unit vectors.
+
+    There are enough probes to reach `recall` both on trial pairs exactly at this `cosine` and on
+    the links that brute force finds within the sample.
+    """
     chance, sample = np.random.default_rng(0), sample.astype(np.float32)
-    centroids = _kmeans(sample, lists, chance)
-    few = sample[: 32 * _CODES]
-    residuals = _subspaces(few - centroids[_nearest(few, centroids)])
+    centroids = _one_per_crowd(_kmeans(sample, lists, chance), sample, cosine)
+    homes, few = _nearest(sample, centroids), slice(32 * _CODES)
+    residuals = _subspaces(sample[few] - centroids[homes[few]])
     codebooks = np.array([_kmeans(part, _CODES, chance) for part in residuals])
+    found_by_probe = (
+        _trial_pairs_by_probe(sample, centroids, cosine, chance),
+        _links_by_probe(sample, homes, centroids, cosine),
+    )
+    last = max(np.searchsorted(found.cumsum(), recall * found.sum()) for found in found_by_probe)
+    return Quantizer(centroids, codebooks, int(last) + 1)
+
 
+def _one_per_crowd(centroids: np.ndarray, sample: np.ndarray, cosine: float) -> np.ndarray:
+    """Merge the lists whose members link with each other, into the fullest of them.
+
+    A crowd of near copies attracts centroids in proportion to its size, far more than a vector
+    probes. The product of two centroids is the mean cosine between their members.
+    """
+    sizes = np.bincount(_nearest(sample, centroids), minlength=len(centroids))
+    centroids, stays = centroids[np.argsort(-sizes, kind="stable")], np.ones(len(centroids), bool)
+    for number, centroid in enumerate(centroids):
+        if stays[number]:
+            stays[number + 1 :] &= centroids[number + 1 :] @ centroid < cosine
+    return _recentred(centroids[stays], sample)
+
+
+def _trial_pairs_by_probe(
+    sample: np.ndarray, centroids: np.ndarray, cosine: float, chance: np.random.Generator
+) -> np.ndarray:
+    """How many pairs exactly at the threshold the first probe finds, how many the second, etc."""
     # Sample points lie unusually close to the centroids that they formed, so trials start nearby.
     origins = _turned(chance.choice(sample, _TRIAL_PAIRS), min(cosine, 0.7), chance)
     homes = _nearest(_turned(origins, cosine, chance), centroids)
-    distances = _distances(origins, centroids)
-    ranks = (distances <= np.take_along_axis(distances, homes[:, None], axis=1)).sum(axis=1)
-    return Quantizer(centroids, codebooks, math.ceil(np.quantile(ranks, recall)))
+    return np.bincount(_probe_turns(origins, centroids)[np.arange(len(origins)), homes])
+
+
+def _links_by_probe(
+    sample: np.ndarray, homes: np.ndarray, centroids: np.ndarray, cosine: float
+) -> np.ndarray:
+    """The same for the true links of the first sample points, which follow the data's shape."""
+    found, count = np.zeros(len(centroids), np.int64), min(len(sample), _TRIAL_PAIRS)
+    for origins in np.split(np.arange(count), range(_SEARCHES_AT_ONCE, count, _SEARCHES_AT_ONCE)):
+        linked = sample[origins] @ sample.T >= cosine
+        linked[np.arange(len(origins)), origins] = False
+        rows, partners = np.nonzero(linked)
+        turns = _probe_turns(sample[origins], centroids)[rows, homes[partners]]
+        found += np.bincount(turns, minlength=len(centroids))
+    return found
+
+
+def _probe_turns(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """For each point and list, how many lists the point would probe before that one."""
+    return _distances(points, centroids).argsort(axis=1).argsort(axis=1)
 
 
 def _turned(points: np.ndarray, cosine: float, chance: np.random.Generator) -> np.ndarray:
@@ -88,13 +135,18 @@ def _turned(points: np.ndarray, cosine: float, chance: np.random.Generator) -> n
 def _kmeans(points: np.ndarray, count: int, chance: np.random.Generator) -> np.ndarray:
     centres = chance.choice(points, min(count, len(points)), replace=False)
     for _ in range(_KMEANS_STEPS):
-        nearest, sums = _nearest(points, centres), np.zeros_like(centres)
-        np.add.at(sums, nearest, points)
-        sizes = np.bincount(nearest, minlength=len(centres))
-        centres[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
+        centres = _recentred(centres, points)
     return centres
 
 
+def _recentred(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Each centre moved to the mean of the points nearest to it, if there are any."""
+    nearest, sums = _nearest(points, centres), np.zeros_like(centres)
+    np.add.at(sums, nearest, points)
+    sizes = np.bincount(nearest, minlength=len(centres))[:, None]
+    return np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
+
+
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     blocks = np.split(points, range(_POINTS_AT_ONCE, len(points), _POINTS_AT_ONCE))
     return np.concatenate([_distances(block, centres).argmin(axis=1) for block in blocks])

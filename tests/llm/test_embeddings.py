@@ -56,6 +56,25 @@ def test_crowds_chains_and_copies_are_counted_exactly(spark, chunk_size):
     assert bag(found) == bag(brute_force(rows))
 
 
+def crowded_rows(count, scatter, dimensions):
+    """Random vectors, of which a third lie around one point, spread over so many dimensions."""
+    chance = np.random.default_rng(2)
+    vectors = chance.normal(size=(count, 64))
+    vectors[::3] = vectors[0] + scatter * vectors[::3] * (np.arange(64) < dimensions)
+    return [(number, list(vector), 0) for number, vector in enumerate(vectors)]
+
+
+@pytest.mark.parametrize(
+    ("scatter", "dimensions"), [(0.05, 64), (0.27, 64), (1.0, 6)], ids=["tight", "loose", "flat"]
+)
+def test_a_crowd_of_a_third_of_the_rows_keeps_its_links(spark, scatter, dimensions):
+    rows = crowded_rows(6000, scatter, dimensions)
+    found = dict(bag(near_duplicate_vectors(table(spark, VECTORS, rows)), "vec_id", "n_links"))
+    expected = {vec_id: links for vec_id, links, _, _ in brute_force(rows)}
+    assert all(found[vec_id] <= links for vec_id, links in expected.items())
+    assert sum(found.values()) >= 0.98 * sum(expected.values()) > 100_000
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(n, vector, 0) for n, vector in enumerate(odd + odd)]
