@@ -37,10 +37,10 @@ def lookup(
     spread_by: Sequence[str] = (),
     sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Add to `rows` the other columns of `table`, which has one row per key. Null matches null.
+    """Join `rows` to a `table` that has one or a few rows per key. Null matches null.
 
     Spark broadcasts `table` if it is small. Otherwise both sides are shuffled, and the hottest keys
-    are salted: their rows are dealt out over many tasks, each with a copy of the key's table row.
+    are salted: their rows are dealt out over many tasks, each with a copy of the key's table rows.
     Adaptive execution splits what skew remains. Neither changes the result.
 
     Args:
