@@ -4,6 +4,9 @@ Equal vectors are reduced to one with a count. Every other vector joins the inve
 nearest centroid, coded by its residual, and probes the few lists nearest to it. A list and its
 visitors are cut into tiles of bounded size, so a crowded list becomes many tasks. A tile reports
 one row per vector, with its count of links and one spanning edge, and never the pairs.
+
+The vectors closest to a centroid, its *core*, are certain to link with each other. They are counted
+and not compared, so a crowd of near copies costs no more than as many unrelated vectors.
 """
 
 from __future__ import annotations
@@ -115,14 +118,25 @@ def _links(classes: DataFrame, search: VectorSearch) -> DataFrame:
     points = unit_vectors(sample["embedding"], SUBSPACE * math.ceil(largest["width"] / SUBSPACE))
     quantizer = fit_quantizer(points, lists, search.cosine, search.recall)
 
-    indexed = materialize(_indexed(classes.drop("fingerprint", "least_id"), quantizer))
+    vectors = classes.drop("fingerprint", "least_id")
+    indexed = materialize(_indexed(vectors, quantizer, search.cosine))
     chunk_size = even_chunk(classes.sparkSession, count * quantizer.probes, search.chunk_size)
     tiles = _tile_seats(indexed, chunk_size).groupBy(*_LIST, "member_chunk", "query_chunk")
-    return tiles.applyInArrow(lambda tile: _search_tile(tile, quantizer, search.cosine), _LINKS)
+    found = tiles.applyInArrow(lambda tile: _search_tile(tile, quantizer, search.cosine), _LINKS)
+    return found.unionByName(_core_links(indexed))
+
+
+def _core_links(indexed: DataFrame) -> DataFrame:
+    """The links within each list's core, in the form in which a tile reports its own."""
+    home = F.col("probes")[0].alias("list")
+    members = indexed.where("in_core").select("node", "copies", "label", "width", home)
+    cores = members.groupBy(*_LIST).agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
+    links = (F.col("size") - F.col("copies")).alias("links")
+    return lookup(members, cores, _LIST, "inner", spread_by=["node"]).select("node", "root", links)
 
 
-def _indexed(classes: DataFrame, quantizer: Quantizer) -> DataFrame:
-    """Add the lists that each vector `probes`, its `codes` and their `error`."""
+def _indexed(classes: DataFrame, quantizer: Quantizer, cosine: float) -> DataFrame:
+    """Add the lists that each vector `probes`, its `codes`, their `error` and `in_core`."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "embedding", 1 << 18):
@@ -134,23 +148,29 @@ def _indexed(classes: DataFrame, quantizer: Quantizer) -> DataFrame:
                 batch.append_column("probes", list_array(probes.ravel(), probes.shape[1] * rows))
                 .append_column("codes", binary_array(codes.ravel(), codes.shape[1] * rows))
                 .append_column("error", pa.array(errors))
+                .append_column("in_core", pa.array(quantizer.in_core(points, probes[:, 0], cosine)))
             )
 
-    schema = f"{classes.schema.toDDL()}, probes array<int>, codes binary, error double"
-    return spread(classes).mapInArrow(encode, schema)
+    added = "probes array<int>, codes binary, error double, in_core boolean"
+    return spread(classes).mapInArrow(encode, f"{classes.schema.toDDL()}, {added}")
 
 
 def _tile_seats(indexed: DataFrame, chunk_size: int) -> DataFrame:
-    """Seat each vector as a member of its list and as a query of every list that it probes."""
-    lists = F.array_prepend("probes", F.col("probes")[0])
-    visits = indexed.select("node", "label", "width", F.posexplode(lists).alias("turn", "list"))
+    """Seat each vector as a member of its list and as a query of every list that it probes.
+
+    A core vector does not search its own list: the members outside the core find it there.
+    """
+    lists = F.posexplode(F.array_prepend("probes", F.col("probes")[0])).alias("turn", "list")
+    visits = indexed.select("node", "label", "width", "in_core", lists)
+    visits = visits.where(~F.col("in_core") | (F.col("turn") != 1))
     visits = visits.withColumn("is_member", F.col("turn") == 0)
     is_member = F.col("is_member")
     layout = visits.groupBy(*_LIST).agg(
         F.ceil(F.count_if(is_member) / chunk_size).alias("member_chunks"),
         F.ceil(F.count_if(~is_member) / chunk_size).alias("query_chunks"),
     )
-    seats = lookup(visits, layout.where("member_chunks > 0"), _LIST, "inner")
+    searched = layout.where("member_chunks > 0 AND query_chunks > 0")
+    seats = lookup(visits, searched, _LIST, "inner", spread_by=["node"])
     for side, is_own in (("member", is_member), ("query", ~is_member)):
         count = F.col(f"{side}_chunks")
         own, every = F.array(F.pmod(F.xxhash64("node"), count)), F.sequence(F.lit(0), count - 1)
@@ -180,6 +200,7 @@ def _search_tile(tile: pa.Table, quantizer: Quantizer, cosine: float) -> pa.Tabl
         # A pair that is seen from both of its ends counts from the end with the lesser node.
         visited = np.zeros((len(members), len(quantizer.centroids)), bool)
         np.put_along_axis(visited, probes[members], True, axis=1)
+        visited[np.arange(len(members)), probes[members, 0]] = ~tile["in_core"].to_numpy()[members]
         close &= (nodes[queries] < nodes[members, None]) | ~visited[:, probes[queries, 0]]
 
         rows, columns = close.any(axis=1), close.any(axis=0)

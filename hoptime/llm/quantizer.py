@@ -18,6 +18,9 @@ _POINTS_AT_ONCE = 1024
 _SEARCHES_AT_ONCE = 16
 _TRIAL_PAIRS = 2000
 
+# Far more than a cosine in double precision can be off by.
+_ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class Quantizer:
@@ -34,6 +37,15 @@ class Quantizer:
         """The lists that each point probes. The first is its own."""
         return np.argsort(_distances(points, self.centroids), axis=1)[:, : self.probes]
 
+    def in_core(self, points: np.ndarray, lists: np.ndarray, cosine: float) -> np.ndarray:
+        """Which points are within half the angle of `cosine` from their list's centroid.
+
+        By the triangle inequality, any two such points of one list have at least that cosine.
+        """
+        centres = self.centroids[lists].astype(float)
+        least = math.sqrt((1 + cosine) / 2) + _ROUNDING
+        return (points * centres).sum(axis=1) > least * np.linalg.norm(centres, axis=1)
+
     def encode(self, points: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One byte per subspace for each point, and how far it lies from what those stand for."""
         residuals = _subspaces(points - self.centroids[lists])

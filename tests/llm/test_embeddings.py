@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from hoptime.llm import queries
+from hoptime.llm import embeddings, queries
 from hoptime.llm.embeddings import VectorSearch, near_duplicate_vectors
 from tests.llm.support import bag, given_rows, table
 
@@ -75,6 +75,20 @@ def test_a_crowd_of_a_third_of_the_rows_keeps_its_links(spark, scatter, dimensio
     assert sum(found.values()) >= 0.98 * sum(expected.values()) > 100_000
 
 
+def test_near_copies_are_counted_without_meeting_each_other(spark, monkeypatch):
+    seatings, seat = [], embeddings._tile_seats
+
+    def seat_and_note(indexed, chunk_size):
+        seatings.append(seat(indexed, chunk_size))
+        return seatings[-1]
+
+    monkeypatch.setattr(embeddings, "_tile_seats", seat_and_note)
+    crowd = crowded_rows(3000, 0.05, 64)[::3]
+    rows = [(number, vector, number % 2) for number, (_, vector, _) in enumerate(crowd + crowd[:9])]
+    assert bag(near_duplicate_vectors(table(spark, VECTORS, rows))) == bag(brute_force(rows))
+    assert seatings[0].isEmpty()
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(n, vector, 0) for n, vector in enumerate(odd + odd)]
