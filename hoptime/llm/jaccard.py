@@ -108,7 +108,8 @@ def _link(rows: DataFrame, similarity: Similarity, count_links: bool) -> DataFra
     )
     # Whatever is joined to the token arrays grows with them, so it is hashed and never broadcast.
     sets = documents.join(classes.select("first.*", "node", "copies").hint("shuffle_hash"), KEY)
-    sets = materialize(sets.select("node", "copies", "n_shingles", "tokens"))
+    commonness = _commonness(similarity).alias("commonness")
+    sets = materialize(sets.select("node", "copies", "n_shingles", "tokens", commonness))
 
     links = _verified_links(sets, _cells(sets, similarity), similarity, count_links)
     edges = links.where(F.col("node") != F.col("root")).select("node", "root").toDF("a", "b")
@@ -131,6 +132,14 @@ def _prefix(similarity: Similarity, common: int) -> Column:
     return F.slice("tokens", 1, (F.size("tokens") - least_overlap + common).cast("int"))
 
 
+def _commonness(similarity: Similarity) -> Column:
+    """How widely a set's rarest shingles are shared. An original outranks its edited copies."""
+    levels = F.aggregate(
+        _prefix(similarity, 0), F.lit(0.0), lambda total, one: total + F.shiftright(one, HASH_BITS)
+    )
+    return levels / F.col("n_shingles")
+
+
 def cheapest_boundary(sets: DataFrame, similarity: Similarity) -> int:
     """The size that minimises the pairs enumerated below it plus the lists scanned from it on."""
 
@@ -201,9 +210,9 @@ def _verified_links(
 ) -> DataFrame:
     """Rows `node`, `root`, `links` whose edges span the components.
 
-    A crowded cell is first probed in overlapping chunks, which takes linear time and connects
-    nearly all of a group of near copies. The members of its largest component are then *settled*:
-    they need no comparing with each other, only with the rest.
+    A crowded cell is first probed, which takes linear time and connects nearly all of a group of
+    near copies. The members of its largest component are then *settled*: they need no comparing
+    with each other, only with the rest.
     """
     units = even_chunk(cells.sparkSession, cells.count(), similarity.chunk_units)
 
@@ -227,10 +236,8 @@ def _verified_links(
     probed, members = None, cells.withColumn("settled", F.lit(False))
     if not count_links and not crowded.isEmpty():
         crowd = lookup(cells, crowded, ["cell"], "inner")
-        picks = (F.pmod(F.xxhash64("cell", "node", F.lit(draw)), "chunks") for draw in range(2))
-        seats = crowd.select("cell", "node", F.explode(F.array(*picks)).alias("tile"))
         crowd_sets = sets.join(materialize(crowd.select("node").distinct()), "node", "left_semi")
-        probed = verified(crowd_sets, seats.withColumn("side", F.lit(0)))
+        probed = verified(crowd_sets, _probe_seats(crowd, sets))
         members = _mark_settled(cells, crowded, probed)
 
     layout = members.groupBy("cell").agg(
@@ -240,6 +247,21 @@ def _verified_links(
     return links if probed is None else links.unionByName(probed)
 
 
+def _probe_seats(crowd: DataFrame, sets: DataFrame) -> DataFrame:
+    """Seat each member of a crowded cell in two of its `chunks`, and the cell's *hub* in all.
+
+    Edited copies can each link with their original and yet not with one another. The hub is the
+    member most likely to be that original.
+    """
+    picks = (F.pmod(F.xxhash64("cell", "node", F.lit(draw)), "chunks") for draw in range(2))
+    members = crowd.select("cell", "node", F.explode(F.array(*picks)).alias("tile"))
+    ranked = crowd.join(sets.select("node", "commonness").hint("shuffle_hash"), "node")
+    hub = F.max_by("node", F.struct("commonness", "node")).alias("node")
+    every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("tile")
+    hubs = ranked.groupBy("cell", "chunks").agg(hub).select("cell", "node", every_chunk)
+    return members.unionByName(hubs).withColumn("side", F.lit(0))
+
+
 def _mark_settled(cells: DataFrame, crowded: DataFrame, probed: DataFrame) -> DataFrame:
     """Flag the members of each crowded cell's largest component so far."""
     labels = connected_components(probed.select("node", "root").toDF("a", "b"))

@@ -71,6 +71,25 @@ def test_relayed_shingles_give_the_same_result(spark, many_parts):
     assert bag(found) == bag(brute_force(families()))
 
 
+def test_copies_that_link_only_with_their_original_are_not_all_compared(spark, monkeypatch):
+    seatings, seat = [], jaccard._tile_seats
+
+    def seat_and_note(members):
+        seatings.append(seat(members))
+        return seatings[-1]
+
+    def variant(number):
+        places = random.Random(number).sample(range(5, 195, 5), 5)
+        return [f"own{number}" if at in places else word for at, word in enumerate(original)]
+
+    monkeypatch.setattr(jaccard, "_tile_seats", seat_and_note)
+    original = prose(4, 200)
+    rows = [(n, " ".join(original if n == 333 else variant(n))) for n in range(500)]
+    found = jaccard.similar_documents(documents(spark, rows), Similarity(chunk_units=16))
+    assert bag(found) == bag([row[:3] for row in brute_force(rows)])
+    assert seatings[0].isEmpty()
+
+
 def test_the_threshold_is_inclusive_and_one_of_each_group_stays(spark):
     words = prose(9, 8)
     rows = [(4, " ".join(words)), (2, "\t".join(words[:7])), (9, " ".join(words[:6]))]
