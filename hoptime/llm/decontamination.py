@@ -4,7 +4,8 @@ A *seed* is a run of as many words as the shortest tile. Documents and items are
 seeds, and each pair found is tiled greedily. An item has leaked if tiles cover enough of its words.
 
 The texts are read once and never shuffled: a Bloom filter of bounded size lets only the seeds pass
-that the benchmark may have. The benchmark itself is joined, so it can be of any size.
+that the benchmark may have. The benchmark itself is joined, so it can be of any size. If it is too
+large to broadcast, the seeds and items that very many documents quote are salted.
 """
 
 from __future__ import annotations
@@ -94,12 +95,15 @@ def _leaks(rows: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     documents = spread(once(rows, "text")).withColumn("text", F.make_valid_utf8("text"))
     hits = materialize(documents.mapInArrow(sift, f"{KEY_FIELDS}, seed bigint, place int"))
 
-    pairs = hits.join(_telling_seeds(seeds, hits, rule), "seed").select(*KEY, "item").distinct()
+    telling = materialize(_telling_seeds(seeds, hits, rule))
+    pairs = lookup(hits, telling, ["seed"], "inner", spread_by=KEY).select(*KEY, "item").distinct()
+    quoted = pairs.groupBy("item").count()
+    by_item = partial(lookup, keys=["item"], how="inner", spread_by=KEY, sizes=quoted)
     each_seed = seeds.dropna().groupBy("item", "seed").agg(F.min("start").alias("start"))
-    shared = pairs.join(each_seed, "item").join(hits, [*KEY, "seed"])
+    shared = by_item(pairs, each_seed).join(hits, [*KEY, "seed"])
     places = F.collect_list(F.array("place", "start"))
     matches = shared.groupBy(*KEY, "item").agg(places.alias("hits"))
-    candidates = lookup(matches, items.drop("seeds"), ["item"], "inner")
+    candidates = by_item(matches, items.drop("seeds"))
     schema = f"""
         {KEY_FIELDS}, item_id bigint, coverage double,
         tiles array<struct<item_start: int, doc_start: int, length: int>>

@@ -1,6 +1,7 @@
 import pytest
 
 from hoptime.llm import exchange
+from hoptime.operators import joins
 
 
 @pytest.fixture
@@ -9,3 +10,13 @@ def many_parts(monkeypatch):
     monkeypatch.setattr(exchange, "TEXT_PER_PART", 4000)
     monkeypatch.setattr(exchange, "MAX_FAN_OUT", 5)
     monkeypatch.setattr(exchange, "MAX_TASKS", 7)
+
+
+@pytest.fixture
+def salted_joins(spark, monkeypatch):
+    """Join small tables like huge ones: nothing is broadcast, and a few rows make a key hot."""
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.unset(setting)

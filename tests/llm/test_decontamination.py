@@ -11,6 +11,7 @@ from hoptime.llm import decontamination, queries
 from hoptime.llm.decontamination import LeakRule
 from hoptime.llm.tiling import greedy_tiles
 from tests.llm.support import bag, documents, given_rows, odd_rows, prose, table, text_of
+from tests.support import physical_plan
 
 BENCHMARK = "item_id bigint, text string, item string"
 
@@ -88,6 +89,17 @@ def test_reordered_passages_are_caught_and_odd_rows_are_not(spark):
     assert bag(kept, "doc_id") == bag(flagged.where("NOT contaminated"), "doc_id")
 
 
+def test_an_item_that_a_third_of_the_documents_quote_is_salted(spark, salted_joins):
+    items = [(number, text_of(1000 + number, 20)) for number in range(3)]
+    quotes = dict.fromkeys(range(0, 300, 3), items[0]) | {1: items[1]}
+    rows = [(n, f"{text_of(n, 30)} {quotes[n][1] if n in quotes else ''}") for n in range(300)]
+    found = decontamination.find_leaks(documents(spark, rows), table(spark, BENCHMARK, items))
+    steps = physical_plan(found).splitlines()
+    assert sum("Join" in step and "_their_salt" in step for step in steps) == 3
+    expected = [(doc_id, item_id, 1.0) for doc_id, (item_id, _) in quotes.items()]
+    assert bag(found, "doc_id", "item_id", "coverage") == bag(expected)
+
+
 def test_empty_tables(spark):
     row = (1, text_of(1, 9))
     flagged = decontamination.flag_leaks(documents(spark, []), table(spark, BENCHMARK, [row]))
