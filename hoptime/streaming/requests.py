@@ -8,13 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hoptime.functions import times
 from hoptime.operators import history, prediction
-from hoptime.operators.joins import lookup, prefilter
+from hoptime.operators.joins import prefilter
 from hoptime.operators.prediction import HOP
 from hoptime.operators.reports import first_per_key
-from hoptime.operators.sequences import SLICE, with_min_from_here
+from hoptime.operators.sequences import SLICE, Probe, with_min_from_here
 from hoptime.schemas import PAIR, SECONDS
 from hoptime.session import side_by_side
 from hoptime.settings import CleaningSettings, StreamSettings
+from hoptime.sources.folders import cached
 from hoptime.sources.tables import DailyLog, MergeTable, PeriodLog, SnapshotTable
 from hoptime.streaming.firsts import first_arrivals
 from hoptime.streaming.runner import PERIOD, StreamJob, load_name
@@ -31,6 +32,8 @@ OUTCOMES = """
     actual_seconds int NOT NULL, period bigint NOT NULL
 """
 
+_PLACE = (*HOP, SLICE)
+
 
 class Predictor(StreamJob):
     """Answers each request once from stored statistics, however late a retry of it comes."""
@@ -68,6 +71,7 @@ class OutcomeMatcher(StreamJob):
     without a watermark it would keep both streams in memory for ever. Instead, both sides are
     logged by slices of time as long as the wait. A request is filed in its own slice and the next,
     so the slices that a batch adds to can be matched on their own, by sorting instead of pairing.
+    Logged rows are sorted again only where the batch brings the other side something new.
     """
 
     def __init__(
@@ -118,33 +122,46 @@ class OutcomeMatcher(StreamJob):
             lambda: self._trips.append(batch.where(F.isnotnull("segment_id")), load),
             lambda: self._requests.append(batch.where(F.isnotnull("request_id")), load),
         )
-        periods, place = {*trip_periods, *request_periods}, [*HOP, SLICE]
-        requests = prefilter(self._requests.read(periods), batch, place)
-        asked = requests.select(*place).distinct()
-        trips = lookup(self._trips.read(periods), asked, place, "left_semi", ["segment_id"])
+        new_trips = self._trips.read_load(trip_periods, load)
+        new_requests = self._requests.read_load(request_periods, load)
+        waiting = prefilter(self._requests.read_before(trip_periods, load), new_trips, _PLACE)
+        past = prefilter(self._trips.read_before(request_periods, load), new_requests, _PLACE)
+        requests = new_requests.unionByName(waiting)
+        trips = prefilter(new_trips, requests, _PLACE).unionByName(past)
 
         # Outcomes are filed by travel time, which can lie one slice before the trip's.
+        periods = {*trip_periods, *request_periods}
         outcome_periods = periods | {period - 1 for period in periods}
-        self.table.merge(self._next_trips(requests, trips), load, _earliest, outcome_periods)
+        with cached(trips.unionByName(requests, allowMissingColumns=True)) as events:
+            self.table.merge(self._next_trips(events), load, _earliest, outcome_periods)
 
-    def _next_trips(self, requests: DataFrame, trips: DataFrame) -> DataFrame:
+    def _next_trips(self, events: DataFrame) -> DataFrame:
         """For each request in each of its slices, the next trip there if that is soon enough."""
-        trip = F.struct(F.col("at").alias("arrive_time_utc"), "segment_id", "actual_seconds")
-        pair, keys = F.struct(*PAIR).alias("pair"), [SLICE, "pair"]
-        moments = (
-            prediction.also_pooled(trips.withColumn("trip", trip))
-            .unionByName(requests, allowMissingColumns=True)
-            .groupBy(SLICE, pair, "at", F.isnotnull("request_id").alias("is_asked"))
-            .agg(F.min("trip").alias("trip"))
+        # At equal times requests come first, so that a trip of that very instant serves them.
+        order = {
+            "since": F.greatest("at", times.slice_start(SLICE, self.wait_seconds)),
+            "is_trip": F.isnotnull("segment_id").cast("int"),
+            "id": F.coalesce("segment_id", "request_id"),
+        }
+        events = events.withColumns(order).drop("segment_id", "request_id", PERIOD)
+        probe = Probe(events, _PLACE, list(order), self.wait_seconds)
+        if probe.has_masses_of_copies():
+            events = events.distinct()
+
+        is_trip = F.col("is_trip") == 1
+        trip = F.struct(
+            F.col("at").alias("arrive_time_utc"), F.col("id").alias("segment_id"), "actual_seconds"
         )
-        by_second = times.time_slice("at", 1)
+        ways = {"either_way": [], "own_way": ["direction_id"]}
+        served = with_min_from_here(events, ways, F.when(is_trip, trip), _PLACE, list(order), probe)
+        is_pooled = F.isnull("direction_id")
+        next_trip = F.when(is_pooled, F.col("either_way")).otherwise(F.col("own_way"))
         wait = times.micros_between("at", "next_trip.arrive_time_utc")
-        served = with_min_from_here(moments, "next_trip", "trip", keys, ["at"], by_second).where(
-            F.col("is_asked") & (wait < self.wait_seconds * times.MICROS_PER_SECOND)
+        return (
+            served.withColumn("next_trip", next_trip)
+            .where(~is_trip & (wait < self.wait_seconds * times.MICROS_PER_SECOND))
+            .select(F.col("id").alias("request_id"), "next_trip.*", self._period("at"))
         )
-        once = requests.select("request_id", SLICE, pair, "at").distinct()
-        matched = lookup(once, served, [*keys, "at"], "inner", spread_by=["request_id"])
-        return matched.select("request_id", "next_trip.*", self._period("at"))
 
 
 def _earliest(stored: DataFrame, found: DataFrame) -> DataFrame:
