@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoptime.functions import histograms
-from hoptime.operators.outliers import segments_clean
+from hoptime.operators.joins import lookup, prefilter
+from hoptime.operators.outliers import DURATION, durations_where
 from hoptime.operators.statistics import describe
-from hoptime.schemas import BUCKET
+from hoptime.schemas import BUCKET, SECONDS
 
 
 def extend_stats(stored: DataFrame, fresh: DataFrame, load: str) -> DataFrame:
@@ -17,36 +18,44 @@ def extend_stats(stored: DataFrame, fresh: DataFrame, load: str) -> DataFrame:
     Touched buckets are recomputed and marked with `last_load`, `change_kind` and their former
     median and MAD; the others pass through unchanged. No old segment is read.
     """
-    former = stored.select(*BUCKET, "histogram", "median_seconds", "mad_seconds")
-    earlier = former.toDF(*BUCKET, "earlier", "former_median", "former_mad")
-    touched = (
-        fresh.join(earlier, list(BUCKET), "left")
+    earlier = stored.select(*BUCKET, F.struct(*stored.drop(*BUCKET).columns).alias("earlier"))
+    is_touched = F.isnotnull("added")
+    extended = (
+        fresh.withColumnRenamed("histogram", "added")
+        .join(earlier, list(BUCKET), "full")
         .withColumns(
             {
-                "histogram": histograms.merge("histogram", F.coalesce("earlier", F.array())),
+                "histogram": histograms.merge("added", F.coalesce("earlier.histogram", F.array())),
+                "former_median": F.col("earlier.median_seconds"),
+                "former_mad": F.col("earlier.mad_seconds"),
                 "change_kind": F.when(F.isnull("earlier"), "inserted").otherwise("updated"),
                 "last_load": F.lit(load),
             }
         )
         .withColumn("sample_count", histograms.count("histogram"))
     )
-    untouched = stored.join(fresh, list(BUCKET), "left_anti")
-    return describe(touched).select(*stored.columns).unionByName(untouched)
+    current = (
+        F.when(is_touched, F.col(name)).otherwise(F.col("earlier")[name]).alias(name)
+        for name in stored.drop(*BUCKET).columns
+    )
+    return describe(extended).select(*BUCKET, *current)
+
 
+def flipped_durations(stats: DataFrame, cutoff: float) -> DataFrame:
+    """The durations that buckets of `extend_stats` now judge otherwise, with their `is_outlier`."""
 
-def flips_a_flag(cutoff: float) -> Column:
-    """Whether a bucket of `extend_stats` now judges one of its durations otherwise than before."""
+    def is_outlier(seconds: Column, *spread: str) -> Column:
+        return histograms.is_outlier(histograms.z_score(seconds, *spread), cutoff)
 
-    def flips(cell: Column) -> Column:
-        now = histograms.z_score(cell["seconds"])
-        before = histograms.z_score(cell["seconds"], "former_median", "former_mad")
-        return histograms.is_outlier(now, cutoff) != histograms.is_outlier(before, cutoff)
+    def flips(seconds: Column) -> Column:
+        return is_outlier(seconds) != is_outlier(seconds, "former_median", "former_mad")
 
-    return F.isnotnull("former_median") & F.exists("histogram", flips)
+    flipped = durations_where(stats.where(F.isnotnull("former_median")), flips)
+    return flipped.select(*DURATION, is_outlier(F.col(SECONDS)).cast("int").alias("is_outlier"))
 
 
-def reflagged(stored: DataFrame, stats: DataFrame, cutoff: float) -> DataFrame:
-    """The cleaned rows that get another flag from `stats`, with the old one as `was_outlier`."""
-    before = stored.withColumn("was_outlier", F.col("is_outlier"))
-    flips = (F.col("history_count") > 0) & (F.col("is_outlier") != F.col("was_outlier"))
-    return segments_clean(before, stats, cutoff).where(flips)
+def reflagged(stored: DataFrame, flipped: DataFrame) -> DataFrame:
+    """The cleaned rows that `flipped_durations` give another flag; the old one is `was_outlier`."""
+    before = stored.withColumn("was_outlier", F.col("is_outlier")).drop("is_outlier")
+    after = lookup(prefilter(before, flipped, DURATION), flipped, DURATION, "inner", ["id"])
+    return after.where(F.col("is_outlier") != F.col("was_outlier"))

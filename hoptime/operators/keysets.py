@@ -30,14 +30,20 @@ def _is_set(number: Column) -> Column:
     return (_word(number) == F.col("_word")) & (_bit(number).bitwiseAND(F.col("_bits")) != 0)
 
 
-def without_ids(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """Exactly the rows whose whole-number `key` is not in `known`.
+class IdSet:
+    """Exactly the values of a whole-number column.
 
-    Neighbouring ids share a word, so up to 64 times as many can be broadcast as in a plain anti
-    join. Beyond that, Spark shuffles both sides.
+    Neighbouring ids share one of the `words`, so up to 64 times as many can be broadcast as in a
+    plain join. Beyond that, Spark shuffles both sides.
     """
-    number = F.col(key).cast("bigint")
-    return rows.join(materialize(_packed(known, number)), _is_set(number), "left_anti")
+
+    def __init__(self, known: DataFrame, key: str) -> None:
+        self._id = F.col(key).cast("bigint")
+        self.words = materialize(_packed(known, self._id))
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows whose id is not in the set."""
+        return rows.join(self.words, _is_set(self._id), "left_anti")
 
 
 @dataclass(frozen=True)

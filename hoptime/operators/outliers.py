@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoptime.functions import histograms
@@ -12,6 +12,7 @@ from hoptime.functions.columns import computed_once
 from hoptime.functions.times import time_bucket, utc_date
 from hoptime.operators import history
 from hoptime.operators.joins import lookup
+from hoptime.operators.keysets import Sieve
 from hoptime.operators.statistics import (
     describe,
     duration_counts,
@@ -23,6 +24,9 @@ from hoptime.schemas import BUCKET, SECONDS
 from hoptime.settings import CleaningSettings
 from hoptime.sources.folders import materialize
 
+# Samples that agree in these columns have the same flag.
+DURATION = (*BUCKET, SECONDS)
+
 
 def score(samples: DataFrame, stats: DataFrame, cutoff: float) -> DataFrame:
     """Add `history_count`, `z_score` and `is_outlier` (0 or 1) from the bucket statistics.
@@ -41,10 +45,31 @@ def score(samples: DataFrame, stats: DataFrame, cutoff: float) -> DataFrame:
     )
 
 
+def durations_where(stats: DataFrame, condition: Callable[[Column], Column]) -> DataFrame:
+    """A copy of a bucket's row for each duration in its `histogram` that meets the condition."""
+    durations = F.filter(F.col("histogram")["seconds"], condition)
+    return stats.withColumn(SECONDS, F.explode(durations)).drop("histogram")
+
+
 def segments_clean(samples: DataFrame, stats: DataFrame, cutoff: float) -> DataFrame:
-    """The rows of the `segments_clean` table: every sample, labelled and flagged."""
+    """The rows of the `segments_clean` table: every sample, labelled and flagged.
+
+    If `stats` have a `histogram`, it must cover the samples. It names the few outlying durations,
+    so that all other samples get their flag without being joined to their bucket.
+    """
     labels = {"time_bucket": time_bucket(), "arrive_date": utc_date(history.ARRIVAL)}
-    return score(samples, stats, cutoff).withColumns(labels)
+    if "histogram" not in stats.columns:
+        return score(samples, stats, cutoff).withColumns(labels)
+
+    def is_outlier(seconds: Column) -> Column:
+        return histograms.is_outlier(histograms.z_score(seconds), cutoff)
+
+    outlying = durations_where(stats, is_outlier).select(*DURATION, F.lit(1).alias("is_outlier"))
+    outlying = materialize(outlying)
+    sieve = Sieve.of(outlying, DURATION)
+    suspects = lookup(sieve.caught(samples), outlying, DURATION, spread_by=["id"])
+    flagged = suspects.unionByName(sieve.passed(samples), allowMissingColumns=True)
+    return flagged.withColumns({"is_outlier": F.zeroifnull("is_outlier"), **labels})
 
 
 def kept_per_bucket(samples: DataFrame, cutoff: float) -> DataFrame:

@@ -163,10 +163,10 @@ class RunningClean:
         changes = outliers.segments_clean(history.samples(raw, self.settings), touched, cutoff)
         changes = changes.withColumn("was_outlier", F.lit(None).cast("int"))
 
-        moved = touched.where(incremental.flips_a_flag(cutoff))
+        moved = materialize(incremental.flipped_durations(touched, cutoff))
         if weekdays := [day for (day,) in moved.select("day_of_week").distinct().collect()]:
             stored = self.table.read().where(F.weekday("arrive_date").isin(weekdays))
-            flipped = incremental.reflagged(stored, materialize(moved), cutoff)
+            flipped = incremental.reflagged(stored, moved)
             changes = materialize(changes.unionByName(flipped, allowMissingColumns=True))
         self.table.upsert(changes.withColumn("last_load", F.lit(load)), load, ["id"])
 

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from hoptime.operators import keysets
 from hoptime.settings import StreamSettings
+from hoptime.sources.inputs import read_input
+from hoptime.sources.ledgers import Ledger
 from hoptime.streaming.requests import OutcomeMatcher
-from tests.support import at, rows, segment, write_inputs
+from hoptime.warehouse.cleaned import RunningClean
+from tests.support import at, frame, rows, segment, write_inputs
 
 MANY = 20_000
 
@@ -26,6 +29,10 @@ def shuffled_rows(spark, step):
     return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
 
 
+def stored_history(spark, folder, records):
+    return read_input(spark, write_inputs(folder / "in", raw_segments=records), "raw_segments")
+
+
 @pytest.fixture
 def tight(spark):
     """A session that broadcasts only tiny tables, as if all others were large."""
@@ -59,3 +66,33 @@ def test_a_late_trip_does_not_have_the_logged_trips_matched_again(tight, tmp_pat
     streams = [inbox.stream() for inbox in inboxes]
     assert shuffled_rows(tight, lambda: matcher.start(*streams).awaitTermination()) < 100
     assert rows(matcher.read()) == [(1, MANY, at(1850), 70)]
+
+
+def test_an_id_set_is_exact_for_any_ids(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 1, 31, 32, 63, 64, 2**63 - 2, 2**63 - 1]
+    given = spark.createDataFrame([(n,) for n in [*ids, None]], "id bigint")
+    for known in (ids[::2], ids[1::2]):
+        others = keysets.IdSet(given.where(F.col("id").isin(known)), "id").others(given)
+        assert rows(others) == [(n,) for n in [*ids, None] if n not in known]
+
+
+def test_a_ledger_finds_new_rows_without_shuffling_the_old(tight, tmp_path):
+    history = stored_history(tight, tmp_path, [segment(n, 60) for n in range(MANY)])
+    ledger, found = Ledger(tight, tmp_path / "ledger", "id"), []
+    ledger.take_in(history.where("id != 7"), lambda *_: None)
+    assert shuffled_rows(tight, lambda: found.extend(rows(ledger.unseen(history), "id"))) < 1000
+    assert found == [(7,)]
+
+
+def test_correcting_a_flag_does_not_shuffle_the_stored_rows(tight, tmp_path):
+    others = [segment(n, 60, to_stop_id="C") for n in range(3, MANY)]
+    clean = RunningClean(tight, tmp_path / "out")
+    clean.add(stored_history(tight, tmp_path, [segment(0, 100), segment(1, 900), *others]), "a")
+    load = frame(tight, "raw_segments", [segment(2, 110)])
+    settings = tight.conf.getAll
+
+    assert shuffled_rows(tight, lambda: clean.add(load, "b")) < 100
+    assert rows(clean.changed_by("b"), "id", "is_outlier") == [(1, 1), (2, 0)]
+    assert clean.table.read().count() == MANY
+    split_size = "spark.sql.files.maxPartitionBytes"
+    assert tight.conf.getAll.get(split_size) == settings.get(split_size)
