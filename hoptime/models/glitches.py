@@ -7,19 +7,28 @@ logistic regression on features that need no full bucket, which then scores ever
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoptime.functions import histograms
-from hoptime.functions.times import week_hour
+from hoptime.functions.times import epoch_day, week_hour
 from hoptime.operators import history
 from hoptime.operators.history import ARRIVAL, DEPARTURE
-from hoptime.operators.joins import lookup
-from hoptime.operators.statistics import describe, duration_counts, group_histograms
+from hoptime.operators.joins import hot_values, lookup
+from hoptime.operators.statistics import (
+    collect_histogram,
+    count_where,
+    describe,
+    duration_counts,
+    group_histograms,
+    per_group,
+)
 from hoptime.schemas import BUCKET, PAIR, SECONDS
 from hoptime.settings import WELL_FILLED, CleaningSettings
 from hoptime.sources.folders import materialize
@@ -40,79 +49,168 @@ _FLAP_SECONDS = 60
 # A bus counts as having made this many sound hops before its own are added.
 _VEHICLE_PRIOR = 20
 
+# A task sorts both ends of about this many segments in memory.
+_SEGMENTS_PER_TASK = 300_000
+
+_MEASURES = ("id", "vehicle_ref", SECONDS, "bucket_samples", "ruling", "pair_median", "pair_mad")
+_COURSE = ("from_stop_id", "to_stop_id", DEPARTURE, ARRIVAL)
+
+
+def _is_known(instant: str) -> Column:
+    return (F.col("vehicle_ref") != "") & F.isnotnull(instant)
+
 
 def _junction(stop: str, instant: str) -> Column:
-    """Where and when a bus passed from one hop to the next, as a hash that is cheap to shuffle.
+    """Where and when a bus passed from one hop to the next, as a hash that is cheap to sort.
 
     Without a known bus and time it is unique to the row, so that it meets no other.
     """
-    is_known = (F.col("vehicle_ref") != "") & F.isnotnull(instant)
-    return F.when(is_known, F.xxhash64("vehicle_ref", stop, instant)).otherwise(
+    return F.when(_is_known(instant), F.xxhash64("vehicle_ref", stop, instant)).otherwise(
         F.xxhash64("id", F.lit(stop))
     )
 
 
-def _measure(raw: DataFrame, settings: CleaningSettings) -> DataFrame:
-    """Each segment against its stop pair, with the cleaning rules' `ruling` if they have one."""
-    segments = history.typed(raw).withColumns(week_hour(ARRIVAL))
+def _shift(instant: str) -> Column:
+    """The bus and the day of a junction, as a hash. All hops that meet there share it."""
+    shift = F.xxhash64("vehicle_ref", epoch_day(instant))
+    return F.when(_is_known(instant), shift).otherwise(F.xxhash64("id"))
+
+
+def _by_shift(segments: DataFrame) -> DataFrame:
+    """Each segment under the `shift` in which it begins and, if it differs, that of its end."""
+    shifts = F.array_distinct(F.array(_shift(DEPARTURE), _shift(ARRIVAL)))
+    return segments.withColumn("shift", F.explode(shifts))
+
+
+def _positive_seconds() -> Column:
+    return F.when(F.col(SECONDS) < 1, 1).otherwise(F.col(SECONDS))
+
+
+def _delay() -> Column:
+    return F.log(_positive_seconds() / F.col("pair_median"))
+
+
+def _yardsticks(segments: DataFrame, settings: CleaningSettings) -> DataFrame:
+    """Each bucket's `count` of segments, with its own statistics and those of its stop pair."""
     is_sample = history.in_bounds(settings) & F.isnotnull(ARRIVAL)
     sampled = segments.withColumn(SECONDS, F.when(is_sample, F.col(SECONDS)))
-    counts = materialize(duration_counts(sampled, BUCKET))
-    spread = F.struct("sample_count", "median_seconds", "mad_seconds")
-    pairs, buckets = (
-        describe(group_histograms(counts.dropna(), keys)).select(*keys, spread.alias(name))
-        for name, keys in (("pair", PAIR), ("bucket", BUCKET))
+    has_duration = F.isnotnull("seconds")
+    buckets = materialize(
+        per_group(
+            duration_counts(sampled, BUCKET),
+            BUCKET,
+            collect_histogram(has_duration).alias("histogram"),
+            count_where(has_duration).alias("sample_count"),
+            F.sum("n").alias("count"),
+        )
+    )
+    cells = buckets.select(*PAIR, F.inline("histogram")).dropna()
+    counts = cells.groupBy(*PAIR, "seconds").agg(F.sum("n").alias("n"))
+    pairs = describe(group_histograms(counts, PAIR)).select(
+        *PAIR, F.col("median_seconds").alias("pair_median"), F.col("mad_seconds").alias("pair_mad")
     )
-    sizes = counts.groupBy(*BUCKET).agg(F.sum("n").alias("count"))
-    yardsticks = materialize(lookup(lookup(sizes, buckets, BUCKET), pairs, PAIR))
+    has_stops = F.isnotnull("from_stop_id") & F.isnotnull("to_stop_id")
+    spread = F.when(has_stops, F.struct("sample_count", "median_seconds", "mad_seconds"))
+    described = describe(buckets).select(*BUCKET, "count", spread.alias("bucket"))
+    return materialize(lookup(described, materialize(pairs), PAIR))
+
+
+def _measure(raw: DataFrame, settings: CleaningSettings) -> DataFrame:
+    """Each segment beside its stop pair, with the cleaning rules' `ruling` if they have one."""
+    segments = history.typed(raw).withColumns(week_hour(ARRIVAL))
+    yardsticks = _yardsticks(segments, settings)
 
-    seconds = F.when(F.col(SECONDS) < 1, 1).otherwise(F.col(SECONDS))
-    median = F.col("pair.median_seconds")
-    impossible = ~history.in_bounds(settings)
     z_score = histograms.z_score(SECONDS, "bucket.median_seconds", "bucket.mad_seconds")
     has_evidence = (F.col("bucket.sample_count") >= WELL_FILLED) & z_score.isNotNull()
     is_outlier = histograms.is_outlier(z_score, settings.z_cutoff)
-    distance = F.abs(seconds - median) / F.greatest("pair.mad_seconds", median / 10)
-    return lookup(segments, yardsticks, BUCKET, spread_by=["id"], sizes=yardsticks).select(
-        "id",
-        "vehicle_ref",
-        SECONDS,
-        F.zeroifnull("bucket.sample_count").alias("bucket_samples"),
-        F.when(impossible, True).when(has_evidence, is_outlier).cast("int").alias("ruling"),
-        impossible.alias("impossible"),
-        F.log1p(distance).alias("surprise"),
-        F.log(seconds / median).alias("delay"),
-        _junction("from_stop_id", DEPARTURE).alias("begins"),
-        _junction("to_stop_id", ARRIVAL).alias("ends"),
-        F.xxhash64("from_stop_id").alias("origin"),
-        F.xxhash64("to_stop_id").alias("target"),
+    ruling = F.when(~history.in_bounds(settings), True).when(has_evidence, is_outlier)
+    return (
+        lookup(segments, yardsticks, BUCKET, spread_by=["id"], sizes=yardsticks)
+        .withColumn("bucket_samples", F.zeroifnull("bucket.sample_count"))
+        .withColumn("ruling", ruling.cast("int"))
+        .select(*_MEASURES, *_COURSE)
     )
 
 
+def _with_neighbours(measured: DataFrame, crowded: list[int], tasks: int) -> DataFrame:
+    """The `_MEASURES` of each segment, with what the hops just before and after it show.
+
+    Neighbours lie in one shift, so one shuffle serves both ends of a segment. The `crowded` shifts
+    are too large for one task, and are aggregated by junction and joined instead.
+    """
+    arrives, oddness = F.col("arrives"), F.abs(_delay())
+    context = {
+        "previous_oddness": F.max(F.when(arrives, oddness)),
+        "came_from": F.min(F.when(arrives, F.xxhash64("from_stop_id"))),
+        "next_oddness": F.max(F.when(~arrives, oddness)),
+    }
+    findings = {
+        "previous_oddness": F.when(~arrives, F.col("previous_oddness")),
+        "turns_back": F.when(~arrives, F.col("came_from") == F.xxhash64("to_stop_id")),
+        "next_oddness": F.when(arrives, F.col("next_oddness")),
+    }
+
+    def ends(filed: DataFrame) -> DataFrame:
+        begin, end = _junction("from_stop_id", DEPARTURE), _junction("to_stop_id", ARRIVAL)
+        return (
+            filed.withColumn("arrives", F.explode(F.lit([False, True])))
+            .where(F.col("shift") == F.when(arrives, _shift(ARRIVAL)).otherwise(_shift(DEPARTURE)))
+            .withColumn("junction", F.when(arrives, end).otherwise(begin))
+        )
+
+    def rejoined(met: DataFrame) -> DataFrame:
+        is_split = (_shift(DEPARTURE) != _shift(ARRIVAL)).alias("is_split")
+        found = (F.max(value).alias(name) for name, value in findings.items())
+        return (
+            met.groupBy("shift", *_MEASURES, is_split, F.xxhash64(*_COURSE).alias("course"))
+            .agg(F.count_if(~arrives).alias("copies"), *found)
+            .withColumn("course", F.when(F.col("is_split"), F.col("course")))
+            .drop("shift", "is_split")
+        )
+
+    filed = _by_shift(materialize(measured) if crowded else measured)
+    is_crowded, junction = F.col("shift").isin(crowded), ["shift", "junction"]
+    calm = ends(filed.where(~is_crowded).repartition(tasks, "shift"))
+    nearby = {name: value.over(Window.partitionBy(*junction)) for name, value in context.items()}
+    parts = rejoined(calm.withColumns(nearby))
+    if crowded:
+        busy = ends(filed.where(is_crowded))
+        summary = busy.groupBy(*junction).agg(*(v.alias(name) for name, v in context.items()))
+        parts = parts.unionByName(rejoined(lookup(busy, summary, junction, spread_by=["id"])))
+
+    # A segment that ends in another shift is still in two halves, which share their `course`.
+    parts, is_whole = materialize(parts), F.isnull("course")
+    halves = parts.where(~is_whole).groupBy(*_MEASURES, "course")
+    mended = halves.agg(*(F.max(name).alias(name) for name in ("copies", *findings)))
+    each_copy = F.explode(F.sequence(F.lit(1), "copies"))
+    return parts.where(is_whole).unionByName(mended).withColumn("copies", each_copy)
+
+
 def glitch_features(raw: DataFrame, settings: CleaningSettings) -> DataFrame:
     """One row per stored segment, with the `FEATURES` and a `label` where the rules give one."""
-    measured = materialize(_measure(raw, settings))
-    delay, ruling, oddness = F.col("delay"), F.col("ruling"), F.max(F.abs("delay"))
-    contexts = {
-        "begins": measured.groupBy(F.col("ends").alias("begins")).agg(
-            oddness.alias("previous_oddness"), F.min("origin").alias("came_from")
-        ),
-        "ends": measured.groupBy(F.col("begins").alias("ends")).agg(oddness.alias("next_oddness")),
-        "vehicle_ref": measured.groupBy("vehicle_ref").agg(
-            F.sum(ruling).alias("vehicle_glitches"), F.count(ruling).alias("vehicle_rulings")
-        ),
-    }
-    rows = measured
-    for key, context in contexts.items():
-        rows = lookup(rows, context, [key], spread_by=["id"])
+    crowded = hot_values(raw, lambda sample: _by_shift(history.typed(sample)).select("shift"))
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(raw.count() / _SEGMENTS_PER_TASK))
+    rows = _with_neighbours(_measure(raw, settings), crowded, tasks)
+
+    delay, ruling, median = _delay(), F.col("ruling"), F.col("pair_median")
+    vehicles = rows.groupBy("vehicle_ref").agg(
+        F.sum(ruling).alias("vehicle_glitches"),
+        F.count(ruling).alias("vehicle_rulings"),
+        F.count("*").alias("count"),
+    )
+    vehicles = materialize(vehicles)
+    rows = lookup(rows, vehicles, ["vehicle_ref"], spread_by=["id"], sizes=vehicles)
+    distance = F.abs(_positive_seconds() - median) / F.greatest("pair_mad", median / 10)
 
     # A segment's own ruling is left out of its bus's rate, or the rate would give the label away.
     other_glitches = F.col("vehicle_glitches") - F.zeroifnull(ruling)
     other_rulings = F.col("vehicle_rulings") - ruling.isNotNull().cast("int")
     derived = {
+        "impossible": ~history.in_bounds(settings),
+        "surprise": F.log1p(distance),
         "slowness": F.greatest(delay, F.lit(0.0)),
         "fastness": F.greatest(-delay, F.lit(0.0)),
-        "turns_back": F.col("came_from") == F.col("target"),
         "vehicle_rate": other_glitches / (other_rulings + _VEHICLE_PRIOR),
     }
     is_flap = F.col("turns_back") & (F.col(SECONDS) <= _FLAP_SECONDS)

@@ -1,10 +1,13 @@
 """How many rows the jobs shuffle: what is stored or needs no partner stays where it is."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
-from hoptime.operators import keysets
-from hoptime.settings import StreamSettings
+from hoptime.models import glitches
+from hoptime.operators import joins, keysets
+from hoptime.settings import CleaningSettings, StreamSettings
 from hoptime.sources.inputs import read_input
 from hoptime.sources.ledgers import Ledger
 from hoptime.streaming.requests import OutcomeMatcher
@@ -96,3 +99,31 @@ def test_correcting_a_flag_does_not_shuffle_the_stored_rows(tight, tmp_path):
     assert clean.table.read().count() == MANY
     split_size = "spark.sql.files.maxPartitionBytes"
     assert tight.conf.getAll.get(split_size) == settings.get(split_size)
+
+
+def test_glitch_features_shuffle_each_segment_at_most_twice(tight, tmp_path):
+    hops = [segment(n, 60, n // 500 * 60, vehicle_ref=f"V{n % 500}") for n in range(MANY)]
+    history = stored_history(tight, tmp_path, hops)
+
+    def build():
+        assert len(rows(glitches.glitch_features(history, CleaningSettings()))) == MANY
+
+    assert shuffled_rows(tight, build) < 2.5 * MANY
+
+
+@pytest.mark.parametrize("crowd", [2, joins.ROWS_PER_SALT])
+def test_hops_find_their_neighbours_across_midnight(spark, monkeypatch, crowd):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", crowd)
+    back = {"from_stop_id": "B", "to_stop_id": "A"}
+    run = [segment(1, 200, -20), segment(2, 50, 30, **back), *[segment(3, 400, 430)] * 2]
+    usual = [segment(n, 100, vehicle_ref=None, **(back if n % 2 else {})) for n in range(10, 20)]
+    history = frame(spark, "raw_segments", run + usual)
+    features = glitches.glitch_features(history, CleaningSettings()).where("id <= 10")
+    twice, four_times = pytest.approx(math.log(2)), pytest.approx(math.log(4))
+    assert rows(features, "id", "previous_oddness", "next_oddness", "turns_back") == [
+        (1, 0, twice, 0),
+        (2, twice, four_times, 1),
+        (3, twice, 0, 1),
+        (3, twice, 0, 1),
+        (10, 0, 0, 0),
+    ]
