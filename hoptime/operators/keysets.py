@@ -62,9 +62,11 @@ class Sieve:
         """For the keys of `wanted`."""
         return cls(_packed(wanted, F.pmod(F.xxhash64(*keys), SIEVE_BITS)), keys)
 
-    def stored(self) -> Sieve:
-        """The same sieve, worked out once for several uses."""
-        return Sieve(materialize(self.words), self.keys)
+    @classmethod
+    def of_repeats(cls, rows: DataFrame, keys: Sequence[str]) -> Sieve:
+        """For the keys that several `rows` have. Only their hashes are shuffled to find them."""
+        repeats = rows.groupBy(F.xxhash64(*keys).alias("hash")).count().where(F.col("count") > 1)
+        return cls(materialize(_packed(repeats, F.pmod("hash", SIEVE_BITS))), keys)
 
     def caught(self, rows: DataFrame) -> DataFrame:
         """The rows that may have one of the keys."""

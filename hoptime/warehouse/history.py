@@ -8,13 +8,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoptime.functions.columns import blank_if_null
 from hoptime.functions.times import parse_instant, utc_date
 from hoptime.operators import history, quality
+from hoptime.operators.keysets import Sieve
 from hoptime.schemas import RAW_MOVEMENT_FIELDS, RAW_SEGMENTS, SEGMENT_FIELDS
 from hoptime.session import side_by_side
 from hoptime.settings import CleaningSettings
 from hoptime.sources.results import ResultFolder, write_table
-from hoptime.sources.tables import AppendTable, DailyLog, MergeTable
+from hoptime.sources.tables import AppendTable, DailyLog, MergeTable, Revision
 
 CALENDAR_SEGMENTS = f"""
     id bigint NOT NULL, {SEGMENT_FIELDS}, arrive_date date NOT NULL, day_of_week int NOT NULL,
@@ -128,15 +130,19 @@ class Movements:
         self.table = MergeTable(spark, f"{out_dir}/movements", MOVEMENTS, "arrive_date")
 
     def add(self, raw: DataFrame, load: str) -> None:
-        """Merge a load of history rows, once."""
+        """Merge a load of history rows, once. Only rows that may have a copy are grouped."""
         arrive_date = _arrive_date()
         rows = raw.drop(history.STORED_AT).withColumns(
             {"copies": F.lit(1).cast("bigint"), "arrive_date": arrive_date}
         )
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            merged = quality.merge_copies(stored.unionByName(new))
-            return merged.withColumn("arrive_date", arrive_date)
+        rows = rows.withColumns(blank_if_null("vehicle_ref"))
+
+        def combine(stored: DataFrame, new: DataFrame) -> Revision:
+            both = stored.unionByName(new)
+            repeats = Sieve.of_repeats(both, quality.MOVEMENT)
+            merged = quality.merge_copies(repeats.caught(both))
+            changed = merged.withColumn("arrive_date", arrive_date).unionByName(repeats.passed(new))
+            return Revision(changed, kept=repeats.passed(stored))
 
         self.table.merge(rows, load, combine)
 

@@ -12,6 +12,7 @@ from hoptime.sources.inputs import read_input
 from hoptime.sources.ledgers import Ledger
 from hoptime.streaming.requests import OutcomeMatcher
 from hoptime.warehouse.cleaned import RunningClean
+from hoptime.warehouse.history import Movements
 from tests.support import at, frame, rows, segment, write_inputs
 
 MANY = 20_000
@@ -127,3 +128,14 @@ def test_hops_find_their_neighbours_across_midnight(spark, monkeypatch, crowd):
         (3, twice, 0, 1),
         (10, 0, 0, 0),
     ]
+
+
+def test_merging_a_late_copy_shuffles_only_hashes_of_the_other_movements(tight, tmp_path):
+    first = [segment(n, 60, n, vehicle_ref=None) for n in range(MANY)]
+    movements = Movements(tight, tmp_path / "out")
+    movements.add(stored_history(tight, tmp_path, first), "a")
+    late = frame(tight, "raw_segments", [segment(-1, 60, 7, vehicle_ref="")])
+
+    assert shuffled_rows(tight, lambda: movements.add(late, "b")) < MANY + 100
+    singles = [(n, "", 1) for n in range(MANY) if n != 7]
+    assert rows(movements.read(), "id", "vehicle_ref", "copies") == [(-1, "", 2), *singles]
