@@ -109,10 +109,13 @@ def with_bucket_median(samples: DataFrame) -> DataFrame:
     return lookup(samples, buckets.drop("count"), BUCKET, spread_by=["id"], sizes=buckets)
 
 
-def segment_stats(samples: DataFrame) -> DataFrame:
-    """The rows of the `segment_stats` table: robust statistics per bucket, outliers included."""
+def segment_stats(samples: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The rows of the `segment_stats` table: robust statistics per bucket, outliers included.
+
+    `also` names further columns of `summarize` to keep.
+    """
     label = times.time_bucket().alias("time_bucket")
-    return summarize(samples).select(*BUCKET, label, *ROBUST_STATS)
+    return summarize(samples).select(*BUCKET, label, *ROBUST_STATS, *also)
 
 
 def stats_without_outliers(samples: DataFrame, cutoff: float) -> DataFrame:

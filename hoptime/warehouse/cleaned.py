@@ -20,7 +20,6 @@ from hoptime.schemas import (
 from hoptime.session import side_by_side
 from hoptime.settings import CleaningSettings
 from hoptime.sources.folders import cached, materialize
-from hoptime.sources.inputs import spread
 from hoptime.sources.results import ResultFolder, store, write_table
 from hoptime.sources.tables import MergeTable
 
@@ -69,9 +68,9 @@ class CleanedHistory:
     def rebuild(self, raw: DataFrame, with_answers: bool = False) -> None:
         """Replace `segment_stats` and `segments_clean`, with an `answer_book` if wanted."""
         with self._folder.replacement() as draft:
-            stats = statistics.segment_stats(history.samples(raw, self.settings))
-            stats = write_table(stats, f"{draft}/segment_stats", SEGMENT_STATS)
-            samples = history.samples(spread(raw), self.settings)
+            samples = history.samples(raw, self.settings)
+            stats = materialize(statistics.segment_stats(samples, also=["histogram"]))
+            write_table(stats, f"{draft}/segment_stats", SEGMENT_STATS)
             clean = outliers.segments_clean(samples, stats, self.settings.z_cutoff)
             clean = write_table(clean, f"{draft}/segments_clean", SEGMENTS_CLEAN, "arrive_date")
             if with_answers:

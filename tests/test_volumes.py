@@ -11,7 +11,7 @@ from hoptime.settings import CleaningSettings, StreamSettings
 from hoptime.sources.inputs import read_input
 from hoptime.sources.ledgers import Ledger
 from hoptime.streaming.requests import OutcomeMatcher
-from hoptime.warehouse.cleaned import RunningClean
+from hoptime.warehouse.cleaned import CleanedHistory, RunningClean
 from hoptime.warehouse.history import Movements
 from tests.support import at, frame, rows, segment, write_inputs
 
@@ -139,3 +139,12 @@ def test_merging_a_late_copy_shuffles_only_hashes_of_the_other_movements(tight,
     assert shuffled_rows(tight, lambda: movements.add(late, "b")) < MANY + 100
     singles = [(n, "", 1) for n in range(MANY) if n != 7]
     assert rows(movements.read(), "id", "vehicle_ref", "copies") == [(-1, "", 2), *singles]
+
+
+def test_a_rebuild_shuffles_ordinary_samples_only_to_lay_them_out(tight, tmp_path):
+    tight.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    records = [segment(n, 100 + n % 5 if n else 900) for n in range(MANY)]
+    history, tables = stored_history(tight, tmp_path, records), CleanedHistory(tight, tmp_path)
+
+    assert shuffled_rows(tight, lambda: tables.rebuild(history)) < MANY + 100
+    assert rows(tables.clean(), "id", "is_outlier") == [(n, int(n == 0)) for n in range(MANY)]
