feed_to_predictions: hold fewer rows in each task

Symptom: On a large history, feed_to_predictions spills to disk while it rebuilds the bucket statistics.
Evidence: Tasks are sized by compressed bytes but hold their rows unpacked: counting durations keeps 2.32 of 2.49 million rows, and both large writes by date first sort every row (38 and 42 MB in a task on 0.08 GB).
Fix: Group the statistics and the answers in small tasks whose number grows with the stored history, and write the history and its cleaned copy straight to each date's file.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1756 -> 1958 s, shuffle 6.09 -> 6.30 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 4.85 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 470 -> 134 MB; at 6 GB of input CPU 8364 -> 8399 s, shuffle 35.99 -> 37.48 GB, spill 3.42 -> 0.23 GB, read 28.59 -> 28.67 GB, longest task 68 -> 74 s, peak JVM execution memory of a task 671 -> 639 MB; with hot keys, at 1 GB of input CPU 1904 -> 1858 s, shuffle 5.98 -> 6.14 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 4.84 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 470 -> 134 MB.

@@ -9,7 +9,7 @@ from hoptime.operators import prediction
 from hoptime.operators.reports import usable
 from hoptime.operators.tracking import ARRIVAL_ORDER, import_state, track
 from hoptime.plans.common import read_history, read_samples, run_collector
-from hoptime.session import side_by_side
+from hoptime.session import side_by_side, small_tasks
 from hoptime.settings import CleaningSettings, TrackerSettings
 from hoptime.sources.folders import materialize, work_folder
 from hoptime.sources.inputs import read_input
@@ -75,8 +75,10 @@ def feed_to_predictions(
 
     from_feed = F.col("id") > history.last_imported_id()
     requests = _requests(spark, data_dir)
-    answers = prediction.answer_counting_new(cleaned.clean(), requests, from_feed)
-    return store(answers, f"{out_dir}/updated_answers", UPDATED_ANSWERS)
+    samples = cleaned.clean()
+    with small_tasks(samples):
+        answers = prediction.answer_counting_new(samples, requests, from_feed)
+        return store(answers, f"{out_dir}/updated_answers", UPDATED_ANSWERS)
 
 
 def predict_with_fallback(

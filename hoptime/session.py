@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -33,6 +33,13 @@ RECOMMENDED = {
 _SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 _SMALL_SPLIT = 16 << 20
 
+_PARTITION_COUNT = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_SMALL_PARTITION = 8 << 20
+
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_FEW_FILES = 16
+
 _settings_lock = threading.Lock()
 
 
@@ -78,6 +85,63 @@ def small_splits(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_SPLIT_SIZE, chosen)
 
 
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[None]:
+    """Size tasks during a block for grouping `rows` into nearly as many groups as there are rows.
+
+    Such tasks hold all that they read, unpacked, while Spark sizes them by compressed bytes. So
+    splits and shuffle partitions are kept small, and their number grows with the stored input.
+    """
+    spark = rows.sparkSession
+    conf = spark._jsparkSession.sessionState().conf()
+    utils = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    size = utils.byteStringAsBytes(spark.conf.get(_PARTITION_SIZE))
+    settings = {
+        _PARTITION_SIZE: min(size, _SMALL_PARTITION),
+        _PARTITION_COUNT: max(conf.numShufflePartitions(), _stored_bytes(rows) // _SMALL_PARTITION),
+    }
+    with small_splits(spark), _overridden(spark, settings):
+        yield
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write rows straight to their partitions' files during a block.
+
+    Spark otherwise first holds and sorts all rows of a task, even if they belong to one or two
+    dates. A task that meets more than a few partitions still sorts the rest of its rows.
+    """
+    with _overridden(spark, {_OPEN_FILES: int(spark.conf.get(_OPEN_FILES)) or _FEW_FILES}):
+        yield
+
+
+@contextmanager
+def _overridden(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
+    """Of blocks that overlap with the same value, only the one that set it puts the old back."""
+    replaced = {}
+    with _settings_lock:
+        for name, value in settings.items():
+            if (chosen := spark.conf.get(name, None)) != str(value):
+                replaced[name] = chosen
+                spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, chosen in replaced.items():
+            if chosen is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, chosen)
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size of the tables that `rows` come from, without those whose size Spark cannot tell."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(tables.apply(n).stats().sizeInBytes())) for n in range(tables.size()))
+    return sum(size for size in sizes if size < unknown)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at the same time, so that the tail of one does not idle the cluster.
 

@@ -17,7 +17,7 @@ from hoptime.schemas import (
     SEGMENT_STATS,
     SEGMENTS_CLEAN,
 )
-from hoptime.session import side_by_side
+from hoptime.session import side_by_side, small_tasks, unsorted_writes
 from hoptime.settings import CleaningSettings
 from hoptime.sources.folders import cached, materialize
 from hoptime.sources.results import ResultFolder, store, write_table
@@ -67,9 +67,10 @@ class CleanedHistory:
 
     def rebuild(self, raw: DataFrame, with_answers: bool = False) -> None:
         """Replace `segment_stats` and `segments_clean`, with an `answer_book` if wanted."""
-        with self._folder.replacement() as draft:
+        with self._folder.replacement() as draft, unsorted_writes(raw.sparkSession):
             samples = history.samples(raw, self.settings)
-            stats = materialize(statistics.segment_stats(samples, also=["histogram"]))
+            with small_tasks(raw):
+                stats = materialize(statistics.segment_stats(samples, also=["histogram"]))
             write_table(stats, f"{draft}/segment_stats", SEGMENT_STATS)
             clean = outliers.segments_clean(samples, stats, self.settings.z_cutoff)
             clean = write_table(clean, f"{draft}/segments_clean", SEGMENTS_CLEAN, "arrive_date")

@@ -13,7 +13,7 @@ from hoptime.functions.times import parse_instant, utc_date
 from hoptime.operators import history, quality
 from hoptime.operators.keysets import Sieve
 from hoptime.schemas import RAW_MOVEMENT_FIELDS, RAW_SEGMENTS, SEGMENT_FIELDS
-from hoptime.session import side_by_side
+from hoptime.session import side_by_side, unsorted_writes
 from hoptime.settings import CleaningSettings
 from hoptime.sources.results import ResultFolder, write_table
 from hoptime.sources.tables import AppendTable, DailyLog, MergeTable, Revision
@@ -50,7 +50,8 @@ class History(AppendTable):
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Add rows of `raw_segments`, unless this load was added before."""
-        super().append(rows.withColumn("arrive_date", _arrive_date()), load)
+        with unsorted_writes(rows.sparkSession):
+            super().append(rows.withColumn("arrive_date", _arrive_date()), load)
 
     def read(self, loads: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given loads, or of all."""

@@ -1,4 +1,4 @@
-"""How many rows the jobs shuffle: what is stored or needs no partner stays where it is."""
+"""How many rows the jobs read, hold and shuffle: what needs no partner stays where it is."""
 
 import math
 
@@ -12,14 +12,14 @@ from hoptime.sources.inputs import read_input
 from hoptime.sources.ledgers import Ledger
 from hoptime.streaming.requests import OutcomeMatcher
 from hoptime.warehouse.cleaned import CleanedHistory, RunningClean
-from hoptime.warehouse.history import Movements
+from hoptime.warehouse.history import History, Movements
 from tests.support import at, frame, rows, segment, write_inputs
 
 MANY = 20_000
 
 
-def shuffled_rows(spark, step):
-    """Run a step and count the rows that its stages wrote to shuffles."""
+def stages_of(spark, step):
+    """Run a step and return the counters of its stages."""
     context = spark.sparkContext._jsc.sc()
 
     def newest_stage():
@@ -30,7 +30,12 @@ def shuffled_rows(spark, step):
     first = newest_stage()
     step()
     stages = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, newest_stage()))
-    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+    return [context.statusStore().lastStageAttempt(n) for n in stages]
+
+
+def shuffled_rows(spark, step):
+    """Run a step and count the rows that its stages wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, step))
 
 
 def stored_history(spark, folder, records):
@@ -148,3 +153,41 @@ def test_a_rebuild_shuffles_ordinary_samples_only_to_lay_them_out(tight, tmp_pat
 
     assert shuffled_rows(tight, lambda: tables.rebuild(history)) < MANY + 100
     assert rows(tables.clean(), "id", "is_outlier") == [(n, int(n == 0)) for n in range(MANY)]
+
+
+def test_a_rebuild_groups_a_larger_history_in_more_tasks(tight, tmp_path, monkeypatch):
+    monkeypatch.setattr("hoptime.session._SMALL_PARTITION", 8 << 10)
+    tight.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    tight.conf.set("spark.sql.shuffle.partitions", "1")
+    # Any rebuild leaves this default spelled out.
+    tight.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "false")
+    records = [segment(n, 60 + n % 4, to_stop_id=str(n // 4)) for n in range(MANY)]
+    history, tables = stored_history(tight, tmp_path, records), CleanedHistory(tight, tmp_path)
+    settings = tight.conf.getAll
+
+    stages = stages_of(tight, lambda: tables.rebuild(history))
+
+    counting, folding, writing = (stage for stage in stages if stage.shuffleReadRecords() == MANY)
+    assert min(counting.numTasks(), folding.numTasks()) >= 10
+    assert writing.peakExecutionMemory() == 0
+    assert rows(tables.stats(), "sample_count", "median_seconds") == [(4, 61.5)] * (MANY // 4)
+    assert tight.conf.getAll == settings
+
+
+@pytest.mark.parametrize("days", [0, 3, 40])
+def test_no_sort_is_planned_to_store_a_history_of_few_or_many_dates(tight, tmp_path, days):
+    records = [segment(n // 2, 60, n % days * 86_400, route_id=None) for n in range(3 * days)]
+    raw, history = stored_history(tight, tmp_path, records), History(tight, tmp_path)
+
+    stages = stages_of(tight, lambda: history.start_from(raw))
+
+    assert not any(stage.peakExecutionMemory() for stage in stages)
+    assert rows(history.read()) == rows(raw)
+
+
+def test_a_rebuild_takes_odd_rows_of_unknown_size(tight, tmp_path):
+    # The unreadable time is made up for the test.
+    records = [*[segment(1, 60, route_id=None)] * 2, segment(2, 60, arrive_time_utc="noon")]
+    raw, tables = frame(tight, "raw_segments", records), CleanedHistory(tight, tmp_path)
+    tables.rebuild(tight.createDataFrame(raw.rdd, raw.schema))
+    assert rows(tables.clean(), "id", "route_id", "is_outlier") == [(1, "", 0)] * 2
