stream_predictions: shuffle only the rows that an answer needs

Symptom: stream_predictions writes 429 MB and reads 443 MB of shuffle for 0.07 GB of input.
Evidence: Samples were doubled for pooled directions before two shuffles (273 MB), and each of three batches shuffled the whole answer book (44 MB) and read its requests' shuffle twice.
Fix: Pool directions from the finished histograms, and cut the book down to the questions of a batch, which is computed once, with the existing bitmap of bounded size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1072 -> 922 s, shuffle 3.54 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.93 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 638 -> 336 MB; at 6 GB of input CPU 3508 -> 2290 s, shuffle 13.70 -> 9.18 GB, spill 2.44 -> 0.44 GB, read 2.77 -> 4.84 GB, longest task 45 -> 18 s, peak JVM execution memory of a task 1040 -> 537 MB; with hot keys, at 1 GB of input CPU 1074 -> 978 s, shuffle 3.61 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.95 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 638 -> 336 MB.

@@ -64,11 +64,26 @@ def asked_about(samples: DataFrame, asked: DataFrame) -> DataFrame:
     return prefilter(samples, asked, [*HOP, *WEEK_HOUR])
 
 
+def _with_pooled_histograms(buckets: DataFrame) -> DataFrame:
+    """The buckets' histograms, and under a null direction those of all directions together.
+
+    A hop's directions meet before the rows are doubled, so each histogram is shuffled once. A pool
+    has a cell per duration and direction, which gives the same ranks and sums as merged cells.
+    """
+    cells = F.sort_array(F.flatten(F.collect_list("histogram")))
+    return (
+        also_pooled(buckets.repartition(*HOP, *WEEK_HOUR))
+        .groupBy(F.xxhash64(*BUCKET).alias("sort_key"), *BUCKET)
+        .agg(cells.alias("histogram"), F.sum("sample_count").alias("sample_count"))
+        .drop("sort_key")
+    )
+
+
 def answer_book(samples: DataFrame) -> DataFrame:
     """The ready answer to every question that the samples can answer, outliers included."""
-    counts = duration_counts(also_pooled(samples), BUCKET)
+    buckets = group_histograms(duration_counts(samples, BUCKET), BUCKET)
     return (
-        describe(group_histograms(counts, BUCKET))
+        describe(_with_pooled_histograms(buckets))
         .withColumnRenamed("median_seconds", "predicted_seconds")
         .select(*BUCKET, "sample_count", *ESTIMATES)
     )

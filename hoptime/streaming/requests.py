@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hoptime.functions import times
 from hoptime.operators import history, prediction
-from hoptime.operators.joins import prefilter
+from hoptime.operators.joins import is_small, prefilter
 from hoptime.operators.prediction import HOP
 from hoptime.operators.reports import first_per_key
 from hoptime.operators.sequences import SLICE, Probe, with_min_from_here
-from hoptime.schemas import PAIR, SECONDS
+from hoptime.schemas import BUCKET, PAIR, SECONDS
 from hoptime.session import side_by_side
 from hoptime.settings import CleaningSettings, StreamSettings
 from hoptime.sources.folders import cached
@@ -60,9 +60,16 @@ class Predictor(StreamJob):
         return self._append_updates(
             asked.withColumns(times.week_hour("travel_at")),
             self.answers,
-            lambda batch: prediction.answer_from(self.book.read(), batch),
+            self._answer,
         )
 
+    def _answer(self, asked: DataFrame) -> DataFrame:
+        """Of a book too large to broadcast, only the part that a batch asks about is shuffled."""
+        book = self.book.read()
+        if not is_small(book):
+            book = prefilter(book, asked, BUCKET)
+        return prediction.answer_from(book, asked)
+
 
 class OutcomeMatcher(StreamJob):
     """Pairs each request with the first trip on its hop within `wait_seconds` of its travel time.

@@ -18,7 +18,7 @@ from hoptime.functions.columns import ColumnOrName
 from hoptime.functions.times import HOUR, HOURS_PER_WEEK, time_slice
 from hoptime.operators.joins import expected_bytes
 from hoptime.settings import StreamSettings
-from hoptime.sources.folders import Folder
+from hoptime.sources.folders import Folder, cached
 from hoptime.sources.inbox import Inbox
 from hoptime.sources.inputs import read_input
 from hoptime.sources.ledgers import SeenLog
@@ -157,7 +157,10 @@ class StreamJob(ABC):
                 # The state store commits only when a batch is consumed, be it a replayed one.
                 batch.write.format("noop").mode("append").save()
             else:
-                table.append(finish(batch), load)
+                # Uncached, every pass over the batch would run its stateful step again. Spark fails
+                # to cache the sort order left by that step; coalescing drops it and moves no row.
+                with cached(batch.coalesce(batch.rdd.getNumPartitions())) as updates:
+                    table.append(finish(updates), load)
 
         return self._for_each_batch(stream, append, mode="update")
 

@@ -10,7 +10,7 @@ from hoptime.operators import joins, keysets
 from hoptime.settings import CleaningSettings, StreamSettings
 from hoptime.sources.inputs import read_input
 from hoptime.sources.ledgers import Ledger
-from hoptime.streaming.requests import OutcomeMatcher
+from hoptime.streaming.requests import OutcomeMatcher, Predictor
 from hoptime.warehouse.cleaned import CleanedHistory, RunningClean
 from hoptime.warehouse.history import History, Movements
 from tests.support import at, frame, rows, segment, write_inputs
@@ -191,3 +191,48 @@ def test_a_rebuild_takes_odd_rows_of_unknown_size(tight, tmp_path):
     raw, tables = frame(tight, "raw_segments", records), CleanedHistory(tight, tmp_path)
     tables.rebuild(tight.createDataFrame(raw.rdd, raw.schema))
     assert rows(tables.clean(), "id", "route_id", "is_outlier") == [(1, "", 0)] * 2
+
+
+def test_pooling_directions_does_not_shuffle_the_samples_twice_over(tight, tmp_path):
+    records = [segment(n, 60 + n % 100, to_stop_id=str(n // 100)) for n in range(MANY)]
+    history, predictor = stored_history(tight, tmp_path, records), Predictor(tight, tmp_path)
+
+    assert shuffled_rows(tight, lambda: predictor.learn(history)) < 2.1 * MANY
+    assert rows(predictor.book.read(), "sample_count", "predicted_seconds") == [(100, 109.5)] * 400
+
+
+def test_a_batch_of_requests_shuffles_only_its_own_answers(tight, tmp_path):
+    ways = [("0", 60), ("0", 60), ("0", 90), ("1", 60), ("1", 200), (None, 70)]
+    trips = [segment(0, seconds, direction_id=way) for way, seconds in ways]
+    others = [segment(n, 60 + n % 999, route_id=None, to_stop_id=str(n)) for n in range(1, MANY)]
+    hop = {"route_id": "R", "from_stop_id": "A", "to_stop_id": "B", "travel_at": at(1800)}
+    kinds = [{"direction_id": way} for way in (None, "0", "")]
+    kinds += [{"route_id": None, "to_stop_id": "1"}, {"travel_at": None}]
+    asked = [{"request_id": n, "asked_at": at(0), **hop, **kind} for n, kind in enumerate(kinds)]
+    data = write_inputs(tmp_path / "in", raw_segments=trips + others, prediction_requests=asked * 2)
+    predictor = Predictor(tight, tmp_path / "out", pacing=StreamSettings(poll_seconds=None))
+    predictor.learn(read_input(tight, data, "raw_segments"))
+
+    stages = stages_of(tight, lambda: predictor.replay(data, "prediction_requests", deliveries=1))
+
+    written = sum(stage.shuffleWriteRecords() for stage in stages)
+    assert sum(stage.shuffleReadRecords() for stage in stages) <= written < 100
+    assert rows(predictor.answers.read()) == [
+        (0, 6, 65, 90, 60, 200),
+        (1, 3, 60, 70, 60, 90),
+        (2, 1, 70, 70, 70, 70),
+        (3, 0, None, None, None, None),
+        (4, 0, None, None, None, None),
+    ]
+
+
+@pytest.mark.parametrize("requests", [0, 3])
+def test_an_empty_book_that_is_not_broadcast_gives_misses(tight, tmp_path, requests):
+    tight.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    asked = [{"request_id": n, "asked_at": at(n)} for n in range(requests)]
+    data = write_inputs(tmp_path / "in", prediction_requests=asked)
+    predictor = Predictor(tight, tmp_path / "out", pacing=StreamSettings(poll_seconds=None))
+    predictor.learn(read_input(tight, data, "raw_segments"))
+    predictor.replay(data, "prediction_requests", deliveries=2)
+    misses = [(n, 0) for n in range(requests)]
+    assert rows(predictor.answers.read(), "request_id", "sample_count") == misses
