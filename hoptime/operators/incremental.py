@@ -54,8 +54,11 @@ def flipped_durations(stats: DataFrame, cutoff: float) -> DataFrame:
     return flipped.select(*DURATION, is_outlier(F.col(SECONDS)).cast("int").alias("is_outlier"))
 
 
-def reflagged(stored: DataFrame, flipped: DataFrame) -> DataFrame:
-    """The cleaned rows that `flipped_durations` give another flag; the old one is `was_outlier`."""
+def reflagged(stored: DataFrame, flipped: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """The cleaned rows that `flipped_durations` give another flag; the old one is `was_outlier`.
+
+    With `crowded_durations` as `sizes`, the stored rows are not read once more to find hot keys.
+    """
     before = stored.withColumn("was_outlier", F.col("is_outlier")).drop("is_outlier")
-    after = lookup(prefilter(before, flipped, DURATION), flipped, DURATION, "inner", ["id"])
+    after = lookup(prefilter(before, flipped, DURATION), flipped, DURATION, "inner", ["id"], sizes)
     return after.where(F.col("is_outlier") != F.col("was_outlier"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hoptime.functions import histograms
 from hoptime.functions.columns import computed_once
 from hoptime.functions.times import time_bucket, utc_date
-from hoptime.operators import history
+from hoptime.operators import history, joins
 from hoptime.operators.joins import lookup
 from hoptime.operators.keysets import Sieve
 from hoptime.operators.statistics import (
@@ -51,6 +51,12 @@ def durations_where(stats: DataFrame, condition: Callable[[Column], Column]) ->
     return stats.withColumn(SECONDS, F.explode(durations)).drop("histogram")
 
 
+def crowded_durations(stats: DataFrame) -> DataFrame:
+    """The `sizes` for a lookup by duration, read from the histograms of buckets that can be hot."""
+    crowded = stats.where(F.col("sample_count") > joins.ROWS_PER_SALT)
+    return crowded.select(*BUCKET, F.inline("histogram").alias(SECONDS, "count"))
+
+
 def segments_clean(samples: DataFrame, stats: DataFrame, cutoff: float) -> DataFrame:
     """The rows of the `segments_clean` table: every sample, labelled and flagged.
 
@@ -66,8 +72,8 @@ def segments_clean(samples: DataFrame, stats: DataFrame, cutoff: float) -> DataF
 
     outlying = durations_where(stats, is_outlier).select(*DURATION, F.lit(1).alias("is_outlier"))
     outlying = materialize(outlying)
-    sieve = Sieve.of(outlying, DURATION)
-    suspects = lookup(sieve.caught(samples), outlying, DURATION, spread_by=["id"])
+    sieve, sizes = Sieve.of(outlying, DURATION), crowded_durations(stats)
+    suspects = lookup(sieve.caught(samples), outlying, DURATION, spread_by=["id"], sizes=sizes)
     flagged = suspects.unionByName(sieve.passed(samples), allowMissingColumns=True)
     return flagged.withColumns({"is_outlier": F.zeroifnull("is_outlier"), **labels})
 

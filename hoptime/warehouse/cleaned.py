@@ -162,14 +162,21 @@ class RunningClean:
         cutoff, touched = self.settings.z_cutoff, self.stats.changed_by(load)
         changes = outliers.segments_clean(history.samples(raw, self.settings), touched, cutoff)
         changes = changes.withColumn("was_outlier", F.lit(None).cast("int"))
-
-        moved = materialize(incremental.flipped_durations(touched, cutoff))
-        if weekdays := [day for (day,) in moved.select("day_of_week").distinct().collect()]:
-            stored = self.table.read().where(F.weekday("arrive_date").isin(weekdays))
-            flipped = incremental.reflagged(stored, moved)
-            changes = materialize(changes.unionByName(flipped, allowMissingColumns=True))
+        if self.table.loads():
+            # An upsert into stored rows passes over the changes three times.
+            changes = materialize(self._with_reflagged(changes, touched))
         self.table.upsert(changes.withColumn("last_load", F.lit(load)), load, ["id"])
 
+    def _with_reflagged(self, new: DataFrame, touched: DataFrame) -> DataFrame:
+        """The `new` rows, and the stored ones that the `touched` buckets now judge otherwise."""
+        moved = materialize(incremental.flipped_durations(touched, self.settings.z_cutoff))
+        weekdays = [day for (day,) in moved.select("day_of_week").distinct().collect()]
+        if not weekdays:
+            return new
+        stored = self.table.read().where(F.weekday("arrive_date").isin(weekdays))
+        flipped = incremental.reflagged(stored, moved, outliers.crowded_durations(touched))
+        return new.unionByName(flipped, allowMissingColumns=True)
+
     def changed_by(self, load: str) -> DataFrame:
         """The rows that this load was the last to insert or to give another flag."""
         change_kind = F.when(F.isnull("was_outlier"), "inserted").otherwise("updated")

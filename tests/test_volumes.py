@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hoptime.models import glitches
 from hoptime.operators import joins, keysets
+from hoptime.plans.cleaning import refresh_outlier_flags
 from hoptime.settings import CleaningSettings, StreamSettings
 from hoptime.sources.inputs import read_input
 from hoptime.sources.ledgers import Ledger
@@ -236,3 +237,37 @@ def test_an_empty_book_that_is_not_broadcast_gives_misses(tight, tmp_path, reque
     predictor.replay(data, "prediction_requests", deliveries=2)
     misses = [(n, 0) for n in range(requests)]
     assert rows(predictor.answers.read(), "request_id", "sample_count") == misses
+
+
+def test_refreshing_flags_reads_no_table_only_to_plan_a_join(tight, tmp_path):
+    tight.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    old = [segment(0, 100, route_id=None), segment(1, 900, route_id="")]
+    others = [segment(n, 60, to_stop_id="C") for n in range(4, MANY)]
+    # The unreadable time is made up for the test. Id 0 was loaded before, and id 3 comes twice.
+    new = [segment(2, 110, route_id=None, recorded_at_utc="noon"), segment(0, 70, 3000)]
+    data = write_inputs(tmp_path, raw_segments=[*old, *others, *new, *[segment(3, 80, 3000)] * 2])
+    results = []
+
+    stages = stages_of(
+        tight, lambda: results.append(refresh_outlier_flags(tight, data, split=at(2000)))
+    )
+
+    assert rows(results[0]) == [
+        (1, "updated", 0, 1),
+        (2, "inserted", None, 0),
+        (3, "inserted", None, 0),
+        (3, "inserted", None, 0),
+    ]
+    assert sum(stage.inputRecords() for stage in stages) < 8.5 * MANY
+
+
+def test_histograms_tell_which_durations_to_salt(tight, tmp_path, monkeypatch, written_plans):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
+    tight.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    clean = RunningClean(tight, tmp_path)
+    clean.add(frame(tight, "raw_segments", [segment(n, 900) for n in range(10)]), "a")
+    clean.add(frame(tight, "raw_segments", [segment(n, 100 + n) for n in range(10, 40)]), "b")
+
+    salted = [line for plan in written_plans for line in plan.splitlines() if "_their_salt" in line]
+    assert all(any(kind in line for line in salted) for kind in ("LeftOuter", "Inner"))
+    assert rows(clean.table.read(), "id", "is_outlier") == [(n, int(n < 10)) for n in range(40)]
